@@ -1,5 +1,6 @@
 """Column expressions that are exact about names, types and SQL's unknown."""
 
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -43,3 +44,9 @@ def month_of(time: Column | str) -> Column:
     """The first day of the calendar month, taken without any time zone conversion."""
     time = F.col(time) if isinstance(time, str) else time
     return F.trunc(time.cast("date"), "month")
+
+
+def per_table(counts: Mapping[str, int]) -> Column:
+    """The count that belongs to a report row's ``table_name``."""
+    numbers = F.lit(list(counts.values())).cast("array<bigint>")
+    return F.map_from_arrays(F.lit(list(counts)), numbers)[F.col("table_name")]

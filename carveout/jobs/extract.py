@@ -5,14 +5,14 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from carveout.errors import BrokenReferenceError
+from carveout.errors import BrokenReferenceError, TenantError
 from carveout.operators.audit import row_counts
 from carveout.operators.carver import Carver
 from carveout.operators.references import ReferenceCheck, repair_references
 from carveout.operators.tenants import Tenant, require_tenants
 from carveout.plans import WAREHOUSE_PLAN, SplitPlan
 from carveout.session import concurrently
-from carveout.sources.database import Database, Version
+from carveout.sources.database import Database, Draft, Version
 from carveout.sources.snapshot import Source, load_tables
 
 ROW_COUNTS = "row_counts"
@@ -59,10 +59,8 @@ def deliver(
     """``extract_tenant`` for a source that is open and a tenant that has been looked up."""
     references = carver.plan.references
     with Database(carver.spark, target).create() as draft:
-        if repair:
-            draft.write_all(repair_references(carver.extract_all(tenant), references))
-        else:
-            draft.write_all(carver.extract_all(tenant))
+        tables = carver.extract_all(tenant)
+        draft.write_all(repair_references(tables, references, carver.tables) if repair else tables)
 
         written = draft.tables()
         reports = {ROW_COUNTS: row_counts(carver.tables, written)}
@@ -82,6 +80,16 @@ def tenant_facts(tenant: Tenant) -> dict[str, Any]:
     return {"tenant": tenant.name, "app_name": tenant.app_name}
 
 
+def revise_for(database: Database, tenant: Tenant) -> Draft:
+    """Start a change to the tenant's database, refusing one that belongs to somebody else."""
+    version = database.latest()
+    if version and version.facts.get("tenant", tenant.name) != tenant.name:
+        raise TenantError(f"{database.path} belongs to {version.facts['tenant']!r}")
+    draft = version.revise() if version else database.create()
+    draft.manifest.facts = {**tenant_facts(tenant), **draft.facts}
+    return draft
+
+
 def broken_rows(version: Version) -> dict[str, int]:
     """The number of rows that break each reference, from the database's report."""
     if BROKEN_REFERENCES not in version.manifest.reports:

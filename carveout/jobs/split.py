@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carveout.errors import PlanError, StorageError
+from carveout.functions.frames import parameter_frame
 from carveout.jobs.extract import BROKEN_REFERENCES, ROW_COUNTS, open_source, tenant_facts
 from carveout.operators.audit import row_counts_by
 from carveout.operators.carver import Carver
@@ -17,7 +18,12 @@ from carveout.operators.tenants import Targets, Tenant, list_tenants, require_te
 from carveout.plans import WAREHOUSE_PLAN, SplitPlan
 from carveout.session import concurrently
 from carveout.sources.snapshot import Source
-from carveout.sources.tenant_databases import TENANT_ID, JointDraft, TenantDatabases
+from carveout.sources.tenant_databases import (
+    TENANT_ID,
+    JointDraft,
+    TenantDatabases,
+    with_tenant_names,
+)
 
 RUNS_FOLDER = "_runs"
 
@@ -64,6 +70,35 @@ def split_all_tenants(
     return SplitOutcome(databases, tuple(pending), tuple(finished.values()), tuple(skipped))
 
 
+def split_progress(databases: TenantDatabases) -> DataFrame:
+    """Per finished ``tenant``, the run that it ``finished_in_run`` and its ``rows_left`` in all."""
+    runs = (
+        {"tenant": version.facts["tenant"], "finished_in_run": version.facts.get("run")}
+        for version in databases.published().values()
+    )
+    finished = parameter_frame(databases.spark, runs, "tenant string, finished_in_run int")
+    sizes = databases.report(ROW_COUNTS).groupBy("tenant").agg(F.sum("rows_left").alias("rows_left"))
+    return finished.join(sizes, "tenant")
+
+
+def split_tables(carver: Carver, tenants: Sequence[Tenant], target: str) -> dict[str, DataFrame]:
+    """Write the plan's tables into a new database per tenant, without reports.
+
+    Returns:
+        Each table as written, for all tenants together, with ``tenant`` as its first column.
+    """
+    dealt = {table: addressed(carver.deal(table, tenants)) for table in carver.outputs}
+    if not tenants:
+        return {table: with_tenant_names(rows, {}, "tenant") for table, rows in dealt.items()}
+    databases = TenantDatabases(carver.spark, target)
+    if databases.published():
+        raise StorageError(f"{databases.path} already holds data")
+    with JointDraft.revising(databases, (tenant.id for tenant in tenants)) as joint:
+        concurrently(carver.spark, lambda table: joint.stage(table, dealt[table]), dealt)
+        joint.publish({tenant.id: tenant_facts(tenant) for tenant in tenants})
+    return {table: databases.table(table) for table in dealt}
+
+
 def choose_tenants(
     carver: Carver, targets: Targets | None = None
 ) -> tuple[list[Tenant], list[Tenant]]:

@@ -1,14 +1,19 @@
 """Counting what a snapshot holds and what a split removes from it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carveout.functions.columns import column, sum_where
+from carveout.functions.columns import column, month_of, sum_where
 from carveout.functions.frames import Tables, parameter_frame, union_all
 from carveout.operators.carver import ROWS, Carver
-from carveout.operators.ownership import is_foreign
+from carveout.operators.joins import lookup
+from carveout.operators.ownership import by_route, is_foreign
+from carveout.plans.model import Path
+
+_REASON = "__reason"
+_FOUND = "__found"
 
 
 def row_counts(before: Tables, after: Tables) -> DataFrame:
@@ -23,6 +28,15 @@ def row_counts_by(before: Tables, after: Tables, by: str, values: Sequence[int])
     return _balance([per_value, _ones(after, "rows_left", by)], by)
 
 
+def rows_per_month(tables: Tables, time: str, month: str = "month") -> DataFrame:
+    """Several frames side by side: per calendar month of ``time``, a row count under each name."""
+    months = union_all(
+        rows.select(month_of(column(time)).alias(month), F.lit(name).alias("frame"))
+        for name, rows in tables.items()
+    )
+    return months.groupBy(month).agg(*(F.count_if(F.col("frame") == n).alias(n) for n in tables))
+
+
 def preview(carver: Carver, tenant: str, tables: Sequence[str], by: Sequence[str]) -> DataFrame:
     """How many rows of each table and group belong to other tenants, without building any row."""
     foreign = is_foreign(tenant)
@@ -36,11 +50,54 @@ def preview(carver: Carver, tenant: str, tables: Sequence[str], by: Sequence[str
     )
 
 
+def unowned_rows(carver: Carver, nouns: Mapping[str, str] | None = None) -> DataFrame:
+    """Per ``table_name`` and ``reason``, the ``row_count`` whose ownership path breaks off.
+
+    The reason is the first failure on the path: ``null_<parent>``, ``dangling_<parent>`` or, at the
+    tenant table, ``unnamed_<parent>``. ``nouns`` replaces table names in it. Rows that take their
+    owner from their children have no single first failure and are left out.
+    """
+    parts = []
+    for table in carver.outputs:
+        for path, rows in by_route(carver.tables[table], carver.plan.rule(table).routes):
+            if path and not any(hop.to_many for hop in path):
+                counted = rows.groupBy(column(path[0].column)).agg(F.count("*").alias(ROWS))
+                explained = _with_reason(counted, carver, path, nouns or {}, sample=False)
+                parts.append(explained.select(F.lit(table).alias("table_name"), _REASON, ROWS))
+    return (
+        union_all(parts)
+        .dropna()
+        .groupBy("table_name", F.col(_REASON).alias("reason"))
+        .agg(F.sum(ROWS).alias("row_count"))
+    )
+
+
 def inventory(tables: Tables) -> DataFrame:
     """One row per table and column, with its position, type, rows and nulls. One scan per table."""
     return union_all(_table_inventory(name, rows) for name, rows in tables.items())
 
 
+def _with_reason(
+    rows: DataFrame, carver: Carver, path: Path, nouns: Mapping[str, str], sample: bool = True
+) -> DataFrame:
+    hop, onward = path[0], path[1:]
+    noun = nouns.get(hop.table, hop.table)
+    parents = carver.tables[hop.table].where(hop.where or "true")
+    if onward:
+        parents = _with_reason(parents, carver, onward, nouns)
+    else:
+        unnamed = column(carver.plan.directory.name).isNull()
+        parents = parents.withColumn(_REASON, F.when(unnamed, f"unnamed_{noun}"))
+    parents = parents.select(column(hop.key), _REASON, F.lit(True).alias(_FOUND))
+    reason = (
+        F.when(column(hop.column).isNull(), f"null_{noun}")
+        .when(F.col(_FOUND).isNull(), f"dangling_{noun}")
+        .otherwise(F.col(_REASON))
+    )
+    found = lookup(rows, parents, {hop.column: hop.key}, sample=sample)
+    return found.withColumn(_REASON, reason).drop(_FOUND)
+
+
 def _table_inventory(table: str, rows: DataFrame) -> DataFrame:
     entries = [
         F.struct(

@@ -55,6 +55,10 @@ class Carver:
         source = self._candidates(table, rows)
         return self._rewritten(kept, self.plan.rule(table), tenant.as_column(), source)
 
+    def rewrite(self, table: str, tenant: Tenant, rows: DataFrame) -> DataFrame:
+        """Change the values in rows that are already known to stay with the tenant."""
+        return self._rewritten(rows, self.plan.rule(table), tenant.as_column(), rows)
+
     def extract_all(self, tenant: Tenant) -> dict[str, DataFrame]:
         """The tenant's whole database, one frame per table."""
         return {table: self.extract(table, tenant) for table in self.outputs}

@@ -32,6 +32,14 @@ def ungranted_keys(
     )
 
 
+def count_grants(rows: DataFrame, grants: DataFrame, entitlement: Entitlement) -> DataFrame:
+    """Add ``grant_rows``, the number of grants that name each row, whatever their type."""
+    counts = grants.groupBy(*map(column, entitlement.keys.values())).agg(
+        F.count("*").alias("grant_rows")
+    )
+    return lookup(rows, counts, entitlement.keys, sample=False).fillna(0, "grant_rows")
+
+
 def prune_by_type(
     rows: DataFrame, grants: DataFrame, entitlement: Entitlement, tenant_type: str | None
 ) -> DataFrame:

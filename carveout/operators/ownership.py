@@ -29,8 +29,8 @@ class Ownership:
     """
 
     def __init__(self, tables: Tables, directory: Directory):
-        self._tables = tables
-        self._directory = directory
+        self.tables = tables
+        self.directory = directory
         self._foreign_keys: dict[tuple[Path, str], DataFrame] = {}
         self._owners: dict[Path, DataFrame] = {}
 
@@ -62,7 +62,7 @@ class Ownership:
         return self.claims(rows, path, sample).drop(CONTESTED).withColumnRenamed(OWNER, name)
 
     def _parents(self, hop: Hop, onward: str) -> DataFrame:
-        parents = self._tables[hop.table]
+        parents = self.tables[hop.table]
         if hop.where:
             parents = parents.where(hop.where)
         return parents.select(column(hop.key).alias(KEY), column(onward))
@@ -72,7 +72,7 @@ class Ownership:
         if onward:
             keys = self.foreign_rows(self._parents(hop, onward[0].column), onward, tenant)
         else:
-            listed = foreign_tenants(self._tables, self._directory, tenant)
+            listed = foreign_tenants(self.tables, self.directory, tenant)
             keys = listed.where(hop.where or "true").select(column(hop.key).alias(KEY))
         keys = keys.select(KEY)
         return keys.dropna().distinct() if hop.to_many else keys
@@ -82,7 +82,7 @@ class Ownership:
         if onward:
             claimed = self.claims(self._parents(hop, onward[0].column), onward)
         else:
-            name = self._directory.name
+            name = self.directory.name
             claimed = self._parents(hop, name).withColumns(
                 {OWNER: column(name), CONTESTED: F.lit(False)}
             )

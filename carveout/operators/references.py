@@ -127,18 +127,24 @@ def mark_broken(
 
 
 def repair_references(
-    tables: Tables, references: Sequence[Reference], count_as: str | None = None
+    tables: Tables,
+    references: Sequence[Reference],
+    source: Tables | None = None,
+    count_as: str | None = None,
 ) -> dict[str, DataFrame]:
     """Replace every broken value by its reference's fallback. No row is dropped.
 
-    With ``count_as``, each table gains a column of that name with the number of changed values.
+    Args:
+        source: The stored tables that these were cut from, which are cheaper to sample.
+        count_as: A column to add to each table, with the number of values that changed in the row.
     """
+    source = source or tables
     repaired = dict(tables)
     if count_as:
         repaired = {table: rows.withColumn(count_as, F.lit(0)) for table, rows in tables.items()}
     for reference in references:
         rows, parents = repaired[reference.table], tables[reference.parent]
-        rows = mark_broken(rows, reference, parents, _BROKEN, sample=tables[reference.table])
+        rows = mark_broken(rows, reference, parents, _BROKEN, sample=source[reference.table])
         if count_as:
             changed = F.col(_BROKEN) & ~column(reference.column).eqNullSafe(reference.fallback)
             rows = rows.withColumn(count_as, F.col(count_as) + changed.cast("int"))

@@ -14,11 +14,12 @@ are never changed or removed. There must be one writer per database at a time.
 
 import re
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carveout.errors import StorageError
@@ -121,14 +122,31 @@ class Version:
     def facts(self) -> Mapping[str, Any]:
         return self.manifest.facts
 
+    def stored(self, name: str) -> StoredTable:
+        if name not in self.manifest.tables:
+            raise StorageError(f"{self.database.path} has no table {name}")
+        return self.manifest.tables[name]
+
     def table(self, name: str) -> DataFrame:
-        return self._read(name, self.manifest.tables)
+        return self._read(self.stored(name))
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in self.manifest.tables}
 
     def report(self, name: str) -> DataFrame:
-        return self._read(name, self.manifest.reports)
+        if name not in self.manifest.reports:
+            raise StorageError(f"{self.database.path} has no report {name}")
+        return self._read(self.manifest.reports[name])
+
+    def added(self, name: str) -> DataFrame:
+        """The rows of a table that this version wrote, without those it took over."""
+        stored, own = self.stored(name), f"{_version_folder(self.number)}/"
+        paths = tuple(path for path in stored.paths if path.startswith(own))
+        return self._read(replace(stored, paths=paths))
+
+    def read_files(self, name: str, files: Collection[str]) -> DataFrame:
+        """The rows in some of a table's files, given by their ``_metadata.file_path``."""
+        return self._read(replace(self.stored(name), paths=tuple(map(_relative, files))))
 
     def revise(self) -> "Draft":
         """Start the version that follows this one."""
@@ -140,11 +158,11 @@ class Version:
         """The absolute form of a path in the manifest."""
         return f"{self.database.path}/{path}"
 
-    def _read(self, name: str, stored: Mapping[str, StoredTable]) -> DataFrame:
-        if name not in stored:
-            raise StorageError(f"{self.database.path} holds no {name!r}")
-        reader = self.database.spark.read.schema(stored[name].schema)
-        return reader.parquet(*map(self.locate, stored[name].paths))
+    def _read(self, stored: StoredTable) -> DataFrame:
+        spark = self.database.spark
+        if not stored.paths:
+            return spark.range(0).select(F.inline(F.array(F.lit(None).cast(stored.schema))))
+        return spark.read.schema(stored.schema).parquet(*map(self.locate, stored.paths))
 
 
 class Draft(Version):
@@ -176,11 +194,17 @@ class Draft(Version):
         self.put(name, rows.schema, rows.write.parquet, append=True)
 
     def replace_files(self, name: str, files: Collection[str], rows: DataFrame) -> None:
-        """Put rows in place of some of a table's files, given by their ``_metadata.file_path``."""
-        kept = set(map(_relative, self.table(name).inputFiles())) - set(map(_relative, files))
+        """Put rows in place of some of a table's files. Its other files are kept as they are."""
+        if files:
+            kept = set(map(_relative, self.table(name).inputFiles())) - set(map(_relative, files))
+            self.manifest.tables[name] = replace(self.stored(name), paths=tuple(sorted(kept)))
         self.append(name, rows)
-        stored = self.manifest.tables[name]
-        self.manifest.tables[name] = StoredTable(stored.schema, (*sorted(kept), stored.paths[-1]))
+
+    def keep_columns(self, name: str, columns: Collection[str]) -> None:
+        """Narrow a table's schema. The files stay, and their other columns are no longer read."""
+        stored = self.stored(name)
+        schema = StructType([column for column in stored.schema if column.name in columns])
+        self.manifest.tables[name] = replace(stored, schema=schema)
 
     def drop(self, name: str) -> None:
         self.manifest.tables.pop(name, None)
