@@ -5,9 +5,19 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 Predicate = Column | str
 
+NESTED_TYPES = (ArrayType, MapType, StructType)
+
+# Options under which JSON keeps every digit of a time, and malformed JSON is an error.
+EXACT_JSON = {
+    "mode": "FAILFAST",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+}
+
 
 def column(name: str) -> Column:
     """The top-level column of exactly this name, even if the name holds dots or backticks."""
@@ -50,3 +60,8 @@ def per_table(counts: Mapping[str, int]) -> Column:
     """The count that belongs to a report row's ``table_name``."""
     numbers = F.lit(list(counts.values())).cast("array<bigint>")
     return F.map_from_arrays(F.lit(list(counts)), numbers)[F.col("table_name")]
+
+
+def shifted_left(value: Column, places: Column) -> Column:
+    """A 64-bit left shift by a number of places that differs from row to row."""
+    return F.call_function("shiftleft", value.cast("bigint"), places.cast("int"))

@@ -1,7 +1,10 @@
-"""Randomness that depends on a value alone, so that retries and row order can't change it."""
+"""Hashes that depend on values alone, so that retries and row order can't change them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from carveout.functions.columns import EXACT_JSON, NESTED_TYPES, column
 
 _MANTISSA_BITS = 53
 
@@ -10,3 +13,17 @@ def unit_hash(value: Column, seed: int = 0) -> Column:
     """A number in [0, 1) that is spread evenly over values and is the same for equal values."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), value), 64 - _MANTISSA_BITS)
     return bits / float(1 << _MANTISSA_BITS)
+
+
+def row_hash(schema: StructType) -> Column:
+    """A 64-bit hash of the schema's columns.
+
+    Spark's hash skips nulls and refuses maps. So each value is paired with whether it is null, and
+    nested values are hashed as JSON.
+    """
+    parts = []
+    for field in schema:
+        value = column(field.name)
+        nested = isinstance(field.dataType, NESTED_TYPES)
+        parts += [value.isNull(), F.to_json(value, EXACT_JSON) if nested else value]
+    return F.xxhash64(*parts)

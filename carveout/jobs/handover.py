@@ -1,0 +1,17 @@
+"""Packing a database up for its tenant."""
+
+from pyspark.sql import SparkSession
+
+from carveout.sources.database import Database, Version
+
+
+def hand_over(spark: SparkSession, database: str, target: str) -> Version:
+    """Copy a database's newest version into an empty folder, as plain Parquet in full-size files.
+
+    After a migration in place, merges or feeds, a database's folder holds many small files and all
+    its superseded ones, which may include other tenants' rows. The copy holds neither.
+    """
+    newest = Database(spark, database).open()
+    with Database(spark, target).create() as draft:
+        draft.write_all({name: rows.hint("rebalance") for name, rows in newest.tables().items()})
+        return draft.publish(**newest.facts)

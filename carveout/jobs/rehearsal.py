@@ -32,7 +32,7 @@ def rehearsal_copy(
 
 
 def sample_per_owner(claimed: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
-    """The rows whose hash is below ``fraction``, and each owner's lowest, so that none is absent."""
+    """The rows whose hash is below ``fraction``, and each owner's lowest, so none is absent."""
     draw = unit_hash(column(key), seed)
     firsts = claimed.groupBy(OWNER).agg(F.min_by(column(key), draw).alias(key))
     firsts = materialize(firsts.select(column(key), F.lit(True).alias(_FIRST)), "firsts")

@@ -30,7 +30,8 @@ def retire_tenant(carver: Carver, tenant: str, target: str) -> Version:
     with Database(carver.spark, target).create() as draft:
 
         def write_remainder(table: str) -> int:
-            leaves = (F.col(OWNER) == tenant) & ~F.col(CONTESTED) & _unspared(carver.plan.rule(table))
+            owned_alone = (F.col(OWNER) == tenant) & ~F.col(CONTESTED)
+            leaves = owned_alone & _unspared(carver.plan.rule(table))
             shared = Observation()
             remainder = delete_where(carver.claims(table), leaves).observe(
                 shared, F.count_if(F.col(OWNER).isNull()).alias("rows")
@@ -56,7 +57,7 @@ def archive_undelivered(carver: Carver, served: Sequence[Tenant], target: str) -
 
 
 def undelivered(carver: Carver, table: str, served: Sequence[Tenant]) -> DataFrame:
-    """A table's rows that go to nobody, as ``mixed_owners``, ``unserved_owner`` or ``ungranted``."""
+    """The rows that go to nobody, as ``mixed_owners``, ``unserved_owner`` or ``ungranted``."""
     rule = carver.plan.rule(table)
     if entitlement := rule.entitlement:
         types = (tenant.type for tenant in served)

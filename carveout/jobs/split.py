@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from carveout.errors import PlanError, StorageError
 from carveout.functions.frames import parameter_frame
-from carveout.jobs.extract import BROKEN_REFERENCES, ROW_COUNTS, open_source, tenant_facts
+from carveout.jobs.extract import (
+    BROKEN_REFERENCES,
+    ROW_COUNTS,
+    open_source,
+    revise_for,
+    tenant_facts,
+)
 from carveout.operators.audit import row_counts_by
 from carveout.operators.carver import Carver
 from carveout.operators.fanout import TENANT
@@ -66,6 +72,8 @@ def split_all_tenants(
         with SplitRun(carver, databases, pending, skipped) as run:
             run.write()
             run.publish(pending)
+    if abandoned := databases.abandoned_drafts():
+        log.warning("%d abandoned drafts can be deleted, e.g. %s", len(abandoned), abandoned[0])
     log.info("wrote %d databases; %d were finished before", len(pending), len(finished))
     return SplitOutcome(databases, tuple(pending), tuple(finished.values()), tuple(skipped))
 
@@ -77,8 +85,8 @@ def split_progress(databases: TenantDatabases) -> DataFrame:
         for version in databases.published().values()
     )
     finished = parameter_frame(databases.spark, runs, "tenant string, finished_in_run int")
-    sizes = databases.report(ROW_COUNTS).groupBy("tenant").agg(F.sum("rows_left").alias("rows_left"))
-    return finished.join(sizes, "tenant")
+    per_tenant = databases.report(ROW_COUNTS).groupBy("tenant")
+    return finished.join(per_tenant.agg(F.sum("rows_left").alias("rows_left")), "tenant")
 
 
 def split_tables(carver: Carver, tenants: Sequence[Tenant], target: str) -> dict[str, DataFrame]:
@@ -93,9 +101,9 @@ def split_tables(carver: Carver, tenants: Sequence[Tenant], target: str) -> dict
     databases = TenantDatabases(carver.spark, target)
     if databases.published():
         raise StorageError(f"{databases.path} already holds data")
-    with JointDraft.revising(databases, (tenant.id for tenant in tenants)) as joint:
+    with revise_all(databases, tenants) as joint:
         concurrently(carver.spark, lambda table: joint.stage(table, dealt[table]), dealt)
-        joint.publish({tenant.id: tenant_facts(tenant) for tenant in tenants})
+        joint.publish()
     return {table: databases.table(table) for table in dealt}
 
 
@@ -115,6 +123,14 @@ def choose_tenants(
     return served, skipped
 
 
+def revise_all(databases: TenantDatabases, tenants: Sequence[Tenant]) -> JointDraft:
+    """Start the next, or first, version of each of these tenants' databases."""
+    drafts = concurrently(
+        databases.spark, lambda tenant: revise_for(databases.database(tenant.id), tenant), tenants
+    )
+    return JointDraft(databases, {tenant.id: draft for tenant, draft in zip(tenants, drafts)})
+
+
 def addressed(dealt: DataFrame) -> DataFrame:
     """Reduce the receiver of dealt rows to the id of the database that they are written to."""
     if TENANT_ID in dealt.columns:
@@ -135,7 +151,7 @@ class SplitRun:
         self.number = _record_run(databases, tenants, skipped)
         self._carver = carver
         self._tenants = tenants
-        self._draft = JointDraft.revising(databases, (tenant.id for tenant in tenants))
+        self._draft = revise_all(databases, tenants)
 
     def __enter__(self) -> "SplitRun":
         return self
@@ -159,7 +175,7 @@ class SplitRun:
 
     def publish(self, tenants: Sequence[Tenant]) -> None:
         """Mark these tenants' databases as finished by this run."""
-        self._draft.publish({t.id: {**tenant_facts(t), "run": self.number} for t in tenants})
+        self._draft.publish([tenant.id for tenant in tenants], run=self.number)
 
 
 def _finished(databases: TenantDatabases, tenants: Sequence[Tenant]) -> dict[int, Tenant]:

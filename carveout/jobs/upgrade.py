@@ -71,7 +71,7 @@ def upgrade_databases(
     for reached, versions in behind.items():
         with JointDraft(databases, {id_: v.revise() for id_, v in versions.items()}) as joint:
             _apply(databases, joint, list(versions.values()), upgrades[reached:])
-            joint.publish(dict.fromkeys(versions, {SCHEMA_VERSION: len(upgrades)}))
+            joint.publish(**{SCHEMA_VERSION: len(upgrades)})
     return databases
 
 

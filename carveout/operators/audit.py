@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from carveout.functions.columns import column, month_of, sum_where
 from carveout.functions.frames import Tables, parameter_frame, union_all
-from carveout.operators.carver import ROWS, Carver
+from carveout.operators.carver import Carver
 from carveout.operators.joins import lookup
-from carveout.operators.ownership import by_route, is_foreign
+from carveout.operators.ownership import ROWS, by_route, is_foreign
 from carveout.plans.model import Path
 
 _REASON = "__reason"

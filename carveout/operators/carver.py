@@ -4,24 +4,21 @@ Every output table is a function of the untouched input alone. So there is no or
 no intermediate state, and tables that refer to each other need no special care.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carveout.functions.columns import column
 from carveout.functions.frames import Tables, union_all
 from carveout.operators.entitlements import deal_by_type, prune_by_type
 from carveout.operators.fanout import TENANT, deal_by_owner
-from carveout.operators.ownership import CONTESTED, OWNER, Ownership, by_route
+from carveout.operators.ownership import Ownership, by_route
 from carveout.operators.prune import delete_where, empty_table, prune
 from carveout.operators.rewrite import reassign_foreign_refs, set_constant
 from carveout.operators.tenants import Tenant
-from carveout.plans.model import SplitPlan, TableRule, TenantValue
+from carveout.plans.model import Path, SplitPlan, TableRule, TenantValue
 from carveout.plans.validation import validate
 
-ROWS = "__rows"
-
 
 class Carver:
     """A snapshot together with the plan that divides it. The plan is validated on construction.
@@ -46,7 +43,7 @@ class Carver:
             return prune_by_type(rows, self.tables[entitlement.grants], entitlement, tenant.type)
         return union_all(
             prune(part, self.ownership, path, tenant.name, rule.spare)
-            for path, part in by_route(rows, rule.routes)
+            for path, part in self._routed(table, rows)
         )
 
     def extract(self, table: str, tenant: Tenant, rows: DataFrame | None = None) -> DataFrame:
@@ -80,33 +77,23 @@ class Carver:
 
     def claims(self, table: str, rows: DataFrame | None = None) -> DataFrame:
         """Every row with its ``OWNER`` and ``CONTESTED``. Nothing is spared or removed."""
-        rows = self.tables[table] if rows is None else rows
-        return union_all(
-            self.ownership.claims(part, path)
-            for path, part in by_route(rows, self.plan.rule(table).routes)
-        )
+        routed = self._routed(table, rows)
+        return union_all(self.ownership.claims(part, path) for path, part in routed)
 
-    def with_owner(self, table: str, name: str = "owner") -> DataFrame:
+    def with_owner(
+        self, table: str, name: str = "owner", rows: DataFrame | None = None
+    ) -> DataFrame:
         """Every row of a table whose rows have one owner at most, with that owner as ``name``."""
-        return union_all(
-            self.ownership.tag(part, path, name)
-            for path, part in by_route(self.tables[table], self.plan.rule(table).routes)
-        )
+        routed = self._routed(table, rows)
+        return union_all(self.ownership.tag(part, path, name) for path, part in routed)
 
     def tally(self, table: str, by: Sequence[str] = (), rows: DataFrame | None = None) -> DataFrame:
-        """Partial row counts: the columns ``by``, ``OWNER``, ``CONTESTED`` and ``ROWS``.
+        """Partial row counts to be summed: ``by``, ``OWNER``, ``CONTESTED`` and ``ROWS``."""
+        routed = self._routed(table, rows)
+        return union_all(self.ownership.tally(part, path, by) for path, part in routed)
 
-        Rows are counted per link before any owner is looked up. Only the counts are shuffled, and
-        a frequent key shrinks to one row per task.
-        """
-        rows = self.tables[table] if rows is None else rows
-        parts = []
-        for path, part in by_route(rows, self.plan.rule(table).routes):
-            groups = dict.fromkeys([*by, *(hop.column for hop in path[:1])])
-            counted = part.groupBy(*map(column, groups)).agg(F.count("*").alias(ROWS))
-            claimed = self.ownership.claims(counted.where(F.col(ROWS) > 0), path, sample=False)
-            parts.append(claimed.select(*map(column, by), OWNER, CONTESTED, ROWS))
-        return union_all(parts)
+    def _routed(self, table: str, rows: DataFrame | None) -> Iterator[tuple[Path, DataFrame]]:
+        return by_route(self.tables[table] if rows is None else rows, self.plan.rule(table).routes)
 
     def _candidates(self, table: str, rows: DataFrame | None) -> DataFrame:
         rule = self.plan.rule(table)

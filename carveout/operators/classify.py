@@ -43,7 +43,7 @@ class BackoffModel:
     def predict(self, rows: DataFrame, label: str, confidence: str = "confidence") -> DataFrame:
         """Add the likeliest label and its probability, by the longest known prefix of the clues."""
         prior = self._histograms(0).select(
-            F.transform_values("seen", lambda _, rows_seen: rows_seen / F.col("total")).alias("odds")
+            F.transform_values("seen", lambda _, seen: seen / F.col("total")).alias("odds")
         )
         guesses = {"__guess_0": prior.select(_best("odds")).scalar()}
         rows, level = rows.withColumns(guesses), None

@@ -11,7 +11,7 @@ and so can the null key. ``lookup`` picks one of three plans from the sizes of i
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,7 +100,7 @@ def _plan_salts(sample: Sample, parents: DataFrame, keys: Mapping[str, str]) ->
     if not all(_hash_alike(left, right) for left, right in types):
         return {}
     counts = (
-        sample.select(F.xxhash64(*map(column, keys)).alias("hash"))
+        sample.select(_key_hash(sample, keys).alias("hash"))
         .sample(SAMPLE_FRACTION, seed=0)
         .rollup("hash")
         .count()
@@ -118,8 +118,14 @@ def _plan_salts(sample: Sample, parents: DataFrame, keys: Mapping[str, str]) ->
     }
 
 
+def _key_hash(frame: DataFrame, keys: Iterable[str]) -> Column:
+    """A hash of the key in which whole numbers of different widths agree."""
+    integral = {field.name for field in frame.schema if isinstance(field.dataType, IntegralType)}
+    return F.xxhash64(*(column(k).cast("bigint") if k in integral else column(k) for k in keys))
+
+
 def _hash_alike(left: DataType, right: DataType) -> bool:
-    """Whether keys that compare equal also hash equal once they are cast to one type."""
+    """Whether keys that compare equal are sure to hash equal."""
     both_integral = isinstance(left, IntegralType) and isinstance(right, IntegralType)
     return both_integral or left.simpleString() == right.simpleString()
 
@@ -133,16 +139,14 @@ def _add_salts(
     exact copies and reads no further column; unlike a random number, it is the same when a lost
     task is run again.
     """
-    parent_keys = [F.col(b).try_cast(rows.schema[a].dataType) for a, b in keys.items()]
-    row_salts = _salt_count(list(map(column, keys)), salts)
-    parent_salts = F.sequence(F.lit(0), _salt_count(parent_keys, salts) - 1)
+    row_salts = _salt_count(_key_hash(rows, keys), salts)
+    parent_salts = F.sequence(F.lit(0), _salt_count(_key_hash(parents, keys.values()), salts) - 1)
     return (
         rows.withColumn(_SALT, F.spark_partition_id() % row_salts),
         parents.withColumn(_PARENT_SALT, F.explode(parent_salts)),
     )
 
 
-def _salt_count(keys: Sequence[Column], salts: Mapping[int, int]) -> Column:
-    key_hash = F.xxhash64(*keys)
+def _salt_count(key_hash: Column, salts: Mapping[int, int]) -> Column:
     by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
     return F.when(key_hash.isin(*salts), by_hash[key_hash]).otherwise(1)

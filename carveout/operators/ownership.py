@@ -1,56 +1,82 @@
 """Following ownership paths through the untouched source.
 
 A path is resolved from its small end: the tenant table gives the departments their owners, those
-give the orders theirs, and only then is the large child table touched, by a single join. Each step
-carries two columns at most.
+give the orders theirs, and only then is the large child table touched, by a single join. Parents
+that are too many to broadcast are packed into an index once, which all their child tables and all
+micro-batches then share.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from dataclasses import replace
+from threading import RLock
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from carveout.functions.columns import column, holds
-from carveout.functions.frames import Tables
-from carveout.operators.joins import Sample, lookup
-from carveout.operators.tenants import foreign_tenants
+from carveout.functions.frames import Tables, parameter_frame
+from carveout.operators.joins import Sample, fits_broadcast, lookup
+from carveout.operators.packing import PackedIndex
+from carveout.operators.tenants import foreign_tenants, tenant_types
 from carveout.plans.model import Directory, Hop, Path, Route
 
 KEY = "__key"
 OWNER = "__owner"
 CONTESTED = "__contested"
+ROWS = "__rows"
+
+# With more tenants than this, owners are joined by name instead of being packed as numbers.
+MAX_PACKED_OWNERS = 2**12 - 1
+
+_CODE = "__code"
+
+Result = TypeVar("Result")
 
 
 class Ownership:
     """Answers who owns what in one snapshot.
 
     The tables must be the unpruned ones. Against an already pruned parent, foreign children would
-    look ownerless and be kept.
+    look ownerless and be kept. The ``sample`` arguments are those of ``lookup``.
     """
 
     def __init__(self, tables: Tables, directory: Directory):
         self.tables = tables
         self.directory = directory
-        self._foreign_keys: dict[tuple[Path, str], DataFrame] = {}
-        self._owners: dict[Path, DataFrame] = {}
+        self._results: dict[Hashable, object] = {}
+        self._lock = RLock()
 
     def foreign_keys(self, path: Path, tenant: str) -> DataFrame:
         """The distinct values, as ``KEY``, by which the path's first hop reaches another tenant."""
-        if (path, tenant) not in self._foreign_keys:
-            self._foreign_keys[path, tenant] = self._find_foreign_keys(path, tenant)
-        return self._foreign_keys[path, tenant]
+        return self._once(self._find_foreign_keys, _from_anywhere(path), tenant)
 
-    def foreign_rows(self, rows: DataFrame, path: Path, tenant: str) -> DataFrame:
-        """The rows that provably belong to another tenant."""
-        return lookup(rows, self.foreign_keys(path, tenant), {path[0].column: KEY}, "semi")
+    def owners(self, path: Path) -> DataFrame:
+        """The distinct values, as ``KEY``, by which the first hop reaches an ``OWNER``."""
+        return self._once(self._find_owners, _from_anywhere(path))
+
+    def select(
+        self, rows: DataFrame, path: Path, tenant: str, foreign: bool, sample: Sample = True
+    ) -> DataFrame:
+        """The rows that provably belong to another tenant if ``foreign``, else all the others."""
+        link, keys = path[0].column, self.foreign_keys(path, tenant)
+        if not _worth_packing(keys, rows, link):
+            return lookup(rows, keys, {link: KEY}, "semi" if foreign else "anti", sample)
+        index = self._once(self._pack_foreign_keys, _from_anywhere(path), tenant)
+        marked = index.attach(rows, link, _CODE, sample)
+        return marked.where(F.col(_CODE) == int(foreign)).drop(_CODE)
 
     def claims(self, rows: DataFrame, path: Path, sample: Sample = True) -> DataFrame:
         """Add ``OWNER``, null for a shared row, and ``CONTESTED``, true if there are several."""
         if not path:
-            return rows.withColumns({OWNER: F.lit(None).cast("string"), CONTESTED: F.lit(False)})
-        if path not in self._owners:
-            self._owners[path] = self._find_owners(path)
-        claimed = lookup(rows, self._owners[path], {path[0].column: KEY}, sample=sample)
+            claimed = rows.withColumn(OWNER, F.lit(None).cast("string"))
+        elif index := self._owner_index(rows, path):
+            coded = index.attach(rows, path[0].column, _CODE, sample)
+            names = F.broadcast(self._once(self._number_owners))
+            claimed = coded.join(names, _CODE, "left").drop(_CODE)
+        else:
+            claimed = lookup(rows, self.owners(path), {path[0].column: KEY}, sample=sample)
         return claimed.withColumn(CONTESTED, holds(CONTESTED) if _forks(path) else F.lit(False))
 
     def tag(
@@ -61,6 +87,30 @@ class Ownership:
             raise ValueError("this path can reach several owners; use claims()")
         return self.claims(rows, path, sample).drop(CONTESTED).withColumnRenamed(OWNER, name)
 
+    def tally(
+        self, rows: DataFrame, path: Path, by: Sequence[str] = (), sums: Sequence[str] = ()
+    ) -> DataFrame:
+        """Partial totals to be summed: ``by``, the claims, ``ROWS`` and the columns in ``sums``.
+
+        If finding the owners takes a shuffle, rows are added up per link first. Then only totals
+        are shuffled, and a frequent key shrinks to one row per task.
+        """
+        if path and not self._joins_in_place(rows, path):
+            groups = map(column, dict.fromkeys([path[0].column, *by]))
+            totals = (F.sum(column(name)).alias(name) for name in sums)
+            partial = rows.groupBy(*groups).agg(F.count("*").alias(ROWS), *totals)
+        else:
+            partial = rows.withColumn(ROWS, F.lit(1).cast("bigint"))
+        claimed = self.claims(partial, path, sample=False)
+        return claimed.select(*map(column, by), OWNER, CONTESTED, ROWS, *map(column, sums))
+
+    def _once(self, compute: Callable[..., Result], *arguments: Hashable) -> Result:
+        with self._lock:
+            request = (compute.__name__, *arguments)
+            if request not in self._results:
+                self._results[request] = compute(*arguments)
+            return self._results[request]
+
     def _parents(self, hop: Hop, onward: str) -> DataFrame:
         parents = self.tables[hop.table]
         if hop.where:
@@ -70,7 +120,7 @@ class Ownership:
     def _find_foreign_keys(self, path: Path, tenant: str) -> DataFrame:
         hop, onward = path[0], path[1:]
         if onward:
-            keys = self.foreign_rows(self._parents(hop, onward[0].column), onward, tenant)
+            keys = self.select(self._parents(hop, onward[0].column), onward, tenant, foreign=True)
         else:
             listed = foreign_tenants(self.tables, self.directory, tenant)
             keys = listed.where(hop.where or "true").select(column(hop.key).alias(KEY))
@@ -88,16 +138,40 @@ class Ownership:
             )
         claimed = claimed.where(F.col(OWNER).isNotNull())
         if hop.to_many:
-            claimed = (
-                claimed.select(KEY, OWNER, CONTESTED)
-                .groupBy(KEY)
-                .agg(
-                    F.min(OWNER).alias(OWNER),
-                    (F.bool_or(CONTESTED) | (F.min(OWNER) != F.max(OWNER))).alias(CONTESTED),
-                )
+            claimed = claimed.groupBy(KEY).agg(
+                F.min(OWNER).alias(OWNER),
+                (F.bool_or(CONTESTED) | (F.min(OWNER) != F.max(OWNER))).alias(CONTESTED),
             )
         return claimed.select(KEY, OWNER, CONTESTED) if _forks(path) else claimed.select(KEY, OWNER)
 
+    def _pack_foreign_keys(self, path: Path, tenant: str) -> PackedIndex:
+        return PackedIndex(self.foreign_keys(path, tenant), KEY, F.lit(1), largest=1)
+
+    def _number_owners(self) -> DataFrame | None:
+        """Every tenant's name with a code from 1 up, unless they are too many."""
+        names = tenant_types(self.tables, self.directory).select("tenant")
+        listed = names.take(MAX_PACKED_OWNERS + 1)
+        if len(listed) > MAX_PACKED_OWNERS:
+            return None
+        codes = ({_CODE: code, OWNER: row.tenant} for code, row in enumerate(listed, start=1))
+        return parameter_frame(names.sparkSession, codes, f"{_CODE} int, {OWNER} string")
+
+    def _pack_owners(self, path: Path) -> PackedIndex | None:
+        codes = self._once(self._number_owners)
+        if codes is None:
+            return None
+        coded = self.owners(path).join(F.broadcast(codes), OWNER)
+        return PackedIndex(coded, KEY, F.col(_CODE), largest=max(1, codes.count()))
+
+    def _owner_index(self, rows: DataFrame, path: Path) -> PackedIndex | None:
+        if _forks(path) or not _worth_packing(self.owners(path), rows, path[0].column):
+            return None
+        return self._once(self._pack_owners, _from_anywhere(path))
+
+    def _joins_in_place(self, rows: DataFrame, path: Path) -> bool:
+        index = self._owner_index(rows, path)
+        return fits_broadcast(index.blocks if index else self.owners(path))
+
 
 def is_foreign(tenant: Column | str) -> Column:
     """Whether a row that carries its claims belongs to anyone but the tenant. Never null."""
@@ -118,5 +192,17 @@ def by_route(rows: DataFrame, routes: Sequence[Route]) -> Iterator[tuple[Path, D
     yield (), rows
 
 
+def _from_anywhere(path: Path) -> Path:
+    """The path without the name of its first column, on which the parents' owners don't depend."""
+    return (replace(path[0], column=KEY), *path[1:])
+
+
 def _forks(path: Path) -> bool:
     return any(hop.to_many for hop in path)
+
+
+def _worth_packing(parents: DataFrame, rows: DataFrame, link: str) -> bool:
+    if fits_broadcast(parents):
+        return False
+    keys = (parents.schema[KEY], rows.schema[link])
+    return all(isinstance(key.dataType, IntegralType) for key in keys)

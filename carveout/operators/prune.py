@@ -1,13 +1,14 @@
 """Removing rows. A row goes only on proof: a null or dangling link never removes anything."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carveout.functions.columns import Predicate, column, fails, holds
 from carveout.operators.joins import lookup
-from carveout.operators.ownership import KEY, Ownership
+from carveout.operators.ownership import Ownership
 from carveout.plans.model import Path
 
 _LINK = "__link"
@@ -34,6 +35,7 @@ def prune(
     path: Path,
     tenant: str,
     spare: Predicate | None = None,
+    sample: bool = True,
 ) -> DataFrame:
     """Remove the rows from which ``path`` reaches another tenant; own and shared rows stay.
 
@@ -43,8 +45,7 @@ def prune(
     """
     if not path:
         return rows
-    keys = ownership.foreign_keys(path, tenant)
-    if spare is None:
-        return lookup(rows, keys, {path[0].column: KEY}, "anti")
-    unspared = rows.withColumn(_LINK, F.when(fails(spare), column(path[0].column)))
-    return lookup(unspared, keys, {_LINK: KEY}, "anti").drop(_LINK)
+    if spare is not None:
+        rows = rows.withColumn(_LINK, F.when(fails(spare), column(path[0].column)))
+        path = (replace(path[0], column=_LINK), *path[1:])
+    return ownership.select(rows, path, tenant, foreign=False, sample=sample).drop(_LINK)

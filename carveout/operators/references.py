@@ -1,8 +1,9 @@
 """Finding and repairing foreign keys that point to nothing, which Spark does not enforce."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -16,6 +17,14 @@ _FOUND = "__found"
 _BROKEN = "__broken"
 
 
+class _Target(NamedTuple):
+    """A parent key, which several references may share."""
+
+    table: str
+    key: str
+    scope: str | None
+
+
 class ReferenceCheck:
     """Checks many references in one job.
 
@@ -31,11 +40,8 @@ class ReferenceCheck:
         self._references = list(references)
         self._by = list(by)
         self._targets = list(dict.fromkeys(map(_target, references)))
-        types = [
-            tables[table].schema[name].dataType
-            for reference in references
-            for table, name in ((reference.table, reference.column), _target(reference)[:2])
-        ]
+        types = [tables[r.table].schema[r.column].dataType for r in references]
+        types += [tables[target.table].schema[target.key].dataType for target in self._targets]
         self._key_type = "bigint" if all(isinstance(t, IntegralType) for t in types) else "string"
 
     def missing_keys(self, source: Tables | None = None) -> DataFrame:
@@ -52,7 +58,7 @@ class ReferenceCheck:
         return self._matched(missing, source).select(*columns, cause)
 
     def broken(self) -> DataFrame:
-        """One row per ``ref_column`` that is broken anywhere: ``broken_rows`` and ``broken_ids``."""
+        """Per ``ref_column`` that is broken anywhere, its ``broken_rows`` and ``broken_ids``."""
         return (
             self.missing_keys()
             .groupBy(*self._by, "ref_column")
@@ -79,13 +85,16 @@ class ReferenceCheck:
         names = F.lit([reference.name for reference in self._references])
         return names[F.col("reference")].alias("ref_column")
 
-    def _key_fields(self, target: tuple, key: str) -> list[Column]:
-        scope = target[2]
-        return [
-            F.lit(self._targets.index(target)).alias("target"),
-            (column(scope).cast("string") if scope else F.lit("")).alias("scope"),
+    def _key_fields(self, target: _Target, key: str) -> list[Column]:
+        """What identifies a parent. The key comes first, which makes sorting fastest."""
+        fields = [
             column(key).cast(self._key_type).alias("key"),
+            F.lit(self._targets.index(target)).alias("target"),
         ]
+        if any(reference.scope for reference in self._references):
+            scope = column(target.scope).cast("string") if target.scope else F.lit("")
+            fields.append(scope.alias("scope"))
+        return fields
 
     def _used_keys(self) -> DataFrame:
         uses: dict[str, list[Column]] = {}
@@ -101,7 +110,7 @@ class ReferenceCheck:
 
     def _parent_keys(self, tables: Tables) -> DataFrame:
         return union_all(
-            tables[target[0]].select(*self._by, *self._key_fields(target, target[1]))
+            tables[target.table].select(*self._key_fields(target, target.key), *self._by)
             for target in self._targets
         )
 
@@ -114,6 +123,48 @@ class ReferenceCheck:
         return lookup(used, parents.withColumn(_FOUND, F.lit(True)), parents.columns, sample=False)
 
 
+def discover_references(
+    tables: Tables, declared: Sequence[Reference], key: str = "id", min_share: float = 0.5
+) -> DataFrame:
+    """Whole-number columns whose values are mostly keys of some table, found from the data alone.
+
+    A table without a rule is copied to every tenant, so a link that isn't ``declared`` is worth a
+    look: it may be an ownership path that the plan lacks. One row per ``ref_column`` and
+    ``parent``, where ``matched_values`` is at least ``min_share`` of ``distinct_values``.
+    """
+    cells = (
+        rows.select(
+            column(field.name).cast("bigint").alias("value"),
+            F.lit(table).alias("parent")
+            if field.name == key
+            else F.lit(f"{table}.{field.name}").alias("ref_column"),
+        ).dropna()
+        for table, rows in tables.items()
+        for field in rows.schema
+        if isinstance(field.dataType, IntegralType)
+    )
+    # A value lies in few columns, and there are few different such combinations.
+    sightings = (
+        union_all(cells, fill=True)
+        .distinct()
+        .groupBy("value")
+        .agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in ("ref_column", "parent")))
+        .groupBy("ref_column", "parent")
+        .count()
+        .withColumn("ref_column", F.explode("ref_column"))
+    )
+    distinct_values = F.sum("count").over(Window.partitionBy("ref_column"))
+    known = [f"{reference.name} {reference.parent}" for reference in declared]
+    return (
+        sightings.withColumn("distinct_values", distinct_values)
+        .withColumn("parent", F.explode("parent"))
+        .groupBy("ref_column", "parent", "distinct_values")
+        .agg(F.sum("count").alias("matched_values"))
+        .where(F.col("matched_values") >= min_share * F.col("distinct_values"))
+        .withColumn("declared", F.concat_ws(" ", "ref_column", "parent").isin(known))
+    )
+
+
 def mark_broken(
     rows: DataFrame, reference: Reference, parents: DataFrame, name: str, sample: Sample = True
 ) -> DataFrame:
@@ -153,5 +204,5 @@ def repair_references(
     return repaired
 
 
-def _target(reference: Reference) -> tuple[str, str, str | None]:
-    return reference.parent, reference.key, reference.scope
+def _target(reference: Reference) -> _Target:
+    return _Target(reference.parent, reference.key, reference.scope)

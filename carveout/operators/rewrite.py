@@ -15,7 +15,7 @@ from carveout.plans.model import Path
 def set_constant(
     rows: DataFrame, values: Mapping[str, Any], when: Predicate | None = None
 ) -> DataFrame:
-    """Overwrite columns with literals or expressions, in all rows or in those that meet ``when``."""
+    """Overwrite columns with literals or expressions, in all rows or where ``when`` holds."""
     changes = {name: typed_like(rows, name, value) for name, value in values.items()}
     if when is not None:
         changes = {

@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carveout.functions.columns import column, holds
+from carveout.functions.columns import column, holds, shifted_left
 from carveout.functions.hashing import unit_hash
 from carveout.operators.joins import lookup
 from carveout.sources.database import Database
@@ -170,10 +170,7 @@ def _block(key: Column, block_count: int) -> Column:
 def _bits(key: Column) -> dict[str, Column]:
     """The one bit that a key sets in each word, each chosen by six bits of a second hash."""
     choices = F.xxhash64(F.lit(1), key.cast("bigint"))
-    one = F.lit(1).cast("bigint")
     return {
-        f"word_{word}": F.call_function(
-            "shiftleft", one, F.shiftright(choices, 6 * word).bitwiseAND(63).cast("int")
-        )
+        f"word_{word}": shifted_left(F.lit(1), F.shiftright(choices, 6 * word).bitwiseAND(63))
         for word in range(WORDS_PER_BLOCK)
     }

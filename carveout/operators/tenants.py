@@ -81,7 +81,8 @@ def resolve_targets(tables: Tables, directory: Directory, also: Iterable[str] =
     """
     listed = tables[directory.table]
     known = _profiles(tables, directory)
-    asked = parameter_frame(listed.sparkSession, ({"tenant": n} for n in set(also)), "tenant string")
+    names = ({"tenant": name} for name in set(also))
+    asked = parameter_frame(listed.sparkSession, names, "tenant string")
     named_rows = listed.agg(F.count(column(directory.name))).scalar()
     status = (
         F.when(F.col("own_rows").isNull(), "unknown")
@@ -101,7 +102,7 @@ def resolve_targets(tables: Tables, directory: Directory, also: Iterable[str] =
 def list_tenants(
     tables: Tables, directory: Directory, names: Iterable[str] | None = None
 ) -> list[Tenant]:
-    """All listed tenants, or those among ``names``, by id. The app name defaults to ``app_<id>``."""
+    """All listed tenants, or those among ``names``, by id, with ``app_<id>`` as app name."""
     profiles = _profiles(tables, directory)
     if names is not None:
         profiles = profiles.where(F.col("tenant").isin(*names))

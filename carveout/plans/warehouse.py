@@ -31,7 +31,7 @@ VIA_REPRICING_LINES: Path = (
 )
 
 PRICE_GRANTS = Entitlement(
-    "price_grants", keys={"category": "category", "id": "rule_id"}, type_column="franchise_type"
+    "price_grants", keys={"id": "rule_id", "category": "category"}, type_column="franchise_type"
 )
 
 

@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from carveout.functions.frames import parameter_frame, union_all
 from carveout.jobs.rehearsal import rehearsal_copy
 from carveout.operators import fanout
-from carveout.operators.carver import ROWS
 from carveout.operators.joins import lookup
-from carveout.operators.ownership import KEY, OWNER
-from carveout.operators.sketches import KeySummary, approx_overlaps, distinct_sketches, frequent_keys
+from carveout.operators.ownership import KEY, OWNER, ROWS
+from carveout.operators.sketches import (
+    KeySummary,
+    approx_overlaps,
+    distinct_sketches,
+    frequent_keys,
+)
 from carveout.operators.tenants import list_tenants
-from carveout.plans.optics import ANONYMOUS_CLIENT, via_department
+from carveout.plans.optics import ANONYMOUS_CLIENT
 from carveout.plans.warehouse import VIA_ORDER
 from carveout.queries.common import TENANT, output_folder, ownership_of, selecting
 from carveout.sources.snapshot import Source, load_tables
@@ -33,7 +37,8 @@ def estimate_split_sizes(
     """
     carver = selecting(spark, source, "order_records")
     tenants = list_tenants(carver.tables, carver.plan.directory)
-    drawn = carver.tally("order_records", rows=carver.tables["order_records"].sample(fraction, seed))
+    records = carver.tables["order_records"]
+    drawn = carver.tally("order_records", rows=records.sample(fraction, seed))
     per_owner = drawn.groupBy(OWNER).agg(F.sum(ROWS).alias("drawn"))
     none_drawn = parameter_frame(spark, [{"drawn": 0}], "drawn bigint")
     return (
@@ -102,7 +107,7 @@ def rehearsal_sample(
     carver = selecting(spark, source, "franchise", "departments", "shop_orders", *children)
     copy = rehearsal_copy(carver, "shop_orders", output_folder(spark, target), fraction)
 
-    orders = carver.ownership.tag(copy.table("shop_orders"), via_department("department"), "owner_name")
+    orders = carver.with_owner("shop_orders", "owner_name", rows=copy.table("shop_orders"))
     for table, count in children.items():
         per_order = copy.table(table).groupBy("order_id").agg(F.count("*").alias(count))
         orders = lookup(orders, per_order, {"id": "order_id"}, sample=False).fillna(0, count)

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from carveout.functions.columns import sum_where
 from carveout.functions.frames import Tables
+from carveout.operators.ownership import OWNER, ROWS
 from carveout.operators.tenants import Tenant, list_tenants
 from carveout.plans import warehouse
 from carveout.queries.common import TENANT, extracting, output_folder, ownership_of, selecting
 from carveout.queries.extraction import EXTRACT_ORDER_HISTORY_SQL
 from carveout.queries.sql import THE_TENANT, WITH_OWNERS, kept
+from carveout.sources.database import Database
 from carveout.sources.files import FileSystem
 from carveout.sources.snapshot import table_paths
-from carveout.sources.database import Database
 from carveout.sources.tenant_databases import TenantDatabases
 from carveout.streaming import deliveries, verdicts
 from carveout.streaming.batches import arriving_files
@@ -44,18 +45,13 @@ def stream_route_records(spark: SparkSession, source: str, target: str | None =
     records = _arriving(source, carver.tables, RECORDS)
     deliveries.feed_all_tenants(carver, tenants, target, RECORDS, records).awaitTermination()
 
-    per_order = (
-        TenantDatabases(spark, target)
-        .table(RECORDS)
-        .groupBy("tenant", "kind", "order_id")
-        .agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
-    )
+    delivered = TenantDatabases(spark, target).table(RECORDS)
     return (
-        carver.ownership.tag(per_order, warehouse.VIA_ORDER, sample=False)
+        carver.ownership.tally(delivered, warehouse.VIA_ORDER, ["tenant", "kind"], sums=["amount"])
         .groupBy("tenant", "kind")
         .agg(
-            sum_where("owner IS NOT NULL", "rows").alias("own_rows"),
-            sum_where("owner IS NULL", "rows").alias("shared_rows"),
+            sum_where(F.col(OWNER).isNotNull(), ROWS).alias("own_rows"),
+            sum_where(F.col(OWNER).isNull(), ROWS).alias("shared_rows"),
             F.zeroifnull(F.sum("amount")).cast("decimal(22,2)").alias("amount_total"),
         )
     )
@@ -74,7 +70,8 @@ def stream_prune_audit(
 ) -> DataFrame:
     """Count per day the arriving records that the tenant loses, keeps, and gets over a day late."""
     carver, target = selecting(spark, source, RECORDS), output_folder(spark, target)
-    records = _arriving(source, carver.tables, RECORDS).select("order_id", "created_at", "synced_at")
+    needed = ("order_id", "created_at", "synced_at")
+    records = _arriving(source, carver.tables, RECORDS).select(*needed)
     verdicts.count_by_day(
         carver, Tenant(tenant), target, RECORDS, records, time="created_at", late=LATE
     ).awaitTermination()

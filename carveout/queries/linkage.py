@@ -90,7 +90,8 @@ def reference_closure(spark: SparkSession, source: Source, tenant: str = TENANT)
         .select("id", "owner_name", F.col("prescription_id").alias("next"))
     )
     written_at = prescriptions.select(F.col("id").alias("node"), "order_id")
-    foreign = materialize(lookup(written_at, foreign_orders, {"order_id": "id"}, "inner"), "foreign")
+    foreign = lookup(written_at, foreign_orders, {"order_id": "id"}, "inner")
+    foreign = materialize(foreign, "foreign")
 
     needed = prune(orders, ownership, _BY_DEPARTMENT, tenant).select(
         F.col("prescription_id").alias("node")
@@ -133,7 +134,8 @@ def entangled_order_groups(spark: SparkSession, source: Source) -> DataFrame:
 
     owned = ownership.tag(orders.select("id", "department"), _BY_DEPARTMENT)
     members = lookup(owned, ends.select("node", "end"), {"id": "node"}, sample=False)
-    members = materialize(members.select("id", "owner", F.coalesce("end", "id").alias("end")), "groups")
+    members = members.select("id", "owner", F.coalesce("end", "id").alias("end"))
+    members = materialize(members, "groups")
     groups = (
         members.groupBy("end", "owner")
         .agg(F.min("id").alias("lowest"), F.count("*").alias("orders"))
@@ -199,7 +201,9 @@ def _first_hop(ownership: Ownership, orders: DataFrame, prescriptions: DataFrame
     )
 
 
-def _arcs_into_unsettled(nodes: DataFrame, orders: DataFrame, prescriptions: DataFrame) -> DataFrame:
+def _arcs_into_unsettled(
+    nodes: DataFrame, orders: DataFrame, prescriptions: DataFrame
+) -> DataFrame:
     """The links, in either direction, that end at a node without a source, with their start's."""
     ownerless = orders.where(F.col("owner").isNull())
     arcs = _arcs(ownerless, ORDERS, _node(PRESCRIPTIONS, "prescription_id")).unionByName(
@@ -218,7 +222,8 @@ def _arcs(rows: DataFrame, table: str, chained_to: Column) -> DataFrame:
         F.struct(start.alias("node"), end.alias("next"), F.lit(position == 0).alias("chained"))
         for position, (start, end) in enumerate(ends)
     )
-    return rows.select(F.inline(F.array(*arcs))).where("node.id IS NOT NULL AND next.id IS NOT NULL")
+    linked = F.col("node.id").isNotNull() & F.col("next.id").isNotNull()
+    return rows.select(F.inline(F.array(*arcs))).where(linked)
 
 
 def _node(table: str, key: str) -> Column:

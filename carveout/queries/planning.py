@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from carveout.functions.columns import month_of
 from carveout.functions.frames import union_all
 from carveout.operators import audit, tenants
-from carveout.operators.carver import ROWS
 from carveout.operators.joins import lookup
-from carveout.operators.ownership import OWNER
+from carveout.operators.ownership import OWNER, ROWS
 from carveout.plans import WAREHOUSE_PLAN
 from carveout.plans.optics import via_department
 from carveout.plans.validation import validate

@@ -123,6 +123,24 @@ SELECT id, franchise, full_name, city FROM owned_clients WHERE {kept()} OR id =
 """
 
 
+def prune_except_kind(
+    spark: SparkSession, source: Source, tenant: str = TENANT, kind: str = "orderstosuppliers"
+) -> DataFrame:
+    """The stock documents outside other tenants' departments, and everyone's of one kind.
+
+    That is what a tenant needs who goes on approving the others' purchase requests.
+    """
+    ownership = ownership_of(spark, source, "stock_docs")
+    documents, path = ownership.tables["stock_docs"], via_department("department")
+    return prune.prune(documents, ownership, path, tenant, spare=F.col("kind") == kind)
+
+
+PRUNE_EXCEPT_KIND_SQL = f"""{WITH_OWNERS}
+SELECT s.* FROM stock_docs s LEFT JOIN owned_departments d ON d.id = s.department
+WHERE {kept("d.owner")} OR s.kind = 'orderstosuppliers'
+"""
+
+
 def prune_by_owner_parent(spark: SparkSession, source: Source, tenant: str = TENANT) -> DataFrame:
     """The prescriptions whose client isn't another tenant's. A spared client spares no child."""
     tables = load_tables(spark, source, ("franchise", "shop_clients", "prescriptions"))
@@ -265,7 +283,8 @@ def ungranted_rules(spark: SparkSession, source: Source, tenant: str = TENANT) -
     """The price rules that are granted to some franchise type, but not to the tenant's."""
     tables = load_tables(spark, source, ("franchise", "price_grants"))
     tenant_type = find_tenant(tables, SELECTION_PLAN.directory, tenant).type
-    return ungranted_keys(tables["price_grants"], warehouse.PRICE_GRANTS, [tenant_type])
+    closed = ungranted_keys(tables["price_grants"], warehouse.PRICE_GRANTS, [tenant_type])
+    return closed.select("category", "rule_id")
 
 
 UNGRANTED_RULES_SQL = f"""{WITH_OWNERS}

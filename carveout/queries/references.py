@@ -59,6 +59,37 @@ SOURCE_REFERENCE_CHECK_SQL = " UNION ALL ".join(
 )
 
 
+def discover_references(spark: SparkSession, source: Source) -> DataFrame:
+    """The references that the values suggest, and whether the plan knows each of them."""
+    tables = load_tables(spark, source, WAREHOUSE_PLAN.inputs)
+    return references.discover_references(tables, WAREHOUSE_PLAN.references)
+
+
+_NUMBER_COLUMNS = (
+    *((link.table, link.column) for link in WAREHOUSE_PLAN.references),
+    ("stock_lines", "goods_id"),
+    ("stock_lines", "quantity"),
+)
+_VALUES = " UNION ALL ".join(
+    f"SELECT DISTINCT '{table}.{name}' AS ref_column, {name} AS id FROM {table}"
+    for table, name in _NUMBER_COLUMNS
+)
+_KEYS = " UNION ALL ".join(
+    f"SELECT DISTINCT '{table}' AS parent, id FROM {table}"
+    for table in dict.fromkeys(link.parent for link in WAREHOUSE_PLAN.references)
+)
+
+DISCOVER_REFERENCES_SQL = f"""
+WITH used AS (
+    SELECT *, count(id) OVER (PARTITION BY ref_column) AS distinct_values FROM ({_VALUES}))
+SELECT ref_column, parent, distinct_values, count(*) AS matched_values,
+       (ref_column, parent) IN {tuple((r.name, r.parent) for r in WAREHOUSE_PLAN.references)}
+           AS declared
+FROM used JOIN ({_KEYS}) USING (id)
+GROUP BY ref_column, parent, distinct_values HAVING 2 * matched_values >= distinct_values
+"""
+
+
 def check_references(spark: SparkSession, source: Source, tenant: str = TENANT) -> DataFrame:
     """The ids that the tenant's orders, prescriptions and records name but that it doesn't get."""
     carver = selecting(spark, source, *ORDERS_AND_PARENTS, "order_records")
@@ -189,7 +220,10 @@ def cross_tenant_references(spark: SparkSession, source: Source) -> DataFrame:
     }
 
     def crossings(links: Sequence[Reference]) -> DataFrame:
-        uses = (F.struct(F.lit(r.name).alias("ref_column"), F.col(r.column).alias("id")) for r in links)
+        uses = (
+            F.struct(F.lit(link.name).alias("ref_column"), F.col(link.column).alias("id"))
+            for link in links
+        )
         per_target = (
             referring[links[0].table]
             .select("owner", "count", F.inline(F.array(*uses)))
@@ -203,7 +237,8 @@ def cross_tenant_references(spark: SparkSession, source: Source) -> DataFrame:
     staff_links = [r for r in _links_from(carver, "order_records") if r.parent == "app_users"]
     return (
         union_all([crossings(staff_links), *(crossings([link]) for link in ORDER_LINKS.values())])
-        .groupBy("ref_column", F.col("owner").alias("from_tenant"), F.col("holder").alias("to_tenant"))
+        .withColumnsRenamed({"owner": "from_tenant", "holder": "to_tenant"})
+        .groupBy("ref_column", "from_tenant", "to_tenant")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("target_count"))
     )
 

@@ -63,7 +63,7 @@ WHERE p.owner IS NULL AND c.owner IS NOT NULL AND c.id <> 1000000002
 
 
 def mixed_repricings(spark: SparkSession, source: Source) -> DataFrame:
-    """Repricings with lines of several tenants, whose header nobody gets, and whose lines they hold."""
+    """Repricings that mix tenants, so that nobody gets the header, with each tenant's lines."""
     ownership = ownership_of(spark, source, "stock_docs", "stock_lines")
     lines = ownership.tables["stock_lines"].where(warehouse.REPRICING_LINE)
     headers = ownership.tables["stock_docs"].where(warehouse.REPRICING).select("id")
@@ -228,7 +228,7 @@ WHERE u.owner <> {THE_TENANT} AND u.id <> 1000000000 GROUP BY ALL
 
 
 def workshop_losses(spark: SparkSession, source: Source, tenant: str = TENANT) -> DataFrame:
-    """What the foreign departments that the tenant keeps lose, since their children aren't spared."""
+    """What the spared foreign departments lose, since their children aren't spared with them."""
     children = ("app_users", "shop_orders", "order_records", "stock_docs")
     ownership = ownership_of(spark, source, *children)
     users, orders, records, documents = (ownership.tables[table] for table in children)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carveout.jobs import split
+from carveout.jobs import split, verify
 from carveout.jobs.extract import ROW_COUNTS
 from carveout.operators.carver import Carver
 from carveout.operators.joins import lookup
@@ -33,6 +33,19 @@ SELECT tenant, table_name, rows_read - rows_left AS rows_deleted, rows_left FROM
 """
 
 
+def verify_split(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Finish the split at ``target`` if need be, and check its tables against the source."""
+    tables = load_tables(spark, source, WAREHOUSE_PLAN.inputs)
+    outcome = split.split_all_tenants(spark, tables, output_folder(spark, target))
+    return verify.verify_split(Carver(tables, WAREHOUSE_PLAN), outcome.databases)
+
+
+VERIFY_SPLIT_SQL = f"""{WITH_DATABASE_SIZES}
+SELECT tenant, table_name, rows_left AS expected_rows, rows_left AS stored_rows, true AS intact
+FROM database_sizes
+"""
+
+
 def split_orders(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Every tenant's orders: its own, and a copy of each that has no owner."""
     return _split(extracting(spark, source, "shop_orders"), target)["shop_orders"]
@@ -102,7 +115,7 @@ def split_stock_docs(spark: SparkSession, source: Source, target: str | None = N
     written = _split(selecting(spark, source, "stock_docs", "stock_lines"), target)
     documents = written["stock_docs"].select("tenant", "id", "kind")
     lines = written["stock_lines"].groupBy("tenant", F.col("doc_id").alias("id")).count()
-    return lookup(documents, lines, ["tenant", "id"], sample=False).select(
+    return lookup(documents, lines, ["id", "tenant"], sample=False).select(
         "tenant", "id", "kind", F.zeroifnull("count").alias("line_count")
     )
 

@@ -32,7 +32,8 @@ class FileSystem:
         """The sorted names in a folder; none if it doesn't exist."""
         if not self.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        entries = self._fs.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def visible_names(self, folder: str) -> list[str]:
         """The names that Spark's readers don't skip."""

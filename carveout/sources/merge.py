@@ -27,7 +27,8 @@ def replace_by_key(draft: Draft, table: str, key: str, keys: DataFrame, rows: Da
     This inserts, updates and deletes at once. A row that is already stored as given causes no
     rewrite.
     """
-    current = lookup(_with_files(draft, table), keys.select(column(key)), [key], "semi", False)
+    stored = _with_files(draft, table)
+    current = lookup(stored, keys.select(column(key)), [key], "semi", sample=False)
     differences = (
         current.unionByName(rows.withColumn(_FILE, F.lit(None)))
         .groupBy(*map(column, rows.columns))
@@ -41,7 +42,8 @@ def replace_by_key(draft: Draft, table: str, key: str, keys: DataFrame, rows: Da
     outdated = differences.where(F.col(_FILE).isNotNull())
     incoming = differences.where(F.col(_FILE).isNull()).drop(_FILE)
     files = _file_list(outdated)
-    others = lookup(draft.read_files(table, files), outdated.select(column(key)), [key], "anti", False)
+    neighbours = draft.read_files(table, files)
+    others = lookup(neighbours, outdated.select(column(key)), [key], "anti", sample=False)
     draft.replace_files(table, files, others.unionByName(incoming))
     return True
 
@@ -66,7 +68,8 @@ def accumulate(
         return
     increments = materialize(combined(rows), "increments")
     files = files_holding(draft, table, key, increments)
-    draft.replace_files(table, files, combined(draft.read_files(table, files).unionByName(increments)))
+    totals = combined(draft.read_files(table, files).unionByName(increments))
+    draft.replace_files(table, files, totals)
 
 
 def _with_files(version: Version, table: str) -> DataFrame:

@@ -9,7 +9,6 @@ from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from carveout.errors import StorageError
@@ -46,6 +45,16 @@ class TenantDatabases:
         versions = concurrently(self.spark, lambda id_: self.database(id_).latest(), ids)
         return {id_: version for id_, version in zip(ids, versions) if version}
 
+    def abandoned_drafts(self) -> list[str]:
+        """What killed runs left behind. It is never read, and can be deleted when no job runs."""
+        folders = [self.path, *(self.database(id_).path for id_ in self.tenant_ids())]
+        return [
+            f"{folder}/{name}"
+            for folder in folders
+            for name in self.files.names(folder)
+            if name.startswith(DRAFT_PREFIX)
+        ]
+
     def table(self, name: str, tenant_column: str = "tenant") -> DataFrame:
         """One table of all finished databases, with the tenant's name as its first column."""
         return self._named(name, lambda manifest: manifest.tables, tenant_column)
@@ -92,13 +101,6 @@ class JointDraft:
         self._reports: dict[str, StructType] = {}
         self._holders: dict[str, set[int]] = {}
 
-    @classmethod
-    def revising(cls, root: TenantDatabases, tenant_ids: Iterable[int]) -> "JointDraft":
-        """Start the next, or first, version of each of these tenants' databases."""
-        ids = list(tenant_ids)
-        drafts = concurrently(root.spark, lambda id_: root.database(id_).revise(), ids)
-        return cls(root, dict(zip(ids, drafts)))
-
     def __enter__(self) -> "JointDraft":
         return self
 
@@ -120,10 +122,11 @@ class JointDraft:
         concurrently(self._spark, self._fill_draft, self.drafts)
         self._tables, self._reports = {}, {}
 
-    def publish(self, facts: Mapping[int, Mapping[str, Any]]) -> None:
-        """Publish the drafts of the tenants in ``facts``. Each database appears on its own."""
+    def publish(self, tenant_ids: Iterable[int] | None = None, **facts: Any) -> None:
+        """Publish these tenants' drafts, or all. Each database appears on its own."""
         self.distribute()
-        concurrently(self._spark, lambda id_: self.drafts[id_].publish(**facts[id_]), facts)
+        tenant_ids = self.drafts if tenant_ids is None else tenant_ids
+        concurrently(self._spark, lambda id_: self.drafts[id_].publish(**facts), tenant_ids)
 
     def discard(self) -> None:
         """Remove whatever was written and not published."""

@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from carveout.jobs.extract import tenant_facts
-from carveout.jobs.split import addressed
+from carveout.jobs.split import addressed, revise_all
 from carveout.operators.carver import Carver
 from carveout.operators.tenants import Tenant
 from carveout.sources.database import Draft
-from carveout.sources.tenant_databases import JointDraft, TenantDatabases
+from carveout.sources.tenant_databases import TenantDatabases
 from carveout.streaming.batches import batch_fact, feed_database, has_batch, start_feed
 
 
@@ -50,13 +49,8 @@ def feed_all_tenants(
         pending = [tenant for tenant in tenants if tenant.id not in served]
         if not pending:
             return
-        with JointDraft.revising(databases, (tenant.id for tenant in pending)) as joint:
+        with revise_all(databases, pending) as joint:
             joint.stage(table, addressed(carver.deal(table, pending, batch)), append=True)
-            joint.publish(
-                {
-                    t.id: {**tenant_facts(t), **joint.drafts[t.id].facts, **batch_fact(table, number)}
-                    for t in pending
-                }
-            )
+            joint.publish(**batch_fact(table, number))
 
     return start_feed(arrivals, databases.path, table, route, every)

@@ -11,13 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from carveout.errors import PlanError
 from carveout.functions.columns import Predicate, column, holds
 from carveout.functions.frames import union_all
-from carveout.operators.carver import ROWS, Carver
+from carveout.operators.carver import Carver
 from carveout.operators.joins import lookup
-from carveout.operators.ownership import Ownership, is_foreign
+from carveout.operators.ownership import ROWS, Ownership, is_foreign
+from carveout.operators.prune import delete_where
 from carveout.operators.tenants import Tenant
 from carveout.plans.model import Path
 from carveout.sources.database import Draft
 from carveout.sources.merge import accumulate, files_holding
+from carveout.sources.scratch import materialize
 from carveout.streaming.batches import feed_database
 
 DAILY_COUNTS = "daily_counts"
@@ -38,7 +40,7 @@ def count_by_day(
     late: Predicate,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``daily_counts`` of the rows that the tenant loses and keeps, by the ``day`` of ``time``.
+    """Keep ``daily_counts`` of what the tenant loses and keeps, by the ``day`` of ``time``.
 
     ``late_rows_left`` counts the kept rows that meet ``late``. They still count for their own day.
     """
@@ -134,6 +136,7 @@ def hold_for_parents(
             candidates = candidates.unionByName(draft.read_files(WAITING, held_in))
         verdicts = draft.table(VERDICTS).select(link, F.col("verdict").alias("__verdict"))
         decided = lookup(candidates, verdicts, [hop.column])
+        decided = materialize(delete_where(decided, F.col("__verdict") == DROP), "decided")
         released = decided.where(link.isNull() | (F.col("__verdict") == KEEP)).drop("__verdict")
         still_waiting = decided.where(F.col("__verdict") == WAIT).drop("__verdict")
         draft.append(table, carver.rewrite(table, tenant, released))

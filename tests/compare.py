@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -29,6 +30,12 @@ def assert_matches_sql(actual: DataFrame, expected: duckdb.DuckDBPyRelation) ->
     assert not surplus and not lacking, f"surplus {surplus!s:.600}, lacking {lacking!s:.600}"
 
 
+def files_in(folder: str) -> dict[Path, int]:
+    """Every file under a local folder, with the time of its last change."""
+    paths = Path(folder.removeprefix("file:")).rglob("*")
+    return {path: path.stat().st_mtime_ns for path in paths if path.is_file()}
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

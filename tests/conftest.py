@@ -1,9 +1,11 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from carveout.functions.frames import parameter_frame
 from carveout.operators import joins
 from carveout.session import build_session
 from tests.snapshots import Snapshot, edge_cases, messy_network
@@ -12,6 +14,7 @@ from tests.snapshots import Snapshot, edge_cases, messy_network
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -24,14 +27,37 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def frame(spark) -> Callable[[Iterable[tuple], str], DataFrame]:
+    """Build a frame from tuples and a schema."""
+
+    def build(rows: Iterable[tuple], schema: str) -> DataFrame:
+        names = StructType.fromDDL(schema).names
+        return parameter_frame(spark, (dict(zip(names, row)) for row in rows), schema)
+
+    return build
+
+
+@pytest.fixture
+def setting(spark) -> Iterator[Callable[[str, str], None]]:
+    """Change a session setting for one test."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
-def no_broadcast(spark, monkeypatch) -> Iterator[None]:
-    """Make tiny tables take the plans that huge ones get: shuffled, and salted where skewed."""
+def no_broadcast(setting, monkeypatch) -> None:
+    """Make tiny tables take the plans that huge ones get: packed, shuffled and salted."""
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "MIN_SKEWED_BYTES", 0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 @pytest.fixture

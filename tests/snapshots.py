@@ -254,6 +254,7 @@ def messy_network(seed: int, orders: int = 200) -> Rows:
     order_ids, prescriptions, documents = range(orders), range(orders * 3 // 4), range(orders // 2)
     kinds = ["Офис", "Цех", "Магазин", "цех", "Офис "]
     cities = ["Москва", "москва", "Москва ", "Kaveldo"]
+    settings = ["hasFranchise", "HasFranchise", None, "lightVersion1", "other"]
 
     def record():
         kind, author = pick(RECORD_KINDS), link(users, hot=0.3)
@@ -273,8 +274,8 @@ def messy_network(seed: int, orders: int = 200) -> Rows:
 
     def line():
         links = link(departments), link(users), link(range(40))
-        quantity = maybe(chance.randint(-2, 5))
-        return link(documents, hot=0.33), pick(LINE_KINDS), *links, quantity, money(), note(), time()
+        kind, quantity = pick(LINE_KINDS), maybe(chance.randint(-2, 5))
+        return link(documents, hot=0.33), kind, *links, quantity, money(), note(), time()
 
     def with_repeats(rows: list[tuple]) -> list[tuple]:
         return rows + chance.choices(rows, k=len(rows) // 5)
@@ -282,10 +283,8 @@ def messy_network(seed: int, orders: int = 200) -> Rows:
     return {
         "franchise": [(n, NAMES[n], pick(TYPES) if n else "gold", day) for n in franchises],
         "departments": [(n, link(franchises, 0.2), maybe(pick(kinds))) for n in departments],
-        "app_users": [(n, link(departments), maybe("network"), maybe(False), note()) for n in users],
-        "innersettings": with_repeats(
-            [(name, note()) for name in ["hasFranchise", "HasFranchise", None, "lightVersion1", "x"]]
-        ),
+        "app_users": [(n, link(departments), maybe("main"), maybe(False), note()) for n in users],
+        "innersettings": with_repeats([(name, note()) for name in settings]),
         "shop_clients": [client(n) for n in clients],
         "shop_orders": [order(n) for n in order_ids],
         "prescriptions": [
