@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carveout.functions.frames import Tables, union_all
 from carveout.operators.entitlements import deal_by_type, prune_by_type
-from carveout.operators.fanout import TENANT, deal_by_owner
+from carveout.operators.fanout import TENANT, deal_by_owner, deal_to_all
 from carveout.operators.ownership import Ownership, by_route
 from carveout.operators.prune import delete_where, empty_table, prune
 from carveout.operators.rewrite import reassign_foreign_refs, set_constant
@@ -71,8 +71,10 @@ class Carver:
         rows = self._candidates(table, rows)
         if entitlement := rule.entitlement:
             dealt = deal_by_type(rows, self.tables[entitlement.grants], entitlement, tenants)
-        else:
+        elif rule.routes:
             dealt = deal_by_owner(self.claims(table, rows), tenants, rule.spare)
+        else:
+            dealt = deal_to_all(rows, tenants)
         return self._rewritten(dealt, rule, F.col(TENANT), rows)
 
     def claims(self, table: str, rows: DataFrame | None = None) -> DataFrame:

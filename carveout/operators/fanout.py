@@ -1,16 +1,16 @@
 """Dealing rows out to many tenants in one pass."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carveout.errors import TenantError
 from carveout.functions.columns import Predicate, fails
 from carveout.functions.frames import parameter_frame
 from carveout.operators.ownership import CONTESTED, OWNER
-from carveout.operators.tenants import MAX_TENANTS_PER_RUN, TENANT_SCHEMA, Tenant
+from carveout.operators.tenants import TENANT_SCHEMA, Tenant, check_tenant_count
 
 TENANT = "__tenant"
 
@@ -24,8 +24,7 @@ def fan_out(rows: DataFrame, audience: Column, tenants: Sequence[Tenant], by: st
     ``audience`` is null. This is a hash join against two rows per tenant, so it needs no shuffle
     and creates no copy that isn't delivered.
     """
-    if len(tenants) > MAX_TENANTS_PER_RUN:
-        raise TenantError(f"over {MAX_TENANTS_PER_RUN} tenants; name them in several runs")
+    check_tenant_count(tenants)
     members = [
         {_AUDIENCE: group, TENANT: asdict(tenant)}
         for tenant in tenants
@@ -36,6 +35,13 @@ def fan_out(rows: DataFrame, audience: Column, tenants: Sequence[Tenant], by: st
     return rows.join(audiences, audience.eqNullSafe(F.col(_AUDIENCE))).drop(_AUDIENCE)
 
 
+def deal_to_all(rows: DataFrame, tenants: Sequence[Tenant]) -> DataFrame:
+    """Copy every row of a table that has no owners to every tenant, without any join."""
+    check_tenant_count(tenants)
+    listed = F.lit(json.dumps([asdict(tenant) for tenant in tenants]))
+    return rows.withColumn(TENANT, F.explode(F.from_json(listed, f"array<{TENANT_SCHEMA}>")))
+
+
 def deal_by_owner(
     claimed: DataFrame, tenants: Sequence[Tenant], spare: Predicate | None = None
 ) -> DataFrame:

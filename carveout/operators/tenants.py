@@ -1,6 +1,6 @@
 """Who the tenants are: their ids, types and homes, and whether a request for them is sound."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sized
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -107,8 +107,7 @@ def list_tenants(
     if names is not None:
         profiles = profiles.where(F.col("tenant").isin(*names))
     found = profiles.take(MAX_TENANTS_PER_RUN + 1)
-    if len(found) > MAX_TENANTS_PER_RUN:
-        raise TenantError(f"over {MAX_TENANTS_PER_RUN} tenants; name them in several runs")
+    check_tenant_count(found)
     return [
         Tenant(row.tenant, row.tenant_id, row.tenant_type, row.home, f"app_{row.tenant_id}")
         for row in sorted(found, key=lambda row: row.tenant_id)
@@ -138,6 +137,11 @@ def require_tenants(tables: Tables, plan: SplitPlan, targets: Targets) -> list[T
     return [replace(found[name], app_name=app_name) for name, app_name in app_names.items()]
 
 
+def check_tenant_count(tenants: Sized) -> None:
+    if len(tenants) > MAX_TENANTS_PER_RUN:
+        raise TenantError(f"over {MAX_TENANTS_PER_RUN} tenants; name them in several runs")
+
+
 def _profiles(tables: Tables, directory: Directory) -> DataFrame:
     types = tenant_types(tables, directory)
     if not directory.home:
