@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carveout.errors import CarveoutError, StorageError
+from carveout.errors import CarveoutError, StorageError, TenantError
 from carveout.jobs import retire
 from carveout.jobs.extract import ROW_COUNTS, extract_tenant, open_source
 from carveout.jobs.handover import hand_over
@@ -18,7 +18,7 @@ from carveout.jobs.verify import verify_split
 from carveout.operators.audit import row_counts
 from carveout.operators.carver import Carver
 from carveout.operators.references import ReferenceCheck, discover_references
-from carveout.operators.tenants import require_tenants, resolve_targets
+from carveout.operators.tenants import list_tenants, require_tenants, resolve_targets
 from carveout.plans import APPLICATION_PLAN, WAREHOUSE_PLAN, SplitPlan
 from carveout.plans.serialization import plan_from_json, plan_to_json
 from carveout.session import build_session
@@ -113,7 +113,10 @@ def _archive(spark: SparkSession, given: Arguments) -> DataFrame:
 
 def _retire(spark: SparkSession, given: Arguments) -> DataFrame:
     """Write the shared database without a tenant that has moved out."""
-    return retire.retire_tenant(_open(spark, given), given.tenant, given.target).report(ROW_COUNTS)
+    carver = _open(spark, given)
+    if not list_tenants(carver.tables, given.plan.directory, [given.tenant]):
+        raise TenantError(f"tenant {given.tenant!r} is unknown")
+    return retire.retire_tenant(carver, given.tenant, given.target).report(ROW_COUNTS)
 
 
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {

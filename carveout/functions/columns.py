@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, IntegralType, MapType, StructType
 
 Predicate = Column | str
 
@@ -39,6 +39,11 @@ def fails(predicate: Predicate) -> Column:
     return as_condition(predicate).eqNullSafe(False)
 
 
+def is_integral(rows: DataFrame, name: str) -> bool:
+    """Whether a column holds whole numbers, of any width."""
+    return isinstance(rows.schema[name].dataType, IntegralType)
+
+
 def typed_like(rows: DataFrame, name: str, value: Any) -> Column:
     """A literal or expression cast to the type of the column that it is about to replace."""
     return F.lit(value).cast(rows.schema[name].dataType)

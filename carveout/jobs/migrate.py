@@ -9,6 +9,7 @@ from carveout.jobs.extract import ROW_COUNTS, revise_for, tenant_facts
 from carveout.operators.audit import row_counts
 from carveout.operators.carver import Carver
 from carveout.operators.tenants import Tenant
+from carveout.plans import TableRule
 from carveout.session import concurrently
 from carveout.sources.database import Database, Draft, Version
 from carveout.sources.scratch import materialize
@@ -55,6 +56,8 @@ def migrate_in_place(carver: Carver, tenant: Tenant, copy: str) -> DataFrame:
 def _migrate(carver: Carver, tenant: Tenant, draft: Draft, table: str) -> int:
     """Write the table's survivors, and count in the same pass those in which a value changed."""
     rule = carver.plan.rule(table)
+    if rule == TableRule():
+        return 0
     targets = {step.path[0].column for step in rule.reassign} | {s.column for s in rule.assign}
     values = F.struct(F.lit(0), *map(column, sorted(targets)))
     survivors = carver.extract(table, tenant, draft.table(table).withColumn(_BEFORE, values))

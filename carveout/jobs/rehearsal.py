@@ -1,6 +1,6 @@
 """Cutting a small but whole copy of the source to rehearse a migration on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carveout.functions.columns import column
@@ -8,7 +8,8 @@ from carveout.functions.frames import union_all
 from carveout.functions.hashing import unit_hash
 from carveout.operators.carver import Carver
 from carveout.operators.joins import lookup
-from carveout.operators.ownership import CONTESTED, OWNER, by_route
+from carveout.operators.ownership import OWNER, by_route
+from carveout.operators.packing import KeySet
 from carveout.sources.database import Database, Version
 from carveout.sources.scratch import materialize
 
@@ -21,32 +22,42 @@ def rehearsal_copy(
     """Write about ``fraction`` of every owner's ``root`` rows, each with all its children.
 
     Rows that take their owner from ``root`` follow the chosen rows; the plan's other rows are
-    copied whole. The choice is a hash of the key, so it doesn't depend on row order or retries.
+    copied whole.
     """
+    draw = _Draw(carver.claims(root), key, fraction, seed)
     with Database(carver.spark, target).create() as draft:
-        draft.write(root, sample_per_owner(carver.claims(root), key, fraction, seed))
-        chosen = draft.table(root)
-        others = (table for table in carver.outputs if table != root)
-        draft.write_all({table: _following(carver, table, root, chosen) for table in others})
+        draft.write(root, draw.select(carver.tables[root], key))
+        chosen = KeySet(draft.table(root).select(column(key)))
+
+        def following(table: str) -> DataFrame:
+            parts = []
+            for path, rows in by_route(carver.tables[table], carver.plan.rule(table).routes):
+                if path and (path[0].table, path[0].key) == (root, key):
+                    link = path[0].column
+                    rows = chosen.select(draw.select(rows, link), link, inside=True)
+                parts.append(rows)
+            return union_all(parts)
+
+        draft.write_all({table: following(table) for table in carver.outputs if table != root})
         return draft.publish(sampled=root, fraction=fraction, seed=seed)
 
 
-def sample_per_owner(claimed: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
-    """The rows whose hash is below ``fraction``, and each owner's lowest, so none is absent."""
-    draw = unit_hash(column(key), seed)
-    firsts = claimed.groupBy(OWNER).agg(F.min_by(column(key), draw).alias(key))
-    firsts = materialize(firsts.select(column(key), F.lit(True).alias(_FIRST)), "firsts")
-    return (
-        lookup(claimed, firsts, [key], sample=False)
-        .where((draw < fraction) | F.col(_FIRST))
-        .drop(_FIRST, OWNER, CONTESTED)
-    )
-
-
-def _following(carver: Carver, table: str, root: str, chosen: DataFrame) -> DataFrame:
-    parts = []
-    for path, rows in by_route(carver.tables[table], carver.plan.rule(table).routes):
-        if path and (hop := path[0]).table == root:
-            rows = lookup(rows, chosen.select(column(hop.key)), {hop.column: hop.key}, "semi")
-        parts.append(rows)
-    return union_all(parts)
+class _Draw:
+    """The keys whose hash is below a fraction, and each owner's lowest so that none is absent.
+
+    The draw depends on the key alone. So row order and retries can't change it, and children can be
+    thinned by it before they are joined to their parents.
+    """
+
+    def __init__(self, claimed: DataFrame, key: str, fraction: float, seed: int):
+        self._key_type = claimed.schema[key].dataType
+        self._fraction, self._seed = fraction, seed
+        firsts = claimed.groupBy(OWNER).agg(F.min_by(column(key), self._hash(key)).alias("key"))
+        self._firsts = materialize(firsts.select("key", F.lit(True).alias(_FIRST)), "firsts")
+
+    def select(self, rows: DataFrame, link: str) -> DataFrame:
+        drawn = (self._hash(link) < self._fraction) | F.col(_FIRST)
+        return lookup(rows, self._firsts, {link: "key"}).where(drawn).drop(_FIRST)
+
+    def _hash(self, link: str) -> Column:
+        return unit_hash(column(link).try_cast(self._key_type), self._seed)

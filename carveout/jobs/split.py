@@ -1,5 +1,6 @@
 """Splitting the shared database among all tenants in one pass, and picking up after a stop."""
 
+import hashlib
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from carveout.operators.fanout import TENANT
 from carveout.operators.references import ReferenceCheck
 from carveout.operators.tenants import Targets, Tenant, list_tenants, require_tenants
 from carveout.plans import WAREHOUSE_PLAN, SplitPlan
+from carveout.plans.serialization import plan_to_json
 from carveout.session import concurrently
 from carveout.sources.snapshot import Source
 from carveout.sources.tenant_databases import (
@@ -66,7 +68,7 @@ def split_all_tenants(
     carver = open_source(spark, source, plan)
     tenants, skipped = choose_tenants(carver, targets)
     databases = TenantDatabases(spark, target)
-    finished = _finished(databases, tenants)
+    finished = _finished(carver, databases, tenants)
     pending = [tenant for tenant in tenants if tenant.id not in finished]
     if pending:
         with SplitRun(carver, databases, pending, skipped) as run:
@@ -175,21 +177,30 @@ class SplitRun:
 
     def publish(self, tenants: Sequence[Tenant]) -> None:
         """Mark these tenants' databases as finished by this run."""
-        self._draft.publish([tenant.id for tenant in tenants], run=self.number)
+        ids = [tenant.id for tenant in tenants]
+        self._draft.publish(ids, run=self.number, plan=_fingerprint(self._carver))
 
 
-def _finished(databases: TenantDatabases, tenants: Sequence[Tenant]) -> dict[int, Tenant]:
-    published = databases.published()
+def _finished(
+    carver: Carver, databases: TenantDatabases, tenants: Sequence[Tenant]
+) -> dict[int, Tenant]:
+    """The tenants whose database is there. One that some other job wrote doesn't pass for it."""
+    published, plan = databases.published(), _fingerprint(carver)
     finished = {tenant.id: tenant for tenant in tenants if tenant.id in published}
     for id_, tenant in finished.items():
-        if not tenant_facts(tenant).items() <= published[id_].facts.items():
-            raise StorageError(
-                f"{published[id_].database.path} was not written for {tenant.name!r} "
-                f"as {tenant.app_name!r}"
-            )
+        path, facts = published[id_].database.path, published[id_].facts
+        if not tenant_facts(tenant).items() <= facts.items():
+            raise StorageError(f"{path} was not written for {tenant.name!r} as {tenant.app_name!r}")
+        if facts.get("plan") != plan:
+            raise StorageError(f"{path} was not written by a split of these tables under this plan")
     return finished
 
 
+def _fingerprint(carver: Carver) -> str:
+    described = "\n".join([plan_to_json(carver.plan), *sorted(carver.outputs)])
+    return hashlib.sha256(described.encode()).hexdigest()
+
+
 def _record_run(
     databases: TenantDatabases, tenants: Sequence[Tenant], skipped: Sequence[Tenant]
 ) -> int:

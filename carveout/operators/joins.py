@@ -15,9 +15,8 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType
 
-from carveout.functions.columns import column
+from carveout.functions.columns import column, is_integral
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
@@ -55,7 +54,8 @@ def lookup(
 
     if fits_broadcast(parents):
         joined = rows.join(F.broadcast(parents), same_key, how)
-    elif fits_broadcast(wanted := rows.select(*map(column, keys))):
+    elif fits_broadcast(parents, as_many_as=rows):
+        wanted = rows.select(*map(column, keys)).distinct()
         matches = parents.join(F.broadcast(wanted), same_key, "semi")
         joined = rows.join(F.broadcast(matches), same_key, how)
     elif salts := _plan_salts(rows if sample is True else sample, parents, keys):
@@ -66,16 +66,16 @@ def lookup(
     return joined.drop(*keys.values(), _SALT, _PARENT_SALT)
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The size of a frame that has no more rows than its inputs have together.
+def estimated_bytes(frame: DataFrame, as_many_as: DataFrame | None = None) -> int:
+    """The size of a frame that has no more rows than its inputs, or those of ``as_many_as``.
 
     Each input's stored size is scaled to the frame's width. Spark's own estimate multiplies the
     sizes of joined inputs, which makes even a tiny chain of lookups appear huge. An input of
     unknown size counts as huge.
     """
-    plan = frame._jdf.queryExecution().analyzed()
-    width = plan.schema().defaultSize() + _ROW_OVERHEAD_BYTES
-    leaves = plan.collectLeaves()
+    width = frame._jdf.schema().defaultSize() + _ROW_OVERHEAD_BYTES
+    counted = frame if as_many_as is None else as_many_as
+    leaves = counted._jdf.queryExecution().analyzed().collectLeaves()
     inputs = (leaves.apply(position) for position in range(leaves.size()))
     return sum(
         leaf.stats().sizeInBytes() * width // (leaf.schema().defaultSize() + _ROW_OVERHEAD_BYTES)
@@ -83,10 +83,10 @@ def estimated_bytes(frame: DataFrame) -> int:
     )
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's estimated size is within the session's broadcast limit."""
+def fits_broadcast(frame: DataFrame, as_many_as: DataFrame | None = None) -> bool:
+    """Whether ``estimated_bytes`` is within the session's broadcast limit."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= limit
+    return estimated_bytes(frame, as_many_as) <= limit
 
 
 def _plan_salts(sample: Sample, parents: DataFrame, keys: Mapping[str, str]) -> dict[int, int]:
@@ -96,8 +96,7 @@ def _plan_salts(sample: Sample, parents: DataFrame, keys: Mapping[str, str]) ->
     """
     if sample is False or estimated_bytes(sample) < MIN_SKEWED_BYTES:
         return {}
-    types = [(sample.schema[a].dataType, parents.schema[b].dataType) for a, b in keys.items()]
-    if not all(_hash_alike(left, right) for left, right in types):
+    if _key_types(sample, keys) != _key_types(parents, keys.values()):
         return {}
     counts = (
         sample.select(_key_hash(sample, keys).alias("hash"))
@@ -119,15 +118,16 @@ def _plan_salts(sample: Sample, parents: DataFrame, keys: Mapping[str, str]) ->
 
 
 def _key_hash(frame: DataFrame, keys: Iterable[str]) -> Column:
-    """A hash of the key in which whole numbers of different widths agree."""
-    integral = {field.name for field in frame.schema if isinstance(field.dataType, IntegralType)}
-    return F.xxhash64(*(column(k).cast("bigint") if k in integral else column(k) for k in keys))
+    return F.xxhash64(*_widened(frame, keys))
 
 
-def _hash_alike(left: DataType, right: DataType) -> bool:
-    """Whether keys that compare equal are sure to hash equal."""
-    both_integral = isinstance(left, IntegralType) and isinstance(right, IntegralType)
-    return both_integral or left.simpleString() == right.simpleString()
+def _key_types(frame: DataFrame, keys: Iterable[str]) -> list[str]:
+    return [data_type for _, data_type in frame.select(_widened(frame, keys)).dtypes]
+
+
+def _widened(frame: DataFrame, keys: Iterable[str]) -> list[Column]:
+    """The key columns with all whole numbers at one width, so that equal ones hash alike."""
+    return [column(k).cast("bigint") if is_integral(frame, k) else column(k) for k in keys]
 
 
 def _add_salts(

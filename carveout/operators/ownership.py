@@ -13,13 +13,12 @@ from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from carveout.functions.columns import column, holds
+from carveout.functions.columns import column, holds, is_integral
 from carveout.functions.frames import Tables, parameter_frame
 from carveout.operators.joins import Sample, fits_broadcast, lookup
-from carveout.operators.packing import PackedIndex
-from carveout.operators.tenants import foreign_tenants, tenant_types
+from carveout.operators.packing import KeySet, PackedIndex
+from carveout.operators.tenants import foreign_tenants
 from carveout.plans.model import Directory, Hop, Path, Route
 
 KEY = "__key"
@@ -56,16 +55,9 @@ class Ownership:
         """The distinct values, as ``KEY``, by which the first hop reaches an ``OWNER``."""
         return self._once(self._find_owners, _from_anywhere(path))
 
-    def select(
-        self, rows: DataFrame, path: Path, tenant: str, foreign: bool, sample: Sample = True
-    ) -> DataFrame:
-        """The rows that provably belong to another tenant if ``foreign``, else all the others."""
-        link, keys = path[0].column, self.foreign_keys(path, tenant)
-        if not _worth_packing(keys, rows, link):
-            return lookup(rows, keys, {link: KEY}, "semi" if foreign else "anti", sample)
-        index = self._once(self._pack_foreign_keys, _from_anywhere(path), tenant)
-        marked = index.attach(rows, link, _CODE, sample)
-        return marked.where(F.col(_CODE) == int(foreign)).drop(_CODE)
+    def foreign_key_set(self, path: Path, tenant: str) -> KeySet:
+        """``foreign_keys``, prepared once for testing the rows of any number of tables."""
+        return self._once(self._prepare_foreign_keys, _from_anywhere(path), tenant)
 
     def claims(self, rows: DataFrame, path: Path, sample: Sample = True) -> DataFrame:
         """Add ``OWNER``, null for a shared row, and ``CONTESTED``, true if there are several."""
@@ -120,7 +112,8 @@ class Ownership:
     def _find_foreign_keys(self, path: Path, tenant: str) -> DataFrame:
         hop, onward = path[0], path[1:]
         if onward:
-            keys = self.select(self._parents(hop, onward[0].column), onward, tenant, foreign=True)
+            link = onward[0].column
+            keys = self.foreign_key_set(onward, tenant).select(self._parents(hop, link), link, True)
         else:
             listed = foreign_tenants(self.tables, self.directory, tenant)
             keys = listed.where(hop.where or "true").select(column(hop.key).alias(KEY))
@@ -144,16 +137,16 @@ class Ownership:
             )
         return claimed.select(KEY, OWNER, CONTESTED) if _forks(path) else claimed.select(KEY, OWNER)
 
-    def _pack_foreign_keys(self, path: Path, tenant: str) -> PackedIndex:
-        return PackedIndex(self.foreign_keys(path, tenant), KEY, F.lit(1), largest=1)
+    def _prepare_foreign_keys(self, path: Path, tenant: str) -> KeySet:
+        return KeySet(self.foreign_keys(path, tenant))
 
     def _number_owners(self) -> DataFrame | None:
         """Every tenant's name with a code from 1 up, unless they are too many."""
-        names = tenant_types(self.tables, self.directory).select("tenant")
-        listed = names.take(MAX_PACKED_OWNERS + 1)
+        names = self.tables[self.directory.table].select(column(self.directory.name))
+        listed = names.dropna().distinct().take(MAX_PACKED_OWNERS + 1)
         if len(listed) > MAX_PACKED_OWNERS:
             return None
-        codes = ({_CODE: code, OWNER: row.tenant} for code, row in enumerate(listed, start=1))
+        codes = ({_CODE: code, OWNER: name} for code, (name,) in enumerate(listed, start=1))
         return parameter_frame(names.sparkSession, codes, f"{_CODE} int, {OWNER} string")
 
     def _pack_owners(self, path: Path) -> PackedIndex | None:
@@ -164,7 +157,9 @@ class Ownership:
         return PackedIndex(coded, KEY, F.col(_CODE), largest=max(1, codes.count()))
 
     def _owner_index(self, rows: DataFrame, path: Path) -> PackedIndex | None:
-        if _forks(path) or not _worth_packing(self.owners(path), rows, path[0].column):
+        owners = self.owners(path)
+        numbered = is_integral(owners, KEY) and is_integral(rows, path[0].column)
+        if _forks(path) or not numbered or fits_broadcast(owners):
             return None
         return self._once(self._pack_owners, _from_anywhere(path))
 
@@ -199,10 +194,3 @@ def _from_anywhere(path: Path) -> Path:
 
 def _forks(path: Path) -> bool:
     return any(hop.to_many for hop in path)
-
-
-def _worth_packing(parents: DataFrame, rows: DataFrame, link: str) -> bool:
-    if fits_broadcast(parents):
-        return False
-    keys = (parents.schema[KEY], rows.schema[link])
-    return all(isinstance(key.dataType, IntegralType) for key in keys)

@@ -6,27 +6,46 @@ children have to be shuffled, and beyond that it shrinks the parent's side of th
 ids gain nothing, but give the same answers.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carveout.functions.columns import column, shifted_left
-from carveout.operators.joins import Sample, lookup
+from carveout.functions.columns import column, is_integral, shifted_left
+from carveout.operators.joins import Sample, fits_broadcast, lookup
 from carveout.sources.scratch import materialize
 
 _OFFSET_BITS = 6
 _BLOCK = "__block"
+_MEMBER = "__member"
+_ROWS = "__block_rows"
 
 
 class PackedIndex:
-    """Maps whole-number keys to codes from 1 to ``largest``. It is computed once and stored."""
+    """Maps whole-number keys to codes from 1 to ``largest``. It is computed once and stored.
+
+    Args:
+        within: Further key columns, which have the same names in the rows that are looked up.
+    """
 
-    def __init__(self, rows: DataFrame, key: str, code: Column, largest: int):
+    def __init__(
+        self, rows: DataFrame, key: str, code: Column, largest: int, within: Sequence[str] = ()
+    ):
+        self._on = [_BLOCK, *within]
         self._words = [f"__bit_{bit}" for bit in range(largest.bit_length())]
         words = (
             F.bit_or(shifted_left(F.getbit(code, F.lit(bit)), _offset(key))).alias(word)
             for bit, word in enumerate(self._words)
         )
-        self.blocks = materialize(_with_block(rows, key).groupBy(_BLOCK).agg(*words), "index")
+        by_block = _with_block(rows, key).groupBy(*map(column, self._on))
+        blocks = by_block.agg(*words, F.count(column(key)).alias(_ROWS))
+        if largest > 1:
+            # The codes of a repeated key would blend into a third one.
+            distinct = F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), map(F.col, self._words)))
+            repeated = F.raise_error("a key that must be unique occurs in several rows")
+            blocks = blocks.where(F.when(F.col(_ROWS) > distinct, repeated).otherwise(True))
+        self.blocks = materialize(blocks.drop(_ROWS), "index")
 
     def attach(self, rows: DataFrame, key: str, name: str, sample: Sample = True) -> DataFrame:
         """Add the code of each row's ``key`` as column ``name``; 0 if the key is null or absent."""
@@ -37,12 +56,49 @@ class PackedIndex:
             for bit, word in enumerate(self._words)
         )
         return (
-            lookup(_with_block(rows, key), self.blocks, [_BLOCK], sample=sample)
+            lookup(_with_block(rows, key), self.blocks, self._on, sample=sample)
             .withColumn(name, F.zeroifnull(sum(bits)))
             .drop(_BLOCK, *self._words)
         )
 
 
+class KeySet:
+    """Distinct keys, ready for membership tests: as they are if they are few, else packed.
+
+    The first column of ``keys`` is the key, and any others are those that it is numbered within.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._keys = keys
+        self._key, *self._within = keys.columns
+        self._index = None
+        if is_integral(keys, self._key) and not fits_broadcast(keys):
+            self._index = PackedIndex(keys, self._key, F.lit(1), 1, self._within)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether rows can be tested without being shuffled."""
+        return fits_broadcast(self._index.blocks if self._index else self._keys)
+
+    def mark(self, rows: DataFrame, link: str, name: str, sample: Sample = True) -> DataFrame:
+        """Add the flag ``name``: whether the column ``link`` holds one of the keys. Never null."""
+        if self._index and is_integral(rows, link):
+            return self._index.attach(rows, link, name, sample).withColumn(name, F.col(name) == 1)
+        members = self._keys.withColumn(name, F.lit(True))
+        found = lookup(rows, members, self._on(link), sample=sample)
+        return found.withColumn(name, F.col(name).isNotNull())
+
+    def select(self, rows: DataFrame, link: str, inside: bool, sample: Sample = True) -> DataFrame:
+        """The rows whose ``link`` holds one of the keys if ``inside``, else all the others."""
+        if self._index:
+            marked = self.mark(rows, link, _MEMBER, sample)
+            return marked.where(F.col(_MEMBER) == inside).drop(_MEMBER)
+        return lookup(rows, self._keys, self._on(link), "semi" if inside else "anti", sample)
+
+    def _on(self, link: str) -> dict[str, str]:
+        return {link: self._key, **{name: name for name in self._within}}
+
+
 def _with_block(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn(_BLOCK, F.shiftright(column(key).cast("bigint"), _OFFSET_BITS))
 

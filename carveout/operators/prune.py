@@ -1,7 +1,6 @@
 """Removing rows. A row goes only on proof: a null or dangling link never removes anything."""
 
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +34,6 @@ def prune(
     path: Path,
     tenant: str,
     spare: Predicate | None = None,
-    sample: bool = True,
 ) -> DataFrame:
     """Remove the rows from which ``path`` reaches another tenant; own and shared rows stay.
 
@@ -45,7 +43,8 @@ def prune(
     """
     if not path:
         return rows
-    if spare is not None:
-        rows = rows.withColumn(_LINK, F.when(fails(spare), column(path[0].column)))
-        path = (replace(path[0], column=_LINK), *path[1:])
-    return ownership.select(rows, path, tenant, foreign=False, sample=sample).drop(_LINK)
+    link, foreign = path[0].column, ownership.foreign_key_set(path, tenant)
+    if spare is None:
+        return foreign.select(rows, link, inside=False)
+    unspared = rows.withColumn(_LINK, F.when(fails(spare), column(link)))
+    return foreign.select(unspared, _LINK, inside=False).drop(_LINK)

@@ -5,11 +5,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from carveout.functions.columns import column, sum_where
+from carveout.functions.columns import column, is_integral, sum_where
 from carveout.functions.frames import Tables, union_all
-from carveout.operators.joins import Sample, lookup
+from carveout.operators.joins import Sample
+from carveout.operators.packing import KeySet
 from carveout.operators.rewrite import set_constant
 from carveout.plans.model import Reference
 
@@ -28,8 +28,8 @@ class _Target(NamedTuple):
 class ReferenceCheck:
     """Checks many references in one job.
 
-    Each child table is scanned once and its values are counted per key. All counts then meet all
-    parent keys in a single join, in which a frequent key is one row like any other.
+    Each child table is scanned once, and all its values meet all parent keys in a single join. If
+    that takes a shuffle, values are counted first, so a frequent one is a row like any other.
 
     Args:
         by: Columns of every table within which a reference has to resolve, such as the tenant.
@@ -40,9 +40,11 @@ class ReferenceCheck:
         self._references = list(references)
         self._by = list(by)
         self._targets = list(dict.fromkeys(map(_target, references)))
-        types = [tables[r.table].schema[r.column].dataType for r in references]
-        types += [tables[target.table].schema[target.key].dataType for target in self._targets]
-        self._key_type = "bigint" if all(isinstance(t, IntegralType) for t in types) else "string"
+        all_numbers = all(
+            is_integral(tables[r.table], r.column) and is_integral(tables[r.parent], r.key)
+            for r in references
+        )
+        self._key_type = "bigint" if all_numbers else "string"
 
     def missing_keys(self, source: Tables | None = None) -> DataFrame:
         """One row per ``ref_column`` and ``missing_id``, with the ``row_count`` that holds it.
@@ -50,12 +52,18 @@ class ReferenceCheck:
         Given the ``source`` that the tables were cut from, ``cause`` tells a parent that was
         ``removed`` from one that was ``dangling`` all along.
         """
-        missing = self._unmatched(self._used_keys().where(F.col("key").isNotNull()))
+        uses = self._uses().dropna(subset="key")
+        missing = (
+            self._resolved(uses)
+            .where(~F.col(_FOUND))
+            .groupBy(uses.columns)
+            .agg(F.sum("row_count").alias("row_count"))
+        )
         columns = [*self._by, self._name(), F.col("key").alias("missing_id"), "row_count"]
         if source is None:
             return missing.select(columns)
         cause = F.when(F.col(_FOUND), "removed").otherwise("dangling").alias("cause")
-        return self._matched(missing, source).select(*columns, cause)
+        return self._parents(source).mark(missing, "key", _FOUND, False).select(*columns, cause)
 
     def broken(self) -> DataFrame:
         """Per ``ref_column`` that is broken anywhere, its ``broken_rows`` and ``broken_ids``."""
@@ -67,18 +75,19 @@ class ReferenceCheck:
 
     def profile(self) -> DataFrame:
         """Every reference's rows, null rows, dangling rows and dangling values, zeros included."""
-        used = self._matched(self._used_keys(), self._tables)
-        listed = used.sparkSession.range(0, len(self._references), numPartitions=1)
-        dangling = F.col("key").isNotNull() & F.col(_FOUND).isNull()
+        resolved = self._resolved(self._uses())
+        numbers = resolved.sparkSession.range(0, len(self._references), numPartitions=1)
+        dangling = F.col("key").isNotNull() & ~F.col(_FOUND)
         return (
-            union_all([used, listed.select(F.col("id").cast("int").alias("reference"))], fill=True)
-            .groupBy(self._name())
+            union_all([resolved, numbers.select(F.col("id").cast("int").alias("reference"))], True)
+            .groupBy("reference")
             .agg(
                 F.zeroifnull(F.sum("row_count")).alias("row_count"),
                 sum_where(F.col("key").isNull(), "row_count").alias("null_rows"),
                 sum_where(dangling, "row_count").alias("dangling_rows"),
                 F.count_distinct(F.when(dangling, F.col("key"))).alias("dangling_ids"),
             )
+            .select(self._name(), "row_count", "null_rows", "dangling_rows", "dangling_ids")
         )
 
     def _name(self) -> Column:
@@ -86,7 +95,7 @@ class ReferenceCheck:
         return names[F.col("reference")].alias("ref_column")
 
     def _key_fields(self, target: _Target, key: str) -> list[Column]:
-        """What identifies a parent. The key comes first, which makes sorting fastest."""
+        """The key, and which parent table and scope it is numbered within."""
         fields = [
             column(key).cast(self._key_type).alias("key"),
             F.lit(self._targets.index(target)).alias("target"),
@@ -96,31 +105,33 @@ class ReferenceCheck:
             fields.append(scope.alias("scope"))
         return fields
 
-    def _used_keys(self) -> DataFrame:
+    def _uses(self) -> DataFrame:
+        """One row per referring row and ``reference``."""
         uses: dict[str, list[Column]] = {}
         for number, reference in enumerate(self._references):
             fields = self._key_fields(_target(reference), reference.column)
-            use = F.struct(F.lit(number).alias("reference"), *fields)
+            use = F.struct(*fields, F.lit(number).alias("reference"))
             uses.setdefault(reference.table, []).append(use)
-        used = union_all(
-            self._tables[table].select(*self._by, F.inline(F.array(structs)))
+        return union_all(
+            self._tables[table].select(F.inline(F.array(structs)), *self._by)
             for table, structs in uses.items()
         )
-        return used.groupBy(used.columns).agg(F.count("*").alias("row_count"))
 
-    def _parent_keys(self, tables: Tables) -> DataFrame:
-        return union_all(
+    def _parents(self, tables: Tables) -> KeySet:
+        keys = (
             tables[target.table].select(*self._key_fields(target, target.key), *self._by)
             for target in self._targets
         )
+        return KeySet(union_all(keys))
 
-    def _unmatched(self, used: DataFrame) -> DataFrame:
-        parents = self._parent_keys(self._tables)
-        return lookup(used, parents, parents.columns, "anti", sample=False)
-
-    def _matched(self, used: DataFrame, tables: Tables) -> DataFrame:
-        parents = self._parent_keys(tables)
-        return lookup(used, parents.withColumn(_FOUND, F.lit(True)), parents.columns, sample=False)
+    def _resolved(self, uses: DataFrame) -> DataFrame:
+        """Uses with a partial ``row_count``, and whether their parent was found."""
+        parents = self._parents(self._tables)
+        if parents.is_small:
+            counted = uses.withColumn("row_count", F.lit(1))
+        else:
+            counted = uses.groupBy(uses.columns).agg(F.count("*").alias("row_count"))
+        return parents.mark(counted, "key", _FOUND, sample=False)
 
 
 def discover_references(
@@ -132,20 +143,16 @@ def discover_references(
     look: it may be an ownership path that the plan lacks. One row per ``ref_column`` and
     ``parent``, where ``matched_values`` is at least ``min_share`` of ``distinct_values``.
     """
-    cells = (
-        rows.select(
-            column(field.name).cast("bigint").alias("value"),
-            F.lit(table).alias("parent")
-            if field.name == key
-            else F.lit(f"{table}.{field.name}").alias("ref_column"),
-        ).dropna()
-        for table, rows in tables.items()
-        for field in rows.schema
-        if isinstance(field.dataType, IntegralType)
-    )
+
+    def cells(table: str, name: str) -> DataFrame:
+        role, label = ("parent", table) if name == key else ("ref_column", f"{table}.{name}")
+        value = column(name).cast("bigint").alias("value")
+        return tables[table].select(value, F.lit(label).alias(role)).dropna()
+
+    numbers = [(t, n) for t, rows in tables.items() for n in rows.columns if is_integral(rows, n)]
     # A value lies in few columns, and there are few different such combinations.
     sightings = (
-        union_all(cells, fill=True)
+        union_all((cells(table, name) for table, name in numbers), fill=True)
         .distinct()
         .groupBy("value")
         .agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in ("ref_column", "parent")))
@@ -169,12 +176,9 @@ def mark_broken(
     rows: DataFrame, reference: Reference, parents: DataFrame, name: str, sample: Sample = True
 ) -> DataFrame:
     """Add the flag ``name``: the reference is not null and matches none of ``parents``."""
-    on = {reference.column: reference.key}
-    if reference.scope:
-        on[reference.scope] = reference.scope
-    keys = parents.select(*map(column, on.values()), F.lit(True).alias(_FOUND))
-    broken = column(reference.column).isNotNull() & F.col(_FOUND).isNull()
-    return lookup(rows, keys, on, sample=sample).withColumn(name, broken).drop(_FOUND)
+    keys = KeySet(parents.select(*map(column, filter(None, [reference.key, reference.scope]))))
+    broken = column(reference.column).isNotNull() & ~F.col(name)
+    return keys.mark(rows, reference.column, name, sample).withColumn(name, broken)
 
 
 def repair_references(

@@ -40,36 +40,32 @@ def foreign_tenants(tables: Tables, directory: Directory, tenant: str) -> DataFr
     return tables[directory.table].where(column(directory.name) != tenant)
 
 
-def tenant_types(tables: Tables, directory: Directory) -> DataFrame:
-    """One row per name: ``tenant``, its lowest id, that row's type, and its number of rows."""
-    tenant_type = column(directory.type) if directory.type else F.lit(None)
-    return (
-        tables[directory.table]
-        .where(column(directory.name).isNotNull())
-        .groupBy(column(directory.name).alias("tenant"))
-        .agg(
-            F.min(column(directory.id)).cast("bigint").alias("tenant_id"),
-            F.min_by(tenant_type.cast("string"), column(directory.id)).alias("tenant_type"),
-            F.count("*").alias("own_rows"),
-        )
-    )
-
+def tenant_profiles(tables: Tables, directory: Directory) -> DataFrame:
+    """One row per name, as ``tenant``, with what a split goes by.
 
-def tenant_homes(tables: Tables, directory: Directory) -> DataFrame:
-    """One row per name that has a home: ``tenant`` and ``home``."""
-    home = directory.home
-    names = tables[directory.table].select(
-        column(directory.id).alias("listed_as"), column(directory.name).alias("tenant")
-    )
-    candidates = (
-        tables[home.table]
-        .where(home.where)
-        .select(column(home.tenant_column).alias("listed_as"), column(home.id).alias("home"))
+    ``tenant_id`` is the lowest id among the name's ``own_rows`` and ``tenant_type`` that row's
+    type. ``home`` is the lowest home of any of those rows, or null.
+    """
+    listed = tables[directory.table].select(
+        column(directory.name).alias("tenant"),
+        column(directory.id).cast("bigint").alias("id"),
+        (column(directory.type) if directory.type else F.lit(None)).cast("string").alias("type"),
     )
+    parts = [listed.withColumn("home", F.lit(None).cast("bigint"))]
+    if home := directory.home:
+        homes = tables[home.table].where(home.where)
+        homes = homes.select(column(home.tenant_column).alias("id"), column(home.id).alias("home"))
+        parts.append(lookup(homes, listed.drop("type"), ["id"], "inner").drop("id"))
     return (
-        lookup(candidates, names, ["listed_as"], "inner")
+        union_all(parts, fill=True)
+        .dropna(subset="tenant")
         .groupBy("tenant")
-        .agg(F.min("home").cast("bigint").alias("home"))
+        .agg(
+            F.min("id").alias("tenant_id"),
+            F.min_by("type", "id").alias("tenant_type"),
+            F.min("home").alias("home"),
+            F.count("id").alias("own_rows"),
+        )
     )
 
 
@@ -80,7 +76,7 @@ def resolve_targets(tables: Tables, directory: Directory, also: Iterable[str] =
     whose data an extraction for that name would remove.
     """
     listed = tables[directory.table]
-    known = _profiles(tables, directory)
+    known = tenant_profiles(tables, directory)
     names = ({"tenant": name} for name in set(also))
     asked = parameter_frame(listed.sparkSession, names, "tenant string")
     named_rows = listed.agg(F.count(column(directory.name))).scalar()
@@ -103,7 +99,7 @@ def list_tenants(
     tables: Tables, directory: Directory, names: Iterable[str] | None = None
 ) -> list[Tenant]:
     """All listed tenants, or those among ``names``, by id, with ``app_<id>`` as app name."""
-    profiles = _profiles(tables, directory)
+    profiles = tenant_profiles(tables, directory)
     if names is not None:
         profiles = profiles.where(F.col("tenant").isin(*names))
     found = profiles.take(MAX_TENANTS_PER_RUN + 1)
@@ -140,10 +136,3 @@ def require_tenants(tables: Tables, plan: SplitPlan, targets: Targets) -> list[T
 def check_tenant_count(tenants: Sized) -> None:
     if len(tenants) > MAX_TENANTS_PER_RUN:
         raise TenantError(f"over {MAX_TENANTS_PER_RUN} tenants; name them in several runs")
-
-
-def _profiles(tables: Tables, directory: Directory) -> DataFrame:
-    types = tenant_types(tables, directory)
-    if not directory.home:
-        return types.withColumn("home", F.lit(None).cast("bigint"))
-    return lookup(types, tenant_homes(tables, directory), ["tenant"], sample=False)

@@ -3,9 +3,9 @@
 from collections.abc import Iterable, Iterator
 
 from pyspark.errors import AnalysisException
-from pyspark.sql.types import IntegralType
 
 from carveout.errors import PlanError
+from carveout.functions.columns import is_integral
 from carveout.functions.frames import Tables
 from carveout.plans.model import Directory, Path, SplitPlan, TableRule, TenantValue
 
@@ -80,8 +80,7 @@ def _missing(tables: Tables, table: str, *columns: str | None) -> Iterator[str]:
 
 
 def _not_integral(tables: Tables, table: str, name: str) -> Iterator[str]:
-    schema = tables[table].schema
-    if name in schema.names and not isinstance(schema[name].dataType, IntegralType):
+    if name in tables[table].columns and not is_integral(tables[table], name):
         yield f"column {table}.{name} must hold whole numbers"
 
 

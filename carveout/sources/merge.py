@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carveout.functions.columns import column
 from carveout.operators.joins import lookup
 from carveout.sources.database import Draft, Version
-from carveout.sources.scratch import materialize, materialize_counting
+from carveout.sources.scratch import materialize_counting, materialized
 
 _FILE = "__file"
 _KEY = "__merge_key"
@@ -66,10 +66,10 @@ def accumulate(
     if table not in draft.manifest.tables:
         draft.write(table, combined(rows))
         return
-    increments = materialize(combined(rows), "increments")
-    files = files_holding(draft, table, key, increments)
-    totals = combined(draft.read_files(table, files).unionByName(increments))
-    draft.replace_files(table, files, totals)
+    with materialized(combined(rows), "increments") as increments:
+        files = files_holding(draft, table, key, increments)
+        totals = combined(draft.read_files(table, files).unionByName(increments))
+        draft.replace_files(table, files, totals)
 
 
 def _with_files(version: Version, table: str) -> DataFrame:

@@ -1,25 +1,21 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carveout.errors import StorageError
-from carveout.sources.files import FileSystem
+from carveout.sources.files import FileSystem, WorkFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise StorageError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = f"file://{tempfile.gettempdir()}"
-    files = FileSystem(spark, root)
-    folder = files.work_folder(files.qualified(root), f"carveout-{label}")
+    folder = _work_folder(spark, label)
     folder.discard_at_exit()
     return folder.path
 
@@ -30,10 +26,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage like a checkpoint, but the result also has a known size and prunable
     columns, which later joins rely on.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, label))
 
 
 def materialize_counting(rows: DataFrame, label: str, condition: Column) -> tuple[DataFrame, int]:
@@ -41,3 +34,28 @@ def materialize_counting(rows: DataFrame, label: str, condition: Column) -> tupl
     observation = Observation()
     stored = materialize(rows.observe(observation, F.count_if(condition).alias("rows")), label)
     return stored, observation.get["rows"]
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, for work that repeats as long as a feed runs."""
+    folder = _work_folder(rows.sparkSession, label)
+    try:
+        yield _stored(rows, folder.path)
+    finally:
+        folder.discard()
+
+
+def _work_folder(spark: SparkSession, label: str) -> WorkFolder:
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise StorageError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        root = f"file://{tempfile.gettempdir()}"
+    files = FileSystem(spark, root)
+    return files.work_folder(files.qualified(root), f"carveout-{label}")
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

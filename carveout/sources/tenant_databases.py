@@ -21,6 +21,10 @@ from carveout.sources.files import FileSystem
 
 TENANT_ID = "tenant_db"
 
+# A task writes one file per tenant. With more tenants than this the files would be tiny, so rows
+# are first regrouped by tenant; adaptive execution splits a large tenant over many tasks.
+MAX_FILES_PER_TASK = 64
+
 _TENANT_FOLDER = re.compile(rf"{TENANT_ID}=(-?\d+)")
 
 
@@ -90,7 +94,7 @@ class JointDraft:
     """Drafts of many tenants' databases that are filled together.
 
     Each table is written once, partitioned by tenant, and the partitions are then renamed into the
-    drafts. There is no shuffle by tenant, so a tenant of any size is written by all tasks.
+    drafts. A tenant of any size is written by many tasks.
     """
 
     def __init__(self, root: TenantDatabases, drafts: Mapping[int, Draft]):
@@ -136,6 +140,8 @@ class JointDraft:
 
     def _write(self, item: str, rows: DataFrame) -> DataFrame:
         path = f"{self._staging.path}/{item}"
+        if len(self.drafts) > MAX_FILES_PER_TASK:
+            rows = rows.hint("rebalance", TENANT_ID)
         rows.write.partitionBy(TENANT_ID).parquet(f"{path}/rows")
         self._holders[item] = set(_tenant_ids(self._files, f"{path}/rows"))
         data = rows.drop(TENANT_ID)

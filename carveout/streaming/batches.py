@@ -1,11 +1,15 @@
 """Reading arriving files, and applying each micro-batch to a database exactly once."""
 
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from carveout.errors import StorageError
 from carveout.jobs.extract import revise_for
 from carveout.operators.tenants import Tenant
 from carveout.sources.database import Database, Draft, Version
@@ -28,20 +32,55 @@ def arriving_files(
     return reader.parquet(path)
 
 
+@dataclass(frozen=True)
+class Batch:
+    """A micro-batch's rows, and its number within one life of a feed's saved progress."""
+
+    rows: DataFrame
+    feed: str
+    progress_id: str
+    number: int
+
+    @property
+    def facts(self) -> dict[str, Any]:
+        """What a database publishes together with the batch's rows."""
+        return {f"feed {self.feed}": {"progress_id": self.progress_id, "batch": self.number}}
+
+    def is_in(self, version: Version) -> bool:
+        """Whether the database has this batch already.
+
+        If the saved progress was lost, numbers start again and the same files come a second time.
+        Taking such a batch would double rows and skipping it would lose some, so it is refused.
+        """
+        last = version.facts.get(f"feed {self.feed}")
+        if last and last["progress_id"] != self.progress_id:
+            path = version.database.path
+            raise StorageError(f"{path} was fed {self.feed} before, but that progress is gone")
+        return last is not None and last["batch"] >= self.number
+
+
 def start_feed(
     arrivals: DataFrame,
     target: str,
     name: str,
-    apply: Callable[[DataFrame, int], None],
+    apply: Callable[[Batch], None],
     every: str | None = None,
 ) -> StreamingQuery:
     """Run ``apply`` on every micro-batch: at an interval, or else on what is there and then stop.
 
-    Progress is kept inside the target, so that the two can't be lost or moved apart.
+    Progress is saved inside the target, so that the two move together.
     """
-    writer = arrivals.writeStream.foreachBatch(apply)
+    progress = f"{target}/{PROGRESS_FOLDER}/{name}"
+    files, identity = FileSystem(arrivals.sparkSession, target), f"{progress}/progress_id.json"
+    if not files.exists(identity):
+        files.write_json(identity, uuid.uuid4().hex)
+    progress_id = files.read_json(identity)
+
+    writer = arrivals.writeStream.foreachBatch(
+        lambda rows, number: apply(Batch(rows, name, progress_id, number))
+    )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{target}/{PROGRESS_FOLDER}/{name}").start()
+    return writer.option("checkpointLocation", progress).start()
 
 
 def feed_database(
@@ -55,20 +94,10 @@ def feed_database(
     """Let ``change`` apply each micro-batch to a draft of the tenant's database, and publish it."""
     database = Database(arrivals.sparkSession, target)
 
-    def apply(batch: DataFrame, number: int) -> None:
+    def apply(batch: Batch) -> None:
         with revise_for(database, tenant) as draft:
-            if not has_batch(draft, name, number):
-                change(draft, batch)
-                draft.publish(**batch_fact(name, number))
+            if not batch.is_in(draft):
+                change(draft, batch.rows)
+                draft.publish(**batch.facts)
 
     return start_feed(arrivals, database.path, name, apply, every)
-
-
-def batch_fact(feed: str, number: int) -> dict[str, int]:
-    """The fact by which a database records the last batch of a feed that it holds."""
-    return {f"last batch of {feed}": number}
-
-
-def has_batch(version: Version, feed: str, number: int) -> bool:
-    (fact,) = batch_fact(feed, number)
-    return version.facts.get(fact, -1) >= number

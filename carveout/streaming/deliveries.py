@@ -10,7 +10,7 @@ from carveout.operators.carver import Carver
 from carveout.operators.tenants import Tenant
 from carveout.sources.database import Draft
 from carveout.sources.tenant_databases import TenantDatabases
-from carveout.streaming.batches import batch_fact, feed_database, has_batch, start_feed
+from carveout.streaming.batches import Batch, feed_database, start_feed
 
 
 def feed_tenant(
@@ -44,13 +44,13 @@ def feed_all_tenants(
     """
     databases = TenantDatabases(carver.spark, target)
 
-    def route(batch: DataFrame, number: int) -> None:
-        served = {i for i, v in databases.published().items() if has_batch(v, table, number)}
+    def route(batch: Batch) -> None:
+        served = {id_ for id_, version in databases.published().items() if batch.is_in(version)}
         pending = [tenant for tenant in tenants if tenant.id not in served]
         if not pending:
             return
         with revise_all(databases, pending) as joint:
-            joint.stage(table, addressed(carver.deal(table, pending, batch)), append=True)
-            joint.publish(**batch_fact(table, number))
+            joint.stage(table, addressed(carver.deal(table, pending, batch.rows)), append=True)
+            joint.publish(**batch.facts)
 
     return start_feed(arrivals, databases.path, table, route, every)

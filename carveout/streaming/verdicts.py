@@ -19,7 +19,7 @@ from carveout.operators.tenants import Tenant
 from carveout.plans.model import Path
 from carveout.sources.database import Draft
 from carveout.sources.merge import accumulate, files_holding
-from carveout.sources.scratch import materialize
+from carveout.sources.scratch import materialized
 from carveout.streaming.batches import feed_database
 
 DAILY_COUNTS = "daily_counts"
@@ -29,6 +29,8 @@ WAITING = "waiting"
 # In alphabetical order each verdict overrides those after it, so ``min`` combines them.
 DROP, KEEP, WAIT = "drop", "keep", "waiting"
 
+_VERDICT = "__verdict"
+
 
 def count_by_day(
     carver: Carver,
@@ -114,33 +116,25 @@ def hold_for_parents(
     if len(routes) != 1 or routes[0].when or len(routes[0].path) < 2 or routes[0].path[0].to_many:
         raise PlanError(f"all rows of {table} must take their owner from one parent row")
     hop, parent_path = routes[0].path[0], routes[0].path[1:]
-    link = column(hop.column)
+    link = hop.column
 
     def settle(draft: Draft, batch: DataFrame) -> None:
-        new_children = batch.where("child IS NOT NULL").select("child.*")
+        candidates = batch.where("child IS NOT NULL").select("child.*")
         new_parents = batch.where("parent IS NOT NULL").select("parent.*")
         judged = carver.ownership.claims(new_parents, parent_path).select(
-            column(hop.key).alias(hop.column),
-            F.lit(0).alias("row_count"),
-            _verdict(is_foreign(tenant.name)).alias("verdict"),
-        )
-        asked = new_children.where(link.isNotNull()).select(
-            link, F.lit(1).alias("row_count"), F.lit(WAIT).alias("verdict")
+            column(hop.key).alias(link), _verdict(is_foreign(tenant.name)).alias("verdict")
         )
-        combine = {"row_count": F.sum, "verdict": F.min}
-        accumulate(draft, VERDICTS, hop.column, judged.unionByName(asked), combine)
+        verdicts = _record_verdicts(draft, link, judged, candidates)
 
-        held_in, candidates = [], new_children
+        held_in = []
         if WAITING in draft.manifest.tables:
-            held_in = files_holding(draft, WAITING, hop.column, judged)
+            held_in = files_holding(draft, WAITING, link, judged)
             candidates = candidates.unionByName(draft.read_files(WAITING, held_in))
-        verdicts = draft.table(VERDICTS).select(link, F.col("verdict").alias("__verdict"))
-        decided = lookup(candidates, verdicts, [hop.column])
-        decided = materialize(delete_where(decided, F.col("__verdict") == DROP), "decided")
-        released = decided.where(link.isNull() | (F.col("__verdict") == KEEP)).drop("__verdict")
-        still_waiting = decided.where(F.col("__verdict") == WAIT).drop("__verdict")
-        draft.append(table, carver.rewrite(table, tenant, released))
-        draft.replace_files(WAITING, held_in, still_waiting)
+        remaining = delete_where(lookup(candidates, verdicts, [link]), F.col(_VERDICT) == DROP)
+        with materialized(remaining, "remaining") as rows:
+            waits = holds(F.col(_VERDICT) == WAIT)
+            draft.append(table, carver.rewrite(table, tenant, rows.where(~waits).drop(_VERDICT)))
+            draft.replace_files(WAITING, held_in, rows.where(waits).drop(_VERDICT))
 
     parent_columns = map(column, dict.fromkeys([hop.key, parent_path[0].column]))
     both = [
@@ -150,6 +144,17 @@ def hold_for_parents(
     return feed_database(union_all(both, fill=True), tenant, target, WAITING, settle, every)
 
 
+def _record_verdicts(draft: Draft, link: str, judged: DataFrame, children: DataFrame) -> DataFrame:
+    """Store new parents' verdicts and count new children; return the verdicts on all keys."""
+    linked = children.select(column(link)).dropna()
+    events = [
+        judged.withColumn("row_count", F.lit(0)),
+        linked.withColumns({"row_count": F.lit(1), "verdict": F.lit(WAIT)}),
+    ]
+    accumulate(draft, VERDICTS, link, union_all(events), {"row_count": F.sum, "verdict": F.min})
+    return draft.table(VERDICTS).select(column(link), F.col("verdict").alias(_VERDICT))
+
+
 def _rows_where(condition: Column) -> Column:
     return F.when(condition, F.col(ROWS)).otherwise(0)
 

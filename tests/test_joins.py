@@ -1,8 +1,10 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from carveout.operators.joins import estimated_bytes, fits_broadcast, lookup
-from carveout.operators.packing import PackedIndex
+from carveout.operators.packing import KeySet, PackedIndex
 from tests.compare import bag, physical_plan
 
 HOT_KEY = 7
@@ -68,7 +70,8 @@ def test_few_children_do_not_shuffle_large_parents(spark, setting):
     few = spark.range(4).select((F.col("id") % 2 * 200_000 + 5).alias("link"))
     joined = lookup(few, large, {"link": "id"})
     assert not fits_broadcast(large)
-    assert "Exchange hashpartitioning" not in physical_plan(joined)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", physical_plan(joined)) == ["link"]
+    assert "SortMergeJoin" not in physical_plan(joined)
     assert bag(joined) == bag([(5, 10), (200_005, None)] * 2)
 
 
@@ -93,5 +96,23 @@ def test_a_packed_index_returns_each_key_s_code(frame, largest):
     assert bag(found) == bag((key, codes.get(key, 0)) for key in asked)
 
 
+def test_a_packed_index_refuses_a_key_with_two_codes(frame):
+    with pytest.raises(Exception, match="must be unique"):
+        PackedIndex(frame([(5, 1), (5, 2)], "id int, code int"), "id", F.col("code"), largest=3)
+
+
 def test_a_packed_index_holds_64_neighbours_in_a_row(spark):
     assert PackedIndex(spark.range(6400), "id", F.lit(1), 1).blocks.count() == 100
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+@pytest.mark.parametrize("link_type", ["int", "decimal(9,0)"])
+def test_a_key_set_answers_alike_packed_or_not(frame, setting, limit, link_type):
+    setting("spark.sql.autoBroadcastJoinThreshold", limit)
+    keys = KeySet(frame([(1, "a"), (2, "b"), (3, None), (None, "a")], "id bigint, scope string"))
+    inside, outside = [(1, "a")] * 30, [(1, "b"), (3, None), (None, "a"), (65, "a")]
+    rows = frame(inside + outside, "link int, scope string")
+    rows = rows.withColumn("link", F.col("link").cast(link_type))
+    assert keys.is_small == (limit != "-1")
+    assert bag(keys.select(rows, "link", inside=True)) == bag(inside)
+    assert bag(keys.select(rows, "link", inside=False)) == bag(outside)

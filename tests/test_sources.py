@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from carveout import Database, load_tables
 from carveout.errors import PlanError, StorageError
 from carveout.sources.family import read_family, split_family
 from carveout.sources.merge import accumulate, replace_by_key
-from carveout.sources.scratch import materialize, scratch_folder
+from carveout.sources.scratch import materialize, materialized, scratch_folder
 from carveout.sources.snapshot import load_catalog_tables
 from tests.compare import bag, files_in, values
 
@@ -115,9 +116,16 @@ def test_a_family_is_read_as_one_table(spark, frame):
 
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    stored = materialize(spark.range(3), "test")
-    assert stored.inputFiles() and all(file.startswith(shared) for file in stored.inputFiles())
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+    def first_file(rows) -> Path:
+        return Path(urlparse(rows.inputFiles()[0]).path)
+
+    lasting = first_file(materialize(spark.range(3), "test"))
+    with materialized(spark.range(3), "test") as rows:
+        passing = first_file(rows)
+    assert all(file.is_relative_to(urlparse(shared).path) for file in (lasting, passing))
+    assert lasting.exists() and not passing.exists()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -66,6 +66,8 @@ def test_requested_tenants_get_their_own_app_names(spark, by_hand, target):
     assert bag(users.select("tenant", "datasource").distinct()) == bag(pairs)
     with pytest.raises(StorageError, match="was not written for 'Rival' as 'other'"):
         split_all_tenants(spark, by_hand.path, target, {"Rival": "other"}, plan)
+    with pytest.raises(StorageError, match="under this plan"):
+        split_all_tenants(spark, by_hand.path, target, pairs, WAREHOUSE_PLAN)
 
 
 @pytest.mark.parametrize(

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from carveout import WAREHOUSE_PLAN, Database, Tenant, extract_tenant, open_source
+from carveout.jobs.handover import hand_over
 from carveout.queries import feeds
 from carveout.queries.sql import RECORD_COLUMNS, WITH_OWNERS, kept
 from carveout.sources.database import Draft
@@ -76,6 +77,14 @@ def test_a_crash_neither_loses_nor_doubles_rows(
     assert_matches_sql(feed(spark, inbox.path, target=target), messy.sql(statement))
 
 
+def test_a_feed_that_has_lost_its_progress_is_refused(spark, by_hand, tmp_path, target):
+    feeds.stream_extract_order_history(spark, by_hand.path, target=target)
+    copy = hand_over(spark, target, str(tmp_path / "copy")).database
+    with pytest.raises(Exception, match="that progress is gone"):
+        feeds.stream_extract_order_history(spark, by_hand.path, target=copy.path)
+    assert copy.open().number == 1
+
+
 def test_a_repricing_is_withdrawn_for_good(spark, by_hand, tmp_path, target):
     inbox, verdicts = Inbox(by_hand, tmp_path / "inbox", ["stock_lines"]), []
     for department in (10, 20, 10):
