@@ -17,19 +17,23 @@ from carveout.sources.files import FileSystem
 
 PROGRESS_FOLDER = "_feeds"
 
+# A backlog is worked off in steps, so that a failure repeats only the last one.
+FILES_PER_BATCH = 10_000
+
+# By default Spark silently skips a file that is a week older than the newest one.
+NEVER_TOO_OLD = "36500d"
+
 
 def arriving_files(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that are or will be in a folder, or one such file, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": NEVER_TOO_OLD}
     if not FileSystem(spark, path).is_folder(path):
         # A file source takes a folder or a pattern, so a single file is spelled as a pattern.
         folder, _, name = path.rpartition("/")
         path = f"{folder}/{{{name}}}"
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,17 @@
-"""Comparing results as bags of rows."""
+"""Comparing results as bags of rows, and looking at plans and files."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from carveout.operators import joins
+
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 # Spark's names for the DuckDB types that are spelled differently.
 SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
@@ -40,6 +46,20 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_for_huge_tables(spark: SparkSession) -> Iterator[None]:
+    """Make tiny tables take the plans that huge ones get: packed, shuffled and salted."""
+    limit = spark.conf.get(BROADCAST_LIMIT)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+        patch.setattr(joins, "MIN_SKEWED_BYTES", 0)
+        spark.conf.set(BROADCAST_LIMIT, "-1")
+        try:
+            yield
+        finally:
+            spark.conf.set(BROADCAST_LIMIT, limit)
+
+
 def _hashable(value):
     if isinstance(value, float):
         return f"{value:.12g}"

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from carveout.functions.frames import parameter_frame
-from carveout.operators import joins
 from carveout.session import build_session
+from tests.compare import plans_for_huge_tables
 from tests.snapshots import Snapshot, edge_cases, messy_network
 
 
@@ -54,11 +54,9 @@ def setting(spark) -> Iterator[Callable[[str, str], None]]:
 
 
 @pytest.fixture
-def no_broadcast(setting, monkeypatch) -> None:
-    """Make tiny tables take the plans that huge ones get: packed, shuffled and salted."""
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "MIN_SKEWED_BYTES", 0)
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+def no_broadcast(spark) -> Iterator[None]:
+    with plans_for_huge_tables(spark):
+        yield
 
 
 @pytest.fixture

@@ -2,39 +2,52 @@
 
 import importlib
 import pkgutil
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
+from pyspark.sql import DataFrame
 
 from carveout import queries
-from tests.compare import assert_matches_sql, physical_plan
+from tests.compare import assert_matches_sql, physical_plan, plans_for_huge_tables
 
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "ExistingRDD")
 
 
-def _stated_queries():
+def _stated_queries() -> Iterator[tuple[str, tuple[Callable, str]]]:
     for listed in pkgutil.iter_modules(queries.__path__):
         module = importlib.import_module(f"{queries.__name__}.{listed.name}")
         for name, query in vars(module).items():
             if statement := getattr(module, f"{name.upper()}_SQL", None):
-                yield pytest.param(query, statement, id=name)
+                yield name, (query, statement)
 
 
-each_query = pytest.mark.parametrize(("query", "statement"), list(_stated_queries()))
+STATED = dict(_stated_queries())
 
 
-@each_query
-def test_on_the_sample(spark, sample, query, statement):
-    result = query(spark, sample.path)
-    assert_matches_sql(result, sample.sql(statement))
-    assert not [name for name in FORBIDDEN_OPERATORS if name in physical_plan(result)]
+@pytest.fixture(scope="module", params=["sample", "messy", "idle"])
+def snapshot(request):
+    return request.getfixturevalue(request.param)
 
 
-@each_query
-@pytest.mark.usefixtures("no_broadcast")
-def test_on_messy_rows_with_shuffled_joins(spark, messy, query, statement):
-    assert_matches_sql(query(spark, messy.path), messy.sql(statement))
+@pytest.fixture(scope="module")
+def results(request, spark, snapshot, messy) -> dict[str, Future]:
+    """The selected queries, run side by side, since one alone leaves most cores idle."""
+    selected = {i.callspec.params["name"] for i in request.session.items if i.path == request.path}
 
+    def run(name: str) -> DataFrame:
+        result = STATED[name][0](spark, snapshot.path)
+        result.collect()
+        return result
 
-@each_query
-def test_on_empty_tables(spark, idle, query, statement):
-    assert_matches_sql(query(spark, idle.path), idle.sql(statement))
+    planning = plans_for_huge_tables(spark) if snapshot is messy else nullcontext()
+    with planning, ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in STATED if name in selected}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_a_query_matches_its_statement(snapshot, results, name):
+    result = results[name].result()
+    assert_matches_sql(result, snapshot.sql(STATED[name][1]))
+    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in physical_plan(result)]
