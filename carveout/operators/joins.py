@@ -4,7 +4,7 @@ Child tables are lopsided: one standing order or one anonymous client can hold a
 and so can the null key. ``lookup`` picks one of three plans from the sizes of its inputs:
 
 * The parents fit under ``spark.sql.autoBroadcastJoinThreshold``: they are broadcast.
-* Only the children's keys fit, as in a micro-batch: the parents are scanned for those keys and the
+* Only the children are few, as in a micro-batch: the parents are scanned for their keys and the
   matches are broadcast, so the large table is never shuffled.
 * Neither fits: both sides are shuffled. The rows of each frequent key are salted over several
   tasks, and its one parent row is copied to each of them.
@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 
 from carveout.functions.columns import column, is_integral
 
+# A key is frequent if a sample shows that it would fill half a shuffle partition by itself. Fewer
+# sampled rows than the minimum, or a smaller table, can't hold up a task.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 MIN_SKEWED_BYTES = 256 * 1024
+
+# Only the most frequent keys are salted; each of the others holds under a thousandth of the rows.
 MAX_SALTED_KEYS = 1000
 SALTS_PER_PARTITION = 8
 
-_ROW_OVERHEAD_BYTES = 8
 _SALT = "__salt"
 _PARENT_SALT = "__parent_salt"
 
@@ -66,27 +69,27 @@ def lookup(
     return joined.drop(*keys.values(), _SALT, _PARENT_SALT)
 
 
-def estimated_bytes(frame: DataFrame, as_many_as: DataFrame | None = None) -> int:
-    """The size of a frame that has no more rows than its inputs, or those of ``as_many_as``.
+def size_bound(frame: DataFrame, as_many_as: DataFrame | None = None) -> int:
+    """The stored bytes behind a frame with no more rows than its inputs, or than ``as_many_as``.
 
-    Each input's stored size is scaled to the frame's width. Spark's own estimate multiplies the
-    sizes of joined inputs, which makes even a tiny chain of lookups appear huge. An input of
-    unknown size counts as huge.
+    Every input counts in full, as if no row or column were filtered out, and more if the frame is
+    wider than it. An input of unknown size counts as huge. Spark's own estimate is of no use here:
+    it multiplies the sizes of joined inputs, so even a tiny chain of lookups appears huge.
     """
-    width = frame._jdf.schema().defaultSize() + _ROW_OVERHEAD_BYTES
+    width = frame._jdf.schema().defaultSize()
     counted = frame if as_many_as is None else as_many_as
     leaves = counted._jdf.queryExecution().analyzed().collectLeaves()
-    inputs = (leaves.apply(position) for position in range(leaves.size()))
-    return sum(
-        leaf.stats().sizeInBytes() * width // (leaf.schema().defaultSize() + _ROW_OVERHEAD_BYTES)
-        for leaf in inputs
-    )
+    total = 0
+    for leaf in map(leaves.apply, range(leaves.size())):
+        leaf_width = max(1, leaf.schema().defaultSize())
+        total += leaf.stats().sizeInBytes() * max(width, leaf_width) // leaf_width
+    return total
 
 
 def fits_broadcast(frame: DataFrame, as_many_as: DataFrame | None = None) -> bool:
-    """Whether ``estimated_bytes`` is within the session's broadcast limit."""
+    """Whether ``size_bound`` is within the session's broadcast limit."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame, as_many_as) <= limit
+    return size_bound(frame, as_many_as) <= limit
 
 
 def _plan_salts(sample: Sample, parents: DataFrame, keys: Mapping[str, str]) -> dict[int, int]:
@@ -94,7 +97,7 @@ def _plan_salts(sample: Sample, parents: DataFrame, keys: Mapping[str, str]) ->
 
     The sample only steers the balance: a key that it misses is joined without salt, exactly.
     """
-    if sample is False or estimated_bytes(sample) < MIN_SKEWED_BYTES:
+    if sample is False or size_bound(sample) < MIN_SKEWED_BYTES:
         return {}
     if _key_types(sample, keys) != _key_types(parents, keys.values()):
         return {}

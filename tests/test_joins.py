@@ -3,7 +3,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from carveout.operators.joins import estimated_bytes, fits_broadcast, lookup
+from carveout.operators.joins import fits_broadcast, lookup, size_bound
 from carveout.operators.packing import KeySet, PackedIndex
 from tests.compare import bag, physical_plan
 
@@ -77,7 +77,7 @@ def test_few_children_do_not_shuffle_large_parents(spark, setting):
 
 def test_a_chain_of_lookups_is_not_estimated_as_a_product(parents):
     chained = lookup(parents, parents.toDF("id", "other"), ["id"]).select("id", "other")
-    assert estimated_bytes(chained) <= 2 * estimated_bytes(parents)
+    assert size_bound(chained) <= 2 * size_bound(parents)
 
 
 def test_a_frame_of_unknown_size_is_not_broadcast(spark):

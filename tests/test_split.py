@@ -10,7 +10,10 @@ from carveout.errors import StorageError, TenantError
 from carveout.jobs.extract import broken_rows, deliver
 from carveout.jobs.split import SplitRun, choose_tenants, split_progress, split_tables
 from carveout.jobs.verify import verify_split
-from tests.compare import bag, files_in, values
+from carveout.operators import ownership
+from carveout.queries import splitting
+from carveout.sources import tenant_databases
+from tests.compare import assert_matches_sql, bag, files_in, values
 
 
 @pytest.fixture(scope="module")
@@ -123,6 +126,22 @@ def test_verification_notices_lost_doubled_and_altered_rows(spark, messy, target
     )
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_plans_for_very_many_tenants_give_the_same_rows(spark, messy, monkeypatch, target):
+    monkeypatch.setattr(ownership, "MAX_PACKED_OWNERS", 3)
+    monkeypatch.setattr(tenant_databases, "MAX_FILES_PER_TASK", 3)
+    source = {name: rows.repartition(4) for name, rows in load_tables(spark, messy.path).items()}
+    records = splitting.split_order_history(spark, source, target)
+    assert_matches_sql(records, messy.sql(splitting.SPLIT_ORDER_HISTORY_SQL))
+    assert len(records.inputFiles()) == len(TenantDatabases(spark, target).published())
+
+
+def test_more_tenants_than_a_run_can_hold_are_refused(spark, by_hand, monkeypatch, target):
+    monkeypatch.setattr("carveout.operators.tenants.MAX_TENANTS_PER_RUN", 2)
+    with pytest.raises(TenantError, match="several runs"):
+        split_all_tenants(spark, by_hand.path, target)
+
+
 def test_splitting_among_nobody_gives_no_rows(spark, by_hand, target):
     carver = open_source(spark, by_hand.path, WAREHOUSE_PLAN.only("shop_orders"))
     orders = split_tables(carver, [], target)["shop_orders"]
