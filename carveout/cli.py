@@ -9,11 +9,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from carveout.errors import CarveoutError, StorageError, TenantError
-from carveout.jobs import retire
+from carveout.jobs import copies, retire, upgrade
 from carveout.jobs.extract import ROW_COUNTS, extract_tenant, open_source
-from carveout.jobs.handover import hand_over
+from carveout.jobs.migrate import migrate_in_place
 from carveout.jobs.rehearsal import rehearsal_copy
 from carveout.jobs.split import choose_tenants, split_all_tenants, split_progress
+from carveout.jobs.transfer import transfer_tenant
 from carveout.jobs.verify import verify_split
 from carveout.operators.audit import row_counts
 from carveout.operators.carver import Carver
@@ -22,6 +23,9 @@ from carveout.operators.tenants import list_tenants, require_tenants, resolve_ta
 from carveout.plans import APPLICATION_PLAN, WAREHOUSE_PLAN, SplitPlan
 from carveout.plans.serialization import plan_from_json, plan_to_json
 from carveout.session import build_session
+from carveout.sources.database import Database
+from carveout.sources.jdbc import SqlDatabase
+from carveout.sources.snapshot import load_tables
 from carveout.sources.tenant_databases import TenantDatabases
 
 PLANS = {"warehouse": WAREHOUSE_PLAN, "application": APPLICATION_PLAN}
@@ -32,6 +36,9 @@ Command = Callable[[SparkSession, Arguments], DataFrame | None]
 OPTIONS = {
     "source": {"help": "the folder to read"},
     "target": {"help": "the folder to write"},
+    "source_url": {"help": "the JDBC URL of the database to read"},
+    "target_url": {"help": "the JDBC URL of the database to load"},
+    "--also": {"nargs": "+", "default": [], "help": "tables without a rule to copy along"},
     "--tenant": {"required": True, "help": "the tenant's exact name"},
     "--app-name": {"required": True, "help": "the name of the tenant's new installation"},
     "--repair": {"action": "store_true", "help": "replace broken references by their fallbacks"},
@@ -47,6 +54,11 @@ OPTIONS = {
 }
 
 
+def _restore(spark: SparkSession, given: Arguments) -> None:
+    """Turn a folder of text dumps into a source."""
+    copies.restore_dumps(spark, given.source, given.target)
+
+
 def _targets(spark: SparkSession, given: Arguments) -> DataFrame:
     """List the tenants, with their type, home and whether they can be served."""
     return resolve_targets(_open(spark, given).tables, given.plan.directory)
@@ -89,6 +101,22 @@ def _split(spark: SparkSession, given: Arguments) -> DataFrame:
     return split_progress(outcome.databases)
 
 
+def _migrate(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Turn a copy of the source into one tenant's, restoring the copy first if there is none."""
+    carver = _open(spark, given)
+    (tenant,) = require_tenants(carver.tables, given.plan, {given.tenant: given.app_name})
+    if not Database(spark, given.target).latest():
+        copies.restore_copy(spark, {t: carver.tables[t] for t in carver.outputs}, given.target)
+    return migrate_in_place(carver, tenant, given.target)
+
+
+def _transfer(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Load one tenant from a frozen relational database into the empty tables of another."""
+    source, target = SqlDatabase(spark, given.source_url), SqlDatabase(spark, given.target_url)
+    loaded = transfer_tenant(source, target, given.tenant, given.app_name, given.plan, given.also)
+    return loaded.report(ROW_COUNTS)
+
+
 def _verify(spark: SparkSession, given: Arguments) -> None:
     """Check the databases of a split against the source."""
     checked = verify_split(_open(spark, given), TenantDatabases(spark, given.target))
@@ -98,9 +126,20 @@ def _verify(spark: SparkSession, given: Arguments) -> None:
     print("all databases match the source")
 
 
+def _upgrade(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Drop the network's emptied tables and cleared columns from the databases of a split."""
+    steps = [upgrade.remove_network(given.plan)]
+    return upgrade.schema_overview(upgrade.upgrade_databases(spark, given.target, steps))
+
+
 def _hand_over(spark: SparkSession, given: Arguments) -> None:
     """Copy the newest version of one database, without its history."""
-    hand_over(spark, given.source, given.target)
+    copies.hand_over(spark, given.source, given.target)
+
+
+def _dump(spark: SparkSession, given: Arguments) -> None:
+    """Write a database as text dumps in the format of PostgreSQL's COPY."""
+    copies.write_dumps(spark, load_tables(spark, given.source), given.target)
 
 
 def _archive(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -120,6 +159,7 @@ def _retire(spark: SparkSession, given: Arguments) -> DataFrame:
 
 
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
+    "restore": (_restore, ["source", "target"]),
     "targets": (_targets, ["source"]),
     "references": (_references, ["source"]),
     "discover": (_discover, ["source"]),
@@ -127,8 +167,12 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "rehearse": (_rehearse, ["source", "target", "--root", "--fraction"]),
     "extract": (_extract, ["source", "target", "--tenant", "--app-name", "--repair", "--strict"]),
     "split": (_split, ["source", "target", "--serve"]),
+    "migrate": (_migrate, ["source", "target", "--tenant", "--app-name"]),
+    "transfer": (_transfer, ["source_url", "target_url", "--tenant", "--app-name", "--also"]),
     "verify": (_verify, ["source", "target"]),
+    "upgrade": (_upgrade, ["target"]),
     "hand-over": (_hand_over, ["source", "target"]),
+    "dump": (_dump, ["source", "target"]),
     "archive": (_archive, ["source", "target", "--serve"]),
     "retire": (_retire, ["source", "target", "--tenant"]),
 }

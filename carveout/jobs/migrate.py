@@ -1,35 +1,27 @@
 """Turning a restored copy of the shared database into one tenant's, where it lies."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carveout.functions.columns import column, per_table
-from carveout.functions.frames import Tables
 from carveout.jobs.extract import ROW_COUNTS, revise_for, tenant_facts
 from carveout.operators.audit import row_counts
 from carveout.operators.carver import Carver
 from carveout.operators.tenants import Tenant
 from carveout.plans import TableRule
 from carveout.session import concurrently
-from carveout.sources.database import Database, Draft, Version
+from carveout.sources.database import Database, Draft
 from carveout.sources.scratch import materialize
 
 _BEFORE = "__before"
 
 
-def restore_copy(spark: SparkSession, tables: Tables, target: str) -> Version:
-    """Store tables unchanged as a new database."""
-    with Database(spark, target).create() as draft:
-        draft.write_all(tables)
-        return draft.publish()
-
-
 def migrate_in_place(carver: Carver, tenant: Tenant, copy: str) -> DataFrame:
     """Delete and update the rows of the database at ``copy`` until they are the tenant's.
 
     Ownership is judged by the carver's untouched snapshot. All tables change in one step or not at
     all, and a second run finds nothing to do and publishes nothing. The files of the version before
-    stay in the folder, so hand the tenant a ``restore_copy`` of the result and not the folder.
+    stay in the folder, so give the tenant the result of ``hand_over`` and not the folder.
 
     Returns:
         Per ``table_name``, its ``rows_deleted``, ``rows_updated`` and ``rows_left``.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carveout.errors import PlanError
 from carveout.functions.frames import parameter_frame, union_all
+from carveout.plans import SplitPlan
 from carveout.session import concurrently
 from carveout.sources.database import Version
 from carveout.sources.tenant_databases import TENANT_ID, JointDraft, TenantDatabases
@@ -44,18 +45,20 @@ class Upgrade:
     drop_tables: tuple[str, ...] = ()
 
 
-# A split leaves the network's tables empty and its columns null; stand-alone, they don't exist.
-REMOVE_NETWORK = Upgrade(
-    change_tables={
-        "departments": TableChange(drop=("franchise",)),
-        "shop_clients": TableChange(drop=("franchise",)),
-    },
-    drop_tables=("franchise", "price_grants"),
-)
+def remove_network(plan: SplitPlan) -> Upgrade:
+    """The upgrade that drops what a split leaves hollow: tenants, grants and links to tenants."""
+    directory = plan.directory.table
+    links: dict[str, list[str]] = defaultdict(list)
+    for reference in plan.references:
+        if reference.parent == directory:
+            links[reference.table].append(reference.column)
+    grants = (rule.entitlement.grants for rule in plan.rules.values() if rule.entitlement)
+    changes = {table: TableChange(drop=tuple(columns)) for table, columns in links.items()}
+    return Upgrade(changes, drop_tables=(directory, *grants))
 
 
 def upgrade_databases(
-    spark: SparkSession, root: str, upgrades: Sequence[Upgrade] = (REMOVE_NETWORK,)
+    spark: SparkSession, root: str, upgrades: Sequence[Upgrade]
 ) -> TenantDatabases:
     """Apply to every database under ``root`` the upgrades that it hasn't had yet.
 
@@ -78,7 +81,7 @@ def upgrade_databases(
 def schema_overview(databases: TenantDatabases) -> DataFrame:
     """Per ``tenant`` and ``table_name``: ``schema_version``, ``column_names`` and ``row_count``."""
     listed, copies = [], defaultdict(list)
-    for tenant_id, version in databases.published().items():
+    for tenant_id, version in databases.require_published().items():
         for table, stored in version.manifest.tables.items():
             copies[table, stored.schema.simpleString()].append((version, stored))
             listed.append(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carveout.errors import StorageError
 from carveout.functions.columns import sum_where
 from carveout.functions.frames import parameter_frame, union_all
 from carveout.functions.hashing import row_hash
@@ -22,9 +21,7 @@ def verify_split(carver: Carver, databases: TenantDatabases) -> DataFrame:
     Returns:
         Per ``tenant`` and ``table_name``: ``expected_rows``, ``stored_rows`` and ``intact``.
     """
-    versions = databases.published()
-    if not versions:
-        raise StorageError(f"no database has been published under {databases.path}")
+    versions = databases.require_published()
     names = {id_: version.facts["tenant"] for id_, version in versions.items()}
     targets = {names[id_]: version.facts["app_name"] for id_, version in versions.items()}
     tenants = require_tenants(carver.tables, carver.plan, targets)

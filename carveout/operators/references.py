@@ -176,9 +176,7 @@ def mark_broken(
     rows: DataFrame, reference: Reference, parents: DataFrame, name: str, sample: Sample = True
 ) -> DataFrame:
     """Add the flag ``name``: the reference is not null and matches none of ``parents``."""
-    keys = KeySet(parents.select(*map(column, filter(None, [reference.key, reference.scope]))))
-    broken = column(reference.column).isNotNull() & ~F.col(name)
-    return keys.mark(rows, reference.column, name, sample).withColumn(name, broken)
+    return _marked(rows, reference.column, _key_set(parents, _target(reference)), name, sample)
 
 
 def repair_references(
@@ -197,9 +195,10 @@ def repair_references(
     repaired = dict(tables)
     if count_as:
         repaired = {table: rows.withColumn(count_as, F.lit(0)) for table, rows in tables.items()}
+    parents = {t: _key_set(tables[t.table], t) for t in dict.fromkeys(map(_target, references))}
     for reference in references:
-        rows, parents = repaired[reference.table], tables[reference.parent]
-        rows = mark_broken(rows, reference, parents, _BROKEN, sample=source[reference.table])
+        rows, keys = repaired[reference.table], parents[_target(reference)]
+        rows = _marked(rows, reference.column, keys, _BROKEN, source[reference.table])
         if count_as:
             changed = F.col(_BROKEN) & ~column(reference.column).eqNullSafe(reference.fallback)
             rows = rows.withColumn(count_as, F.col(count_as) + changed.cast("int"))
@@ -208,5 +207,14 @@ def repair_references(
     return repaired
 
 
+def _marked(rows: DataFrame, link: str, parents: KeySet, name: str, sample: Sample) -> DataFrame:
+    broken = column(link).isNotNull() & ~F.col(name)
+    return parents.mark(rows, link, name, sample).withColumn(name, broken)
+
+
+def _key_set(parents: DataFrame, target: _Target) -> KeySet:
+    return KeySet(parents.select(*map(column, filter(None, [target.key, target.scope]))))
+
+
 def _target(reference: Reference) -> _Target:
     return _Target(reference.parent, reference.key, reference.scope)

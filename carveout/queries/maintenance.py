@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from carveout.functions.frames import union_all
 from carveout.jobs import retire
+from carveout.jobs.copies import restore_copy
 from carveout.jobs.extract import ROW_COUNTS
-from carveout.jobs.migrate import migrate_in_place, restore_copy
+from carveout.jobs.migrate import migrate_in_place
 from carveout.jobs.split import choose_tenants
 from carveout.operators.tenants import Tenant
 from carveout.plans import warehouse

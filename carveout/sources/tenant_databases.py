@@ -49,6 +49,12 @@ class TenantDatabases:
         versions = concurrently(self.spark, lambda id_: self.database(id_).latest(), ids)
         return {id_: version for id_, version in zip(ids, versions) if version}
 
+    def require_published(self) -> dict[int, Version]:
+        """``published``, refusing a folder that holds no finished database."""
+        if not (versions := self.published()):
+            raise StorageError(f"no database has been published under {self.path}")
+        return versions
+
     def abandoned_drafts(self) -> list[str]:
         """What killed runs left behind. It is never read, and can be deleted when no job runs."""
         folders = [self.path, *(self.database(id_).path for id_ in self.tenant_ids())]

@@ -50,6 +50,25 @@ def test_splitting_with_a_plan_file(run, by_hand, messy, target, tmp_path, capsy
     assert "shop_orders of 'Velmora'" in capsys.readouterr().err
 
 
+def test_a_restored_dump_is_a_source(run, messy, target, tmp_path):
+    run("dump", messy.path, str(tmp_path / "dump"))
+    run("restore", str(tmp_path / "dump"), target)
+    assert run("references", target) == run("references", messy.path)
+
+
+def test_migrating_twice(run, by_hand, target):
+    command = ("migrate", by_hand.path, target, "--tenant", "Velmora", "--app-name", "app")
+    assert ["shop_clients", "1", "2", "3"] in run(*command)
+    assert ["shop_clients", "0", "0", "3"] in run(*command)
+
+
+def test_upgrading_a_split(run, by_hand, target):
+    run("split", by_hand.path, target, "--serve", "Rival", "app")
+    tables = {line[1]: line[3] for line in run("upgrade", target)[1:]}
+    assert "franchise" not in tables
+    assert tables["departments"] == "id, department_type, name, city"
+
+
 def test_a_refusal_is_a_message_and_a_status(run, by_hand, capsys):
     assert main(["preview", by_hand.path, "--tenant", "Nobody"]) == 1
     assert "tenant 'Nobody' is unknown" in capsys.readouterr().err

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from carveout import WAREHOUSE_PLAN, Tenant, open_source, split_all_tenants
 from carveout.errors import PlanError, StorageError, TenantError
 from carveout.jobs import upgrade
+from carveout.jobs.copies import hand_over, restore_copy
 from carveout.jobs.extract import deliver
-from carveout.jobs.handover import hand_over
 from carveout.jobs.increments import append_delivery, catch_up
-from carveout.jobs.migrate import migrate_in_place, restore_copy
+from carveout.jobs.migrate import migrate_in_place
 from carveout.jobs.retire import archive_undelivered, retire_tenant
 from carveout.jobs.split import choose_tenants
 from carveout.operators.fanout import TENANT
@@ -123,7 +123,7 @@ def test_the_deliveries_and_the_archive_together_hold_every_row(spark, messy, ta
 
 def test_upgrades_bring_old_and_new_databases_to_one_schema(spark, by_hand, target):
     change = upgrade.TableChange(derive={"flagged": "id > 101"}, rename={"department": "shop"})
-    steps = (upgrade.REMOVE_NETWORK, upgrade.Upgrade({"shop_orders": change}))
+    steps = (upgrade.remove_network(WAREHOUSE_PLAN), upgrade.Upgrade({"shop_orders": change}))
     split_all_tenants(spark, by_hand.path, target, {"Velmora": "v"})
     data_files = {path for path in files_in(target) if path.suffix == ".parquet"}
     upgrade.upgrade_databases(spark, target, steps[:1])
@@ -145,5 +145,5 @@ def test_upgrades_bring_old_and_new_databases_to_one_schema(spark, by_hand, targ
     upgraded = files_in(target)
     upgrade.upgrade_databases(spark, target, steps)
     with pytest.raises(PlanError, match="no column franchise"):
-        upgrade.upgrade_databases(spark, target, (*steps, upgrade.REMOVE_NETWORK))
+        upgrade.upgrade_databases(spark, target, (*steps, steps[0]))
     assert files_in(target) == upgraded

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from carveout import WAREHOUSE_PLAN, Database, Tenant, extract_tenant, open_source
-from carveout.jobs.handover import hand_over
+from carveout.jobs.copies import hand_over
 from carveout.queries import feeds
 from carveout.queries.sql import RECORD_COLUMNS, WITH_OWNERS, kept
 from carveout.sources.database import Draft
