@@ -5,6 +5,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,11 @@ def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
     return union_all(frames[:middle], fill).unionByName(union_all(frames[middle:], fill), fill)
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame of any schema without rows."""
+    return spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema))))
+
+
 def parameter_frame(
     spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carveout.errors import PlanError, StorageError
 from carveout.functions.frames import parameter_frame
@@ -26,12 +27,7 @@ from carveout.plans import WAREHOUSE_PLAN, SplitPlan
 from carveout.plans.serialization import plan_to_json
 from carveout.session import concurrently
 from carveout.sources.snapshot import Source
-from carveout.sources.tenant_databases import (
-    TENANT_ID,
-    JointDraft,
-    TenantDatabases,
-    with_tenant_names,
-)
+from carveout.sources.tenant_databases import TENANT_ID, JointDraft, TenantDatabases
 
 RUNS_FOLDER = "_runs"
 
@@ -80,6 +76,12 @@ def split_all_tenants(
     return SplitOutcome(databases, tuple(pending), tuple(finished.values()), tuple(skipped))
 
 
+def split_counts(databases: TenantDatabases) -> DataFrame:
+    """Per finished ``tenant`` and ``table_name``, the ``rows_deleted`` and ``rows_left``."""
+    schema = StructType.fromDDL("table_name string, rows_deleted bigint, rows_left bigint")
+    return databases.report(ROW_COUNTS, schema)
+
+
 def split_progress(databases: TenantDatabases) -> DataFrame:
     """Per finished ``tenant``, the run that it ``finished_in_run`` and its ``rows_left`` in all."""
     runs = (
@@ -87,7 +89,7 @@ def split_progress(databases: TenantDatabases) -> DataFrame:
         for version in databases.published().values()
     )
     finished = parameter_frame(databases.spark, runs, "tenant string, finished_in_run int")
-    per_tenant = databases.report(ROW_COUNTS).groupBy("tenant")
+    per_tenant = split_counts(databases).groupBy("tenant")
     return finished.join(per_tenant.agg(F.sum("rows_left").alias("rows_left")), "tenant")
 
 
@@ -98,15 +100,13 @@ def split_tables(carver: Carver, tenants: Sequence[Tenant], target: str) -> dict
         Each table as written, for all tenants together, with ``tenant`` as its first column.
     """
     dealt = {table: addressed(carver.deal(table, tenants)) for table in carver.outputs}
-    if not tenants:
-        return {table: with_tenant_names(rows, {}, "tenant") for table, rows in dealt.items()}
     databases = TenantDatabases(carver.spark, target)
     if databases.published():
         raise StorageError(f"{databases.path} already holds data")
     with revise_all(databases, tenants) as joint:
         concurrently(carver.spark, lambda table: joint.stage(table, dealt[table]), dealt)
         joint.publish()
-    return {table: databases.table(table) for table in dealt}
+    return {table: databases.table(table, carver.tables[table].schema) for table in dealt}
 
 
 def choose_tenants(

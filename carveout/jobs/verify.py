@@ -41,7 +41,7 @@ def verify_split(carver: Carver, databases: TenantDatabases) -> DataFrame:
         stored_rows.alias("stored_rows"),
         ((expected_rows == stored_rows) & same_sum).alias("intact"),
     )
-    return with_tenant_names(checked, names, "tenant")
+    return with_tenant_names(checked, names)
 
 
 def _hashes(rows: DataFrame, table: str, stored: bool) -> DataFrame:

@@ -45,7 +45,7 @@ def stream_route_records(spark: SparkSession, source: str, target: str | None =
     records = _arriving(source, carver.tables, RECORDS)
     deliveries.feed_all_tenants(carver, tenants, target, RECORDS, records).awaitTermination()
 
-    delivered = TenantDatabases(spark, target).table(RECORDS)
+    delivered = TenantDatabases(spark, target).table(RECORDS, records.schema)
     return (
         carver.ownership.tally(delivered, warehouse.VIA_ORDER, ["tenant", "kind"], sums=["amount"])
         .groupBy("tenant", "kind")

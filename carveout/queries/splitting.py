@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carveout.jobs import split, verify
-from carveout.jobs.extract import ROW_COUNTS
 from carveout.operators.carver import Carver
 from carveout.operators.joins import lookup
 from carveout.plans import WAREHOUSE_PLAN
@@ -25,7 +24,7 @@ def split_all_tenants(spark: SparkSession, source: Source, target: str | None =
     """Write a database for every tenant that has a type, and say what each table lost and kept."""
     tables = load_tables(spark, source, WAREHOUSE_PLAN.inputs)
     outcome = split.split_all_tenants(spark, tables, output_folder(spark, target))
-    return outcome.databases.report(ROW_COUNTS)
+    return split.split_counts(outcome.databases)
 
 
 SPLIT_ALL_TENANTS_SQL = f"""{WITH_DATABASE_SIZES}

@@ -19,11 +19,10 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carveout.errors import StorageError
-from carveout.functions.frames import Tables
+from carveout.functions.frames import Tables, empty_frame
 from carveout.session import concurrently
 from carveout.sources.files import FileSystem
 
@@ -161,7 +160,7 @@ class Version:
     def _read(self, stored: StoredTable) -> DataFrame:
         spark = self.database.spark
         if not stored.paths:
-            return spark.range(0).select(F.inline(F.array(F.lit(None).cast(stored.schema))))
+            return empty_frame(spark, stored.schema)
         return spark.read.schema(stored.schema).parquet(*map(self.locate, stored.paths))
 
 

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carveout.functions.columns import column
-from carveout.operators.joins import lookup
+from carveout.operators.joins import lookup, size_bound
 from carveout.sources.database import Draft, Version
 from carveout.sources.scratch import materialize_counting, materialized
 
+# Below this size, rewriting all rows again next time is cheaper than sorting them into files now.
+MIN_CLUSTERED_BYTES = 256 * 1024 * 1024
+
 _FILE = "__file"
 _KEY = "__merge_key"
 
@@ -44,7 +47,7 @@ def replace_by_key(draft: Draft, table: str, key: str, keys: DataFrame, rows: Da
     files = _file_list(outdated)
     neighbours = draft.read_files(table, files)
     others = lookup(neighbours, outdated.select(column(key)), [key], "anti", sample=False)
-    draft.replace_files(table, files, others.unionByName(incoming))
+    draft.replace_files(table, files, _clustered(others.unionByName(incoming), key))
     return True
 
 
@@ -64,12 +67,17 @@ def accumulate(
         return parts.groupBy(column(key)).agg(*(f(name).alias(name) for name, f in combine.items()))
 
     if table not in draft.manifest.tables:
-        draft.write(table, combined(rows))
+        draft.write(table, _clustered(combined(rows), key))
         return
     with materialized(combined(rows), "increments") as increments:
         files = files_holding(draft, table, key, increments)
         totals = combined(draft.read_files(table, files).unionByName(increments))
-        draft.replace_files(table, files, totals)
+        draft.replace_files(table, files, _clustered(totals, key))
+
+
+def _clustered(rows: DataFrame, key: str) -> DataFrame:
+    """Rows in files by key range. Changes mostly concern recent keys, so they touch few files."""
+    return rows.repartitionByRange(column(key)) if size_bound(rows) > MIN_CLUSTERED_BYTES else rows
 
 
 def _with_files(version: Version, table: str) -> DataFrame:

@@ -9,11 +9,12 @@ from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from carveout.errors import StorageError
 from carveout.functions.columns import column
-from carveout.functions.frames import parameter_frame
+from carveout.functions.frames import empty_frame, parameter_frame
 from carveout.operators.joins import lookup
 from carveout.session import concurrently
 from carveout.sources.database import DRAFT_PREFIX, Database, Draft, Manifest, StoredTable, Version
@@ -65,13 +66,16 @@ class TenantDatabases:
             if name.startswith(DRAFT_PREFIX)
         ]
 
-    def table(self, name: str, tenant_column: str = "tenant") -> DataFrame:
-        """One table of all finished databases, with the tenant's name as its first column."""
-        return self._named(name, lambda manifest: manifest.tables, tenant_column)
+    def table(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """One table of all finished databases, with ``tenant`` as its first column.
 
-    def report(self, name: str, tenant_column: str = "tenant") -> DataFrame:
-        """One report of all finished databases, with the tenant's name as its first column."""
-        return self._named(name, lambda manifest: manifest.reports, tenant_column)
+        If no database has the table, that is an error, unless its ``schema`` is given.
+        """
+        return self._named(name, lambda manifest: manifest.tables, schema)
+
+    def report(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """Like ``table``, for a report."""
+        return self._named(name, lambda manifest: manifest.reports, schema)
 
     def scan(self, stored: Iterable[tuple[Version, StoredTable]]) -> DataFrame:
         """Several databases' copies of a table as a single scan, with ``TENANT_ID`` added."""
@@ -86,14 +90,17 @@ class TenantDatabases:
         self,
         name: str,
         section: Callable[[Manifest], Mapping[str, StoredTable]],
-        tenant_column: str,
+        schema: StructType | None,
     ) -> DataFrame:
         holders = {i: v for i, v in self.published().items() if name in section(v.manifest)}
-        if not holders:
+        if holders:
+            rows = self.scan((v, section(v.manifest)[name]) for v in holders.values())
+        elif schema is not None:
+            rows = empty_frame(self.spark, _with_tenant_id(schema))
+        else:
             raise StorageError(f"no database under {self.path} holds {name!r}")
-        rows = self.scan((v, section(v.manifest)[name]) for v in holders.values())
         names = {id_: version.facts["tenant"] for id_, version in holders.items()}
-        return with_tenant_names(rows, names, tenant_column)
+        return with_tenant_names(rows, names)
 
 
 class JointDraft:
@@ -172,12 +179,13 @@ class JointDraft:
         return lambda target: self._files.copy(f"{path}/empty", target)
 
 
-def with_tenant_names(rows: DataFrame, names: Mapping[int, str], tenant_column: str) -> DataFrame:
-    """Replace ``TENANT_ID`` by the tenant's name, as the first column."""
-    listed = ({TENANT_ID: id_, "name": name} for id_, name in names.items())
-    tenants = parameter_frame(rows.sparkSession, listed, f"{TENANT_ID} bigint, name string")
-    named = lookup(rows, tenants.withColumnRenamed("name", tenant_column), [TENANT_ID], "inner")
-    return named.select(tenant_column, *(column(c) for c in rows.columns if c != TENANT_ID))
+def with_tenant_names(rows: DataFrame, names: Mapping[int, str]) -> DataFrame:
+    """Replace ``TENANT_ID`` by the name of the ``tenant``, as the first column."""
+    listed = ({TENANT_ID: id_, "__name": name} for id_, name in names.items())
+    tenants = parameter_frame(rows.sparkSession, listed, f"{TENANT_ID} bigint, __name string")
+    data = map(column, rows.drop(TENANT_ID).columns)
+    named = lookup(rows, tenants, [TENANT_ID], "inner")
+    return named.select(F.col("__name").alias("tenant"), *data)
 
 
 def _with_tenant_id(schema: StructType) -> StructType:

@@ -86,6 +86,18 @@ def test_totals_accumulate_under_null_and_new_keys(spark, frame, target):
     assert bag(database.open().table("totals")) == bag([(None, 6), (1, 1), (2, 5)])
 
 
+def test_totals_for_neighbouring_keys_touch_one_file(spark, setting, monkeypatch, target):
+    monkeypatch.setattr("carveout.sources.merge.MIN_CLUSTERED_BYTES", 0)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    database, files = Database(spark, target), []
+    for keys in (spark.range(8000), spark.range(7900, 8100)):
+        with database.revise() as draft:
+            accumulate(draft, "totals", "id", keys.withColumn("n", F.lit(1)), {"n": F.sum})
+            files.append(set(draft.publish().table("totals").inputFiles()))
+    assert (len(files[0]), len(files[0] - files[1])) == (8, 1)
+    assert database.open().table("totals").agg(F.count("*"), F.sum("n")).first() == (8100, 8200)
+
+
 def test_a_snapshot_is_files_or_folders(spark, tmp_path):
     spark.range(1).toPandas().to_parquet(tmp_path / "file.parquet")
     spark.range(2).write.parquet(str(tmp_path / "suffixed.parquet"))

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from carveout import WAREHOUSE_PLAN, TenantDatabases, load_tables, open_source, split_all_tenants
 from carveout.errors import StorageError, TenantError
 from carveout.jobs.extract import broken_rows, deliver
-from carveout.jobs.split import SplitRun, choose_tenants, split_progress, split_tables
+from carveout.jobs.split import SplitRun, choose_tenants, split_progress
 from carveout.jobs.verify import verify_split
 from carveout.operators import ownership
-from carveout.queries import splitting
+from carveout.queries import feeds, splitting
 from carveout.sources import tenant_databases
 from tests.compare import assert_matches_sql, bag, files_in, values
+from tests.snapshots import Snapshot, edge_cases
 
 
 @pytest.fixture(scope="module")
@@ -142,8 +143,15 @@ def test_more_tenants_than_a_run_can_hold_are_refused(spark, by_hand, monkeypatc
         split_all_tenants(spark, by_hand.path, target)
 
 
-def test_splitting_among_nobody_gives_no_rows(spark, by_hand, target):
-    carver = open_source(spark, by_hand.path, WAREHOUSE_PLAN.only("shop_orders"))
-    orders = split_tables(carver, [], target)["shop_orders"]
-    assert orders.columns[:2] == ["tenant", "id"]
-    assert orders.isEmpty()
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (splitting.split_all_tenants, splitting.SPLIT_ALL_TENANTS_SQL),
+        (splitting.split_orders, splitting.SPLIT_ORDERS_SQL),
+        (feeds.stream_route_records, feeds.STREAM_ROUTE_RECORDS_SQL),
+    ],
+    ids=["databases", "table", "feed"],
+)
+def test_splitting_among_nobody_gives_no_rows(spark, tmp_path, query, statement):
+    nameless = Snapshot.write(tmp_path, {**edge_cases(), "franchise": [(1, None, "gold")]})
+    assert_matches_sql(query(spark, nameless.path), nameless.sql(statement))
