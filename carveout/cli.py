@@ -22,8 +22,9 @@ from carveout.operators.references import ReferenceCheck, discover_references
 from carveout.operators.tenants import list_tenants, require_tenants, resolve_targets
 from carveout.plans import APPLICATION_PLAN, WAREHOUSE_PLAN, SplitPlan
 from carveout.plans.serialization import plan_from_json, plan_to_json
-from carveout.session import build_session
+from carveout.session import build_session, size_shuffles
 from carveout.sources.database import Database
+from carveout.sources.files import FileSystem
 from carveout.sources.jdbc import SqlDatabase
 from carveout.sources.snapshot import load_tables
 from carveout.sources.tenant_databases import TenantDatabases
@@ -186,8 +187,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("carveout").setLevel(logging.INFO)
+    spark, (command, _) = build_session(), COMMANDS[given.command]
+    if "source" in given:
+        size_shuffles(spark, FileSystem(spark, given.source).size(given.source))
     try:
-        report = COMMANDS[given.command][0](build_session(), given)
+        report = command(spark, given)
     except CarveoutError as refusal:
         print(f"carveout: {refusal}", file=sys.stderr)
         return 1

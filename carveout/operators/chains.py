@@ -6,7 +6,8 @@ ahead. A chain of a million rows thus takes twenty passes instead of a million.
 to shared scratch storage, so a lost executor costs part of one pass.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from carveout.sources.scratch import materialize, materialize_counting
 
 # Most searches end within a few steps, sooner than shortcuts would pay for themselves.
 PASSES_WITHOUT_SHORTCUTS = 4
-_LONGEST_SHORTCUT = 2**24
+MAX_SHORTCUT_DOUBLINGS = 24
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -94,15 +95,14 @@ def nearest_sources(arcs: DataFrame, offers: DataFrame) -> DataFrame:
     every edge in both directions, and marks at most one arc per node as ``chained``. A search that
     runs long gains shortcuts of doubling length along those chains.
     """
-    jumps = arcs.where("chained").select("node", "next")
+    shortcuts = _shortcuts(arcs.where("chained").select("node", "next"))
     routes = [arcs.select("node", "next", F.lit(1).alias("length"))]
     best, improved = _keep_best(offers.withColumn("fresh", F.lit(True)))
     for passes in count(1):
         if not improved:
             return best.drop("fresh")
-        if (level := passes - PASSES_WITHOUT_SHORTCUTS) > 0 and 2**level <= _LONGEST_SHORTCUT:
-            jumps = materialize(_doubled(jumps), "jumps")
-            routes.append(both_ways(jumps).withColumn("length", F.lit(2**level)))
+        if passes > PASSES_WITHOUT_SHORTCUTS:
+            routes += islice(shortcuts, 1)
         passed_on = lookup(union_all(routes), best.where("fresh"), ["node"], "inner").select(
             F.col("next").alias("node"),
             (F.col("hops") + F.col("length")).alias("hops"),
@@ -112,11 +112,15 @@ def nearest_sources(arcs: DataFrame, offers: DataFrame) -> DataFrame:
         best, improved = _keep_best(best.withColumn("fresh", F.lit(False)).unionByName(passed_on))
 
 
-def both_ways(links: DataFrame) -> DataFrame:
-    """Each link and its reverse, from one scan."""
+def _shortcuts(jumps: DataFrame) -> Iterator[DataFrame]:
+    """Routes of length 2, 4, 8 and so on, both ways along the chains, while any is that long."""
     forward = F.struct("node", "next")
     backward = F.struct(F.col("next").alias("node"), F.col("node").alias("next"))
-    return links.select(F.inline(F.array(forward, backward)))
+    for level in range(1, MAX_SHORTCUT_DOUBLINGS + 1):
+        jumps, found = materialize_counting(_doubled(jumps), "jumps", F.lit(True))
+        if not found:
+            return
+        yield jumps.select(F.inline(F.array(forward, backward)), F.lit(2**level).alias("length"))
 
 
 def _keep_best(offers: DataFrame) -> tuple[DataFrame, int]:

@@ -88,8 +88,25 @@ def size_bound(frame: DataFrame, as_many_as: DataFrame | None = None) -> int:
 
 def fits_broadcast(frame: DataFrame, as_many_as: DataFrame | None = None) -> bool:
     """Whether ``size_bound`` is within the session's broadcast limit."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return size_bound(frame, as_many_as) <= limit
+    return size_bound(frame, as_many_as) <= _broadcast_limit(frame)
+
+
+def hashed_if_possible(parents: DataFrame) -> DataFrame:
+    """Ask for a hash join if the parents must be shuffled but each partition of them is small.
+
+    That spares the children, which are far larger, the sort of a merge join.
+    """
+    limit = _broadcast_limit(parents)
+    fits_per_partition = limit < size_bound(parents) <= limit * shuffle_partitions(parents)
+    return parents.hint("shuffle_hash") if fits_per_partition else parents
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _broadcast_limit(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _plan_salts(sample: Sample, parents: DataFrame, keys: Mapping[str, str]) -> dict[int, int]:
@@ -112,7 +129,7 @@ def _plan_salts(sample: Sample, parents: DataFrame, keys: Mapping[str, str]) ->
     if not counts:
         return {}
     (_, total), *frequent = counts
-    partition_rows = total / int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partition_rows = total / shuffle_partitions(sample)
     return {
         key: math.ceil(SALTS_PER_PARTITION * count / partition_rows)
         for key, count in frequent

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carveout.functions.columns import column, is_integral, shifted_left
-from carveout.operators.joins import Sample, fits_broadcast, lookup
+from carveout.operators.joins import Sample, fits_broadcast, hashed_if_possible, lookup
 from carveout.sources.scratch import materialize
 
 _OFFSET_BITS = 6
@@ -45,7 +45,7 @@ class PackedIndex:
             distinct = F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), map(F.col, self._words)))
             repeated = F.raise_error("a key that must be unique occurs in several rows")
             blocks = blocks.where(F.when(F.col(_ROWS) > distinct, repeated).otherwise(True))
-        self.blocks = materialize(blocks.drop(_ROWS), "index")
+        self.blocks = hashed_if_possible(materialize(blocks.drop(_ROWS), "index"))
 
     def attach(self, rows: DataFrame, key: str, name: str, sample: Sample = True) -> DataFrame:
         """Add the code of each row's ``key`` as column ``name``; 0 if the key is null or absent."""

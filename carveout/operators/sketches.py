@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carveout.functions.columns import column, holds, shifted_left
 from carveout.functions.hashing import unit_hash
-from carveout.operators.joins import lookup
+from carveout.operators.joins import lookup, shuffle_partitions
 from carveout.sources.database import Database
 from carveout.sources.scratch import materialize
 
@@ -122,8 +122,7 @@ class KeySummary:
     def of(cls, keys: DataFrame, key: str) -> "KeySummary":
         """Summarise distinct keys."""
         block_count = max(1, math.ceil(keys.count() / KEYS_PER_BLOCK))
-        partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        files = min(partitions, max(1, block_count // MIN_BLOCKS_PER_FILE))
+        files = min(shuffle_partitions(keys), max(1, block_count // MIN_BLOCKS_PER_FILE))
         words = [F.bit_or(bit).alias(name) for name, bit in _bits(F.col("key")).items()]
         blocks = (
             keys.select(_block(column(key), block_count).alias("block"), column(key).alias("key"))

@@ -1,5 +1,6 @@
 """Session settings, and running independent Spark actions side by side."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -12,6 +13,9 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STORED_BYTES_PER_PARTITION = 512 * 1024 * 1024
+
 # Every job is correct under Spark's defaults; these only save time.
 SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -28,6 +32,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Give shuffles enough partitions for a source of this size, unless the user has chosen.
+
+    Adaptive execution merges partitions that turn out small, but never adds any.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        needed = math.ceil(stored_bytes / STORED_BYTES_PER_PARTITION)
+        spark.conf.set(SHUFFLE_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -28,6 +28,10 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._fs.isDirectory(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes stored at or under a path; 0 if it doesn't exist."""
+        return self._fs.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it doesn't exist."""
         if not self.exists(folder):

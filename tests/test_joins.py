@@ -101,6 +101,14 @@ def test_a_packed_index_refuses_a_key_with_two_codes(frame):
         PackedIndex(frame([(5, 1), (5, 2)], "id int, code int"), "id", F.col("code"), largest=3)
 
 
+def test_children_of_a_large_index_are_not_sorted(spark, children, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "20k")
+    index = PackedIndex(spark.range(0, 640_000, 2), "id", F.lit(1), largest=1)
+    coded = index.attach(children, "link", "code")
+    assert "ShuffledHashJoin" in physical_plan(coded)
+    assert bag(coded) == bag(children.selectExpr("link", "if(link % 2 = 0, 1, 0)"))
+
+
 def test_a_packed_index_holds_64_neighbours_in_a_row(spark):
     assert PackedIndex(spark.range(6400), "id", F.lit(1), 1).blocks.count() == 100
 

@@ -157,4 +157,4 @@ def test_owners_are_inferred_from_the_nearest_owned_order(spark, snapshot, passe
         hops, source, tenant = min(owned_orders, default=(None, None, None))
         expected.append((*node, source, hops, tenant))
     assert bag(linkage.infer_order_owners(spark, snapshot.path)) == bag(expected)
-    assert len(passes) <= 3 * CHAIN_LENGTH.bit_length()
+    assert passes.count("nearest") <= 3 * CHAIN_LENGTH.bit_length()

@@ -3,7 +3,7 @@
 from itertools import product
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -43,6 +43,11 @@ flags = st.none() | st.booleans()
     lines=st.lists(st.tuples(keys, keys), min_size=4, max_size=12),
     notes=st.lists(st.tuples(keys, flags), max_size=10),
 )
+@example(
+    pins=[False, None, True, False],
+    lines=[*product(range(3), (0, 1)), (3, 0), (3, 2), (3, 3)],
+    notes=[*product(range(5), (True, False, None))],
+)
 def test_pruning_and_dealing_follow_the_definition(frame, pins, lines, notes):
     headers = list(enumerate(pins))
     tables = {
