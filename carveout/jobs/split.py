@@ -18,7 +18,7 @@ from carveout.jobs.extract import (
     revise_for,
     tenant_facts,
 )
-from carveout.operators.audit import row_counts_by
+from carveout.operators.audit import repeated_keys, row_counts_by
 from carveout.operators.carver import Carver
 from carveout.operators.fanout import TENANT
 from carveout.operators.references import ReferenceCheck
@@ -67,6 +67,7 @@ def split_all_tenants(
     finished = _finished(carver, databases, tenants)
     pending = [tenant for tenant in tenants if tenant.id not in finished]
     if pending:
+        _require_unique_keys(carver)
         with SplitRun(carver, databases, pending, skipped) as run:
             run.write()
             run.publish(pending)
@@ -181,6 +182,12 @@ class SplitRun:
         self._draft.publish(ids, run=self.number, plan=_fingerprint(self._carver))
 
 
+def _require_unique_keys(carver: Carver) -> None:
+    """A repeated parent would silently double its children, or deal them to two tenants."""
+    if repeated := repeated_keys(carver):
+        raise PlanError(f"values repeat in {', '.join(repeated)}; declare those hops to_many")
+
+
 def _finished(
     carver: Carver, databases: TenantDatabases, tenants: Sequence[Tenant]
 ) -> dict[int, Tenant]:

@@ -5,6 +5,7 @@ no intermediate state, and tables that refer to each other need no special care.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,11 +51,11 @@ class Carver:
         """The table as it stands in the tenant's own database."""
         kept = self.surviving(table, tenant, rows)
         source = self._candidates(table, rows)
-        return self._rewritten(kept, self.plan.rule(table), tenant.as_column(), source)
+        return self._rewritten(kept, self.plan.rule(table), asdict(tenant), source)
 
     def rewrite(self, table: str, tenant: Tenant, rows: DataFrame) -> DataFrame:
         """Change the values in rows that are already known to stay with the tenant."""
-        return self._rewritten(rows, self.plan.rule(table), tenant.as_column(), rows)
+        return self._rewritten(rows, self.plan.rule(table), asdict(tenant), rows)
 
     def extract_all(self, tenant: Tenant) -> dict[str, DataFrame]:
         """The tenant's whole database, one frame per table."""
@@ -105,8 +106,9 @@ class Carver:
         return delete_where(rows, rule.junk) if rule.junk else rows
 
     def _rewritten(
-        self, rows: DataFrame, rule: TableRule, tenant: Column, source: DataFrame
+        self, rows: DataFrame, rule: TableRule, tenant: dict | Column, source: DataFrame
     ) -> DataFrame:
+        """``tenant`` gives the receiver's attributes by name, as constants or row by row."""
         for step in rule.reassign:
             rows = reassign_foreign_refs(
                 rows, self.ownership, step.path, tenant["name"], step.replacement, step.when, source

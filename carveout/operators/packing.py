@@ -63,7 +63,7 @@ class PackedIndex:
 
 
 class KeySet:
-    """Distinct keys, ready for membership tests: as they are if they are few, else packed.
+    """Keys, ready for membership tests: as they are if they are few, else packed.
 
     The first column of ``keys`` is the key, and any others are those that it is numbered within.
     """
@@ -84,7 +84,7 @@ class KeySet:
         """Add the flag ``name``: whether the column ``link`` holds one of the keys. Never null."""
         if self._index and is_integral(rows, link):
             return self._index.attach(rows, link, name, sample).withColumn(name, F.col(name) == 1)
-        members = self._keys.withColumn(name, F.lit(True))
+        members = self._keys.distinct().withColumn(name, F.lit(True))
         found = lookup(rows, members, self._on(link), sample=sample)
         return found.withColumn(name, F.col(name).isNotNull())
 

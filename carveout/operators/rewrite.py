@@ -11,6 +11,8 @@ from carveout.operators.joins import Sample
 from carveout.operators.ownership import CONTESTED, OWNER, Ownership, is_foreign
 from carveout.plans.model import Path
 
+_FOREIGN = "__foreign"
+
 
 def set_constant(
     rows: DataFrame, values: Mapping[str, Any], when: Predicate | None = None
@@ -51,8 +53,11 @@ def reassign_foreign_refs(
     ``tenant`` is a name, or a column if the rows are bound for different tenants. ``when`` is
     applied as a whole, so an OR inside it can't widen the change beyond foreign rows.
     """
-    foreign = is_foreign(tenant)
-    if when is not None:
-        foreign &= as_condition(when)
-    claimed = ownership.claims(rows, path, sample)
-    return set_constant(claimed, {path[0].column: replacement}, foreign).drop(OWNER, CONTESTED)
+    link = path[0].column
+    if isinstance(tenant, str):
+        marked = ownership.foreign_key_set(path, tenant).mark(rows, link, _FOREIGN, sample)
+    else:
+        claimed = ownership.claims(rows, path, sample)
+        marked = claimed.withColumn(_FOREIGN, is_foreign(tenant)).drop(OWNER, CONTESTED)
+    chosen = F.col(_FOREIGN) if when is None else F.col(_FOREIGN) & as_condition(when)
+    return set_constant(marked, {link: replacement}, chosen).drop(_FOREIGN)

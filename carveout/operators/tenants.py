@@ -1,9 +1,9 @@
 """Who the tenants are: their ids, types and homes, and whether a request for them is sound."""
 
 from collections.abc import Iterable, Mapping, Sized
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carveout.errors import TenantError
@@ -30,10 +30,6 @@ class Tenant:
     home: int | None = None
     app_name: str | None = None
 
-    def as_column(self) -> Column:
-        """The tenant as a constant of type ``TENANT_SCHEMA``."""
-        return F.struct(*map(F.lit, asdict(self).values())).cast(TENANT_SCHEMA)
-
 
 def foreign_tenants(tables: Tables, directory: Directory, tenant: str) -> DataFrame:
     """The directory rows that bear another name. A row without a name is foreign to nobody."""

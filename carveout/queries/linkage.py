@@ -11,7 +11,9 @@ from carveout.functions.frames import union_all
 from carveout.operators.chains import chain_ends, nearest_sources, reach_forward
 from carveout.operators.joins import lookup
 from carveout.operators.ownership import KEY, Ownership
+from carveout.operators.packing import KeySet
 from carveout.operators.prune import prune
+from carveout.plans import Hop
 from carveout.plans.optics import ANONYMOUS_CLIENT, via_department
 from carveout.plans.warehouse import VIA_ORDER
 from carveout.queries.common import TENANT, ownership_of
@@ -125,11 +127,10 @@ def entangled_order_groups(spark: SparkSession, source: Source) -> DataFrame:
     users = orders.select(F.col("id").alias("node"), "prescription_id").dropna()
 
     # A prescription is stood in for by its own order or, lacking one, by the first that uses it.
-    existing = orders.select("id", F.col("id").alias("own_order"))
     first_users = users.groupBy("prescription_id").agg(F.min("node").alias("first_user"))
-    anchors = lookup(prescriptions.select("id", "order_id"), existing, {"order_id": "id"})
+    anchors = KeySet(orders.select("id")).mark(prescriptions, "order_id", "has_order")
     anchors = lookup(anchors, first_users, {"id": "prescription_id"}, "inner", sample=False)
-    anchors = anchors.select("id", F.coalesce("own_order", "first_user").alias("next"))
+    anchors = anchors.selectExpr("id", "if(has_order, order_id, first_user) AS next")
     ends = chain_ends(lookup(users, anchors, {"prescription_id": "id"}, "inner"))
 
     owned = ownership.tag(orders.select("id", "department"), _BY_DEPARTMENT)
@@ -174,8 +175,7 @@ def infer_order_owners(spark: SparkSession, source: Source) -> DataFrame:
         F.coalesce("adjacent", "source").alias("source_order"),
         F.when(F.col("adjacent").isNotNull(), 1).otherwise(F.col("hops")).alias("hops"),
     )
-    owners = orders.select("id", F.col("owner").alias("proposed_tenant"))
-    return lookup(answers, owners, {"source_order": "id"})
+    return ownership.tag(answers, (Hop("source_order", ORDERS), *_BY_DEPARTMENT), "proposed_tenant")
 
 
 def _first_hop(ownership: Ownership, orders: DataFrame, prescriptions: DataFrame) -> DataFrame:
@@ -209,8 +209,8 @@ def _arcs_into_unsettled(
     arcs = _arcs(ownerless, ORDERS, _node(PRESCRIPTIONS, "prescription_id")).unionByName(
         _arcs(prescriptions, PRESCRIPTIONS, _node(ORDERS, "order_id"))
     )
-    unsettled = nodes.where(F.col("source").isNull()).select("node")
-    inward = lookup(arcs, unsettled, {"next": "node"}, "semi")
+    unsettled = KeySet(nodes.where(F.col("source").isNull()).select("node.*"))
+    inward = unsettled.select(arcs.select("*", "next.*"), "id", inside=True).select(arcs.columns)
     return lookup(inward, nodes.select("node", "source"), ["node"], "inner", sample=arcs)
 
 
@@ -228,7 +228,7 @@ def _arcs(rows: DataFrame, table: str, chained_to: Column) -> DataFrame:
 
 def _node(table: str, key: str) -> Column:
     number = F.lit(_NODE_TABLES.index(table))
-    return F.struct(number.alias("table"), F.col(key).alias("id")).alias("node")
+    return F.struct(F.col(key).alias("id"), number.alias("table")).alias("node")
 
 
 def _listed(rows: DataFrame, table: str, key: str, *columns: Column | str) -> DataFrame:

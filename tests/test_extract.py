@@ -151,3 +151,11 @@ def test_a_repaired_run_passes_the_strict_check(spark, by_hand, target):
     assert bag(stored.table("shop_orders").where("id >= 105").select(*links)) == bag(
         [(105, 11, None, ANONYMOUS, SYSTEM), (106, None, None, None, None)]
     )
+
+
+def test_repeated_parents_do_not_multiply_their_children(spark, by_hand, velmora, target):
+    source = load_tables(spark, by_hand.path)
+    for parent in ("franchise", "departments", "app_users", "shop_orders"):
+        source[parent] = source[parent].union(source[parent])
+    stored = extract_tenant(spark, source, target, "Velmora", "app", repair=True)
+    assert stored.table("order_records").count() == velmora.table("order_records").count()

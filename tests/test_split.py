@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carveout import WAREHOUSE_PLAN, TenantDatabases, load_tables, open_source, split_all_tenants
-from carveout.errors import StorageError, TenantError
+from carveout.errors import PlanError, StorageError, TenantError
 from carveout.jobs.extract import broken_rows, deliver
 from carveout.jobs.split import SplitRun, choose_tenants, split_progress
 from carveout.jobs.verify import verify_split
@@ -87,6 +87,14 @@ def test_a_bad_request_is_refused_before_writing(spark, by_hand, target, pairs,
     assert not Path(target).exists()
 
 
+def test_a_repeated_parent_key_is_refused_before_writing(spark, by_hand, target):
+    source = load_tables(spark, by_hand.path)
+    source["shop_orders"] = source["shop_orders"].union(source["shop_orders"].limit(1))
+    with pytest.raises(PlanError, match=r"values repeat in shop_orders\.id;"):
+        split_all_tenants(spark, source, target)
+    assert not Path(target).exists()
+
+
 def test_a_killed_split_is_resumed(spark, messy, carver, target):
     databases = TenantDatabases(spark, target)
     tenants, _ = choose_tenants(carver)
