@@ -155,18 +155,25 @@ def _add_salts(
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row one of its key's salts, and each parent all of them.
 
-    The salt comes from the row's input partition. Unlike a hash of the row, that also separates
-    exact copies and reads no further column; unlike a random number, it is the same when a lost
-    task is run again.
+    The salt is a hash of some of the row's values and of its input partition, which separates even
+    exact copies. Unlike a random number, it is the same when a lost task is run again.
     """
+    spread = F.xxhash64(F.spark_partition_id(), *_varying(rows))
     row_salts = _salt_count(_key_hash(rows, keys), salts)
     parent_salts = F.sequence(F.lit(0), _salt_count(_key_hash(parents, keys.values()), salts) - 1)
     return (
-        rows.withColumn(_SALT, F.spark_partition_id() % row_salts),
+        rows.withColumn(_SALT, F.pmod(spread, row_salts).cast("int")),
         parents.withColumn(_PARENT_SALT, F.explode(parent_salts)),
     )
 
 
+def _varying(rows: DataFrame) -> list[Column]:
+    """Cheap columns that tend to differ among the rows of one key: a time, or else the numbers."""
+    times = [name for name, data_type in rows.dtypes if data_type.startswith("timestamp")]
+    numbers = [name for name in rows.columns if is_integral(rows, name)]
+    return [column(name) for name in times[:1] or numbers]
+
+
 def _salt_count(key_hash: Column, salts: Mapping[int, int]) -> Column:
     by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
     return F.when(key_hash.isin(*salts), by_hash[key_hash]).otherwise(1)

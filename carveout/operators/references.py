@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from carveout.functions.columns import column, is_integral, sum_where
 from carveout.functions.frames import Tables, union_all
 from carveout.operators.joins import Sample
+from carveout.operators.ownership import ROWS
 from carveout.operators.packing import KeySet
 from carveout.operators.rewrite import set_constant
 from carveout.plans.model import Reference
@@ -32,6 +33,7 @@ class ReferenceCheck:
     that takes a shuffle, values are counted first, so a frequent one is a row like any other.
 
     Args:
+        tables: Parents and children. A child may be a tally, whose rows each count for ``ROWS``.
         by: Columns of every table within which a reference has to resolve, such as the tenant.
     """
 
@@ -52,13 +54,8 @@ class ReferenceCheck:
         Given the ``source`` that the tables were cut from, ``cause`` tells a parent that was
         ``removed`` from one that was ``dangling`` all along.
         """
-        uses = self._uses().dropna(subset="key")
-        missing = (
-            self._resolved(uses)
-            .where(~F.col(_FOUND))
-            .groupBy(uses.columns)
-            .agg(F.sum("row_count").alias("row_count"))
-        )
+        resolved = self._resolved(self._uses().dropna(subset="key"))
+        missing = _added_up(resolved.where(~F.col(_FOUND)).drop(_FOUND))
         columns = [*self._by, self._name(), F.col("key").alias("missing_id"), "row_count"]
         if source is None:
             return missing.select(columns)
@@ -106,16 +103,18 @@ class ReferenceCheck:
         return fields
 
     def _uses(self) -> DataFrame:
-        """One row per referring row and ``reference``."""
+        """One row per referring row and ``reference``, with the ``row_count`` it stands for."""
         uses: dict[str, list[Column]] = {}
         for number, reference in enumerate(self._references):
             fields = self._key_fields(_target(reference), reference.column)
             use = F.struct(*fields, F.lit(number).alias("reference"))
             uses.setdefault(reference.table, []).append(use)
-        return union_all(
-            self._tables[table].select(F.inline(F.array(structs)), *self._by)
-            for table, structs in uses.items()
-        )
+        parts = []
+        for table, structs in uses.items():
+            rows = self._tables[table]
+            weight = (F.col(ROWS) if ROWS in rows.columns else F.lit(1)).alias("row_count")
+            parts.append(rows.select(F.inline(F.array(structs)), *self._by, weight))
+        return union_all(parts)
 
     def _parents(self, tables: Tables) -> KeySet:
         keys = (
@@ -127,10 +126,7 @@ class ReferenceCheck:
     def _resolved(self, uses: DataFrame) -> DataFrame:
         """Uses with a partial ``row_count``, and whether their parent was found."""
         parents = self._parents(self._tables)
-        if parents.is_small:
-            counted = uses.withColumn("row_count", F.lit(1))
-        else:
-            counted = uses.groupBy(uses.columns).agg(F.count("*").alias("row_count"))
+        counted = uses if parents.is_small else _added_up(uses)
         return parents.mark(counted, "key", _FOUND, sample=False)
 
 
@@ -207,6 +203,10 @@ def repair_references(
     return repaired
 
 
+def _added_up(uses: DataFrame) -> DataFrame:
+    return uses.groupBy(uses.drop("row_count").columns).agg(F.sum("row_count").alias("row_count"))
+
+
 def _marked(rows: DataFrame, link: str, parents: KeySet, name: str, sample: Sample) -> DataFrame:
     broken = column(link).isNotNull() & ~F.col(name)
     return parents.mark(rows, link, name, sample).withColumn(name, broken)

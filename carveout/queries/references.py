@@ -12,6 +12,7 @@ from carveout.functions.frames import parameter_frame, union_all
 from carveout.operators import fanout, references
 from carveout.operators.carver import Carver
 from carveout.operators.joins import lookup
+from carveout.operators.ownership import is_foreign
 from carveout.operators.references import ReferenceCheck
 from carveout.operators.tenants import Tenant, list_tenants
 from carveout.plans import WAREHOUSE_PLAN, Reference, warehouse
@@ -97,7 +98,10 @@ def check_references(spark: SparkSession, source: Source, tenant: str = TENANT)
         *_links_from(carver, "shop_orders", "prescriptions"),
         carver.plan.reference("order_records.order_id"),
     ]
-    return ReferenceCheck(carver.extract_all(Tenant(tenant)), links).missing_keys(carver.tables)
+    survivors = {table: carver.surviving(table, Tenant(tenant)) for table in ORDERS_AND_PARENTS}
+    records = carver.tally("order_records", by=["order_id"])
+    survivors["order_records"] = records.where(~is_foreign(tenant))
+    return ReferenceCheck(survivors, links).missing_keys(carver.tables)
 
 
 CHECK_REFERENCES_SQL = f"""{_WITH_HOLDERS},

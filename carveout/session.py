@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -48,8 +48,8 @@ def concurrently(
     """Apply ``action`` to every item on a few threads and return the results in order.
 
     A database has a few huge tables and many tiny ones. Submitting their jobs together keeps the
-    cluster busy while the tiny ones run. After a failure nothing new starts, and the error is
-    raised once the running actions have ended.
+    cluster busy while the tiny ones run. A failure cancels the actions that haven't started, and is
+    raised once the running ones have ended.
     """
     items = list(items)
     if len(items) <= 1:
@@ -57,6 +57,8 @@ def concurrently(
     pool = ThreadPoolExecutor(CONCURRENT_ACTIONS)
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        for future in as_completed(futures):
+            future.result()
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

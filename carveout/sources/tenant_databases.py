@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from carveout.errors import StorageError
 from carveout.functions.columns import column
 from carveout.functions.frames import empty_frame, parameter_frame
-from carveout.operators.joins import lookup
+from carveout.operators.tenants import check_tenant_count
 from carveout.session import concurrently
 from carveout.sources.database import DRAFT_PREFIX, Database, Draft, Manifest, StoredTable, Version
 from carveout.sources.files import FileSystem
@@ -181,10 +181,11 @@ class JointDraft:
 
 def with_tenant_names(rows: DataFrame, names: Mapping[int, str]) -> DataFrame:
     """Replace ``TENANT_ID`` by the name of the ``tenant``, as the first column."""
+    check_tenant_count(names)
     listed = ({TENANT_ID: id_, "__name": name} for id_, name in names.items())
     tenants = parameter_frame(rows.sparkSession, listed, f"{TENANT_ID} bigint, __name string")
     data = map(column, rows.drop(TENANT_ID).columns)
-    named = lookup(rows, tenants, [TENANT_ID], "inner")
+    named = rows.join(F.broadcast(tenants), TENANT_ID)
     return named.select(F.col("__name").alias("tenant"), *data)
 
 

@@ -30,9 +30,13 @@ def test_salting_changes_no_result(children, parents, how):
     assert bag(salted) == bag(children.join(parents, children.link == parents.id, how).drop("id"))
 
 
+@pytest.mark.parametrize("layout", ["copies in many partitions", "different rows in one"])
 @pytest.mark.usefixtures("no_broadcast")
-def test_frequent_and_null_keys_are_spread_over_tasks(children, parents, setting):
+def test_frequent_and_null_keys_are_spread_over_tasks(children, parents, setting, layout):
     setting("spark.sql.adaptive.enabled", "false")
+    if layout == "different rows in one":
+        at = F.timestamp_seconds(F.monotonically_increasing_id())
+        children = children.coalesce(1).withColumn("at", at)
 
     def largest_share(sample: bool) -> float:
         joined = lookup(children, parents, {"link": "id"}, sample=sample)

@@ -26,13 +26,13 @@ def test_a_failure_waits_for_running_actions_and_cancels_the_rest(spark):
     started, ended = [], []
 
     def action(number: int) -> None:
-        if number == 0:
-            raise OSError("first")
+        if number == 1:
+            raise OSError("second")
         started.append(number)
-        time.sleep(0.5)
+        time.sleep(2 if number == 0 else 0.2)
         ended.append(number)
 
-    with pytest.raises(OSError, match="first"):
+    with pytest.raises(OSError, match="second"):
         concurrently(spark, action, range(10 * CONCURRENT_ACTIONS))
     assert sorted(started) == sorted(ended)
     assert len(started) < 5 * CONCURRENT_ACTIONS
