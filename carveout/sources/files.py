@@ -51,10 +51,13 @@ class FileSystem:
             stream.close()
 
     def write_json(self, path: str, value: Any) -> None:
+        self.write_bytes(path, json.dumps(value, indent=1, ensure_ascii=False).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new file; an existing one is never replaced."""
         stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(json.dumps(value, indent=1, ensure_ascii=False).encode())
+            stream.write(content)
         finally:
             stream.close()
 
