@@ -13,7 +13,7 @@ and so can the null key. ``lookup`` picks one of three plans from the sizes of i
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carveout.functions.columns import column, is_integral
@@ -28,6 +28,9 @@ MIN_SKEWED_BYTES = 256 * 1024
 MAX_SALTED_KEYS = 1000
 SALTS_PER_PARTITION = 8
 
+MAX_REMEMBERED_COUNTS = 10_000
+_row_counts: dict[tuple[int, int], int] = {}
+
 _SALT = "__salt"
 _PARENT_SALT = "__parent_salt"
 
@@ -61,11 +64,12 @@ def lookup(
         wanted = rows.select(*map(column, keys)).distinct()
         matches = parents.join(F.broadcast(wanted), same_key, "semi")
         joined = rows.join(F.broadcast(matches), same_key, how)
-    elif salts := _plan_salts(rows if sample is True else sample, parents, keys):
-        rows, parents = _add_salts(rows, parents, keys, salts)
-        joined = rows.join(parents, [*same_key, F.col(_SALT) == F.col(_PARENT_SALT)], how)
     else:
-        joined = rows.join(parents, same_key, how)
+        shuffle_join = _shuffle_join(parents)
+        if salts := _plan_salts(rows if sample is True else sample, parents, keys):
+            rows, parents = _add_salts(rows, parents, keys, salts)
+            same_key.append(F.col(_SALT) == F.col(_PARENT_SALT))
+        joined = rows.join(parents.hint(shuffle_join), same_key, how)
     return joined.drop(*keys.values(), _SALT, _PARENT_SALT)
 
 
@@ -76,29 +80,28 @@ def size_bound(frame: DataFrame, as_many_as: DataFrame | None = None) -> int:
     wider than it. An input of unknown size counts as huge. Spark's own estimate is of no use here:
     it multiplies the sizes of joined inputs, so even a tiny chain of lookups appears huge.
     """
-    width = frame._jdf.schema().defaultSize()
-    counted = frame if as_many_as is None else as_many_as
-    leaves = counted._jdf.queryExecution().analyzed().collectLeaves()
-    total = 0
-    for leaf in map(leaves.apply, range(leaves.size())):
+    width, total = _row_width(frame), 0
+    for leaf in _inputs(frame if as_many_as is None else as_many_as):
         leaf_width = max(1, leaf.schema().defaultSize())
         total += leaf.stats().sizeInBytes() * max(width, leaf_width) // leaf_width
     return total
 
 
-def fits_broadcast(frame: DataFrame, as_many_as: DataFrame | None = None) -> bool:
-    """Whether ``size_bound`` is within the session's broadcast limit."""
-    return size_bound(frame, as_many_as) <= _broadcast_limit(frame)
+def fits_within(limit: int, frame: DataFrame, as_many_as: DataFrame | None = None) -> bool:
+    """Whether both ``size_bound`` and the inputs' rows at the frame's width are within a limit.
 
+    Stored bytes alone bound nothing, as a million sequential ids compress to a few kilobytes. They
+    are tested first, so that only inputs with small files are ever counted.
+    """
+    if size_bound(frame, as_many_as) > limit:
+        return False
+    inputs = _inputs(frame if as_many_as is None else as_many_as)
+    return sum(_row_count(frame.sparkSession, leaf) for leaf in inputs) * _row_width(frame) <= limit
 
-def hashed_if_possible(parents: DataFrame) -> DataFrame:
-    """Ask for a hash join if the parents must be shuffled but each partition of them is small.
 
-    That spares the children, which are far larger, the sort of a merge join.
-    """
-    limit = _broadcast_limit(parents)
-    fits_per_partition = limit < size_bound(parents) <= limit * shuffle_partitions(parents)
-    return parents.hint("shuffle_hash") if fits_per_partition else parents
+def fits_broadcast(frame: DataFrame, as_many_as: DataFrame | None = None) -> bool:
+    """Whether the frame ``fits_within`` the session's broadcast limit."""
+    return fits_within(_broadcast_limit(frame), frame, as_many_as)
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -109,12 +112,43 @@ def _broadcast_limit(frame: DataFrame) -> int:
     return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _shuffle_join(parents: DataFrame) -> str:
+    """A hash join if each partition of the parents is small, which spares the children a sort.
+
+    Either way the join is named, or Spark would go by stored bytes and broadcast after all.
+    """
+    in_all_partitions = _broadcast_limit(parents) * shuffle_partitions(parents)
+    return "shuffle_hash" if fits_within(in_all_partitions, parents) else "merge"
+
+
+def _inputs(frame: DataFrame) -> list:
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(position) for position in range(leaves.size())]
+
+
+def _row_width(frame: DataFrame) -> int:
+    return frame._jdf.schema().defaultSize()
+
+
+def _row_count(spark: SparkSession, leaf) -> int:
+    """An input's rows. Those of a stored table are counted once, which takes only its footers."""
+    if (known := leaf.maxRows()).isDefined():
+        return known.get()
+    identity = leaf.semanticHash(), leaf.stats().sizeInBytes()
+    if (rows := _row_counts.get(identity)) is None:
+        if len(_row_counts) >= MAX_REMEMBERED_COUNTS:
+            _row_counts.clear()
+        table = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, leaf)
+        rows = _row_counts[identity] = table.count()
+    return rows
+
+
 def _plan_salts(sample: Sample, parents: DataFrame, keys: Mapping[str, str]) -> dict[int, int]:
     """The number of salts for each frequent key, by the key's hash, most frequent first.
 
     The sample only steers the balance: a key that it misses is joined without salt, exactly.
     """
-    if sample is False or size_bound(sample) < MIN_SKEWED_BYTES:
+    if sample is False or fits_within(MIN_SKEWED_BYTES, sample):
         return {}
     if _key_types(sample, keys) != _key_types(parents, keys.values()):
         return {}

@@ -4,11 +4,15 @@ A path is resolved from its small end: the tenant table gives the departments th
 give the orders theirs, and only then is the large child table touched, by a single join. Parents
 that are too many to broadcast are packed into an index once, which all their child tables and all
 micro-batches then share.
+
+A parent's key may repeat, and that never multiplies its children. If the rows under one key have
+different owners, their children belong to ``SEVERAL`` and so are foreign to every tenant.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import replace
-from threading import RLock
+from threading import Lock
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 from carveout.functions.columns import column, holds, is_integral
 from carveout.functions.frames import Tables, parameter_frame
 from carveout.operators.joins import Sample, fits_broadcast, lookup
-from carveout.operators.packing import KeySet, PackedIndex
+from carveout.operators.packing import KeySet, PackedIndex, in_one_task_if_small
 from carveout.operators.tenants import foreign_tenants
 from carveout.plans.model import Directory, Hop, Path, Route
 
@@ -26,14 +30,48 @@ OWNER = "__owner"
 CONTESTED = "__contested"
 ROWS = "__rows"
 
+# Stand-ins for a tenant's name. A database's text can't hold the character that they start with.
+SEVERAL = "\0several"
+EVERYONE = "\0everyone"
+
 # With more tenants than this, owners are joined by name instead of being packed as numbers.
-MAX_PACKED_OWNERS = 2**12 - 1
+MAX_PACKED_OWNERS = 4000
 
 _CODE = "__code"
 
 Result = TypeVar("Result")
 
 
+class OwnerIndex:
+    """The owner of each key, ready for lookups: as rows if the keys are few, else packed.
+
+    Args:
+        pairs: ``KEY`` and ``OWNER``, with any repeats.
+        tenants: Gives all names that may be owners, or None if they are too many to number.
+    """
+
+    def __init__(self, pairs: DataFrame, tenants: Callable[[], list[str] | None]):
+        self._owners = _one_owner_per_key(pairs)
+        self._index = None
+        if is_integral(pairs, KEY) and not fits_broadcast(pairs) and tenants() is not None:
+            names = dict(enumerate([SEVERAL, EVERYONE, *tenants()], start=1))
+            coded = pairs.join(_numbered(pairs, names), OWNER)
+            self._index = PackedIndex(coded, KEY, F.col(_CODE), largest=len(names))
+            self._names = _numbered(pairs, {**names, self._index.mixed: SEVERAL})
+
+    @property
+    def is_small(self) -> bool:
+        """Whether rows can be looked up without being shuffled."""
+        return fits_broadcast(self._index.blocks if self._index else self._owners)
+
+    def attach(self, rows: DataFrame, link: str, name: str, sample: Sample = True) -> DataFrame:
+        """Add the owner of the key in ``link`` as column ``name``; null if there is none."""
+        if self._index and is_integral(rows, link):
+            coded = self._index.attach(rows, link, _CODE, sample)
+            return coded.join(self._names.withColumnRenamed(OWNER, name), _CODE, "left").drop(_CODE)
+        return lookup(rows, self._owners.withColumnRenamed(OWNER, name), {link: KEY}, sample=sample)
+
+
 class Ownership:
     """Answers who owns what in one snapshot.
 
@@ -45,7 +83,8 @@ class Ownership:
         self.tables = tables
         self.directory = directory
         self._results: dict[Hashable, object] = {}
-        self._lock = RLock()
+        self._locks: dict[Hashable, Lock] = defaultdict(Lock)
+        self._guard = Lock()
 
     def foreign_keys(self, path: Path, tenant: str) -> DataFrame:
         """The distinct values, as ``KEY``, by which the path's first hop reaches another tenant."""
@@ -53,23 +92,23 @@ class Ownership:
 
     def owners(self, path: Path) -> DataFrame:
         """The distinct values, as ``KEY``, by which the first hop reaches an ``OWNER``."""
-        return self._once(self._find_owners, _from_anywhere(path))
+        return _one_owner_per_key(self._once(self._find_owners, _from_anywhere(path)))
 
     def foreign_key_set(self, path: Path, tenant: str) -> KeySet:
         """``foreign_keys``, prepared once for testing the rows of any number of tables."""
         return self._once(self._prepare_foreign_keys, _from_anywhere(path), tenant)
 
+    def index(self, pairs: DataFrame) -> OwnerIndex:
+        """An index of any ``KEY`` whose ``OWNER`` is one of this snapshot's tenants or a stand-in."""
+        return OwnerIndex(pairs, lambda: self._once(self._list_names))
+
     def claims(self, rows: DataFrame, path: Path, sample: Sample = True) -> DataFrame:
-        """Add ``OWNER``, null for a shared row, and ``CONTESTED``, true if there are several."""
-        if not path:
-            claimed = rows.withColumn(OWNER, F.lit(None).cast("string"))
-        elif index := self._owner_index(rows, path):
-            coded = index.attach(rows, path[0].column, _CODE, sample)
-            names = F.broadcast(self._once(self._number_owners))
-            claimed = coded.join(names, _CODE, "left").drop(_CODE)
+        """Add ``OWNER``, null for a shared row, and ``CONTESTED``, true if it is ``SEVERAL``."""
+        if path:
+            claimed = self._owner_index(path).attach(rows, path[0].column, OWNER, sample)
         else:
-            claimed = lookup(rows, self.owners(path), {path[0].column: KEY}, sample=sample)
-        return claimed.withColumn(CONTESTED, holds(CONTESTED) if _forks(path) else F.lit(False))
+            claimed = rows.withColumn(OWNER, F.lit(None).cast("string"))
+        return claimed.withColumn(CONTESTED, F.col(OWNER).eqNullSafe(SEVERAL))
 
     def tag(
         self, rows: DataFrame, path: Path, name: str = "owner", sample: Sample = True
@@ -87,7 +126,7 @@ class Ownership:
         If finding the owners takes a shuffle, rows are added up per link first. Then only totals
         are shuffled, and a frequent key shrinks to one row per task.
         """
-        if path and not self._joins_in_place(rows, path):
+        if path and not self._owner_index(path).is_small:
             groups = map(column, dict.fromkeys([path[0].column, *by]))
             totals = (F.sum(column(name)).alias(name) for name in sums)
             partial = rows.groupBy(*groups).agg(F.count("*").alias(ROWS), *totals)
@@ -97,8 +136,11 @@ class Ownership:
         return claimed.select(*map(column, by), OWNER, CONTESTED, ROWS, *map(column, sums))
 
     def _once(self, compute: Callable[..., Result], *arguments: Hashable) -> Result:
-        with self._lock:
-            request = (compute.__name__, *arguments)
+        """Only callers of the same result wait for each other, so indexes are built side by side."""
+        request = (compute.__name__, *arguments)
+        with self._guard:
+            lock = self._locks[request]
+        with lock:
             if request not in self._results:
                 self._results[request] = compute(*arguments)
             return self._results[request]
@@ -121,51 +163,26 @@ class Ownership:
         return keys.dropna().distinct() if hop.to_many else keys
 
     def _find_owners(self, path: Path) -> DataFrame:
+        """``KEY`` and ``OWNER`` for every way in which the path reaches an owner."""
         hop, onward = path[0], path[1:]
-        if onward:
-            claimed = self.claims(self._parents(hop, onward[0].column), onward)
-        else:
-            name = self.directory.name
-            claimed = self._parents(hop, name).withColumns(
-                {OWNER: column(name), CONTESTED: F.lit(False)}
-            )
-        claimed = claimed.where(F.col(OWNER).isNotNull())
-        if hop.to_many:
-            claimed = claimed.groupBy(KEY).agg(
-                F.min(OWNER).alias(OWNER),
-                (F.bool_or(CONTESTED) | (F.min(OWNER) != F.max(OWNER))).alias(CONTESTED),
-            )
-        return claimed.select(KEY, OWNER, CONTESTED) if _forks(path) else claimed.select(KEY, OWNER)
+        if not onward:
+            return self._parents(hop, self.directory.name).toDF(KEY, OWNER).dropna()
+        parents = self._parents(hop, onward[0].column)
+        return self.claims(parents, onward).select(KEY, OWNER).where(F.col(OWNER).isNotNull())
 
     def _prepare_foreign_keys(self, path: Path, tenant: str) -> KeySet:
         return KeySet(self.foreign_keys(path, tenant))
 
-    def _number_owners(self) -> DataFrame | None:
-        """Every tenant's name with a code from 1 up, unless they are too many."""
+    def _list_names(self) -> list[str] | None:
         names = self.tables[self.directory.table].select(column(self.directory.name))
         listed = names.dropna().distinct().take(MAX_PACKED_OWNERS + 1)
-        if len(listed) > MAX_PACKED_OWNERS:
-            return None
-        codes = ({_CODE: code, OWNER: name} for code, (name,) in enumerate(listed, start=1))
-        return parameter_frame(names.sparkSession, codes, f"{_CODE} int, {OWNER} string")
-
-    def _pack_owners(self, path: Path) -> PackedIndex | None:
-        codes = self._once(self._number_owners)
-        if codes is None:
-            return None
-        coded = self.owners(path).join(F.broadcast(codes), OWNER)
-        return PackedIndex(coded, KEY, F.col(_CODE), largest=max(1, codes.count()))
-
-    def _owner_index(self, rows: DataFrame, path: Path) -> PackedIndex | None:
-        owners = self.owners(path)
-        numbered = is_integral(owners, KEY) and is_integral(rows, path[0].column)
-        if _forks(path) or not numbered or fits_broadcast(owners):
-            return None
-        return self._once(self._pack_owners, _from_anywhere(path))
-
-    def _joins_in_place(self, rows: DataFrame, path: Path) -> bool:
-        index = self._owner_index(rows, path)
-        return fits_broadcast(index.blocks if index else self.owners(path))
+        return [name for (name,) in listed] if len(listed) <= MAX_PACKED_OWNERS else None
+
+    def _owner_index(self, path: Path) -> OwnerIndex:
+        return self._once(self._index_owners, _from_anywhere(path))
+
+    def _index_owners(self, path: Path) -> OwnerIndex:
+        return self.index(self._once(self._find_owners, path))
 
 
 def is_foreign(tenant: Column | str) -> Column:
@@ -187,6 +204,16 @@ def by_route(rows: DataFrame, routes: Sequence[Route]) -> Iterator[tuple[Path, D
     yield (), rows
 
 
+def _one_owner_per_key(pairs: DataFrame) -> DataFrame:
+    owner = F.when(F.min(OWNER) == F.max(OWNER), F.min(OWNER)).otherwise(SEVERAL)
+    return in_one_task_if_small(pairs).groupBy(KEY).agg(owner.alias(OWNER))
+
+
+def _numbered(beside: DataFrame, names: dict[int, str]) -> DataFrame:
+    rows = ({_CODE: code, OWNER: name} for code, name in names.items())
+    return F.broadcast(parameter_frame(beside.sparkSession, rows, f"{_CODE} int, {OWNER} string"))
+
+
 def _from_anywhere(path: Path) -> Path:
     """The path without the name of its first column, on which the parents' owners don't depend."""
     return (replace(path[0], column=KEY), *path[1:])

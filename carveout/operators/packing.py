@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carveout.functions.columns import column, is_integral, shifted_left
-from carveout.operators.joins import Sample, fits_broadcast, hashed_if_possible, lookup
+from carveout.operators.joins import Sample, fits_broadcast, lookup
 from carveout.sources.scratch import materialize
 
 _OFFSET_BITS = 6
@@ -25,6 +25,8 @@ _ROWS = "__block_rows"
 class PackedIndex:
     """Maps whole-number keys to codes from 1 to ``largest``. It is computed once and stored.
 
+    A key may repeat. If its rows differ in their code, it gets the code ``mixed``, which is higher.
+
     Args:
         within: Further key columns, which have the same names in the rows that are looked up.
     """
@@ -32,20 +34,23 @@ class PackedIndex:
     def __init__(
         self, rows: DataFrame, key: str, code: Column, largest: int, within: Sequence[str] = ()
     ):
+        bits = range((largest + 1).bit_length() if largest > 1 else 1)
+        self.mixed = 2 ** len(bits) - 1
         self._on = [_BLOCK, *within]
-        self._words = [f"__bit_{bit}" for bit in range(largest.bit_length())]
-        words = (
-            F.bit_or(shifted_left(F.getbit(code, F.lit(bit)), _offset(key))).alias(word)
-            for bit, word in enumerate(self._words)
-        )
-        by_block = _with_block(rows, key).groupBy(*map(column, self._on))
-        blocks = by_block.agg(*words, F.count(column(key)).alias(_ROWS))
+        self._words = [f"__bit_{bit}" for bit in bits]
+
+        def keys_where(flag: Column) -> Column:
+            return F.bit_or(shifted_left(flag, _offset(key)))
+
+        words = [keys_where(F.getbit(code, F.lit(bit))) for bit in bits]
         if largest > 1:
-            # The codes of a repeated key would blend into a third one.
-            distinct = F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), map(F.col, self._words)))
-            repeated = F.raise_error("a key that must be unique occurs in several rows")
-            blocks = blocks.where(F.when(F.col(_ROWS) > distinct, repeated).otherwise(True))
-        self.blocks = hashed_if_possible(materialize(blocks.drop(_ROWS), "index"))
+            cleared = (keys_where(F.getbit(code, F.lit(bit)) == 0) for bit in bits)
+            both_ways = (word.bitwiseAND(other) for word, other in zip(words, cleared))
+            mixed = reduce(lambda one, other: one.bitwiseOR(other), both_ways)
+            words = [word.bitwiseOR(mixed) for word in words]
+        by_block = _with_block(rows, key).groupBy(*map(column, self._on))
+        blocks = by_block.agg(*(word.alias(name) for word, name in zip(words, self._words)))
+        self.blocks = materialize(blocks, "index")
 
     def attach(self, rows: DataFrame, key: str, name: str, sample: Sample = True) -> DataFrame:
         """Add the code of each row's ``key`` as column ``name``; 0 if the key is null or absent."""
@@ -84,7 +89,7 @@ class KeySet:
         """Add the flag ``name``: whether the column ``link`` holds one of the keys. Never null."""
         if self._index and is_integral(rows, link):
             return self._index.attach(rows, link, name, sample).withColumn(name, F.col(name) == 1)
-        members = self._keys.distinct().withColumn(name, F.lit(True))
+        members = in_one_task_if_small(self._keys).distinct().withColumn(name, F.lit(True))
         found = lookup(rows, members, self._on(link), sample=sample)
         return found.withColumn(name, F.col(name).isNotNull())
 
@@ -99,6 +104,11 @@ class KeySet:
         return {link: self._key, **{name: name for name in self._within}}
 
 
+def in_one_task_if_small(rows: DataFrame) -> DataFrame:
+    """Rows that fit a broadcast can be aggregated without a shuffle."""
+    return rows.coalesce(1) if fits_broadcast(rows) else rows
+
+
 def _with_block(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn(_BLOCK, F.shiftright(column(key).cast("bigint"), _OFFSET_BITS))
 

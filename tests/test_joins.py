@@ -84,6 +84,17 @@ def test_a_chain_of_lookups_is_not_estimated_as_a_product(parents):
     assert size_bound(chained) <= 2 * size_bound(parents)
 
 
+def test_many_rows_in_few_bytes_are_neither_broadcast_nor_hashed(spark, setting, target):
+    options = {"parquet.writer.version": "v2", "compression": "zstd"}
+    spark.range(0, 2_000_000, numPartitions=1).write.options(**options).parquet(target)
+    setting("spark.sql.autoBroadcastJoinThreshold", "1m")
+    compressed = spark.read.parquet(target)
+    assert size_bound(compressed) < 2**20
+    assert not fits_broadcast(compressed)
+    many = spark.range(3_000_000).toDF("link")
+    assert "SortMergeJoin" in physical_plan(lookup(many, compressed, {"link": "id"}, sample=False))
+
+
 def test_a_frame_of_unknown_size_is_not_broadcast(spark):
     assert not fits_broadcast(spark.sparkContext.parallelize([(1,)]).toDF("id bigint"))
 
@@ -100,9 +111,12 @@ def test_a_packed_index_returns_each_key_s_code(frame, largest):
     assert bag(found) == bag((key, codes.get(key, 0)) for key in asked)
 
 
-def test_a_packed_index_refuses_a_key_with_two_codes(frame):
-    with pytest.raises(Exception, match="must be unique"):
-        PackedIndex(frame([(5, 1), (5, 2)], "id int, code int"), "id", F.col("code"), largest=3)
+def test_a_packed_index_marks_a_key_with_two_codes_as_mixed(frame):
+    listed = frame([(5, 1), (5, 2), (6, 3), (6, 3), (7, 1), (7, 3)], "id int, code int")
+    index = PackedIndex(listed, "id", F.col("code"), largest=3)
+    found = index.attach(listed.select("id").distinct(), "id", "code")
+    assert index.mixed > 3
+    assert bag(found) == bag([(5, index.mixed), (6, 3), (7, index.mixed)])
 
 
 def test_children_of_a_large_index_are_not_sorted(spark, children, setting):
