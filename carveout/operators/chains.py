@@ -9,12 +9,12 @@ to shared scratch storage, so a lost executor costs part of one pass.
 from collections.abc import Iterator
 from itertools import count, islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carveout.functions.frames import union_all
 from carveout.operators.joins import lookup
-from carveout.sources.scratch import materialize, materialize_counting
+from carveout.sources.scratch import materialize, materialize_counting, materialized
 
 # Most searches end within a few steps, sooner than shortcuts would pay for themselves.
 PASSES_WITHOUT_SHORTCUTS = 4
@@ -93,40 +93,79 @@ def nearest_sources(arcs: DataFrame, offers: DataFrame) -> DataFrame:
 
     The best has the fewest hops, and then the lowest source. ``arcs`` (node, next, chained) lists
     every edge in both directions, and marks at most one arc per node as ``chained``. A search that
-    runs long gains shortcuts of doubling length along those chains.
+    runs long gains shortcuts of doubling length, along those chains and along any other path. A
+    pass stores only the nodes that it improves.
     """
-    shortcuts = _shortcuts(arcs.where("chained").select("node", "next"))
+    shortcuts = [_chain_shortcuts(arcs), _path_shortcuts(arcs)]
     routes = [arcs.select("node", "next", F.lit(1).alias("length"))]
-    best, improved = _keep_best(offers.withColumn("fresh", F.lit(True)))
+    latest, improved = materialize_counting(_best(offers), "nearest", F.lit(True))
+    layers = [latest]
     for passes in count(1):
         if not improved:
-            return best.drop("fresh")
+            return _best(union_all(layers))
         if passes > PASSES_WITHOUT_SHORTCUTS:
-            routes += islice(shortcuts, 1)
-        passed_on = lookup(union_all(routes), best.where("fresh"), ["node"], "inner").select(
-            F.col("next").alias("node"),
-            (F.col("hops") + F.col("length")).alias("hops"),
-            "source",
-            "fresh",
+            routes += (longer for kind in shortcuts for longer in islice(kind, 1))
+        passed_on = lookup(union_all(routes), latest, ["node"], "inner").select(
+            F.col("next").alias("node"), (F.col("hops") + F.col("length")).alias("hops"), "source"
         )
-        best, improved = _keep_best(best.withColumn("fresh", F.lit(False)).unionByName(passed_on))
+        with materialized(_best(passed_on), "offers") as offered:
+            rivals = lookup(union_all(layers), offered.select("node"), ["node"], "semi", False)
+            # A rival's flag is null, which sorts first, so an offer that only ties loses.
+            both = union_all([offered.withColumn("fresh", F.lit(True)), rivals], fill=True)
+            better = _best(both).where("fresh").drop("fresh")
+            latest, improved = materialize_counting(better, "nearest", F.lit(True))
+        layers.append(latest)
 
 
-def _shortcuts(jumps: DataFrame) -> Iterator[DataFrame]:
-    """Routes of length 2, 4, 8 and so on, both ways along the chains, while any is that long."""
+def _best(offers: DataFrame) -> DataFrame:
+    """Each node's lowest offer, by its other columns in their order."""
+    lowest = F.min(F.struct(*offers.drop("node").columns))
+    return offers.groupBy("node").agg(lowest.alias("best")).select("node", "best.*")
+
+
+def _chain_shortcuts(arcs: DataFrame) -> Iterator[DataFrame]:
+    """Routes of length 2, 4, 8 and so on, both ways along the chains."""
     forward = F.struct("node", "next")
     backward = F.struct(F.col("next").alias("node"), F.col("node").alias("next"))
+    for jumps in _doublings(arcs.where("chained").select("node", "next")):
+        yield jumps.select(F.inline(F.array(forward, backward)), "length")
+
+
+def _path_shortcuts(arcs: DataFrame) -> Iterator[DataFrame]:
+    """Routes of length 2, 4, 8 and so on, along walks that never turn back.
+
+    Each arc is continued by one other, towards the best-connected neighbour, which avoids dead
+    ends. So the arcs themselves form chains. Any walk is a true route, so a poor choice can cost
+    passes but never changes the result.
+    """
+    arcs = materialize(arcs.select("node", "next").distinct(), "arcs")
+    degrees = arcs.groupBy("node").agg(F.count("*").alias("degree"))
+    preference = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("degree"), "next"))
+    second_choice = F.when(F.col("preference") == 2, F.col("next"))
+    exits = (
+        lookup(arcs, degrees, {"next": "node"}, "inner")
+        .withColumn("preference", preference)
+        .where("preference <= 2")
+        .groupBy("node")
+        .agg(F.min_by("next", "preference").alias("first"), F.max(second_choice).alias("second"))
+    )
+    onward = F.when(F.col("first") != F.col("node"), F.col("first")).otherwise(F.col("second"))
+    steps = lookup(arcs, exits, {"next": "node"}, "inner").where(onward.isNotNull())
+    steps = steps.select(
+        F.struct("node", "next").alias("node"),
+        F.struct(F.col("next").alias("node"), onward.alias("next")).alias("next"),
+    )
+    for jumps in _doublings(materialize(steps, "jumps")):
+        yield jumps.select("node.node", F.col("next.node").alias("next"), "length")
+
+
+def _doublings(jumps: DataFrame) -> Iterator[DataFrame]:
+    """The jumps at twice the ``length``, again and again, while any is that long."""
     for level in range(1, MAX_SHORTCUT_DOUBLINGS + 1):
         jumps, found = materialize_counting(_doubled(jumps), "jumps", F.lit(True))
         if not found:
             return
-        yield jumps.select(F.inline(F.array(forward, backward)), F.lit(2**level).alias("length"))
-
-
-def _keep_best(offers: DataFrame) -> tuple[DataFrame, int]:
-    """Each node's best offer, and how many are fresh. An offer that only ties is not."""
-    best = offers.groupBy("node").agg(F.min(F.struct("hops", "source", "fresh")).alias("best"))
-    return materialize_counting(best.select("node", "best.*"), "nearest", F.col("fresh"))
+        yield jumps.withColumn("length", F.lit(2**level))
 
 
 def _doubled(jumps: DataFrame) -> DataFrame:

@@ -31,7 +31,20 @@ def long_chains(tmp_path_factory) -> Snapshot:
     return Snapshot.write(tmp_path_factory.mktemp("chains"), tables)
 
 
-@pytest.fixture(params=["sample", "messy", "long_chains", "idle"])
+@pytest.fixture(scope="module")
+def through_clients(tmp_path_factory) -> Snapshot:
+    """A path from one owned order through client, order, prescription, client and so on."""
+    steps = range(1, CHAIN_LENGTH // 3 + 1)
+    dead_ends = [(1000 + step, None, None, step) for step in steps]
+    tables = {
+        "shop_clients": [(step,) for step in steps],
+        "shop_orders": [(0, 11, None, 1), *((step, None, step, step) for step in steps), *dead_ends],
+        "prescriptions": [(step, None, step + 1) for step in steps],
+    }
+    return Snapshot.write(tmp_path_factory.mktemp("clients"), {**edge_cases(), **tables})
+
+
+@pytest.fixture(params=["sample", "messy", "long_chains", "through_clients", "idle"])
 def snapshot(request) -> Snapshot:
     if request.param == "messy":
         request.getfixturevalue("no_broadcast")
