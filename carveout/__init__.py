@@ -5,7 +5,7 @@ from carveout.jobs.extract import extract_tenant, open_source
 from carveout.jobs.split import split_all_tenants
 from carveout.operators.carver import Carver
 from carveout.operators.tenants import Tenant
-from carveout.plans import APPLICATION_PLAN, WAREHOUSE_PLAN, SplitPlan
+from carveout.plans import APPLICATION_PLAN, FULL_WAREHOUSE_PLAN, WAREHOUSE_PLAN, SplitPlan
 from carveout.session import build_session
 from carveout.sources.database import Database
 from carveout.sources.snapshot import load_tables
@@ -13,6 +13,7 @@ from carveout.sources.tenant_databases import TenantDatabases
 
 __all__ = [
     "APPLICATION_PLAN",
+    "FULL_WAREHOUSE_PLAN",
     "WAREHOUSE_PLAN",
     "CarveoutError",
     "Carver",

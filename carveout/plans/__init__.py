@@ -1,4 +1,4 @@
-"""Declarative descriptions of who owns what, and the two ready-made ones."""
+"""Declarative descriptions of who owns what, and the ready-made ones."""
 
 from carveout.plans.application import APPLICATION_PLAN
 from carveout.plans.model import (
@@ -16,10 +16,11 @@ from carveout.plans.model import (
     TenantValue,
     owned_by,
 )
-from carveout.plans.warehouse import WAREHOUSE_PLAN
+from carveout.plans.warehouse import FULL_WAREHOUSE_PLAN, WAREHOUSE_PLAN
 
 __all__ = [
     "APPLICATION_PLAN",
+    "FULL_WAREHOUSE_PLAN",
     "WAREHOUSE_PLAN",
     "Assign",
     "Directory",

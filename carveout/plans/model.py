@@ -101,6 +101,11 @@ class TableRule:
     reassign: tuple[Reassign, ...] = ()
     assign: tuple[Assign, ...] = ()
 
+    @property
+    def rewritten_columns(self) -> set[str]:
+        """The columns in which the rule may change a value."""
+        return {step.path[0].column for step in self.reassign} | {s.column for s in self.assign}
+
     @property
     def lookups(self) -> tuple[str, ...]:
         """The tables that are consulted to apply this rule."""

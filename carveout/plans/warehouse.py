@@ -1,6 +1,13 @@
-"""The plan for the warehouse layout: twelve tables, with siblings stacked by kind or category."""
+"""The plans for the warehouse layout, in which sibling tables are stacked by kind or category.
+
+``WAREHOUSE_PLAN`` covers its twelve core tables, and ``FULL_WAREHOUSE_PLAN`` all sixteen.
+"""
+
+from collections.abc import Iterable
+from dataclasses import replace
 
 from carveout.plans import optics
+from carveout.plans.application import EMPTIED_TABLES
 from carveout.plans.model import (
     Entitlement,
     Hop,
@@ -92,3 +99,57 @@ WAREHOUSE_PLAN = SplitPlan(
         Reference("price_grants", "rule_id", "price_rules", scope="category"),
     ),
 )
+
+
+def _kind_in(*kinds: str) -> str:
+    return f"kind IN ({', '.join(map(repr, kinds))})"
+
+
+def _via_offer(kind: str) -> Path:
+    """Offers are numbered within their kind."""
+    return (Hop("offer_id", "offers", where=_kind_in(kind)), *via_franchise())
+
+
+_VIA_GOODS: Path = (Hop("goods_id", "goods"), *via_department("location"))
+_DISCOUNT_LINK = _kind_in("discountsdepartments", "discountsdetalizations")
+
+_SIDE_RULES = {
+    "goods": owned_by(via_department("location")),
+    "offers": optics.franchise_owned("franchise"),
+    "side_records": TableRule(
+        routes=(
+            Route(_VIA_GOODS, when=_kind_in(*optics.CATEGORIES)),
+            Route(_via_offer("discounts"), when=_DISCOUNT_LINK),
+            Route(_via_offer("servicestypes"), when=_kind_in("servicestypes_groups")),
+            Route(VIA_CLIENT, when=_kind_in("clientscomments")),
+            Route(via_user("user_id"), when=_kind_in("newsusers")),
+            Route(VIA_DOCUMENT, when=_kind_in("revisionsusers")),
+            Route(via_department("department_id")),
+        )
+    ),
+    "lookups": TableRule(
+        junk=f"{_kind_in(*EMPTIED_TABLES)} OR (kind = 'cities' AND name = '{optics.JUNK_CITY}')"
+    ),
+}
+
+FULL_WAREHOUSE_PLAN = replace(
+    WAREHOUSE_PLAN,
+    rules={**WAREHOUSE_PLAN.rules, **_SIDE_RULES},
+    references=(
+        *WAREHOUSE_PLAN.references,
+        Reference("goods", "location", "departments"),
+        Reference("offers", "franchise", "franchise"),
+        Reference("stock_lines", "goods_id", "goods"),
+        Reference("side_records", "department_id", "departments"),
+        Reference("side_records", "user_id", "app_users", fallback=SYSTEM_USER),
+        Reference("side_records", "news_id", "lookups"),
+        Reference("side_records", "doc_id", "stock_docs"),
+        Reference("side_records", "client_id", "shop_clients", fallback=ANONYMOUS_CLIENT),
+        Reference("side_records", "goods_id", "goods"),
+    ),
+)
+
+
+def plan_for(tables: Iterable[str]) -> SplitPlan:
+    """The full plan if the source has any of its further tables, which would else go to everyone."""
+    return FULL_WAREHOUSE_PLAN if _SIDE_RULES.keys() & set(tables) else WAREHOUSE_PLAN
