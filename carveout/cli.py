@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carveout.errors import CarveoutError, StorageError, TenantError
+from carveout.errors import CarveoutError, StorageError
 from carveout.jobs import copies, retire, upgrade
 from carveout.jobs.extract import ROW_COUNTS, extract_tenant, open_source
 from carveout.jobs.migrate import migrate_in_place
@@ -19,8 +19,8 @@ from carveout.jobs.verify import verify_split
 from carveout.operators.audit import row_counts
 from carveout.operators.carver import Carver
 from carveout.operators.references import ReferenceCheck, discover_references
-from carveout.operators.tenants import list_tenants, require_tenants, resolve_targets
-from carveout.plans import APPLICATION_PLAN, WAREHOUSE_PLAN, SplitPlan
+from carveout.operators.tenants import require_tenants, resolve_targets
+from carveout.plans import APPLICATION_PLAN, FULL_WAREHOUSE_PLAN, WAREHOUSE_PLAN, SplitPlan
 from carveout.plans.serialization import plan_from_json, plan_to_json
 from carveout.session import build_session, size_shuffles
 from carveout.sources.database import Database
@@ -29,7 +29,13 @@ from carveout.sources.jdbc import SqlDatabase
 from carveout.sources.snapshot import load_tables
 from carveout.sources.tenant_databases import TenantDatabases
 
-PLANS = {"warehouse": WAREHOUSE_PLAN, "application": APPLICATION_PLAN}
+PLANS = {
+    "warehouse": WAREHOUSE_PLAN,
+    "full-warehouse": FULL_WAREHOUSE_PLAN,
+    "application": APPLICATION_PLAN,
+}
+
+log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -39,7 +45,9 @@ OPTIONS = {
     "target": {"help": "the folder to write"},
     "source_url": {"help": "the JDBC URL of the database to read"},
     "target_url": {"help": "the JDBC URL of the database to load"},
-    "--also": {"nargs": "+", "default": [], "help": "tables without a rule to copy along"},
+    "--schemas": {"help": "a JSON file of table schemas, if the source is one SQL text"},
+    "--keep-at": {"help": "a folder in which to keep what was loaded, with its reports"},
+    "--deliver-to": {"help": "the folder for the clean copy; by default TARGET-delivery"},
     "--tenant": {"required": True, "help": "the tenant's exact name"},
     "--app-name": {"required": True, "help": "the name of the tenant's new installation"},
     "--repair": {"action": "store_true", "help": "replace broken references by their fallbacks"},
@@ -56,8 +64,12 @@ OPTIONS = {
 
 
 def _restore(spark: SparkSession, given: Arguments) -> None:
-    """Turn a folder of text dumps into a source."""
-    copies.restore_dumps(spark, given.source, given.target)
+    """Turn a folder of text dumps, or a database's own plain dump, into a source."""
+    if given.schemas:
+        schemas = FileSystem(spark, given.schemas).read_json(given.schemas)
+        copies.restore_script(spark, given.source, schemas, given.target)
+    else:
+        copies.restore_dumps(spark, given.source, given.target)
 
 
 def _targets(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -96,6 +108,12 @@ def _extract(spark: SparkSession, given: Arguments) -> None:
     extract_tenant(spark, *names, given.plan, repair=given.repair, strict=given.strict)
 
 
+def _export(spark: SparkSession, given: Arguments) -> None:
+    """Write one tenant's database as an SQL text that PostgreSQL can load."""
+    names = given.source, given.target, given.tenant, given.app_name
+    copies.export_script(spark, *names, given.plan, given.repair)
+
+
 def _split(spark: SparkSession, given: Arguments) -> DataFrame:
     """Write every tenant's database, or finish a split that was stopped."""
     outcome = split_all_tenants(spark, given.source, given.target, given.serve, given.plan)
@@ -108,29 +126,36 @@ def _migrate(spark: SparkSession, given: Arguments) -> DataFrame:
     (tenant,) = require_tenants(carver.tables, given.plan, {given.tenant: given.app_name})
     if not Database(spark, given.target).latest():
         copies.restore_copy(spark, {t: carver.tables[t] for t in carver.outputs}, given.target)
-    return migrate_in_place(carver, tenant, given.target)
+    counts = migrate_in_place(carver, tenant, given.target, _delivery(given))
+    log.warning("hand over %s; %s still holds other tenants' rows", _delivery(given), given.target)
+    return counts
 
 
 def _transfer(spark: SparkSession, given: Arguments) -> DataFrame:
     """Load one tenant from a frozen relational database into the empty tables of another."""
     source, target = SqlDatabase(spark, given.source_url), SqlDatabase(spark, given.target_url)
-    loaded = transfer_tenant(source, target, given.tenant, given.app_name, given.plan, given.also)
+    names = source, target, given.tenant, given.app_name
+    loaded = transfer_tenant(*names, given.plan, repair=given.repair, keep_at=given.keep_at)
     return loaded.report(ROW_COUNTS)
 
 
 def _verify(spark: SparkSession, given: Arguments) -> None:
     """Check the databases of a split against the source."""
     checked = verify_split(_open(spark, given), TenantDatabases(spark, given.target))
-    if damaged := checked.where("NOT intact").collect():
-        listed = ", ".join(f"{row.table_name} of {row.tenant!r}" for row in sorted(damaged))
-        raise StorageError(f"these tables differ from the source: {listed}")
+    if failed := sorted(checked.where("NOT intact").collect()):
+        problems = (
+            f"{row.table_name} of {row.tenant!r} {'is missing' if row.missing else 'differs'}"
+            for row in failed
+        )
+        raise StorageError(f"the split doesn't match the source: {', '.join(problems)}")
     print("all databases match the source")
 
 
 def _upgrade(spark: SparkSession, given: Arguments) -> DataFrame:
     """Drop the network's emptied tables and cleared columns from the databases of a split."""
     steps = [upgrade.remove_network(given.plan)]
-    return upgrade.schema_overview(upgrade.upgrade_databases(spark, given.target, steps))
+    upgraded = upgrade.upgrade_databases(spark, given.target, steps)
+    return upgrade.schema_overview(copies.hand_over_all(upgraded, _delivery(given)))
 
 
 def _hand_over(spark: SparkSession, given: Arguments) -> None:
@@ -153,25 +178,26 @@ def _archive(spark: SparkSession, given: Arguments) -> DataFrame:
 
 def _retire(spark: SparkSession, given: Arguments) -> DataFrame:
     """Write the shared database without a tenant that has moved out."""
-    carver = _open(spark, given)
-    if not list_tenants(carver.tables, given.plan.directory, [given.tenant]):
-        raise TenantError(f"tenant {given.tenant!r} is unknown")
-    return retire.retire_tenant(carver, given.tenant, given.target).report(ROW_COUNTS)
+    return retire.retire_tenant(_open(spark, given), given.tenant, given.target).report(ROW_COUNTS)
 
 
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "restore": (_restore, ["source", "target"]),
+    "restore": (_restore, ["source", "target", "--schemas"]),
     "targets": (_targets, ["source"]),
     "references": (_references, ["source"]),
     "discover": (_discover, ["source"]),
     "preview": (_preview, ["source", "--tenant"]),
     "rehearse": (_rehearse, ["source", "target", "--root", "--fraction"]),
     "extract": (_extract, ["source", "target", "--tenant", "--app-name", "--repair", "--strict"]),
+    "export": (_export, ["source", "target", "--tenant", "--app-name", "--repair"]),
     "split": (_split, ["source", "target", "--serve"]),
-    "migrate": (_migrate, ["source", "target", "--tenant", "--app-name"]),
-    "transfer": (_transfer, ["source_url", "target_url", "--tenant", "--app-name", "--also"]),
+    "migrate": (_migrate, ["source", "target", "--tenant", "--app-name", "--deliver-to"]),
+    "transfer": (
+        _transfer,
+        ["source_url", "target_url", "--tenant", "--app-name", "--repair", "--keep-at"],
+    ),
     "verify": (_verify, ["source", "target"]),
-    "upgrade": (_upgrade, ["target"]),
+    "upgrade": (_upgrade, ["target", "--deliver-to"]),
     "hand-over": (_hand_over, ["source", "target"]),
     "dump": (_dump, ["source", "target"]),
     "archive": (_archive, ["source", "target", "--serve"]),
@@ -226,3 +252,7 @@ def _plan(name_or_path: str) -> SplitPlan:
 
 def _open(spark: SparkSession, given: Arguments) -> Carver:
     return open_source(spark, given.source, given.plan)
+
+
+def _delivery(given: Arguments) -> str:
+    return given.deliver_to or f"{given.target.rstrip('/')}-delivery"

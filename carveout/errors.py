@@ -15,6 +15,14 @@ class TenantError(CarveoutError):
     """A requested tenant is unknown, has no type or was requested inconsistently."""
 
 
+class UnknownTenantError(TenantError):
+    """No row of the tenant table has the requested name."""
+
+
+class UntypedTenantError(TenantError):
+    """The tenant has no type, and the job needs one."""
+
+
 class StorageError(CarveoutError):
     """A source or target is not in the state that the job needs."""
 

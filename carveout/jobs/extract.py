@@ -9,7 +9,7 @@ from carveout.errors import BrokenReferenceError, TenantError
 from carveout.operators.audit import row_counts
 from carveout.operators.carver import Carver
 from carveout.operators.references import ReferenceCheck, repair_references
-from carveout.operators.tenants import Tenant, require_tenants
+from carveout.operators.tenants import Tenant, require_known, require_tenants
 from carveout.plans import WAREHOUSE_PLAN, SplitPlan
 from carveout.session import concurrently
 from carveout.sources.database import Database, Draft, Version
@@ -17,13 +17,17 @@ from carveout.sources.snapshot import Source, load_tables
 
 ROW_COUNTS = "row_counts"
 BROKEN_REFERENCES = "broken_references"
+REPAIRED_REFERENCES = "repaired_references"
 
 log = logging.getLogger(__name__)
 
 
 def open_source(spark: SparkSession, source: Source, plan: SplitPlan) -> Carver:
     """Open the tables that a plan reads and check the plan against them."""
-    return Carver(load_tables(spark, source, None if plan.pass_through else plan.inputs), plan)
+    carver = Carver(load_tables(spark, source, None if plan.pass_through else plan.inputs), plan)
+    if unruled := [table for table in carver.outputs if table not in plan.rules]:
+        log.warning("every tenant gets all of %s, for which there is no rule", ", ".join(unruled))
+    return carver
 
 
 def extract_tenant(
@@ -45,7 +49,8 @@ def extract_tenant(
 
     Args:
         app_name: The name of the installation that will run on the new database.
-        repair: Replace broken references by their fallbacks.
+        repair: Replace broken references by their fallbacks, and count them per reference in the
+            report ``repaired_references``.
         strict: Publish nothing if a reference is broken, instead of only reporting it.
     """
     carver = open_source(spark, source, plan)
@@ -56,7 +61,8 @@ def extract_tenant(
 def deliver(
     carver: Carver, tenant: Tenant, target: str, *, repair: bool = False, strict: bool = False
 ) -> Version:
-    """``extract_tenant`` for a source that is open and a tenant that has been looked up."""
+    """``extract_tenant`` for a source that is open already."""
+    require_known(carver.tables, carver.plan.directory, tenant)
     references = carver.plan.references
     with Database(carver.spark, target).create() as draft:
         tables = carver.extract_all(tenant)
@@ -66,6 +72,8 @@ def deliver(
         reports = {ROW_COUNTS: row_counts(carver.tables, written)}
         if references:
             reports[BROKEN_REFERENCES] = ReferenceCheck(written, references).broken()
+        if references and repair:
+            reports[REPAIRED_REFERENCES] = ReferenceCheck(tables, references).broken()
         concurrently(carver.spark, lambda name: draft.write_report(name, reports[name]), reports)
 
         if strict and (broken := broken_rows(draft)):
@@ -104,4 +112,7 @@ def _log_outcome(version: Version) -> None:
         log.info("%s: removed %d rows, kept %d", table, deleted, left)
     for reference, rows in sorted(broken_rows(version).items()):
         log.info("%s is broken in %d rows", reference, rows)
+    if REPAIRED_REFERENCES in version.manifest.reports:
+        for reference, rows, _ in sorted(version.report(REPAIRED_REFERENCES).collect()):
+            log.info("%s was repaired in %d rows", reference, rows)
     log.info("published %s at %s", version.facts["tenant"], version.database.path)

@@ -9,7 +9,7 @@ from carveout.functions.frames import union_all
 from carveout.jobs.extract import revise_for
 from carveout.operators.carver import Carver
 from carveout.operators.joins import lookup
-from carveout.operators.tenants import Tenant
+from carveout.operators.tenants import Tenant, require_known
 from carveout.sources.database import Database, Version
 from carveout.sources.merge import replace_by_key
 
@@ -26,6 +26,7 @@ def catch_up(
         Every row that was or now is stored, with its ``merge_action``: ``kept``, ``updated``,
         ``inserted`` or ``deleted``. A deleted row shows only its key.
     """
+    require_known(carver.tables, carver.plan.directory, tenant)
     database = Database(carver.spark, target)
     before = database.open().table(table)
     keys = changes.select(column(key))
@@ -47,6 +48,7 @@ def append_delivery(
     A table without a key can't tell a retry from a true repeat by its rows, so the name is
     published together with the rows, and a delivery whose name is on record is skipped.
     """
+    require_known(carver.tables, carver.plan.directory, tenant)
     database = Database(carver.spark, target)
     ledger = f"deliveries to {table}"
     with revise_for(database, tenant) as draft:

@@ -1,59 +1,59 @@
 """Turning a restored copy of the shared database into one tenant's, where it lies."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carveout.functions.columns import column, per_table
+from carveout.functions.columns import column
+from carveout.functions.frames import parameter_frame, union_all
+from carveout.jobs.copies import hand_over
 from carveout.jobs.extract import ROW_COUNTS, revise_for, tenant_facts
-from carveout.operators.audit import row_counts
 from carveout.operators.carver import Carver
-from carveout.operators.tenants import Tenant
-from carveout.plans import TableRule
-from carveout.session import concurrently
-from carveout.sources.database import Database, Draft
-from carveout.sources.scratch import materialize
+from carveout.operators.tenants import Tenant, require_known
+from carveout.sources.database import Database
 
 _BEFORE = "__before"
 
 
-def migrate_in_place(carver: Carver, tenant: Tenant, copy: str) -> DataFrame:
+def migrate_in_place(
+    carver: Carver, tenant: Tenant, copy: str, deliver_to: str | None = None
+) -> DataFrame:
     """Delete and update the rows of the database at ``copy`` until they are the tenant's.
 
-    Ownership is judged by the carver's untouched snapshot. All tables change in one step or not at
-    all, and a second run finds nothing to do and publishes nothing. The files of the version before
-    stay in the folder, so give the tenant the result of ``hand_over`` and not the folder.
+    An unknown tenant is refused before any change, and so is one without a type where tenants have
+    types. Ownership is judged by the carver's untouched snapshot. The changes are first counted on
+    the key columns, and only tables that change are written: all in one step or not at all. So a
+    second run writes nothing.
+
+    The version before stays in ``copy`` for its readers, with every other tenant's rows. What may
+    go to the tenant is the folder ``deliver_to``, which gets the migrated tables alone.
 
     Returns:
         Per ``table_name``, its ``rows_deleted``, ``rows_updated`` and ``rows_left``.
     """
-    database = Database(carver.spark, copy)
-    stored = database.open().tables()
-    with revise_for(database, tenant) as draft:
-        updates = concurrently(
-            carver.spark, lambda table: _migrate(carver, tenant, draft, table), stored
-        )
-        counts = row_counts(stored, draft.tables()).select(
-            "table_name",
-            "rows_deleted",
-            per_table(dict(zip(stored, updates))).alias("rows_updated"),
-            "rows_left",
-        )
-        counts = materialize(counts, "counts")
-        if not counts.where("rows_deleted > 0 OR rows_updated > 0").isEmpty():
-            draft.write_report(ROW_COUNTS, counts)
+    directory, spark = carver.plan.directory, carver.spark
+    require_known(carver.tables, directory, tenant, typed=directory.type is not None)
+    with revise_for(Database(spark, copy).open().database, tenant) as draft:
+        stored = draft.tables()
+        counted = union_all(_count_changes(carver, tenant, *entry) for entry in stored.items())
+        changes = counted.collect()
+        counts = parameter_frame(spark, (row.asDict() for row in changes), counted.schema.toDDL())
+        if changed := [row.table_name for row in changes if row.rows_deleted or row.rows_updated]:
+            draft.write_all({name: carver.extract(name, tenant, stored[name]) for name in changed})
+            draft.write_report(ROW_COUNTS, counts.coalesce(1))
             draft.publish(**tenant_facts(tenant))
+    if deliver_to:
+        hand_over(spark, copy, deliver_to)
     return counts
 
 
-def _migrate(carver: Carver, tenant: Tenant, draft: Draft, table: str) -> int:
-    """Write the table's survivors, and count in the same pass those in which a value changed."""
-    rule = carver.plan.rule(table)
-    if rule == TableRule():
-        return 0
-    targets = {step.path[0].column for step in rule.reassign} | {s.column for s in rule.assign}
-    values = F.struct(F.lit(0), *map(column, sorted(targets)))
-    survivors = carver.extract(table, tenant, draft.table(table).withColumn(_BEFORE, values))
-    changed = Observation()
-    updated = F.count_if(~values.eqNullSafe(F.col(_BEFORE))).alias("rows")
-    draft.write(table, survivors.observe(changed, updated).drop(_BEFORE))
-    return changed.get["rows"]
+def _count_changes(carver: Carver, tenant: Tenant, table: str, rows: DataFrame) -> DataFrame:
+    """One row that says what migrating the table would do."""
+    values = F.struct(F.lit(0), *map(column, sorted(carver.plan.rule(table).rewritten_columns)))
+    survivors = carver.extract(table, tenant, rows.withColumn(_BEFORE, values))
+    outcomes = survivors.select((~values.eqNullSafe(F.col(_BEFORE))).alias("updated"))
+    return union_all([outcomes, rows.select(F.lit(1).alias("stored"))], fill=True).agg(
+        F.lit(table).alias("table_name"),
+        (F.count("stored") - F.count("updated")).alias("rows_deleted"),
+        F.count_if("updated").alias("rows_updated"),
+        F.count("updated").alias("rows_left"),
+    )

@@ -13,7 +13,7 @@ from carveout.operators.entitlements import ungranted_keys
 from carveout.operators.joins import lookup
 from carveout.operators.ownership import CONTESTED, OWNER
 from carveout.operators.prune import delete_where
-from carveout.operators.tenants import Tenant
+from carveout.operators.tenants import Tenant, require_known
 from carveout.plans.model import TableRule
 from carveout.session import concurrently
 from carveout.sources.database import Database, Version
@@ -27,6 +27,7 @@ def retire_tenant(carver: Carver, tenant: str, target: str) -> Version:
     Shared and spared rows stay, and so does a row that another tenant has a part in. No value
     changes. The report ``row_counts`` also gives ``rows_shared``, the kept rows without an owner.
     """
+    require_known(carver.tables, carver.plan.directory, Tenant(tenant))
     with Database(carver.spark, target).create() as draft:
 
         def write_remainder(table: str) -> int:

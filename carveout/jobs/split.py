@@ -4,6 +4,7 @@ import hashlib
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +19,16 @@ from carveout.jobs.extract import (
     revise_for,
     tenant_facts,
 )
-from carveout.operators.audit import repeated_keys, row_counts_by
+from carveout.operators.audit import row_counts_by
+from carveout.operators.breakage import broken_by_tenant
 from carveout.operators.carver import Carver
 from carveout.operators.fanout import TENANT
-from carveout.operators.references import ReferenceCheck
-from carveout.operators.tenants import Targets, Tenant, list_tenants, require_tenants
+from carveout.operators.tenants import Targets, Tenant, list_tenants, require_known, require_tenants
 from carveout.plans import WAREHOUSE_PLAN, SplitPlan
 from carveout.plans.serialization import plan_to_json
 from carveout.session import concurrently
-from carveout.sources.snapshot import Source
+from carveout.sources.database import MANIFEST
+from carveout.sources.snapshot import Source, snapshot_identity
 from carveout.sources.tenant_databases import TENANT_ID, JointDraft, TenantDatabases
 
 RUNS_FOLDER = "_runs"
@@ -50,29 +52,32 @@ def split_all_tenants(
     target: str,
     targets: Targets | None = None,
     plan: SplitPlan = WAREHOUSE_PLAN,
+    snapshot_id: str | None = None,
 ) -> SplitOutcome:
     """Write one database per tenant under ``target``; each equals what ``extract_tenant`` writes.
 
     Every source table is joined and written once, however many tenants there are. To resume after
-    a stop, run the same call again: finished databases are left untouched, the others are written
-    from scratch, and if all are finished nothing is written.
+    a stop, run the same call again: finished databases are left untouched, the drafts of the others
+    are taken over and completed, and if all are finished nothing is written. A source or plan that
+    differs from the one behind the finished databases is refused.
 
     Args:
         targets: (tenant, app name) pairs, all of which must be known and have a type. By default
             every tenant is served as ``app_<id>``, and those without a type are skipped.
+        snapshot_id: A name for the source's contents, if it may move between runs. By default the
+            source is known by its files.
     """
     carver = open_source(spark, source, plan)
     tenants, skipped = choose_tenants(carver, targets)
     databases = TenantDatabases(spark, target)
-    finished = _finished(carver, databases, tenants)
+    origin = split_origin(carver, snapshot_id)
+    finished = _finished(databases, tenants, origin)
     pending = [tenant for tenant in tenants if tenant.id not in finished]
     if pending:
-        _require_unique_keys(carver)
-        with SplitRun(carver, databases, pending, skipped) as run:
-            run.write()
-            run.publish(pending)
+        with SplitRun(carver, databases, pending, skipped, origin) as run:
+            run.finish(pending)
     if abandoned := databases.abandoned_drafts():
-        log.warning("%d abandoned drafts can be deleted, e.g. %s", len(abandoned), abandoned[0])
+        log.warning("%d half-written folders can be deleted, e.g. %s", len(abandoned), abandoned[0])
     log.info("wrote %d databases; %d were finished before", len(pending), len(finished))
     return SplitOutcome(databases, tuple(pending), tuple(finished.values()), tuple(skipped))
 
@@ -100,12 +105,14 @@ def split_tables(carver: Carver, tenants: Sequence[Tenant], target: str) -> dict
     Returns:
         Each table as written, for all tenants together, with ``tenant`` as its first column.
     """
+    for tenant in tenants:
+        require_known(carver.tables, carver.plan.directory, tenant)
     dealt = {table: addressed(carver.deal(table, tenants)) for table in carver.outputs}
     databases = TenantDatabases(carver.spark, target)
     if databases.published():
         raise StorageError(f"{databases.path} already holds data")
     with revise_all(databases, tenants) as joint:
-        concurrently(carver.spark, lambda table: joint.stage(table, dealt[table]), dealt)
+        concurrently(carver.spark, lambda table: joint.write(table, dealt[table]), dealt)
         joint.publish()
     return {table: databases.table(table, carver.tables[table].schema) for table in dealt}
 
@@ -141,8 +148,27 @@ def addressed(dealt: DataFrame) -> DataFrame:
     return dealt.withColumn(TENANT_ID, F.col(TENANT)["id"]).drop(TENANT)
 
 
+def split_origin(carver: Carver, snapshot_id: str | None = None) -> dict[str, str]:
+    """Digests of the ``plan`` and the ``source``, which all databases of one split must share."""
+    described = "\n".join([plan_to_json(carver.plan), *sorted(carver.outputs)])
+    return {
+        "plan": hashlib.sha256(described.encode()).hexdigest(),
+        "source": snapshot_id or snapshot_identity(carver.tables),
+    }
+
+
+def recorded_runs(databases: TenantDatabases) -> list[dict[str, Any]]:
+    """What each run of the split set out to do, oldest first."""
+    folder, files = f"{databases.path}/{RUNS_FOLDER}", databases.files
+    return [files.read_json(f"{folder}/{name}") for name in files.visible_names(folder)]
+
+
 class SplitRun:
-    """One numbered attempt at writing some tenants' databases."""
+    """One numbered attempt at writing some tenants' databases.
+
+    A run records its drafts before it writes, and a table enters a draft whole, by a rename. So the
+    next run can take a stopped one's drafts over and write only the tables that they lack.
+    """
 
     def __init__(
         self,
@@ -150,72 +176,86 @@ class SplitRun:
         databases: TenantDatabases,
         tenants: Sequence[Tenant],
         skipped: Sequence[Tenant] = (),
+        origin: dict[str, str] | None = None,
     ):
-        self.number = _record_run(databases, tenants, skipped)
         self._carver = carver
-        self._tenants = tenants
-        self._draft = revise_all(databases, tenants)
+        self._origin = origin or split_origin(carver)
+        self._joint = revise_all(databases, tenants)
+        earlier = recorded_runs(databases)
+        alike = [run for run in earlier if run.get("origin") == self._origin]
+        for tenant in tenants:
+            self._take_over_draft(tenant, alike)
+        self.number = len(earlier) + 1
+        record = {
+            "origin": self._origin,
+            "tenants": {tenant.id: tenant_facts(tenant) for tenant in tenants},
+            "drafts": {id_: d.folder.rpartition("/")[2] for id_, d in self._joint.drafts.items()},
+            "skipped_for_lack_of_type": [tenant.name for tenant in skipped],
+        }
+        databases.files.write_json(f"{databases.path}/{RUNS_FOLDER}/{self.number:06d}.json", record)
 
     def __enter__(self) -> "SplitRun":
         return self
 
     def __exit__(self, *_) -> None:
-        self._draft.discard()
-
-    def write(self) -> None:
-        """Fill every tenant's draft with its tables, and with reports on them as written."""
-        carver, draft = self._carver, self._draft
-
-        def stage(table: str) -> DataFrame:
-            return draft.stage(table, addressed(carver.deal(table, self._tenants)))
-
-        written = dict(zip(carver.outputs, concurrently(carver.spark, stage, carver.outputs)))
-        reports = {ROW_COUNTS: row_counts_by(carver.tables, written, TENANT_ID, list(draft.drafts))}
-        if references := carver.plan.references:
-            reports[BROKEN_REFERENCES] = ReferenceCheck(written, references, [TENANT_ID]).broken()
-        concurrently(carver.spark, lambda name: draft.stage_report(name, reports[name]), reports)
-        draft.distribute()
-
-    def publish(self, tenants: Sequence[Tenant]) -> None:
-        """Mark these tenants' databases as finished by this run."""
-        ids = [tenant.id for tenant in tenants]
-        self._draft.publish(ids, run=self.number, plan=_fingerprint(self._carver))
-
-
-def _require_unique_keys(carver: Carver) -> None:
-    """A repeated parent would silently double its children, or deal them to two tenants."""
-    if repeated := repeated_keys(carver):
-        raise PlanError(f"values repeat in {', '.join(repeated)}; declare those hops to_many")
+        self._joint.discard()
+
+    def write(self, tenants: Sequence[Tenant], tables: Sequence[str]) -> None:
+        """Write each of the tables for those of the tenants whose draft lacks it."""
+
+        def write_table(table: str) -> None:
+            lacking = [t for t in tenants if table not in self._joint.drafts[t.id].manifest.tables]
+            if lacking:
+                dealt = addressed(self._carver.deal(table, lacking))
+                self._joint.only(tenant.id for tenant in lacking).write(table, dealt)
+
+        concurrently(self._carver.spark, write_table, tables)
+
+    def finish(self, tenants: Sequence[Tenant]) -> None:
+        """Complete these tenants' drafts, add the reports on them, and publish them."""
+        if not tenants:
+            return
+        carver, joint = self._carver, self._joint.only(tenant.id for tenant in tenants)
+        self.write(tenants, carver.outputs)
+        written = dict(zip(carver.outputs, concurrently(carver.spark, joint.table, carver.outputs)))
+
+        def write_report(name: str) -> None:
+            if name == ROW_COUNTS:
+                report = row_counts_by(carver.tables, written, TENANT_ID, list(joint.drafts))
+            else:
+                report = broken_by_tenant(carver, tenants, written, TENANT_ID)
+            joint.write_report(name, report)
+
+        reports = [ROW_COUNTS, BROKEN_REFERENCES] if carver.plan.references else [ROW_COUNTS]
+        concurrently(carver.spark, write_report, reports)
+        joint.publish(run=self.number, **self._origin)
+
+    def _take_over_draft(self, tenant: Tenant, runs: Sequence[dict[str, Any]]) -> None:
+        """A draft that was stopped in the very act of publishing can't be reopened."""
+        draft, key = self._joint.drafts[tenant.id], str(tenant.id)
+        files, database = draft.database.files, draft.database.path
+        for run in reversed(runs):
+            if run["tenants"].get(key) == tenant_facts(tenant):
+                name = run["drafts"][key]
+                folder = f"{database}/{name}"
+                if name in files.names(database) and not files.exists(f"{folder}/{MANIFEST}"):
+                    tables = self._carver.tables
+                    draft.take_over(folder, {t: tables[t].schema for t in self._carver.outputs})
+                    return
 
 
 def _finished(
-    carver: Carver, databases: TenantDatabases, tenants: Sequence[Tenant]
+    databases: TenantDatabases, tenants: Sequence[Tenant], origin: dict[str, str]
 ) -> dict[int, Tenant]:
     """The tenants whose database is there. One that some other job wrote doesn't pass for it."""
-    published, plan = databases.published(), _fingerprint(carver)
+    published = databases.published()
     finished = {tenant.id: tenant for tenant in tenants if tenant.id in published}
-    for id_, tenant in finished.items():
-        path, facts = published[id_].database.path, published[id_].facts
-        if not tenant_facts(tenant).items() <= facts.items():
+    for id_, version in published.items():
+        path, facts, tenant = version.database.path, version.facts, finished.get(id_)
+        if tenant and not tenant_facts(tenant).items() <= facts.items():
             raise StorageError(f"{path} was not written for {tenant.name!r} as {tenant.app_name!r}")
-        if facts.get("plan") != plan:
+        if facts.get("plan") != origin["plan"]:
             raise StorageError(f"{path} was not written by a split of these tables under this plan")
+        if facts.get("source") != origin["source"]:
+            raise StorageError(f"{path} was split from another snapshot than this one")
     return finished
-
-
-def _fingerprint(carver: Carver) -> str:
-    described = "\n".join([plan_to_json(carver.plan), *sorted(carver.outputs)])
-    return hashlib.sha256(described.encode()).hexdigest()
-
-
-def _record_run(
-    databases: TenantDatabases, tenants: Sequence[Tenant], skipped: Sequence[Tenant]
-) -> int:
-    folder = f"{databases.path}/{RUNS_FOLDER}"
-    number = len(databases.files.visible_names(folder)) + 1
-    record = {
-        "tenants": {tenant.id: tenant_facts(tenant) for tenant in tenants},
-        "skipped_for_lack_of_type": [tenant.name for tenant in skipped],
-    }
-    databases.files.write_json(f"{folder}/{number:06d}.json", record)
-    return number

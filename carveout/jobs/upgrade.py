@@ -64,7 +64,8 @@ def upgrade_databases(
 
     A database records how many it has had, so the list may only ever grow at its end, and a stopped
     or repeated run does no harm. Databases at the same version are upgraded together, with one job
-    per table. Dropping tables and columns rewrites no data.
+    per table. Dropping tables and columns rewrites no data, so other Parquet readers still see
+    them; ``hand_over_all`` delivers the databases without.
     """
     databases = TenantDatabases(spark, root)
     behind: dict[int, dict[int, Version]] = defaultdict(dict)
@@ -120,7 +121,7 @@ def _apply(
         for change in changes[table]:
             rows = change.apply(table, rows)
         if any(change.derive or change.rename for change in changes[table]):
-            joint.stage(table, rows)
+            joint.write(table, rows)
         else:
             for draft in joint.drafts.values():
                 draft.keep_columns(table, rows.columns)

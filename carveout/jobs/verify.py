@@ -6,32 +6,38 @@ from pyspark.sql import functions as F
 from carveout.functions.columns import sum_where
 from carveout.functions.frames import parameter_frame, union_all
 from carveout.functions.hashing import row_hash
-from carveout.jobs.split import addressed
+from carveout.jobs.split import addressed, choose_tenants, recorded_runs
 from carveout.operators.carver import Carver
-from carveout.operators.tenants import require_tenants
+from carveout.operators.tenants import Tenant
+from carveout.sources.database import Version
 from carveout.sources.tenant_databases import TENANT_ID, TenantDatabases, with_tenant_names
 
 
 def verify_split(carver: Carver, databases: TenantDatabases) -> DataFrame:
-    """Check that every finished database still holds exactly what the source gives its tenant.
+    """Check that every tenant has a database with exactly what the source gives it. Nothing is written.
 
-    Tables are compared by their row count and the sum of their rows' hashes, so no stored row is
-    shuffled. Where a table is not intact, ``compare_delivery`` finds the rows that differ.
+    The tenants are all that any run of the split was to serve or, if no run is on record, all that
+    the source can serve. Tables are compared by their row count and the sum of their rows' hashes,
+    so no stored row is shuffled. Where one differs, ``compare_delivery`` finds the rows.
 
     Returns:
-        Per ``tenant`` and ``table_name``: ``expected_rows``, ``stored_rows`` and ``intact``.
+        Per ``tenant`` and ``table_name``: ``expected_rows``, ``stored_rows``, ``missing`` and
+        ``intact``. A table is missing if its database, its files or its columns aren't there.
     """
-    versions = databases.require_published()
-    names = {id_: version.facts["tenant"] for id_, version in versions.items()}
-    targets = {names[id_]: version.facts["app_name"] for id_, version in versions.items()}
-    tenants = require_tenants(carver.tables, carver.plan, targets)
-
-    listed = ({TENANT_ID: id_, "table_name": table} for id_ in names for table in carver.outputs)
-    parts = [parameter_frame(carver.spark, listed, f"{TENANT_ID} bigint, table_name string")]
+    tenants, versions = _expected_tenants(carver, databases), databases.published()
+    listed, parts = [], []
     for table in carver.outputs:
-        stored = databases.scan((version, version.stored(table)) for version in versions.values())
-        parts.append(_hashes(stored, table, stored=True))
+        holders = [t.id for t in tenants if _holds(versions.get(t.id), table, carver.tables[table])]
+        listed += [
+            {TENANT_ID: tenant.id, "table_name": table, "missing": tenant.id not in holders}
+            for tenant in tenants
+        ]
         parts.append(_hashes(addressed(carver.deal(table, tenants)), table, stored=False))
+        if holders:
+            stored = databases.scan((versions[id_], versions[id_].stored(table)) for id_ in holders)
+            parts.append(_hashes(stored, table, stored=True))
+    schema = f"{TENANT_ID} bigint, table_name string, missing boolean"
+    parts.append(parameter_frame(carver.spark, listed, schema))
 
     expected_rows, stored_rows = F.count_if(~F.col("stored")), F.count_if("stored")
     same_sum = sum_where("stored", "hash") == sum_where("NOT stored", "hash")
@@ -39,9 +45,23 @@ def verify_split(carver: Carver, databases: TenantDatabases) -> DataFrame:
     checked = totals.agg(
         expected_rows.alias("expected_rows"),
         stored_rows.alias("stored_rows"),
-        ((expected_rows == stored_rows) & same_sum).alias("intact"),
+        F.bool_or("missing").alias("missing"),
+        (~F.bool_or("missing") & (expected_rows == stored_rows) & same_sum).alias("intact"),
     )
-    return with_tenant_names(checked, names)
+    return with_tenant_names(checked, {tenant.id: tenant.name for tenant in tenants})
+
+
+def _expected_tenants(carver: Carver, databases: TenantDatabases) -> list[Tenant]:
+    served = (facts for run in recorded_runs(databases) for facts in run["tenants"].values())
+    targets = {facts["tenant"]: facts["app_name"] for facts in served}
+    return choose_tenants(carver, targets or None)[0]
+
+
+def _holds(version: Version | None, table: str, source: DataFrame) -> bool:
+    stored = version and version.manifest.tables.get(table)
+    if not stored or stored.schema.simpleString() != source.schema.simpleString():
+        return False
+    return all(version.database.files.exists(version.locate(path)) for path in stored.paths)
 
 
 def _hashes(rows: DataFrame, table: str, stored: bool) -> DataFrame:

@@ -72,22 +72,6 @@ def unowned_rows(carver: Carver, nouns: Mapping[str, str] | None = None) -> Data
     )
 
 
-def repeated_keys(carver: Carver) -> list[str]:
-    """The keys, as ``table.column``, that the plan's paths take for unique but that are not."""
-    steps = [step for rule in carver.plan.rules.values() for step in (*rule.routes, *rule.reassign)]
-    hops = {(h.table, h.key, h.where) for step in steps for h in step.path if not h.to_many}
-    repeats = [
-        carver.tables[table]
-        .where(where or "true")
-        .groupBy(column(key).alias("key"))
-        .count()
-        .where("count > 1 AND key IS NOT NULL")
-        .select(F.lit(f"{table}.{key}").alias("name"))
-        for table, key, where in hops
-    ]
-    return sorted(row.name for row in union_all(repeats).distinct().collect()) if repeats else []
-
-
 def inventory(tables: Tables) -> DataFrame:
     """One row per table and column, with its position, type, rows and nulls. One scan per table."""
     return union_all(_table_inventory(name, rows) for name, rows in tables.items())

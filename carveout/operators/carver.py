@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carveout.functions.frames import Tables, union_all
 from carveout.operators.entitlements import deal_by_type, prune_by_type
-from carveout.operators.fanout import TENANT, deal_by_owner, deal_to_all
+from carveout.operators.fanout import TENANT, deal_by_owner, deal_to_all, deliverable
 from carveout.operators.ownership import Ownership, by_route
 from carveout.operators.prune import delete_where, empty_table, prune
 from carveout.operators.rewrite import reassign_foreign_refs, set_constant
@@ -83,6 +83,11 @@ class Carver:
         routed = self._routed(table, rows)
         return union_all(self.ownership.claims(part, path) for path, part in routed)
 
+    def receivers(self, table: str) -> DataFrame:
+        """What ``deal`` starts from in a table without grants: see ``deliverable``."""
+        claimed = self.claims(table, self._candidates(table, None))
+        return deliverable(claimed, self.plan.rule(table).spare)
+
     def with_owner(
         self, table: str, name: str = "owner", rows: DataFrame | None = None
     ) -> DataFrame:

@@ -42,15 +42,19 @@ def deal_to_all(rows: DataFrame, tenants: Sequence[Tenant]) -> DataFrame:
     return rows.withColumn(TENANT, F.explode(F.from_json(listed, f"array<{TENANT_SCHEMA}>")))
 
 
-def deal_by_owner(
-    claimed: DataFrame, tenants: Sequence[Tenant], spare: Predicate | None = None
-) -> DataFrame:
-    """Deal out rows that carry their claims.
+def deliverable(claimed: DataFrame, spare: Predicate | None = None) -> DataFrame:
+    """The claimed rows that go to someone, with ``OWNER`` as the receiver; null is everyone.
 
     A shared or spared row goes to everyone and an owned row to its owner. A row with several
     owners is foreign to each of them and goes to nobody.
     """
     exposed = F.lit(True) if spare is None else fails(spare)
-    deliverable = claimed.where(~(exposed & F.col(CONTESTED)))
-    dealt = fan_out(deliverable, F.when(exposed, F.col(OWNER)), tenants, by="name")
-    return dealt.drop(OWNER, CONTESTED)
+    kept = claimed.where(~(exposed & F.col(CONTESTED)))
+    return kept.withColumn(OWNER, F.when(exposed, F.col(OWNER))).drop(CONTESTED)
+
+
+def deal_by_owner(
+    claimed: DataFrame, tenants: Sequence[Tenant], spare: Predicate | None = None
+) -> DataFrame:
+    """Deal out the ``deliverable`` ones of some rows that carry their claims."""
+    return fan_out(deliverable(claimed, spare), F.col(OWNER), tenants, by="name").drop(OWNER)

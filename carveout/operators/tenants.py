@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carveout.errors import TenantError
+from carveout.errors import TenantError, UnknownTenantError, UntypedTenantError
 from carveout.functions.columns import column
 from carveout.functions.frames import Tables, parameter_frame, union_all
 from carveout.operators.joins import lookup
@@ -120,15 +120,30 @@ def require_tenants(tables: Tables, plan: SplitPlan, targets: Targets) -> list[T
     for name, app_name in targets.items() if isinstance(targets, Mapping) else targets:
         if app_names.setdefault(name, app_name) != app_name:
             raise TenantError(f"tenant {name!r} is requested under two app names")
-    found = {tenant.name: tenant for tenant in list_tenants(tables, plan.directory, app_names)}
-    problems = [f"tenant {name!r} is unknown" for name in app_names if name not in found]
-    if plan.needs_type:
-        problems += [f"tenant {t.name!r} has no type" for t in found.values() if t.type is None]
-    if problems:
-        raise TenantError("; ".join(problems))
+    found = _require_names(tables, plan.directory, list(app_names), plan.needs_type)
     return [replace(found[name], app_name=app_name) for name, app_name in app_names.items()]
 
 
+def require_known(tables: Tables, directory: Directory, tenant: Tenant, typed: bool = False) -> None:
+    """Refuse a tenant that the directory doesn't list. Every job calls this before it writes.
+
+    A tenant that has its id has been looked up already.
+    """
+    if tenant.id is None or (typed and tenant.type is None):
+        _require_names(tables, directory, [tenant.name], typed)
+
+
+def _require_names(
+    tables: Tables, directory: Directory, names: list[str], typed: bool
+) -> dict[str, Tenant]:
+    found = {tenant.name: tenant for tenant in list_tenants(tables, directory, names)}
+    unknown = [f"tenant {name!r} is unknown" for name in names if name not in found]
+    untyped = [f"tenant {t.name!r} has no type" for t in found.values() if typed and t.type is None]
+    if unknown or untyped:
+        raise (UnknownTenantError if unknown else UntypedTenantError)("; ".join(unknown + untyped))
+    return found
+
+
 def check_tenant_count(tenants: Sized) -> None:
     if len(tenants) > MAX_TENANTS_PER_RUN:
         raise TenantError(f"over {MAX_TENANTS_PER_RUN} tenants; name them in several runs")

@@ -1,11 +1,17 @@
-"""What the ready-made queries share: the default tenant, and ways to open a source."""
+"""What the ready-made queries share: the example tenant, and ways to open a source.
+
+Without further arguments a query is a trial: it runs for the example tenant and writes to scratch
+storage only. One that is given a ``target`` of the caller's own must be told the tenant too.
+"""
 
 from pyspark.sql import SparkSession
 
+from carveout.errors import TenantError
+from carveout.functions.frames import Tables
 from carveout.jobs.extract import open_source
 from carveout.operators.carver import Carver
 from carveout.operators.ownership import Ownership
-from carveout.plans import WAREHOUSE_PLAN
+from carveout.plans import WAREHOUSE_PLAN, SplitPlan, warehouse
 from carveout.sources.scratch import scratch_folder
 from carveout.sources.snapshot import Source, load_tables
 
@@ -31,5 +37,20 @@ def ownership_of(spark: SparkSession, source: Source, *tables: str) -> Ownership
     return Ownership(opened, WAREHOUSE_PLAN.directory)
 
 
+def whole_database(
+    spark: SparkSession, source: Source, target: str | None
+) -> tuple[Tables, SplitPlan]:
+    """Every table of the source, with the plan that fits them. A trial takes the core tables."""
+    tables = load_tables(spark, source, None if target else WAREHOUSE_PLAN.inputs)
+    return tables, warehouse.plan_for(tables)
+
+
+def named(value: str | None, target: str | None, example: str = TENANT) -> str:
+    """The tenant or app name to write under. The example serves only a trial."""
+    if value is None and target is not None:
+        raise TenantError(f"say for whom {target} is to be written; {example!r} is only an example")
+    return example if value is None else value
+
+
 def output_folder(spark: SparkSession, target: str | None) -> str:
     return target or scratch_folder(spark, "output")

@@ -13,10 +13,18 @@ from carveout.operators.ownership import Ownership
 from carveout.operators.prune import prune
 from carveout.operators.references import mark_broken
 from carveout.operators.rewrite import reassign_foreign_refs
-from carveout.operators.tenants import Tenant, find_tenant
+from carveout.operators.tenants import Tenant, find_tenant, require_known
 from carveout.plans import WAREHOUSE_PLAN, warehouse
 from carveout.plans.optics import SYSTEM_USER, via_department
-from carveout.queries.common import APP_NAME, TENANT, extracting, output_folder, ownership_of
+from carveout.queries.common import (
+    APP_NAME,
+    TENANT,
+    extracting,
+    named,
+    output_folder,
+    ownership_of,
+    whole_database,
+)
 from carveout.queries.sql import (
     PROTECTED_USERS,
     THE_TENANT,
@@ -28,7 +36,7 @@ from carveout.queries.sql import (
 )
 from carveout.session import concurrently
 from carveout.sources.database import Database
-from carveout.sources.snapshot import Source, load_tables
+from carveout.sources.snapshot import Source
 
 STOCK_COUNT = "kind IN ('revisions', 'cancellations')"
 STOCK_COUNT_LINE = "startswith(kind, 'revisions') OR startswith(kind, 'cancellations')"
@@ -39,13 +47,14 @@ log = logging.getLogger(__name__)
 def extract_tenant(
     spark: SparkSession,
     source: Source,
-    tenant: str = TENANT,
+    tenant: str | None = None,
     target: str | None = None,
-    app_name: str = APP_NAME,
+    app_name: str | None = None,
 ) -> DataFrame:
-    """Write the tenant's twelve tables, and say how many rows each lost and kept."""
-    tables = load_tables(spark, source, WAREHOUSE_PLAN.inputs)
-    stored = extract.extract_tenant(spark, tables, output_folder(spark, target), tenant, app_name)
+    """Write the tenant's database, and say how many rows each table lost and kept."""
+    tables, plan = whole_database(spark, source, target)
+    names = named(tenant, target), named(app_name, target, APP_NAME)
+    stored = extract.extract_tenant(spark, tables, output_folder(spark, target), *names, plan)
     return stored.report(extract.ROW_COUNTS)
 
 
@@ -56,7 +65,7 @@ FROM database_sizes WHERE tenant = {THE_TENANT}
 
 
 def extract_tenant_strict(
-    spark: SparkSession, source: Source, tenant: str = TENANT, target: str | None = None
+    spark: SparkSession, source: Source, tenant: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Try to publish orders and prescriptions as they are, and with broken links cleared.
 
@@ -66,7 +75,7 @@ def extract_tenant_strict(
     link = WAREHOUSE_PLAN.reference("shop_orders.prescription_id")
     plan = replace(WAREHOUSE_PLAN.only("shop_orders", "prescriptions"), references=(link,))
     carver = extract.open_source(spark, source, plan)
-    root = output_folder(spark, target)
+    tenant, root = named(tenant, target), output_folder(spark, target)
     repairs = {"as_is": False, "links_cleared": True}
 
     def attempt(name: str) -> DataFrame:
@@ -107,10 +116,12 @@ FROM attempts
 
 
 def write_tenant(
-    spark: SparkSession, source: Source, tenant: str = TENANT, target: str | None = None
+    spark: SparkSession, source: Source, tenant: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Store a nested, a partly cleared and an emptied table, and read the prescriptions back."""
     carver = extracting(spark, source, "prescriptions", "departments", "franchise")
+    tenant = named(tenant, target)
+    require_known(carver.tables, carver.plan.directory, Tenant(tenant))
     with Database(spark, output_folder(spark, target)).create() as draft:
         draft.write_all(carver.extract_all(Tenant(tenant)))
         stored = draft.publish(tenant=tenant)

@@ -11,7 +11,7 @@ from carveout.functions.frames import Tables
 from carveout.operators.ownership import OWNER, ROWS
 from carveout.operators.tenants import Tenant, list_tenants
 from carveout.plans import warehouse
-from carveout.queries.common import TENANT, extracting, output_folder, ownership_of, selecting
+from carveout.queries.common import extracting, named, output_folder, ownership_of, selecting
 from carveout.queries.extraction import EXTRACT_ORDER_HISTORY_SQL
 from carveout.queries.sql import THE_TENANT, WITH_OWNERS, kept
 from carveout.sources.database import Database
@@ -26,9 +26,10 @@ LATE = "synced_at > created_at + INTERVAL 24 HOURS"
 
 
 def stream_extract_order_history(
-    spark: SparkSession, source: str, tenant: str = TENANT, target: str | None = None
+    spark: SparkSession, source: str, tenant: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Feed the tenant's order records as they arrive, and return its table."""
+    tenant = named(tenant, target)
     carver, target = extracting(spark, source, RECORDS), output_folder(spark, target)
     records = _arriving(source, carver.tables, RECORDS)
     deliveries.feed_tenant(carver, Tenant(tenant), target, RECORDS, records).awaitTermination()
@@ -66,9 +67,10 @@ GROUP BY ALL
 
 
 def stream_prune_audit(
-    spark: SparkSession, source: str, tenant: str = TENANT, target: str | None = None
+    spark: SparkSession, source: str, tenant: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Count per day the arriving records that the tenant loses, keeps, and gets over a day late."""
+    tenant = named(tenant, target)
     carver, target = selecting(spark, source, RECORDS), output_folder(spark, target)
     needed = ("order_id", "created_at", "synced_at")
     records = _arriving(source, carver.tables, RECORDS).select(*needed)
@@ -88,9 +90,10 @@ FROM owned_records GROUP BY ALL
 
 
 def stream_repricing_verdicts(
-    spark: SparkSession, source: str, tenant: str = TENANT, target: str | None = None
+    spark: SparkSession, source: str, tenant: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Say of each repricing whether the tenant keeps it, given the lines that have arrived."""
+    tenant = named(tenant, target)
     ownership, target = ownership_of(spark, source, "stock_lines"), output_folder(spark, target)
     lines = _arriving(source, ownership.tables, "stock_lines")
     verdicts.judge_headers(
@@ -107,9 +110,10 @@ FROM owned_lines WHERE kind = 'reevaluationgoods' AND doc_id IS NOT NULL GROUP B
 
 
 def stream_late_parents(
-    spark: SparkSession, source: str, tenant: str = TENANT, target: str | None = None
+    spark: SparkSession, source: str, tenant: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Hold arriving records until their order arrives too, and say where each order's stand."""
+    tenant = named(tenant, target)
     carver, target = selecting(spark, source, RECORDS), output_folder(spark, target)
     records = _arriving(source, carver.tables, RECORDS)
     orders = _arriving(source, carver.tables, "shop_orders")

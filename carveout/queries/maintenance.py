@@ -1,28 +1,40 @@
 """Migrating a copy where it lies, and tidying up the network after tenants have left."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carveout.errors import UnknownTenantError, UntypedTenantError
 from carveout.functions.frames import union_all
 from carveout.jobs import retire
 from carveout.jobs.copies import restore_copy
 from carveout.jobs.extract import ROW_COUNTS
 from carveout.jobs.migrate import migrate_in_place
 from carveout.jobs.split import choose_tenants
-from carveout.operators.tenants import Tenant
+from carveout.operators.audit import row_counts
+from carveout.operators.carver import Carver
+from carveout.operators.tenants import Tenant, require_known
 from carveout.plans import warehouse
-from carveout.queries.common import TENANT, extracting, output_folder, selecting
+from carveout.queries.common import TENANT, extracting, named, output_folder, selecting
 from carveout.queries.sql import THE_TENANT, WITH_OWNERS, credited, kept
+from carveout.sources.database import Database
 from carveout.sources.snapshot import Source
 
+MIGRATED = ("shop_clients", "shop_orders", "order_records")
+
+log = logging.getLogger(__name__)
+
 
 def migrate_copy_in_place(
-    spark: SparkSession, source: Source, tenant: str = TENANT, target: str | None = None
+    spark: SparkSession, source: Source, tenant: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Restore clients, orders and records, migrate the copy, and confirm it with a second run."""
-    carver = extracting(spark, source, "shop_clients", "shop_orders", "order_records")
-    copy = output_folder(spark, target)
-    restore_copy(spark, {table: carver.tables[table] for table in carver.outputs}, copy)
+    tenant = named(tenant, target)
+    carver = extracting(spark, source, *MIGRATED)
+    require_known(carver.tables, carver.plan.directory, Tenant(tenant), typed=True)
+    copy = _restored(carver, target)
     return union_all(
         migrate_in_place(carver, Tenant(tenant), copy).select(F.lit(run).alias("run_number"), "*")
         for run in (1, 2)
@@ -48,13 +60,56 @@ GROUP BY ALL
 """
 
 
+def refuse_unknown_tenant(
+    spark: SparkSession, source: Source, tenants: Sequence[str] = ("VELMORA", "Quillabe", TENANT)
+) -> DataFrame:
+    """Rehearse the migration of one scratch copy under each of some names, in turn.
+
+    Each attempt ends as ``unknown``, ``no_type`` or ``ok``, and only the last kind changes the
+    copy. One row per attempt and table gives that ``status`` and the rows found afterwards.
+    """
+    carver = extracting(spark, source, *MIGRATED)
+    copy, attempts = _restored(carver), []
+    for number, tenant in enumerate(tenants, start=1):
+        try:
+            migrate_in_place(carver, Tenant(tenant), copy)
+            status = "ok"
+        except (UnknownTenantError, UntypedTenantError) as refusal:
+            log.warning("nothing was migrated: %s", refusal)
+            status = "unknown" if isinstance(refusal, UnknownTenantError) else "no_type"
+        found = Database(spark, copy).open().tables()
+        outcome = {"run_number": F.lit(number), "tenant": F.lit(tenant), "status": F.lit(status)}
+        attempts.append(row_counts(found, found).withColumns(outcome))
+    return union_all(attempts).select("run_number", "table_name", "tenant", "status", "rows_left")
+
+
+REFUSE_UNKNOWN_TENANT_SQL = f"""{WITH_OWNERS},
+attempts AS (
+    SELECT run_number, tenant,
+           CASE WHEN tenant_id IS NULL THEN 'unknown' WHEN tenant_type IS NULL THEN 'no_type'
+                ELSE 'ok' END AS status
+    FROM (VALUES (1, 'VELMORA'), (2, 'Quillabe'), (3, {THE_TENANT})) asked(run_number, tenant)
+    LEFT JOIN tenants USING (tenant)),
+copied AS (
+    SELECT 'shop_clients' AS table_name, if(id = 1000000002, NULL, owner) AS owner FROM owned_clients
+    UNION ALL SELECT 'shop_orders', owner FROM owned_orders
+    UNION ALL SELECT 'order_records', owner FROM owned_records),
+migrated AS (SELECT run_number, tenant FROM attempts WHERE status = 'ok')
+SELECT a.run_number, t.table_name, a.tenant, a.status,
+       (SELECT count(*) FROM copied c
+        WHERE c.table_name = t.table_name AND NOT EXISTS (
+            FROM migrated m WHERE m.run_number <= a.run_number AND m.tenant <> c.owner)) AS rows_left
+FROM attempts a, (SELECT unnest({list(MIGRATED)}) AS table_name) t
+"""
+
+
 def retire_tenant(
-    spark: SparkSession, source: Source, tenant: str = TENANT, target: str | None = None
+    spark: SparkSession, source: Source, tenant: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Write the network's client and order data without a tenant that has moved out."""
     tables = ("shop_clients", "shop_orders", "prescriptions", "order_records")
     carver = selecting(spark, source, *tables)
-    remainder = retire.retire_tenant(carver, tenant, output_folder(spark, target))
+    remainder = retire.retire_tenant(carver, named(tenant, target), output_folder(spark, target))
     return remainder.report(ROW_COUNTS).withColumnRenamed("rows_deleted", "rows_removed")
 
 
@@ -106,3 +161,10 @@ JOIN price_grants g ON g.category = r.category AND g.rule_id = r.id
 LEFT JOIN tenants t ON t.tenant_type = g.franchise_type
 GROUP BY r.category, r.id HAVING count(t.tenant) = 0
 """
+
+
+def _restored(carver: Carver, target: str | None = None) -> str:
+    """The folder of a new, full copy of the carver's tables."""
+    copy = output_folder(carver.spark, target)
+    restore_copy(carver.spark, {table: carver.tables[table] for table in carver.outputs}, copy)
+    return copy

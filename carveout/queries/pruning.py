@@ -17,6 +17,7 @@ from carveout.queries.common import (
     APP_NAME,
     SELECTION_PLAN,
     TENANT,
+    named,
     output_folder,
     ownership_of,
     selecting,
@@ -39,7 +40,7 @@ VIA_PRESCRIBING_ORDER: Path = (Hop("order_id", "shop_orders"), *warehouse.VIA_PR
 def prune_by_chain(
     spark: SparkSession,
     source: Source,
-    tenant: str = TENANT,
+    tenant: str | None = None,
     target: str | None = None,
     table: str = "order_records",
     path: Path = VIA_PRESCRIBING_ORDER,
@@ -51,7 +52,8 @@ def prune_by_chain(
     """
     plan = SELECTION_PLAN.with_rule(table, owned_by(tuple(path))).only(table)
     carver = open_source(spark, source, plan)
-    return deliver(carver, Tenant(tenant), output_folder(spark, target)).table(table)
+    receiver = Tenant(named(tenant, target))
+    return deliver(carver, receiver, output_folder(spark, target)).table(table)
 
 
 PRUNE_BY_CHAIN_SQL = f"""{WITH_OWNERS}

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from carveout.jobs import split, verify
 from carveout.operators.carver import Carver
 from carveout.operators.joins import lookup
-from carveout.plans import WAREHOUSE_PLAN
-from carveout.queries.common import extracting, output_folder, selecting
+from carveout.queries.common import extracting, output_folder, selecting, whole_database
 from carveout.queries.sql import (
     PROTECTED_USERS,
     WITH_DATABASE_SIZES,
@@ -17,13 +16,14 @@ from carveout.queries.sql import (
     kept,
     rule_kept,
 )
-from carveout.sources.snapshot import Source, load_tables
+from carveout.sources.snapshot import Source
+from carveout.sources.tenant_databases import TenantDatabases
 
 
 def split_all_tenants(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write a database for every tenant that has a type, and say what each table lost and kept."""
-    tables = load_tables(spark, source, WAREHOUSE_PLAN.inputs)
-    outcome = split.split_all_tenants(spark, tables, output_folder(spark, target))
+    tables, plan = whole_database(spark, source, target)
+    outcome = split.split_all_tenants(spark, tables, output_folder(spark, target), plan=plan)
     return split.split_counts(outcome.databases)
 
 
@@ -32,17 +32,10 @@ SELECT tenant, table_name, rows_read - rows_left AS rows_deleted, rows_left FROM
 """
 
 
-def verify_split(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Finish the split at ``target`` if need be, and check its tables against the source."""
-    tables = load_tables(spark, source, WAREHOUSE_PLAN.inputs)
-    outcome = split.split_all_tenants(spark, tables, output_folder(spark, target))
-    return verify.verify_split(Carver(tables, WAREHOUSE_PLAN), outcome.databases)
-
-
-VERIFY_SPLIT_SQL = f"""{WITH_DATABASE_SIZES}
-SELECT tenant, table_name, rows_left AS expected_rows, rows_left AS stored_rows, true AS intact
-FROM database_sizes
-"""
+def verify_split(spark: SparkSession, source: Source, target: str) -> DataFrame:
+    """Check the split at ``target`` against the source, table by table, without changing it."""
+    carver = Carver(*whole_database(spark, source, target))
+    return verify.verify_split(carver, TenantDatabases(spark, target))
 
 
 def split_orders(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -80,11 +80,17 @@ class Database:
         self.spark = spark
         self.files = files or FileSystem(spark, path)
         self.path = self.files.qualified(path)
+        self._last_seen = 0
 
     def latest(self) -> "Version | None":
-        """The newest published version, if there is one."""
-        matches = map(_VERSION_FOLDER.fullmatch, self.files.names(self.path))
-        number = max((int(match[1]) for match in matches if match), default=0)
+        """The newest published version, if there is one. Versions are listed only the first time."""
+        if number := self._last_seen:
+            while self.files.exists(f"{self.path}/{_version_folder(number + 1)}"):
+                number += 1
+        else:
+            matches = map(_VERSION_FOLDER.fullmatch, self.files.names(self.path))
+            number = max((int(match[1]) for match in matches if match), default=0)
+        self._last_seen = number
         if not number:
             return None
         content = self.files.read_json(f"{self.path}/{_version_folder(number)}/{MANIFEST}")
@@ -144,8 +150,12 @@ class Version:
         return self._read(replace(stored, paths=paths))
 
     def read_files(self, name: str, files: Collection[str]) -> DataFrame:
-        """The rows in some of a table's files, given by their ``_metadata.file_path``."""
-        return self._read(replace(self.stored(name), paths=tuple(map(_relative, files))))
+        """The rows in some of a table's ``files``."""
+        return self._read(replace(self.stored(name), paths=tuple(files)))
+
+    def files(self, name: str) -> set[str]:
+        """The data files of a published table, relative to the database."""
+        return set(map(relative_path, self.table(name).inputFiles()))
 
     def revise(self) -> "Draft":
         """Start the version that follows this one."""
@@ -173,7 +183,8 @@ class Draft(Version):
     def __init__(self, database: Database, number: int, manifest: Manifest):
         super().__init__(database, number, manifest)
         self._name = _version_folder(number)
-        self._folder = database.files.work_folder(database.path, DRAFT_PREFIX)
+        self._own = database.files.work_folder(database.path, DRAFT_PREFIX, create=False)
+        self.folder = self._own.path
 
     def __enter__(self) -> "Draft":
         return self
@@ -181,6 +192,15 @@ class Draft(Version):
     def __exit__(self, *_) -> None:
         self.discard()
 
+    def take_over(self, folder: str, schemas: Mapping[str, StructType]) -> None:
+        """Go on in a stopped run's draft, keeping those of these tables that it has.
+
+        That draft is completed and published, but never removed, since this run didn't make it.
+        """
+        self.folder = folder
+        for name in schemas.keys() & set(self.database.files.names(folder)):
+            self.put(name, schemas[name], fill=lambda path: None)
+
     def write(self, name: str, rows: DataFrame) -> None:
         """Create a table, or replace its rows and schema."""
         self.put(name, rows.schema, rows.write.parquet)
@@ -195,7 +215,7 @@ class Draft(Version):
     def replace_files(self, name: str, files: Collection[str], rows: DataFrame) -> None:
         """Put rows in place of some of a table's files. Its other files are kept as they are."""
         if files:
-            kept = set(map(_relative, self.table(name).inputFiles())) - set(map(_relative, files))
+            kept = self.files(name) - set(files)
             self.manifest.tables[name] = replace(self.stored(name), paths=tuple(sorted(kept)))
         self.append(name, rows)
 
@@ -229,32 +249,33 @@ class Draft(Version):
         self.manifest.tables[name] = StoredTable(schema.toNullable(), paths)
 
     def put_report(self, name: str, schema: StructType, fill: Callable[[str], None]) -> None:
-        """Let ``fill`` create the folder of a report."""
+        """Let ``fill`` create the folder of a report, unless a draft that was taken over has it."""
         path = f"{self._name}/_reports/{name}"
-        fill(self.locate(path))
+        if self.folder == self._own.path or not self.database.files.exists(self.locate(path)):
+            fill(self.locate(path))
         self.manifest.reports[name] = StoredTable(schema.toNullable(), (path,))
 
     def publish(self, **facts: Any) -> Version:
         """Make all changes visible at once, together with new or changed facts."""
         self.manifest.facts.update(facts)
         files = self.database.files
-        files.write_json(f"{self._folder.path}/{MANIFEST}", self.manifest.to_json())
-        files.move(self._folder.path, f"{self.database.path}/{self._name}")
+        files.write_json(f"{self.folder}/{MANIFEST}", self.manifest.to_json())
+        files.move(self.folder, f"{self.database.path}/{self._name}")
         return Version(self.database, self.number, self.manifest)
 
     def discard(self) -> None:
         """Remove what the draft wrote. After ``publish`` there is nothing left to remove."""
-        self._folder.discard()
+        self._own.discard()
 
     def locate(self, path: str) -> str:
         version, _, rest = path.partition("/")
-        return f"{self._folder.path}/{rest}" if version == self._name else super().locate(path)
+        return f"{self.folder}/{rest}" if version == self._name else super().locate(path)
 
 
 def _version_folder(number: int) -> str:
     return f"v{number:06d}"
 
 
-def _relative(file_uri: str) -> str:
+def relative_path(file_uri: str) -> str:
     """A data file's ``<version>/<table>/<file>``."""
     return unquote("/".join(file_uri.split("/")[-3:]))

@@ -78,10 +78,10 @@ class FileSystem:
         if not moved or self.exists(nested):
             raise StorageError(f"could not claim {target}; is another job writing there?")
 
-    def work_folder(self, parent: str, prefix: str) -> "WorkFolder":
-        """Create a folder with a fresh random name."""
+    def work_folder(self, parent: str, prefix: str, create: bool = True) -> "WorkFolder":
+        """A folder with a fresh random name, created now or else by the first write into it."""
         path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-        if not self._fs.mkdirs(self._path(path)):
+        if create and not self._fs.mkdirs(self._path(path)):
             raise StorageError(f"could not create {path}")
         return WorkFolder(path, self._fs, self._path(path))
 

@@ -1,13 +1,15 @@
 """Keyed changes to a stored table that rewrite only the files which hold a changed key."""
 
+import json
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carveout.functions.columns import column
+from carveout.functions.columns import column, is_integral
 from carveout.operators.joins import lookup, size_bound
-from carveout.sources.database import Draft, Version
+from carveout.sources.database import Draft, relative_path
 from carveout.sources.scratch import materialize_counting, materialized
 
 # Below this size, rewriting all rows again next time is cheaper than sorting them into files now.
@@ -17,10 +19,30 @@ _FILE = "__file"
 _KEY = "__merge_key"
 
 
-def files_holding(version: Version, table: str, key: str, keys: DataFrame) -> list[str]:
-    """The table's files with a row whose ``key`` is among the distinct ``keys``, null included."""
+def files_holding(draft: Draft, table: str, key: str, keys: DataFrame) -> list[str]:
+    """The table's files with a row whose ``key`` is among the ``keys``, null included.
+
+    Each file is a bucket of keys, whose range is noted once among the database's facts. Only files
+    whose range holds a wanted key are read, so the cost follows the keys and not the table.
+    """
+    ranges = _key_ranges(draft, table, key)
+    cuts = sorted({edge for low, high, _ in ranges.values() for edge in (low, high)} - {None})
+    touched = keys.select(_segment(_position(keys, key), cuts)).distinct()
+    segments = {segment for (segment,) in touched.collect()}
+    wanted = sorted(segments - {None})
+
+    def may_hold(low: int | None, high: int | None, has_null: bool) -> bool:
+        if has_null and None in segments:
+            return True
+        if low is None:
+            return False
+        first, last = (2 * bisect_left(cuts, edge) + 1 for edge in (low, high))
+        return bisect_left(wanted, first) < bisect_right(wanted, last)
+
+    if not (candidates := [file for file, bounds in ranges.items() if may_hold(*bounds)]):
+        return []
     null_safe = F.struct(column(key)).alias(_KEY)
-    stored = _with_files(version, table).select(null_safe, _FILE)
+    stored = _with_files(draft.read_files(table, candidates)).select(null_safe, _FILE)
     return _file_list(lookup(stored, keys.select(null_safe), [_KEY], "semi"))
 
 
@@ -30,7 +52,7 @@ def replace_by_key(draft: Draft, table: str, key: str, keys: DataFrame, rows: Da
     This inserts, updates and deletes at once. A row that is already stored as given causes no
     rewrite.
     """
-    stored = _with_files(draft, table)
+    stored = _with_files(draft.table(table))
     current = lookup(stored, keys.select(column(key)), [key], "semi", sample=False)
     differences = (
         current.unionByName(rows.withColumn(_FILE, F.lit(None)))
@@ -77,13 +99,49 @@ def accumulate(
 
 def _clustered(rows: DataFrame, key: str) -> DataFrame:
     """Rows in files by key range. Changes mostly concern recent keys, so they touch few files."""
-    return rows.repartitionByRange(column(key)) if size_bound(rows) > MIN_CLUSTERED_BYTES else rows
+    large = size_bound(rows) > MIN_CLUSTERED_BYTES
+    return rows.repartitionByRange(_position(rows, key)) if large else rows
+
+
+def _position(rows: DataFrame, key: str) -> Column:
+    """The key as a whole number: itself if it is one, else its hash. Null stays null."""
+    if is_integral(rows, key):
+        return column(key).cast("bigint")
+    return F.when(column(key).isNotNull(), F.xxhash64(column(key)))
+
+
+def _key_ranges(draft: Draft, table: str, key: str) -> dict[str, list]:
+    """Per file, its lowest and highest position and whether it has a null key."""
+    note, files = f"ranges of {table}.{key}", draft.files(table)
+    ranges = {file: bounds for file, bounds in draft.facts.get(note, {}).items() if file in files}
+    if new := files - ranges.keys():
+        rows = _with_files(draft.read_files(table, sorted(new)))
+        position = _position(rows, key)
+        measured = rows.groupBy(_FILE).agg(F.min(position), F.max(position), F.max(position.isNull()))
+        ranges |= dict.fromkeys(new, [None, None, False])
+        ranges |= {relative_path(file): bounds for file, *bounds in measured.collect()}
+    draft.manifest.facts[note] = ranges
+    return ranges
+
+
+def _segment(position: Column, cuts: list[int]) -> Column:
+    """By binary search: 2n + 1 on the cut with index n, and 2n in the gap before it."""
+    listed = F.from_json(F.lit(json.dumps(cuts)), "array<bigint>")
+    steps = F.lit([2**bit for bit in range(len(cuts).bit_length(), -1, -1)])
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(listed, below + step - 1) < position, below + step).otherwise(below)
+
+    def number(below: Column) -> Column:
+        return 2 * below + F.get(listed, below).eqNullSafe(position).cast("int")
+
+    return F.when(position.isNotNull(), F.aggregate(steps, F.lit(0), advance, number))
 
 
-def _with_files(version: Version, table: str) -> DataFrame:
-    return version.table(table).withColumn(_FILE, F.col("_metadata.file_path"))
+def _with_files(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_FILE, F.col("_metadata.file_path"))
 
 
 def _file_list(rows: DataFrame) -> list[str]:
     """At most one name per stored file, and so no more than Spark lists to plan the scan."""
-    return [row[_FILE] for row in rows.select(_FILE).distinct().collect()]
+    return [relative_path(row[_FILE]) for row in rows.select(_FILE).distinct().collect()]

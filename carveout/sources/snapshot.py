@@ -1,11 +1,15 @@
 """Opening a snapshot's tables by name, each with the schema it was stored with."""
 
+import hashlib
 from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carveout.errors import PlanError, StorageError
-from carveout.functions.frames import Tables
+from carveout.functions.frames import Tables, union_all
+from carveout.functions.hashing import row_hash
 from carveout.session import concurrently
 from carveout.sources.database import Database
 from carveout.sources.files import FileSystem
@@ -42,6 +46,22 @@ def load_catalog_tables(
     return {n: spark.table(f"{namespace}.`{n}`") for n in _chosen(listed, names, namespace)}
 
 
+def snapshot_identity(tables: Tables) -> str:
+    """A digest of the tables' names and schemas, and of their files' paths, sizes and times.
+
+    No data is read for it, except from a table that isn't backed by files.
+    """
+    parts, spark = [], next(iter(tables.values())).sparkSession
+    files = {name: rows.inputFiles() for name, rows in tables.items()}
+    if paths := sorted({unquote(path) for listed in files.values() for path in listed}):
+        parts.append(spark.read.format("binaryFile").load(paths).drop("content"))
+    parts += [rows for name, rows in tables.items() if not files[name]]
+    hashes = union_all(rows.select(row_hash(rows.schema).alias("hash")) for rows in parts)
+    content = hashes.agg(F.sum(F.col("hash").cast("decimal(28,0)"))).first()[0]
+    layout = sorted((name, rows.schema.simpleString()) for name, rows in tables.items())
+    return hashlib.sha256(f"{layout} {content}".encode()).hexdigest()
+
+
 def table_paths(files: FileSystem, folder: str) -> dict[str, str]:
     """The path of every table in a snapshot folder, by table name."""
     if not files.is_folder(folder):

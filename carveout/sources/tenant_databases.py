@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from carveout.errors import StorageError
 from carveout.functions.columns import column
 from carveout.functions.frames import empty_frame, parameter_frame
+from carveout.operators.joins import size_bound
 from carveout.operators.tenants import check_tenant_count
 from carveout.session import concurrently
 from carveout.sources.database import DRAFT_PREFIX, Database, Draft, Manifest, StoredTable, Version
@@ -22,10 +23,12 @@ from carveout.sources.files import FileSystem
 
 TENANT_ID = "tenant_db"
 
-# A task writes one file per tenant. With more tenants than this the files would be tiny, so rows
-# are first regrouped by tenant; adaptive execution splits a large tenant over many tasks.
+# A task writes one file per tenant, so it is given enough input to fill them. With more tenants
+# than this it would get too much, and rows are regrouped by tenant instead.
+TARGET_FILE_BYTES = 64 * 1024 * 1024
 MAX_FILES_PER_TASK = 64
 
+_MAX_TASKS = 2**31 - 1
 _TENANT_FOLDER = re.compile(rf"{TENANT_ID}=(-?\d+)")
 
 
@@ -36,9 +39,13 @@ class TenantDatabases:
         self.spark = spark
         self.files = FileSystem(spark, path)
         self.path = self.files.qualified(path)
+        self._opened: dict[int, Database] = {}
 
     def database(self, tenant_id: int) -> Database:
-        return Database(self.spark, f"{self.path}/{TENANT_ID}={tenant_id}", self.files)
+        if tenant_id not in self._opened:
+            path = f"{self.path}/{TENANT_ID}={tenant_id}"
+            self._opened[tenant_id] = Database(self.spark, path, self.files)
+        return self._opened[tenant_id]
 
     def tenant_ids(self) -> list[int]:
         """The tenants that have a folder, finished or not."""
@@ -57,7 +64,7 @@ class TenantDatabases:
         return versions
 
     def abandoned_drafts(self) -> list[str]:
-        """What killed runs left behind. It is never read, and can be deleted when no job runs."""
+        """What killed runs left behind and no later one took over. Deleting it is up to the user."""
         folders = [self.path, *(self.database(id_).path for id_ in self.tenant_ids())]
         return [
             f"{folder}/{name}"
@@ -112,11 +119,7 @@ class JointDraft:
 
     def __init__(self, root: TenantDatabases, drafts: Mapping[int, Draft]):
         self.drafts = dict(drafts)
-        self._spark, self._files = root.spark, root.files
-        self._staging = root.files.work_folder(root.path, DRAFT_PREFIX)
-        self._tables: dict[str, tuple[StructType, bool]] = {}
-        self._reports: dict[str, StructType] = {}
-        self._holders: dict[str, set[int]] = {}
+        self._root = root
 
     def __enter__(self) -> "JointDraft":
         return self
@@ -124,59 +127,68 @@ class JointDraft:
     def __exit__(self, *_) -> None:
         self.discard()
 
-    def stage(self, name: str, rows: DataFrame, append: bool = False) -> DataFrame:
-        """Write rows that carry ``TENANT_ID``. The returned frame is valid until ``distribute``."""
-        staged = self._write(f"tables/{name}", rows)
-        self._tables[name] = (rows.drop(TENANT_ID).schema, append)
-        return staged
+    def only(self, tenant_ids: Iterable[int]) -> "JointDraft":
+        """The same drafts, for writing to some of the tenants."""
+        return JointDraft(self._root, {id_: self.drafts[id_] for id_ in tenant_ids})
 
-    def stage_report(self, name: str, rows: DataFrame) -> None:
-        self._write(f"reports/{name}", rows)
-        self._reports[name] = rows.drop(TENANT_ID).schema
+    def table(self, name: str) -> DataFrame:
+        """A table of all the drafts, with ``TENANT_ID``. The frame is valid until ``publish``."""
+        return self._root.scan((draft, draft.stored(name)) for draft in self.drafts.values())
 
-    def distribute(self) -> None:
-        """Move everything staged into the drafts."""
-        concurrently(self._spark, self._fill_draft, self.drafts)
-        self._tables, self._reports = {}, {}
+    def write(self, name: str, rows: DataFrame, append: bool = False) -> None:
+        """Write rows that carry ``TENANT_ID``. Each draft gets its whole share or none of it."""
+        schema = rows.drop(TENANT_ID).schema
 
-    def publish(self, tenant_ids: Iterable[int] | None = None, **facts: Any) -> None:
-        """Publish these tenants' drafts, or all. Each database appears on its own."""
-        self.distribute()
-        tenant_ids = self.drafts if tenant_ids is None else tenant_ids
-        concurrently(self._spark, lambda id_: self.drafts[id_].publish(**facts), tenant_ids)
+        def put(draft: Draft, fill: Callable[[str], None], has_rows: bool) -> None:
+            if has_rows or not (append and name in draft.manifest.tables):
+                draft.put(name, schema, fill, append)
+
+        self._deal(rows, put)
+
+    def write_report(self, name: str, rows: DataFrame) -> None:
+        schema = rows.drop(TENANT_ID).schema
+        self._deal(rows, lambda draft, fill, has_rows: draft.put_report(name, schema, fill))
+
+    def publish(self, **facts: Any) -> None:
+        """Publish all drafts. Each database appears on its own."""
+        concurrently(self._root.spark, lambda draft: draft.publish(**facts), self.drafts.values())
 
     def discard(self) -> None:
-        """Remove whatever was written and not published."""
-        self._staging.discard()
+        """Remove whatever this run started and did not publish."""
         for draft in self.drafts.values():
             draft.discard()
 
-    def _write(self, item: str, rows: DataFrame) -> DataFrame:
-        path = f"{self._staging.path}/{item}"
-        if len(self.drafts) > MAX_FILES_PER_TASK:
-            rows = rows.hint("rebalance", TENANT_ID)
-        rows.write.partitionBy(TENANT_ID).parquet(f"{path}/rows")
-        self._holders[item] = set(_tenant_ids(self._files, f"{path}/rows"))
-        data = rows.drop(TENANT_ID)
-        if self.drafts.keys() - self._holders[item]:
-            data.limit(0).write.parquet(f"{path}/empty")
-        return self._spark.read.schema(_with_tenant_id(data.schema)).parquet(f"{path}/rows")
-
-    def _fill_draft(self, tenant_id: int) -> None:
-        draft = self.drafts[tenant_id]
-        for name, (schema, append) in self._tables.items():
-            item = f"tables/{name}"
-            if tenant_id in self._holders[item] or not (append and name in draft.manifest.tables):
-                draft.put(name, schema, self._filler(item, tenant_id), append)
-        for name, schema in self._reports.items():
-            draft.put_report(name, schema, self._filler(f"reports/{name}", tenant_id))
-
-    def _filler(self, item: str, tenant_id: int) -> Callable[[str], None]:
+    def _deal(self, rows: DataFrame, put: Callable[[Draft, Callable, bool], None]) -> None:
         """A tenant without rows gets a file without rows, so that any reader finds the schema."""
-        path = f"{self._staging.path}/{item}"
-        if tenant_id in self._holders[item]:
-            return lambda target: self._files.move(f"{path}/rows/{TENANT_ID}={tenant_id}", target)
-        return lambda target: self._files.copy(f"{path}/empty", target)
+        files = self._root.files
+        staging = files.work_folder(self._root.path, DRAFT_PREFIX)
+
+        def deliver(tenant_id: int) -> None:
+            share = f"{staging.path}/rows/{TENANT_ID}={tenant_id}"
+
+            def fill(target: str) -> None:
+                if tenant_id not in holders:
+                    files.copy(f"{staging.path}/empty", share)
+                files.move(share, target)
+
+            put(self.drafts[tenant_id], fill, tenant_id in holders)
+
+        try:
+            self._in_full_files(rows).write.partitionBy(TENANT_ID).parquet(f"{staging.path}/rows")
+            holders = set(_tenant_ids(files, f"{staging.path}/rows"))
+            if self.drafts.keys() - holders:
+                rows.drop(TENANT_ID).limit(0).write.parquet(f"{staging.path}/empty")
+            concurrently(self._root.spark, deliver, self.drafts)
+        finally:
+            staging.discard()
+
+    def _in_full_files(self, rows: DataFrame) -> DataFrame:
+        """Merge partitions by the expected size of a file, but keep every core busy."""
+        if len(self.drafts) > MAX_FILES_PER_TASK:
+            return rows.hint("rebalance", TENANT_ID)
+        tasks = size_bound(rows) // (TARGET_FILE_BYTES * max(1, len(self.drafts)))
+        cores = self._root.spark.sparkContext.defaultParallelism
+        return rows.coalesce(min(max(tasks, cores), _MAX_TASKS))
 
 
 def with_tenant_names(rows: DataFrame, names: Mapping[int, str]) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from carveout.errors import StorageError
 from carveout.jobs.extract import revise_for
-from carveout.operators.tenants import Tenant
+from carveout.operators.ownership import Ownership
+from carveout.operators.tenants import Tenant, require_known
 from carveout.sources.database import Database, Draft, Version
 from carveout.sources.files import FileSystem
 
@@ -89,6 +90,7 @@ def start_feed(
 
 def feed_database(
     arrivals: DataFrame,
+    ownership: Ownership,
     tenant: Tenant,
     target: str,
     name: str,
@@ -96,6 +98,7 @@ def feed_database(
     every: str | None = None,
 ) -> StreamingQuery:
     """Let ``change`` apply each micro-batch to a draft of the tenant's database, and publish it."""
+    require_known(ownership.tables, ownership.directory, tenant)
     database = Database(arrivals.sparkSession, target)
 
     def apply(batch: Batch) -> None:

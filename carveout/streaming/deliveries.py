@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carveout.jobs.split import addressed, revise_all
 from carveout.operators.carver import Carver
-from carveout.operators.tenants import Tenant
+from carveout.operators.tenants import Tenant, require_known
 from carveout.sources.database import Draft
 from carveout.sources.tenant_databases import TenantDatabases
 from carveout.streaming.batches import Batch, feed_database, start_feed
@@ -26,7 +26,7 @@ def feed_tenant(
     def append(draft: Draft, batch: DataFrame) -> None:
         draft.append(table, carver.extract(table, tenant, batch))
 
-    return feed_database(arrivals, tenant, target, table, append, every)
+    return feed_database(arrivals, carver.ownership, tenant, target, table, append, every)
 
 
 def feed_all_tenants(
@@ -42,6 +42,8 @@ def feed_all_tenants(
     Each database records its own last batch. After a stop in the middle of publishing, the batch is
     dealt again to those tenants only that don't have it.
     """
+    for tenant in tenants:
+        require_known(carver.tables, carver.plan.directory, tenant)
     databases = TenantDatabases(carver.spark, target)
 
     def route(batch: Batch) -> None:
@@ -50,7 +52,7 @@ def feed_all_tenants(
         if not pending:
             return
         with revise_all(databases, pending) as joint:
-            joint.stage(table, addressed(carver.deal(table, pending, batch.rows)), append=True)
+            joint.write(table, addressed(carver.deal(table, pending, batch.rows)), append=True)
             joint.publish(**batch.facts)
 
     return start_feed(arrivals, databases.path, table, route, every)

@@ -60,7 +60,7 @@ def count_by_day(
             draft, DAILY_COUNTS, "day", partial.withColumns(counts), dict.fromkeys(counts, F.sum)
         )
 
-    return feed_database(arrivals, tenant, target, DAILY_COUNTS, count, every)
+    return feed_database(arrivals, carver.ownership, tenant, target, DAILY_COUNTS, count, every)
 
 
 def judge_headers(
@@ -94,7 +94,7 @@ def judge_headers(
         .where(column(hop.key).isNotNull())
         .select(column(hop.key), column(line_path[0].column))
     )
-    return feed_database(relevant, tenant, target, VERDICTS, judge, every)
+    return feed_database(relevant, ownership, tenant, target, VERDICTS, judge, every)
 
 
 def hold_for_parents(
@@ -132,7 +132,8 @@ def hold_for_parents(
             candidates = candidates.unionByName(draft.read_files(WAITING, held_in))
         remaining = delete_where(lookup(candidates, verdicts, [link]), F.col(_VERDICT) == DROP)
         with materialized(remaining, "remaining") as rows:
-            waits = holds(F.col(_VERDICT) == WAIT)
+            # A held row whose key this batch didn't touch has no verdict here, and waits on.
+            waits = column(link).isNotNull() & ~holds(F.col(_VERDICT) == KEEP)
             draft.append(table, carver.rewrite(table, tenant, rows.where(~waits).drop(_VERDICT)))
             draft.replace_files(WAITING, held_in, rows.where(waits).drop(_VERDICT))
 
@@ -141,18 +142,19 @@ def hold_for_parents(
         children.select(F.struct("*").alias("child")),
         parents.where(hop.where or "true").select(F.struct(*parent_columns).alias("parent")),
     ]
-    return feed_database(union_all(both, fill=True), tenant, target, WAITING, settle, every)
+    arrivals = union_all(both, fill=True)
+    return feed_database(arrivals, carver.ownership, tenant, target, WAITING, settle, every)
 
 
 def _record_verdicts(draft: Draft, link: str, judged: DataFrame, children: DataFrame) -> DataFrame:
-    """Store new parents' verdicts and count new children; return the verdicts on all keys."""
+    """Store new parents' verdicts and count new children; return those that were rewritten."""
     linked = children.select(column(link)).dropna()
     events = [
         judged.withColumn("row_count", F.lit(0)),
         linked.withColumns({"row_count": F.lit(1), "verdict": F.lit(WAIT)}),
     ]
     accumulate(draft, VERDICTS, link, union_all(events), {"row_count": F.sum, "verdict": F.min})
-    return draft.table(VERDICTS).select(column(link), F.col("verdict").alias(_VERDICT))
+    return draft.added(VERDICTS).select(column(link), F.col("verdict").alias(_VERDICT))
 
 
 def _rows_where(condition: Column) -> Column:

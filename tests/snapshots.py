@@ -100,10 +100,9 @@ class Snapshot:
     def __init__(self, path: str):
         self.path = path
         self._duckdb = duckdb.connect()
-        for name in SCHEMAS:
-            stored = Path(path, f"{name}.parquet")
+        for stored in Path(path).glob("*.parquet"):
             files = stored / "*.parquet" if stored.is_dir() else stored
-            self._duckdb.sql(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            self._duckdb.sql(f"CREATE VIEW {stored.stem} AS SELECT * FROM '{files}'")
 
     @classmethod
     def write(cls, folder: Path, tables: Rows) -> "Snapshot":

@@ -1,8 +1,9 @@
+import json
 import logging
 
 import pytest
 
-from carveout import WAREHOUSE_PLAN, Database
+from carveout import WAREHOUSE_PLAN, Database, load_tables
 from carveout.cli import main
 from carveout.plans.serialization import plan_from_json, plan_to_json
 
@@ -56,10 +57,24 @@ def test_a_restored_dump_is_a_source(run, messy, target, tmp_path):
     assert run("references", target) == run("references", messy.path)
 
 
-def test_migrating_twice(run, by_hand, target):
+def test_an_export_can_be_restored(spark, run, by_hand, target, tmp_path):
+    schemas = {name: rows.schema.toDDL() for name, rows in load_tables(spark, by_hand.path).items()}
+    (tmp_path / "schemas.json").write_text(json.dumps(schemas))
+    run("export", by_hand.path, f"{target}-text", "--tenant", "Velmora", "--app-name", "app")
+    run("restore", f"{target}-text", target, "--schemas", str(tmp_path / "schemas.json"))
+    assert Database(spark, target).open().table("shop_orders").count() == 5
+
+
+def test_a_split_that_never_ran_is_not_signed_off(spark, by_hand, target, capsys):
+    assert main(["verify", by_hand.path, target]) == 1
+    assert "shop_orders of 'Rival' is missing" in capsys.readouterr().err
+
+
+def test_migrating_twice(spark, run, by_hand, target):
     command = ("migrate", by_hand.path, target, "--tenant", "Velmora", "--app-name", "app")
     assert ["shop_clients", "1", "2", "3"] in run(*command)
     assert ["shop_clients", "0", "0", "3"] in run(*command)
+    assert spark.read.parquet(f"{target}-delivery/*/shop_clients").count() == 3
 
 
 def test_upgrading_a_split(run, by_hand, target):

@@ -1,12 +1,14 @@
 """Jobs that change a database which already exists."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from carveout import WAREHOUSE_PLAN, Tenant, open_source, split_all_tenants
 from carveout.errors import PlanError, StorageError, TenantError
 from carveout.jobs import upgrade
-from carveout.jobs.copies import hand_over, restore_copy
+from carveout.jobs.copies import hand_over, hand_over_all, restore_copy
 from carveout.jobs.extract import deliver
 from carveout.jobs.increments import append_delivery, catch_up
 from carveout.jobs.migrate import migrate_in_place
@@ -31,19 +33,22 @@ def orders_only(spark, by_hand):
     return open_source(spark, by_hand.path, WAREHOUSE_PLAN.only("shop_orders"))
 
 
-def test_a_migrated_copy_equals_an_extraction(spark, carver, target, tmp_path):
+def test_a_migrated_copy_equals_an_extraction(spark, carver, target, tmp_path, monkeypatch):
     (tenant,) = require_tenants(carver.tables, carver.plan, {"Velmora": "app"})
     restore_copy(spark, carver.tables, target)
     first = {row.table_name: row[1:] for row in migrate_in_place(carver, tenant, target).collect()}
     assert (first["order_records"], first["innersettings"]) == ((1, 4, 8), (0, 2, 3))
 
     migrated = files_in(target)
-    second = migrate_in_place(carver, tenant, target)
+    with monkeypatch.context() as patch:
+        patch.setattr(Draft, "put", lambda *_: pytest.fail("the second run wrote a table"))
+        second = migrate_in_place(carver, tenant, target)
     assert second.where("rows_deleted + rows_updated > 0").isEmpty()
     assert files_in(target) == migrated
     with pytest.raises(TenantError, match="belongs to 'Velmora'"):
         migrate_in_place(carver, Tenant("Rival"), target)
 
+    migrate_in_place(carver, tenant, target, deliver_to=str(tmp_path / "handed"))
     handed = hand_over(spark, target, str(tmp_path / "handed"))
     assert (handed.number, handed.facts["tenant"]) == (1, "Velmora")
     for table, expected in carver.extract_all(tenant).items():
@@ -142,6 +147,14 @@ def test_upgrades_bring_old_and_new_databases_to_one_schema(spark, by_hand, targ
         [("Velmora", 10, False), ("Rival", 20, False), ("Velmora", 11, True)]
     )
 
+    hand_over_all(databases, f"{target}-delivery")
+    for tenant_id, version in databases.published().items():
+        folder = Path(f"{target}-delivery", f"tenant_db={tenant_id}")
+        assert {path.name for path in folder.glob("*/[a-z]*")} == version.manifest.tables.keys()
+        for table in ("shop_clients", "shop_orders"):
+            plain, expected = spark.read.parquet(f"{folder}/*/{table}"), version.table(table)
+            assert (plain.dtypes, bag(plain)) == (expected.dtypes, bag(expected))
+
     upgraded = files_in(target)
     upgrade.upgrade_databases(spark, target, steps)
     with pytest.raises(PlanError, match="no column franchise"):

@@ -98,6 +98,30 @@ def test_totals_for_neighbouring_keys_touch_one_file(spark, setting, monkeypatch
     assert database.open().table("totals").agg(F.count("*"), F.sum("n")).first() == (8100, 8200)
 
 
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+def test_a_small_batch_reads_only_its_own_buckets(spark, setting, monkeypatch, target, key_type):
+    monkeypatch.setattr("carveout.sources.merge.MIN_CLUSTERED_BYTES", 0)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    database = Database(spark, target)
+
+    def add(first: int, stop: int) -> set[str]:
+        keys = spark.range(first, stop).select(F.col("id").cast(key_type), F.lit(1).alias("n"))
+        with database.revise() as draft:
+            accumulate(draft, "totals", "id", keys, {"n": F.sum})
+            return draft.publish().files("totals")
+
+    untouched = add(0, 8000) & add(4000, 4001)
+    assert len(untouched) == 7
+    contents = {file: Path(target, file).read_bytes() for file in untouched}
+    # The other buckets are spoilt on purpose, so that reading any of them would fail.
+    for file in untouched:
+        Path(target, file).write_bytes(b"unreadable")
+    assert untouched <= add(4000, 4001)
+    for file, content in contents.items():
+        Path(target, file).write_bytes(content)
+    assert database.open().table("totals").agg(F.count("*"), F.max("n")).first() == (8000, 3)
+
+
 def test_a_snapshot_is_files_or_folders(spark, tmp_path):
     spark.range(1).toPandas().to_parquet(tmp_path / "file.parquet")
     spark.range(2).write.parquet(str(tmp_path / "suffixed.parquet"))

@@ -37,15 +37,25 @@ def test_each_database_equals_that_tenant_s_own_extraction(outcome, carver):
             assert bag(stored.table(table)) == bag(expected), (tenant.name, table)
 
 
-def test_reports_equal_those_of_a_single_extraction(outcome, carver, tmp_path):
+def assert_reports_equal_single_extractions(outcome, carver, folder: Path) -> None:
     for tenant in outcome.written[:2]:
-        alone = deliver(carver, tenant, str(tmp_path / str(tenant.id)))
+        alone = deliver(carver, tenant, str(folder / str(tenant.id)))
         together = outcome.databases.database(tenant.id).open()
         assert broken_rows(together)
         for report in ("row_counts", "broken_references"):
             assert bag(together.report(report)) == bag(alone.report(report))
 
 
+def test_reports_equal_those_of_a_single_extraction(outcome, carver, tmp_path):
+    assert_reports_equal_single_extractions(outcome, carver, tmp_path)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_references_to_large_parents_give_the_same_report(spark, messy, outcome, target):
+    report = split_all_tenants(spark, messy.path, target).databases.report("broken_references")
+    assert bag(report) == bag(outcome.databases.report("broken_references"))
+
+
 def test_a_database_can_be_carried_off_on_its_own(spark, outcome, tmp_path):
     original = outcome.databases.database(outcome.written[0].id)
     elsewhere = shutil.copytree(original.path.removeprefix("file:"), tmp_path / "with space")
@@ -87,35 +97,75 @@ def test_a_bad_request_is_refused_before_writing(spark, by_hand, target, pairs,
     assert not Path(target).exists()
 
 
-def test_a_repeated_parent_key_is_refused_before_writing(spark, by_hand, target):
-    source = load_tables(spark, by_hand.path)
-    source["shop_orders"] = source["shop_orders"].union(source["shop_orders"].limit(1))
-    with pytest.raises(PlanError, match=r"values repeat in shop_orders\.id;"):
-        split_all_tenants(spark, source, target)
-    assert not Path(target).exists()
+@pytest.mark.usefixtures("no_broadcast")
+def test_keys_that_repeat_under_other_owners_are_split_as_they_are_extracted(spark, messy, tmp_path):
+    plan = WAREHOUSE_PLAN.only("shop_orders", "prescriptions")
+    source = load_tables(spark, messy.path)
+    moved = source["shop_orders"].where("id % 3 = 0").withColumn("id", F.col("id") + 1)
+    source["shop_orders"] = source["shop_orders"].union(moved)
+    outcome = split_all_tenants(spark, source, str(tmp_path / "all"), plan=plan)
+    assert_reports_equal_single_extractions(outcome, open_source(spark, source, plan), tmp_path)
 
 
-def test_a_killed_split_is_resumed(spark, messy, carver, target):
+def test_a_killed_split_is_resumed(spark, messy, carver, outcome, target):
     databases = TenantDatabases(spark, target)
     tenants, _ = choose_tenants(carver)
     killed = SplitRun(carver, databases, tenants)
-    killed.write()
-    killed.publish(tenants[:2])
+    killed.write(tenants[:-1], carver.outputs[:5])
+    killed.finish(tenants[:2])
+    SplitRun(carver, databases, tenants[2:]).write(tenants[3:], carver.outputs[3:8])
     assert list(databases.published()) == [tenant.id for tenant in tenants[:2]]
+    assert len(databases.abandoned_drafts()) == len(tenants[2:])
     finished_files = files_in(databases.database(tenants[0].id).path)
 
     resumed = split_all_tenants(spark, messy.path, target)
     assert (resumed.already_finished, resumed.written) == (tuple(tenants[:2]), tuple(tenants[2:]))
     assert files_in(databases.database(tenants[0].id).path) == finished_files
-    assert values(split_progress(databases), "finished_in_run") == [1, 1] + [2] * len(tenants[2:])
+    assert values(split_progress(databases), "finished_in_run") == [1, 1] + [3] * len(tenants[2:])
     assert set(values(verify_split(carver, databases), "intact")) == {True}
-    assert len(databases.abandoned_drafts()) == 1 + len(tenants[2:])
+    for report in ("row_counts", "broken_references"):
+        assert bag(databases.report(report)) == bag(outcome.databases.report(report))
+    assert not databases.abandoned_drafts()
 
     all_files = files_in(target)
     assert not split_all_tenants(spark, messy.path, target).written
     assert files_in(target) == all_files
 
 
+def test_a_split_is_not_continued_from_another_snapshot(spark, tmp_path, target):
+    plan, tables = WAREHOUSE_PLAN.only("shop_orders"), edge_cases()
+    source = Snapshot.write(tmp_path / "source", tables).path
+    split_all_tenants(spark, source, target, {"Velmora": "v"}, plan)
+    split_all_tenants(spark, source, f"{target}-named", {"Velmora": "v"}, plan, "monday")
+    before = files_in(target)
+
+    Snapshot.write(tmp_path / "source", {**tables, "shop_orders": tables["shop_orders"][::-1]})
+    with pytest.raises(StorageError, match="another snapshot"):
+        split_all_tenants(spark, source, target, {"Rival": "r"}, plan)
+    assert files_in(target) == before
+    assert split_all_tenants(spark, source, f"{target}-named", {"Rival": "r"}, plan, "monday").written
+
+
+def test_verification_reports_missing_databases_and_writes_nothing(spark, by_hand, target):
+    carver = open_source(spark, by_hand.path, WAREHOUSE_PLAN.only("shop_orders", "price_rules"))
+    databases, (tenants, _) = TenantDatabases(spark, target), choose_tenants(carver)
+    assert bag(verify_split(carver, databases).select("missing", "intact")) == {(True, False): 6}
+    assert not Path(target).exists()
+
+    SplitRun(carver, databases, tenants).finish(tenants[:2])
+    before = files_in(target)
+    failed = verify_split(carver, databases).where("NOT intact").select("tenant", "missing")
+    assert bag(failed) == {("Supplier", True): 2}
+    assert files_in(target) == before
+
+
+def test_many_small_partitions_do_not_become_as_many_files(spark, messy, target):
+    cores, source = spark.sparkContext.defaultParallelism, load_tables(spark, messy.path)
+    source["order_records"] = source["order_records"].repartition(5 * cores)
+    records = splitting.split_order_history(spark, source, target)
+    assert len(records.inputFiles()) <= cores * len(TenantDatabases(spark, target).published())
+
+
 def test_verification_notices_lost_doubled_and_altered_rows(spark, messy, target):
     plan = WAREHOUSE_PLAN.only("shop_orders", "order_records")
     databases = split_all_tenants(spark, messy.path, target, plan=plan).databases

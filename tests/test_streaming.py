@@ -1,6 +1,7 @@
 """The feeds across several batches, restarts and crashes."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -58,6 +59,7 @@ def test_a_crash_neither_loses_nor_doubles_rows(
     spark, messy, tmp_path, target, monkeypatch, name, streamed, published
 ):
     feed, statement = getattr(feeds, name), getattr(feeds, f"{name.upper()}_SQL")
+    feed = feed if name == "stream_route_records" else partial(feed, tenant="Velmora")
     inbox, publish, attempts = Inbox(messy, tmp_path / "inbox", streamed), Draft.publish, []
 
     def crash(draft, **facts):
@@ -78,10 +80,10 @@ def test_a_crash_neither_loses_nor_doubles_rows(
 
 
 def test_a_feed_that_has_lost_its_progress_is_refused(spark, by_hand, tmp_path, target):
-    feeds.stream_extract_order_history(spark, by_hand.path, target=target)
+    feeds.stream_extract_order_history(spark, by_hand.path, "Velmora", target)
     copy = hand_over(spark, target, str(tmp_path / "copy")).database
     with pytest.raises(Exception, match="that progress is gone"):
-        feeds.stream_extract_order_history(spark, by_hand.path, target=copy.path)
+        feeds.stream_extract_order_history(spark, by_hand.path, "Velmora", copy.path)
     assert copy.open().number == 1
 
 
@@ -90,7 +92,7 @@ def test_a_repricing_is_withdrawn_for_good(spark, by_hand, tmp_path, target):
     for department in (10, 20, 10):
         line = (72, "reevaluationgoods", department)
         inbox.add("stock_lines", arrow_table("stock_lines", [line]))
-        verdicts += feeds.stream_repricing_verdicts(spark, inbox.path, target=target).collect()
+        verdicts += feeds.stream_repricing_verdicts(spark, inbox.path, "Velmora", target).collect()
     assert verdicts == [(72, 1, 0, "keep"), (72, 2, 1, "drop"), (72, 3, 1, "drop")]
 
 
@@ -99,7 +101,7 @@ def test_records_are_held_until_their_order_comes(spark, messy, tmp_path, target
 
     def after_arrival_of(table: str):
         inbox.add(table, pq.read_table(f"{messy.path}/{table}.parquet"))
-        verdicts = feeds.stream_late_parents(spark, inbox.path, target=target)
+        verdicts = feeds.stream_late_parents(spark, inbox.path, "Velmora", target)
         return set(values(verdicts, "verdict")), Database(spark, target).open()
 
     def records(condition: str):
