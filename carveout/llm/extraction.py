@@ -64,9 +64,9 @@ def extract_main_text(pages: DataFrame, pages_per_array: int = PAGES_PER_ARRAY)
     The text is the kept blocks in page order, one per line. ``repeated_blocks`` counts the blocks
     removed as boilerplate, and ``marked_blocks`` those that the markup check removed afterwards.
 
-    Null, empty and broken HTML give whatever text can be read, or an empty one. Pages without a
-    host in their URL count as one host. Rows are pages, whatever their id: repeated rows are copies
-    and each keeps its article. Other columns are ignored.
+    HTML of any length is read whole. Null, empty and broken HTML give whatever text can be read,
+    or an empty one. Pages without a host in their URL count as one host. Rows are pages, whatever
+    their id: repeated rows are copies and each keeps its article. Other columns are ignored.
 
     Args:
         pages_per_array: How many pages share a suffix array. The result doesn't depend on it as
@@ -82,9 +82,9 @@ def extract_main_text(pages: DataFrame, pages_per_array: int = PAGES_PER_ARRAY)
     )
     divided = broadcast_if_small(store(sizes.where(F.col("arrays") > 1), "hosts"))
     blocks = per_text(pages.sparkSession, _parse, BLOCKS_TYPE, F.col("html"))
-    draw = F.xxhash64("page_id", "url", "html")
+    draw = F.xxhash64("page_id", "url", "html").alias("part")
     parts = (
-        pages.select("page_id", "url", host.alias("host"), blocks.alias("blocks"), draw.alias("part"))
+        pages.select("page_id", "url", host.alias("host"), blocks.alias("blocks"), draw)
         .join(divided, "host", "left")
         .withColumn("arrays", F.coalesce("arrays", F.lit(1)))
         .withColumn("part", F.pmod("part", "arrays"))

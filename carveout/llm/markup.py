@@ -8,7 +8,7 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 # Elements by their part in a page: never shown as text, without content, page furniture, the boxes
-# of a layout, headings, and all that start a new block.
+# of a layout, those that may wrap a whole page, headings, and all that start a new block.
 HIDDEN = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea "
     "title video".split()
@@ -16,10 +16,11 @@ HIDDEN = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE = frozenset("aside dialog footer form menu nav".split())
 LAYOUT = frozenset("article body div main td".split())
+WRAPPERS = frozenset("div form section".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = (FURNITURE | LAYOUT | HEADINGS).union(
-    "address blockquote br caption center dd details dl dt fieldset figcaption figure header hgroup "
-    "hr legend li ol p pre section summary table th tr ul".split()
+    "address blockquote br caption center dd details dl dt fieldset figcaption figure header "
+    "hgroup hr legend li ol p pre section summary table th tr ul".split()
 )
 
 # The open elements that a start tag ends, since their end tags are optional.
@@ -32,15 +33,16 @@ ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that mark furniture; that do so only outside an article; and that
-# show a name to be about the content instead, as in "has-sidebar" or "tag-cookies".
+# Words in a class, id or role that mark furniture; that mark a header; that make a header the
+# article's own; and that show a name to be about the content, as in "has-sidebar" or "tag-cookies".
 FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment "
     "comments complementary consent contentinfo cookie cookies dialog footer menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar social "
-    "sponsor sponsored subscribe".split()
+    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
+    "social sponsor sponsored subscribe".split()
 )
 HEADER_WORDS = frozenset("header masthead topbar".split())
+ARTICLE_WORDS = frozenset("article content entry post story".split())
 QUALIFIERS = frozenset("category has no tag with without".split())
 
 BLOCKS_TYPE = (
@@ -88,6 +90,7 @@ class _Element:
     depth: int = 0
     slot: int = 0
     hidden: bool = False
+    marked: bool = False
     furniture: bool = False
     in_article: bool = False
 
@@ -111,7 +114,7 @@ class _Reader(HTMLParser):
         while is_block and self._boxes[-1].tag in ("p", *ENDED_BY.get(tag, ())):
             self.handle_endtag(self._boxes[-1].tag)
         box, attributes = self._boxes[-1], dict(attrs)
-        marked = _is_furniture(tag, attributes, box.in_article)
+        marked = _is_furniture(tag, attributes, box.in_article, self._open_tags["main"] > 0)
         hidden = self._open[-1].hidden or _is_hidden(tag, attributes) or (marked and not is_block)
         element = _Element(tag, box, box.depth + 1, hidden=hidden)
         self._open.append(element)
@@ -119,7 +122,7 @@ class _Reader(HTMLParser):
         if is_block:
             name = f"{tag}.{_NUMBERS.sub('', attributes.get('class') or '')}"
             element.slot = zlib.crc32(name.encode(), box.slot)
-            element.furniture = tag != "main" and (marked or box.furniture)
+            element.marked = marked
             element.in_article = tag == "article" or box.in_article
             self._boxes.append(element)
             self._all_boxes.append(element)
@@ -149,12 +152,29 @@ class _Reader(HTMLParser):
 
     def blocks(self) -> list[Block]:
         self._end_block()
-        nearness = self._nearness()
+        wrappers = self._wrappers()
+        for box in self._all_boxes[1:]:
+            own = box.marked and box not in wrappers
+            box.furniture = box.tag != "main" and (own or box.parent.furniture)
+        near = self._nearness()
         return [
-            Block(text, at.slot, at.furniture, at.in_article, at.tag in HEADINGS, link, nearness[at])
+            Block(text, at.slot, at.furniture, at.in_article, at.tag in HEADINGS, link, near[at])
             for text, at, link in self._found
         ]
 
+    def _wrappers(self) -> set[_Element]:
+        """Boxes around a top heading and most of the text, which are no furniture by any name."""
+        sizes: Counter[_Element] = Counter()
+        for text, box, link in self._found:
+            sizes[box] += 0 if link else len(text)
+        titled = {box for _, box, _ in self._found if box.tag == "h1"}
+        for box in self._all_boxes[:0:-1]:
+            sizes[box.parent] += sizes[box]
+            if box in titled:
+                titled.add(box.parent)
+        half = sizes[self._all_boxes[0]] / 2
+        return {box for box in titled if box.tag in WRAPPERS and sizes[box] > half}
+
     def _nearness(self) -> dict[_Element | None, int]:
         """The headline is the longest top heading, or else the first of the second level."""
         headings = [(text, at) for text, at, _ in self._found if not at.furniture]
@@ -175,15 +195,14 @@ def _is_hidden(tag: str, attributes: dict) -> bool:
     return tag in HIDDEN or "hidden" in attributes or bool(style and _INVISIBLE.search(style))
 
 
-def _is_furniture(tag: str, attributes: dict, in_article: bool) -> bool:
-    """An article inside an article is a comment, and a header outside one is the site's."""
-    if tag in FURNITURE or tag == ("article" if in_article else "header"):
+def _is_furniture(tag: str, attributes: dict, in_article: bool, in_main: bool) -> bool:
+    """An article inside an article is a comment, and a header outside the content is the site's."""
+    if tag in FURNITURE or (tag == "article" and in_article):
         return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
-    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
-        words = {word.lower() for word in _NAME_WORDS.findall(name)}
-        named = words & FURNITURE_WORDS or (not in_article and words & HEADER_WORDS)
-        if named and not words & QUALIFIERS:
-            return True
-    return False
+    words = {tag}
+    if attributes and tag not in ("html", "body", "main"):
+        for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
+            own = {word.lower() for word in _NAME_WORDS.findall(name)}
+            words |= set() if own & QUALIFIERS else own
+    in_content = in_article or in_main or words & ARTICLE_WORDS
+    return bool(words & FURNITURE_WORDS or (words & HEADER_WORDS and not in_content))

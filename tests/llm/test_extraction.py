@@ -18,7 +18,8 @@ PAGES = "page_id bigint, url string, html string"
 FLAT = "<body><p>{menu}<p>{advert}<h1>{title}</h1>{body}<p>{notice}</body>"
 BOXED = (
     '<div class="a"><a href="/">{menu}</a></div><div class="b">{advert}</div>'
-    '<div class="c"><h1>{title}</h1>{body}<p>{notice}</p></div><div class="d"><p>{comment}</p></div>'
+    '<div class="c"><h1>{title}</h1>{body}<p>{notice}</p></div>'
+    '<div class="d"><p>{comment}</p></div>'
 )
 DECLARED = (
     '<nav>{menu}</nav><div class="top-ad">{advert}</div><article><header><h1>{title}</h1></header>'
@@ -91,7 +92,7 @@ def test_repetition_alone_removes_the_template(frame):
 
 def test_rotating_adverts_notices_and_comments_go_but_republished_articles_stay(frame):
     boxed, declared = site(BOXED, 30, adverts=6), site(DECLARED, 20, adverts=20)
-    extracted(frame, {"boxed.example": boxed + boxed[:3], "declared.example": declared + declared[:3]})
+    extracted(frame, {"a.example": boxed + boxed[:3], "b.example": declared + declared[:3]})
 
 
 def test_text_repeated_only_across_hosts_or_within_a_page_stays(frame):
@@ -100,9 +101,21 @@ def test_text_repeated_only_across_hosts_or_within_a_page_stays(frame):
     extracted(frame, {f"host{n}.example": [page] for n in range(6)})
 
 
+def test_a_lone_page_is_judged_by_its_markup(frame):
+    article = '<div class="post-header"><h1>{title}</h1></div>{body}'
+    templates = [
+        f'<form><div class="header">{{menu}}</div>{article}<footer>{{notice}}</footer></form>',
+        f'<div class="sidebar-layout">{article}<div class="sidebar">{{advert}}</div></div>',
+        '<header><h1>Site</h1></header><main><header><h1>{title}</h1></header>{body}</main>',
+        f'<ul><li><a href="/">{{menu}}</a></ul><div>{article}</div><div>{{comment}}</div>',
+    ]
+    extracted(frame, {f"lone{n}.example": site(html, 1) for n, html in enumerate(templates)})
+
+
 def test_dividing_a_host_changes_nothing(frame):
     hosts = {"large.example": site(BOXED, 700, adverts=40)}
-    assert extracted(frame, hosts, pages_per_array=150) == extracted(frame, hosts, pages_per_array=700)
+    divided, whole = (extracted(frame, hosts, pages_per_array=pages) for pages in (150, 700))
+    assert divided == whole
 
 
 def test_pages_are_parsed_and_shuffled_once(spark, frame, target):
