@@ -13,7 +13,8 @@
 ``sharding``        Shards of near-equal size, from a minimax contiguous partition
 ==================  ==========================================================================
 
-Documents are frames with a whole-number ``doc_id`` and a ``text``. An operator may read its input
-several times, so pass a stored table or a deterministic plan. Nothing else in the library depends
-on this package.
+Documents are frames with a whole-number ``doc_id`` and a ``text``. Every operator takes texts of
+any length whole, and gives no rows for an empty table; its docstring says what becomes of nulls,
+ties, repeated rows and further columns. An operator may read its input several times, so pass a
+stored table or a deterministic plan. Nothing else in the library depends on this package.
 """

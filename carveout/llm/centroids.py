@@ -48,7 +48,7 @@ class CentroidGraph:
         return cls(centroids, _link(centroids), radius)
 
     def nearest(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``width`` nearest centroids that a beam search finds per point, and their distances."""
+        """Per point, the ``width`` nearest centroids that a beam search finds, with distances."""
         width = min(width, len(self.centroids))
         cells = max(len(self.centroids), width * GRAPH_DEGREE * 8)
         found = [self._walk(block, width) for block in _blocks(points, cells)]

@@ -39,7 +39,7 @@ _PADDING = 0
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The network's weights. All filters are stored at the widest width, with zeros beyond theirs."""
+    """The network's weights. Narrow filters are stored at the widest width, padded with zeros."""
 
     languages: tuple[str, ...]
     embedding: np.ndarray

@@ -51,7 +51,7 @@ class Probing:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``postings`` has every usable ``vec_id`` with its ``embedding`` and ``lists``, nearest first."""
+    """``postings`` has each ``vec_id`` with its ``embedding`` and its ``lists``, nearest first."""
 
     postings: DataFrame
     graph: Broadcast | None
@@ -254,7 +254,8 @@ def _best_hits(queries: pa.Table, vectors: pa.Table | pa.RecordBatch, k: int) ->
     order = np.lexsort((ids[vector], -scores, query))
     counts = np.bincount(query, minlength=len(query_ids))
     order = order[spread(counts)[1] < k]
-    hits = pa.StructArray.from_arrays([0 - scores[order], ids[vector[order]]], ["negated", "vec_id"])
+    fields = {"negated": 0 - scores[order], "vec_id": ids[vector[order]]}
+    hits = pa.record_batch(fields).to_struct_array()
     bounds = pa.array(bounds_of(np.minimum(counts, k)), pa.int32())
     return pa.table({"query_id": query_ids, "hits": pa.ListArray.from_arrays(bounds, hits)})
 
@@ -262,7 +263,7 @@ def _best_hits(queries: pa.Table, vectors: pa.Table | pa.RecordBatch, k: int) ->
 def _shortlist(
     queries: np.ndarray, vectors: np.ndarray, allowed: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that may be among the best ``k``, given that a matrix product rounds its own way."""
+    """The pairs that may be among the best ``k``, allowing for the rounding of a matrix product."""
     rough = np.where(allowed, queries @ vectors.T, -np.inf)
     last = max(0, len(vectors) - k)
     slack = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max()

@@ -78,7 +78,8 @@ WITH split AS (
     SELECT DISTINCT doc_id, unnest(range(start, start + 20)) AS place FROM repeats
 ), kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
-    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place FROM split)
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place
+          FROM split)
     ANTI JOIN removed USING (doc_id, place)
     GROUP BY doc_id
 )
@@ -116,7 +117,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in one of 16 shards of near-equal bytes, with a checksum of its text."""
+    """Every document's place in one of 16 shards of near-equal bytes, and its checksum."""
     checksum = F.zeroifnull(F.crc32(F.col("text").cast("binary")))
     documents = read_table(spark, folder, "documents").withColumn("text_crc32", checksum)
     return assign_shards(documents, SHARDS).select(

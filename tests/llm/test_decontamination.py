@@ -42,7 +42,8 @@ def planted() -> tuple[list[tuple], list[tuple]]:
 
 
 @pytest.mark.parametrize(("threshold", "broadcast_bytes"), [(0.8, 10**9), (0.8, 0), (0.4, 10**9)])
-def test_leaks_match_brute_force(frame, planted, monkeypatch, no_broadcast, threshold, broadcast_bytes):
+@pytest.mark.usefixtures("no_broadcast")
+def test_leaks_match_brute_force(frame, planted, monkeypatch, threshold, broadcast_bytes):
     monkeypatch.setattr(cluster, "MAX_BROADCAST_BYTES", broadcast_bytes)
     documents, items = planted
     leaks = find_leaks(frame(documents, DOCUMENTS), frame(items, BENCHMARK), 5, threshold)

@@ -64,7 +64,8 @@ def test_a_balanced_sample_is_bounded_and_keeps_rare_classes_whole(spark):
 def test_components_are_whole_however_the_edges_are_dealt(frame, edges_per_task):
     nodes = random.Random(1).sample(range(-1000, 1000), 330)
     path, star, ring = nodes[:200], nodes[200:300], nodes[300:]
-    edges = [*zip(path, path[1:]), *((star[0], leaf) for leaf in star), *zip(ring, np.roll(ring, 1))]
+    edges = [*zip(path, path[1:]), *zip(ring, np.roll(ring, 1))]
+    edges += [(star[0], leaf) for leaf in star]
     roots = connected_components(frame(edges + edges[:9], "a bigint, b bigint"), edges_per_task)
     assert bag(roots) == bag(
         (node, min(part)) for part in (path, star, ring) for node in part if node != min(part)

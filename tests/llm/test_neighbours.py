@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from carveout.llm import neighbours
 from carveout.llm.centroids import CentroidGraph, unit
 from carveout.llm.neighbours import build_index
-from tests.compare import bag
 
 VECTORS = "vec_id bigint, embedding array<float>"
 
@@ -76,9 +75,11 @@ def test_unusable_rows_take_no_part_and_few_candidates_all_come_back(frame, clut
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0]]
     odd = [*enumerate(unusable, 10), (None, [5.0, 5.0]), usable[0], (2, [9.0, 9.0])]
     rows = cluttered(frame(usable + odd, VECTORS))
-    assert bag(build_index(rows).search(rows)) == bag(
-        [(1, 1, 2, 0.0), (1, 2, 3, -3.0), (2, 1, 3, 2.0), (2, 2, 1, 0.0), (3, 1, 2, 2.0), (3, 2, 1, -3.0)]
-    )
+    assert hits_by_query(build_index(rows).search(rows)) == {
+        1: [(2, 0.0), (3, -3.0)],
+        2: [(3, 2.0), (1, 0.0)],
+        3: [(2, 2.0), (1, -3.0)],
+    }
 
 
 @pytest.mark.parametrize("rows", [[], [(1, [1.0, 2.0])]])

@@ -25,20 +25,17 @@ def histogram(lengths: list[int], capacity: int = CAPACITY) -> np.ndarray:
 
 
 def packed_lengths(batches: list[Batch]) -> list[int]:
-    return [n for batch in batches for n, copies in batch.contents for _ in range(copies * batch.bins)]
+    return [n for b in batches for n, copies in b.contents for _ in range(copies * b.bins)]
 
 
 @cache
 def fewest_bins(lengths: tuple[int, ...], room: int = 0) -> int:
     """By trying every order of filling the bins."""
-    return min(
-        (
-            (length > room)
-            + fewest_bins(lengths[:at] + lengths[at + 1 :], (CAPACITY, room)[length <= room] - length)
-            for at, length in enumerate(lengths)
-        ),
-        default=0,
-    )
+    outcomes = []
+    for at, length in enumerate(lengths):
+        rest, opens = lengths[:at] + lengths[at + 1 :], length > room
+        outcomes.append(opens + fewest_bins(rest, (CAPACITY if opens else room) - length))
+    return min(outcomes, default=0)
 
 
 @settings(deadline=None, max_examples=300)
@@ -78,8 +75,9 @@ def test_remembered_words_give_the_tokenizers_own_ids(monkeypatch, name, by_word
     encoder, rng = tokens.Encoder(tokenizer.to_str()), random.Random(1)
     parts = [*"ab Z9'.Σé\u0301\u00a0\u2003\x1c\x85\0 \t\n\v\f\r😀", "'s", "<|endoftext|>"]
     assert encoder.by_word is by_word
-    for _ in range(20):
+    for call in range(20):
         texts = ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(30)]
+        texts += [f"x^{call} ^"] * (call % 2)
         encoded = encoder([text.encode() for text in texts])
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [
             tokenizer.encode(text, add_special_tokens=False).ids for text in texts

@@ -44,12 +44,14 @@ def test_groups_stay_whole_and_slots_are_gapless(frame, cluttered):
     rng = random.Random(1)
     rows = [(n, sentence(rng, rng.randint(1, 90)) if n % 3 else "é copy") for n in range(600)]
     assigned = assign_shards(cluttered(frame(rows + ODD_ROWS, DOCUMENTS)), 16)
-    assert not any(word in physical_plan(assigned) for word in ("Python", "Arrow", "SinglePartition"))
+    plan = physical_plan(assigned)
+    assert not any(word in plan for word in ("Python", "Arrow", "SinglePartition"))
     placed = assigned.collect()
     assert bag((row.doc_id, row.text, row.size, row.key) for row in placed) == bag(
         (doc_id, text, len((text or "").encode()) + 1, "extra") for doc_id, text in rows + ODD_ROWS
     )
-    assert len({(row.text or "", row.shard) for row in placed}) == len({r.text or "" for r in placed})
+    homes = {(row.text or "", row.shard) for row in placed}
+    assert len(homes) == len(dict(homes))
     for shard in range(16):
         slots = sorted(row.slot for row in placed if row.shard == shard)
         assert slots and slots == list(range(len(slots)))

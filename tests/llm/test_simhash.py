@@ -85,7 +85,7 @@ def test_groups_match_brute_force(frame, corpus, cluttered, no_broadcast):
 def test_one_row_of_each_group_stays(frame, corpus, cluttered):
     documents = cluttered(frame(corpus, DOCUMENTS))
     kept = drop_near_duplicates(documents)
-    expected = {row for row, (doc_id, _, lowest) in zip(corpus, brute_force(corpus)) if doc_id == lowest}
+    expected = {row for row, (_, _, lowest) in zip(corpus, brute_force(corpus)) if row[0] == lowest}
     assert kept.columns == documents.columns
     assert bag(kept.select("doc_id", "text", "key")) == bag((*row, "extra") for row in expected)
 

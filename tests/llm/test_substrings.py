@@ -28,7 +28,8 @@ def brute_force(rows: list[tuple], width: int) -> list[tuple]:
 
 
 def outcome(cut) -> list[tuple]:
-    return [(r.doc_id, r.n_words, r.n_removed, (r.text or "").encode().split()) for r in cut.collect()]
+    rows = cut.collect()
+    return [(r.doc_id, r.n_words, r.n_removed, (r.text or "").encode().split()) for r in rows]
 
 
 @pytest.mark.parametrize("period", range(1, 40))
@@ -52,7 +53,8 @@ def test_a_window_is_found_at_every_pair_of_alignments_and_a_shorter_match_never
 @pytest.mark.parametrize(("width", "period"), [(20, 13), (20, 20), (6, 3), (1, 1)])
 def test_messy_corpus_matches_brute_force(frame, cluttered, no_broadcast, width, period):
     rng = random.Random(period)
-    passages = [words(rng, rng.randint(5, 70)) for _ in range(12)] + [["echo"] * 45, ["a", "b"] * 30]
+    passages = [words(rng, rng.randint(5, 70)) for _ in range(12)]
+    passages += [["echo"] * 45, ["a", "b"] * 30]
     rows = list(ODD_ROWS)
     for doc_id in rng.sample(range(-(2**40), 2**40), 150):
         parts = [rng.choice([*passages, words(rng, 30)])[rng.randint(0, 4) :] for _ in range(4)]
