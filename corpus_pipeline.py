@@ -2,7 +2,9 @@
 
 Each stage takes the session, all documents that the stage before it kept, and the corpus folder.
 Its result is written as Parquet under ``spark.checkpoint.dir`` and read again by the next, so a
-lost executor never costs more than part of one stage. All stages but the last return documents.
+lost executor never costs more than part of one stage. All stages but the last return documents,
+with exactly the columns that came in, whatever their names. Texts of any length are taken whole,
+and an empty table gives an empty result. Of repeated rows, the second stage keeps one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +61,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, their checksum, and its place in a sequence."""
+    """One row per piece of a document: its token ids, their checksum, and its place.
+
+    A null or empty text is one piece that holds the end id alone.
+    """
     return pack_documents(docs, tokenizer_file()).select(
         "doc_id",
         "piece",
