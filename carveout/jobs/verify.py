@@ -14,7 +14,7 @@ from carveout.sources.tenant_databases import TENANT_ID, TenantDatabases, with_t
 
 
 def verify_split(carver: Carver, databases: TenantDatabases) -> DataFrame:
-    """Check that every tenant has a database with exactly what the source gives it. Nothing is written.
+    """Check, without writing, that every tenant has a database with just what the source gives it.
 
     The tenants are all that any run of the split was to serve or, if no run is on record, all that
     the source can serve. Tables are compared by their row count and the sum of their rows' hashes,

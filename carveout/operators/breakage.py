@@ -61,7 +61,8 @@ def _suspects(carver: Carver, references: Sequence[Reference]) -> DataFrame:
     def holders(parent: tuple[str, str]) -> OwnerIndex:
         table, key = parent
         holder = F.coalesce(OWNER, F.lit(EVERYONE)).alias(OWNER)
-        return carver.ownership.index(carver.receivers(table).select(column(key).alias(KEY), holder))
+        keys = carver.receivers(table).select(column(key).alias(KEY), holder)
+        return carver.ownership.index(keys)
 
     parents = list(dict.fromkeys((link.parent, link.key) for link in references))
     indexes = dict(zip(parents, concurrently(carver.spark, holders, parents)))

@@ -99,7 +99,7 @@ class Ownership:
         return self._once(self._prepare_foreign_keys, _from_anywhere(path), tenant)
 
     def index(self, pairs: DataFrame) -> OwnerIndex:
-        """An index of any ``KEY`` whose ``OWNER`` is one of this snapshot's tenants or a stand-in."""
+        """An index of any ``KEY`` whose ``OWNER`` is a tenant of this snapshot or a stand-in."""
         return OwnerIndex(pairs, lambda: self._once(self._list_names))
 
     def claims(self, rows: DataFrame, path: Path, sample: Sample = True) -> DataFrame:
@@ -136,7 +136,7 @@ class Ownership:
         return claimed.select(*map(column, by), OWNER, CONTESTED, ROWS, *map(column, sums))
 
     def _once(self, compute: Callable[..., Result], *arguments: Hashable) -> Result:
-        """Only callers of the same result wait for each other, so indexes are built side by side."""
+        """Only callers of one result wait for each other, so indexes are built side by side."""
         request = (compute.__name__, *arguments)
         with self._guard:
             lock = self._locks[request]

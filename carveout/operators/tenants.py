@@ -124,7 +124,9 @@ def require_tenants(tables: Tables, plan: SplitPlan, targets: Targets) -> list[T
     return [replace(found[name], app_name=app_name) for name, app_name in app_names.items()]
 
 
-def require_known(tables: Tables, directory: Directory, tenant: Tenant, typed: bool = False) -> None:
+def require_known(
+    tables: Tables, directory: Directory, tenant: Tenant, typed: bool = False
+) -> None:
     """Refuse a tenant that the directory doesn't list. Every job calls this before it writes.
 
     A tenant that has its id has been looked up already.

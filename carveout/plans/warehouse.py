@@ -151,5 +151,5 @@ FULL_WAREHOUSE_PLAN = replace(
 
 
 def plan_for(tables: Iterable[str]) -> SplitPlan:
-    """The full plan if the source has any of its further tables, which would else go to everyone."""
+    """The full plan if the source has any of its further tables, lest those go to everyone."""
     return FULL_WAREHOUSE_PLAN if _SIDE_RULES.keys() & set(tables) else WAREHOUSE_PLAN

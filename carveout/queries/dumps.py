@@ -18,7 +18,7 @@ def export_tenant_dump(
     target: str | None = None,
     app_name: str | None = None,
 ) -> DataFrame:
-    """Write the tenant's tables as a plain dump, and read back every data ``line`` with its table."""
+    """Write the tenant's tables as a plain dump, and read back each table's data lines."""
     tables, plan = whole_database(spark, source, target)
     names = named(tenant, target), named(app_name, target, APP_NAME)
     folder = target or f"{scratch_folder(spark, 'output')}/dump"

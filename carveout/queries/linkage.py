@@ -38,7 +38,7 @@ def cascade_prune(spark: SparkSession, source: Source, tenant: str = TENANT) ->
     foreign = ownership.foreign_keys(VIA_ORDER, tenant)
 
     others = prune(orders.dropna(subset="prescription_id"), ownership, _BY_DEPARTMENT, tenant)
-    links = lookup(others, written_at, {"prescription_id": "id"}, "inner")
+    links = lookup(others, written_at, {"prescription_id": "id"}, "inner", sample=orders)
     ends = chain_ends(links.select(F.col("id").alias("node"), F.col("order_id").alias("next")))
     dependent = lookup(ends, foreign, {"end": KEY}, "semi").select(
         F.col("node").alias(KEY), (2 * F.col("distance")).alias("depth")

@@ -91,14 +91,16 @@ attempts AS (
     FROM (VALUES (1, 'VELMORA'), (2, 'Quillabe'), (3, {THE_TENANT})) asked(run_number, tenant)
     LEFT JOIN tenants USING (tenant)),
 copied AS (
-    SELECT 'shop_clients' AS table_name, if(id = 1000000002, NULL, owner) AS owner FROM owned_clients
+    SELECT 'shop_clients' AS table_name, if(id = 1000000002, NULL, owner) AS owner
+    FROM owned_clients
     UNION ALL SELECT 'shop_orders', owner FROM owned_orders
     UNION ALL SELECT 'order_records', owner FROM owned_records),
 migrated AS (SELECT run_number, tenant FROM attempts WHERE status = 'ok')
 SELECT a.run_number, t.table_name, a.tenant, a.status,
        (SELECT count(*) FROM copied c
         WHERE c.table_name = t.table_name AND NOT EXISTS (
-            FROM migrated m WHERE m.run_number <= a.run_number AND m.tenant <> c.owner)) AS rows_left
+            FROM migrated m WHERE m.run_number <= a.run_number AND m.tenant <> c.owner)
+       ) AS rows_left
 FROM attempts a, (SELECT unnest({list(MIGRATED)}) AS table_name) t
 """
 

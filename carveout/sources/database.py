@@ -83,7 +83,7 @@ class Database:
         self._last_seen = 0
 
     def latest(self) -> "Version | None":
-        """The newest published version, if there is one. Versions are listed only the first time."""
+        """The newest published version, if any. Versions are listed only the first time."""
         if number := self._last_seen:
             while self.files.exists(f"{self.path}/{_version_folder(number + 1)}"):
                 number += 1

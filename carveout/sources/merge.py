@@ -117,7 +117,8 @@ def _key_ranges(draft: Draft, table: str, key: str) -> dict[str, list]:
     if new := files - ranges.keys():
         rows = _with_files(draft.read_files(table, sorted(new)))
         position = _position(rows, key)
-        measured = rows.groupBy(_FILE).agg(F.min(position), F.max(position), F.max(position.isNull()))
+        has_null = F.bool_or(position.isNull())
+        measured = rows.groupBy(_FILE).agg(F.min(position), F.max(position), has_null)
         ranges |= dict.fromkeys(new, [None, None, False])
         ranges |= {relative_path(file): bounds for file, *bounds in measured.collect()}
     draft.manifest.facts[note] = ranges

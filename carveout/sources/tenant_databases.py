@@ -64,7 +64,7 @@ class TenantDatabases:
         return versions
 
     def abandoned_drafts(self) -> list[str]:
-        """What killed runs left behind and no later one took over. Deleting it is up to the user."""
+        """What killed runs left and no later one took over. Deleting it is up to the user."""
         folders = [self.path, *(self.database(id_).path for id_ in self.tenant_ids())]
         return [
             f"{folder}/{name}"

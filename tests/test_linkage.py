@@ -35,10 +35,11 @@ def long_chains(tmp_path_factory) -> Snapshot:
 def through_clients(tmp_path_factory) -> Snapshot:
     """A path from one owned order through client, order, prescription, client and so on."""
     steps = range(1, CHAIN_LENGTH // 3 + 1)
+    on_path = [(step, None, step, step) for step in steps]
     dead_ends = [(1000 + step, None, None, step) for step in steps]
     tables = {
         "shop_clients": [(step,) for step in steps],
-        "shop_orders": [(0, 11, None, 1), *((step, None, step, step) for step in steps), *dead_ends],
+        "shop_orders": [(0, 11, None, 1), *on_path, *dead_ends],
         "prescriptions": [(step, None, step + 1) for step in steps],
     }
     return Snapshot.write(tmp_path_factory.mktemp("clients"), {**edge_cases(), **tables})

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carveout import WAREHOUSE_PLAN, TenantDatabases, load_tables, open_source, split_all_tenants
-from carveout.errors import PlanError, StorageError, TenantError
+from carveout.errors import StorageError, TenantError
 from carveout.jobs.extract import broken_rows, deliver
 from carveout.jobs.split import SplitRun, choose_tenants, split_progress
 from carveout.jobs.verify import verify_split
@@ -98,7 +98,7 @@ def test_a_bad_request_is_refused_before_writing(spark, by_hand, target, pairs,
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_keys_that_repeat_under_other_owners_are_split_as_they_are_extracted(spark, messy, tmp_path):
+def test_keys_under_two_owners_are_split_as_they_are_extracted(spark, messy, tmp_path):
     plan = WAREHOUSE_PLAN.only("shop_orders", "prescriptions")
     source = load_tables(spark, messy.path)
     moved = source["shop_orders"].where("id % 3 = 0").withColumn("id", F.col("id") + 1)
@@ -143,7 +143,8 @@ def test_a_split_is_not_continued_from_another_snapshot(spark, tmp_path, target)
     with pytest.raises(StorageError, match="another snapshot"):
         split_all_tenants(spark, source, target, {"Rival": "r"}, plan)
     assert files_in(target) == before
-    assert split_all_tenants(spark, source, f"{target}-named", {"Rival": "r"}, plan, "monday").written
+    named = split_all_tenants(spark, source, f"{target}-named", {"Rival": "r"}, plan, "monday")
+    assert named.written
 
 
 def test_verification_reports_missing_databases_and_writes_nothing(spark, by_hand, target):
