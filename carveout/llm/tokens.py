@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import batched
 from pathlib import Path
 from struct import pack
 
@@ -17,6 +18,10 @@ from carveout.llm.texts import text_blocks
 ID_BYTES = 4
 MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_WORD_BYTES = 32
+WORDS_PER_CALL = 128
+
+# A rare word of one token, which is put between words that are tokenized together.
+_DIVIDER = b"^"
 
 # Made-up text with every kind of ASCII white space, to see whether white space affects any token.
 _PROBE = "  One two  Two's\tthree.\n\n4 5\r\n(six) é\v, \f<x> "
@@ -83,6 +88,7 @@ class Encoder:
         self._known: dict[bytes, bytes] = {}
         whole, *words = self._encode([_PROBE.encode(), *_PROBE.encode().split()])
         self.by_word = whole == b"".join(words)
+        (self._divider,) = self._encode([_DIVIDER])
 
     def __call__(self, texts: Sequence[bytes]) -> list[bytes]:
         if not self.by_word:
@@ -101,17 +107,25 @@ class Encoder:
             # Frequent words turn up early, so the newer half is the one to forget.
             for _ in range(len(self._known) // 2):
                 self._known.popitem()
-        for index, found in zip(new, self._encode([words[index] for index in new])):
+        for index, found in zip(new, self._encode_together([words[index] for index in new])):
             ids[index] = found
             if len(words[index]) <= MAX_CACHED_WORD_BYTES:
                 self._known[words[index]] = found
         return ids
 
+    def _encode_together(self, words: list[bytes]) -> Iterator[bytes]:
+        """Many words per call. If one could be mistaken for the divider, each gets its own."""
+        for some in batched(words, WORDS_PER_CALL):
+            (joined,) = self._encode([(b" %b " % _DIVIDER).join(some)])
+            parts = joined.split(self._divider)
+            is_clear = len(parts) == len(some) and not any(len(part) % ID_BYTES for part in parts)
+            yield from parts if is_clear else self._encode(some)
+
     def _encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """One call per text: the tokenizer's batch calls would start threads beside Spark's own."""
-        encode = self._tokenizer.encode
+        """One call per text: given several, the tokenizer would take cores that Spark has dealt."""
+        encode = self._tokenizer.encode_batch_fast
         decoded = (text.decode(errors="replace") for text in texts)
-        return [_packed(encode(text, add_special_tokens=False).ids) for text in decoded]
+        return [_packed(encode([text], add_special_tokens=False)[0].ids) for text in decoded]
 
 
 @lru_cache(maxsize=1)
