@@ -2,6 +2,8 @@
 
 import io
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -41,13 +43,21 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     Left alone, Spark keeps those files until the next garbage collection, so the disk would have to
     hold the shuffles of all steps at once.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
         return materialize(rows, label)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the user has chosen one."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.unset(name)
 
 
 def broadcast_if_small(stored: DataFrame, variable_bytes: Column | None = None) -> DataFrame:

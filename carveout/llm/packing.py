@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from carveout.functions.columns import column
 from carveout.functions.frames import parameter_frame
 from carveout.llm.bins import Batch, best_fit_decreasing, reduce_by_dominance
-from carveout.llm.cluster import store
+from carveout.llm.cluster import setting, store
 from carveout.llm.columns import free_name, number_within
 from carveout.llm.tokens import cut_into_pieces
 
 MAX_TOKENS = 2048
 
+# The tokenizer takes a worker's memory, so texts are sent to it in small batches.
+_SMALL_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 _SEATS = "length long, first long, stop long, sequence long, copies long, offset long"
 
 
@@ -40,7 +43,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
     two. Repeated rows and null ids each get a seat of their own, and no pieces give no rows. Other
     columns pass through, except that ones with the two new names are replaced.
     """
-    pieces = store(pieces.drop("sequence_id", "offset"), "pieces")
+    with setting(pieces.sparkSession, *_SMALL_BATCHES):
+        pieces = store(pieces.drop("sequence_id", "offset"), "pieces")
     counts = np.zeros(max_tokens + 1, np.int64)
     valid = F.when(F.col("length").between(1, max_tokens), F.col("length"))
     for length, count in pieces.groupBy(valid).count().collect():

@@ -7,6 +7,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -14,7 +15,7 @@ from pyspark.sql.types import DataType
 
 from carveout.llm.cluster import ship_library
 
-BLOCK_BYTES = 2 * 1024 * 1024
+BLOCK_BYTES = 1024 * 1024
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_WHITE_SPACE = bytes(byte not in WHITE_SPACE for byte in range(256))
@@ -77,7 +78,7 @@ class TextBlock:
             return mix((lane_at[starts] << surplus_bits) + left.view(np.uint64) * GOLDEN_GAMMA)
 
         hashes = lanes(words.starts, words.ends)
-        word, place = spread((words.ends - words.starts - 1) // _LANE_BYTES)
+        word, place = spread((words.ends - words.starts - 1).clip(0) // _LANE_BYTES)
         further = lanes(words.starts[word] + (place + 1) * _LANE_BYTES, words.ends[word])
         np.add.at(hashes, word, further)
         return hashes
@@ -85,12 +86,11 @@ class TextBlock:
 
 def text_blocks(texts: pa.Array) -> Iterator[tuple[slice, TextBlock]]:
     """Consecutive rows of about ``BLOCK_BYTES``, with their place. A null counts as empty."""
-    raw = [text or b"" for text in texts.to_pylist()]
     first = size = 0
-    for stop, text in enumerate(raw, 1):
-        size += len(text)
-        if size >= BLOCK_BYTES or stop == len(raw):
-            yield slice(first, stop), TextBlock(raw[first:stop])
+    for stop, length in enumerate(pc.binary_length(texts).fill_null(0).to_pylist(), 1):
+        size += length
+        if size >= BLOCK_BYTES or stop == len(texts):
+            yield slice(first, stop), TextBlock([t or b"" for t in texts[first:stop].to_pylist()])
             first, size = stop, 0
 
 

@@ -6,6 +6,7 @@ from itertools import batched
 from pathlib import Path
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from carveout.llm.cluster import ship_library
-from carveout.llm.texts import text_blocks
+from carveout.llm.texts import TextBlock, Words, text_blocks
 
 ID_BYTES = 4
-MAX_CACHED_WORDS = 1_000_000
-MAX_CACHED_WORD_BYTES = 32
+MAX_CACHE_BYTES = 40 * 1024 * 1024
+CACHE_SLOTS = 1 << 22
 WORDS_PER_CALL = 128
 
 # A rare word of one token, which is put between words that are tokenized together.
@@ -26,6 +27,9 @@ _DIVIDER = b"^"
 # Made-up text with every kind of ASCII white space, to see whether white space affects any token.
 _PROBE = "  One two  Two's\tthree.\n\n4 5\r\n(six) é\v, \f<x> "
 
+# Arrow's own allocator would hold on to the memory of every outgrown array.
+_POOL = pa.system_memory_pool()
+
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -61,7 +65,7 @@ def cut_into_pieces(
         for batch in batches:
             for rows, block in text_blocks(batch["text"]):
                 pieces = []
-                for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoder(block.texts)):
+                for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoder(block)):
                     ids += ending
                     for piece, start in enumerate(range(0, len(ids) // ID_BYTES, max_tokens)):
                         own = ids[start * ID_BYTES : (start + max_tokens) * ID_BYTES]
@@ -78,40 +82,54 @@ class Encoder:
     """Gives the packed ids of texts.
 
     If the tokenizer drops white space, a text's ids are those of its words. Each word is then
-    tokenized once and remembered, which is several times faster.
+    tokenized once and remembered, which is several times faster. The remembered words and their ids
+    lie in two flat arrays of bounded size, and a table by hash says where to look for a word.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([b""], pa.binary())
+        self._places = np.zeros(CACHE_SLOTS, np.int32)
         whole, *words = self._encode([_PROBE.encode(), *_PROBE.encode().split()])
         self.by_word = whole == b"".join(words)
         (self._divider,) = self._encode([_DIVIDER])
 
-    def __call__(self, texts: Sequence[bytes]) -> list[bytes]:
+    def __call__(self, block: TextBlock) -> list[bytes]:
         if not self.by_word:
-            return self._encode(texts)
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-        coded = split.values.view(pa.binary()).dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._encode_words(words), pa.large_binary()).take(coded.indices)
-        per_text = pa.ListArray.from_arrays(split.offsets, ids)
-        return pc.binary_join(per_text, pa.scalar(b"", ids.type)).to_pylist()
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        new = [index for index, found in enumerate(ids) if found is None]
-        if len(self._known) + len(new) > MAX_CACHED_WORDS:
-            # Frequent words turn up early, so the newer half is the one to forget.
-            for _ in range(len(self._known) // 2):
-                self._known.popitem()
-        for index, found in zip(new, self._encode_together([words[index] for index in new])):
-            ids[index] = found
-            if len(words[index]) <= MAX_CACHED_WORD_BYTES:
-                self._known[words[index]] = found
-        return ids
+            return self._encode(block.texts)
+        while self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
+            self._forget_newer_half()
+        words = block.words()
+        places = self._places_of(block, words)
+        ids = pc.take(self._ids, places, memory_pool=_POOL)
+        per_text = pa.LargeListArray.from_arrays(words.bounds, ids)
+        return pc.binary_join(per_text, b"", memory_pool=_POOL).to_pylist()
+
+    def _places_of(self, block: TextBlock, words: Words) -> np.ndarray:
+        """Where each word is remembered, after adding those that weren't."""
+        edges = np.append(np.column_stack([words.starts, words.ends]), len(block.data))
+        buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(block.data)]
+        words_and_gaps = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+        spelled = pc.take(words_and_gaps, 2 * np.arange(len(words.starts)), memory_pool=_POOL)
+
+        slots = block.hashes(words).view(np.int64) & (CACHE_SLOTS - 1)
+        places = self._places[slots]
+        found = pc.take(self._words, places, memory_pool=_POOL)
+        missed = np.flatnonzero(pc.not_equal(found, spelled))
+        new = pc.dictionary_encode(pc.take(spelled, missed, memory_pool=_POOL), memory_pool=_POOL)
+        places[missed] = self._places[slots[missed]] = len(self._words) + new.indices.to_numpy()
+        ids = pa.array(self._encode_together(new.dictionary.to_pylist()), pa.binary())
+        self._words = pa.concat_arrays([self._words, new.dictionary], _POOL)
+        self._ids = pa.concat_arrays([self._ids, ids], _POOL)
+        return places
+
+    def _forget_newer_half(self) -> None:
+        """Frequent words turn up early, so the older half is the one to keep."""
+        half = len(self._words) // 2
+        self._words, self._ids = self._words[:half], self._ids[:half]
+        self._places[self._places >= half] = 0
 
     def _encode_together(self, words: list[bytes]) -> Iterator[bytes]:
         """Many words per call. If one could be mistaken for the divider, each gets its own."""

@@ -13,6 +13,7 @@ from carveout.llm import tokens
 from carveout.llm.bins import Batch, best_fit_decreasing, reduce_by_dominance
 from carveout.llm.packing import assemble_sequences, pack_documents, pack_pieces
 from carveout.llm.queries import tokenizer_file
+from carveout.llm.texts import TextBlock
 from tests.compare import bag
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, sentence
 
@@ -70,15 +71,17 @@ def test_best_fit_on_counts_equals_best_fit_item_by_item(lengths, copies):
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_remembered_words_give_the_tokenizers_own_ids(monkeypatch, name, by_word):
-    monkeypatch.setattr(tokens, "MAX_CACHED_WORDS", 300)
+    monkeypatch.setattr(tokens, "MAX_CACHE_BYTES", 9000)
+    monkeypatch.setattr(tokens, "CACHE_SLOTS", 256)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json"))
     encoder, rng = tokens.Encoder(tokenizer.to_str()), random.Random(1)
     parts = [*"ab Z9'.Σé\u0301\u00a0\u2003\x1c\x85\0 \t\n\v\f\r😀", "'s", "<|endoftext|>"]
     assert encoder.by_word is by_word
+    assert encoder(TextBlock([b"", b""])) == [b"", b""]
     for call in range(20):
         texts = ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(30)]
         texts += [f"x^{call} ^"] * (call % 2)
-        encoded = encoder([text.encode() for text in texts])
+        encoded = encoder(TextBlock([text.encode() for text in texts]))
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [
             tokenizer.encode(text, add_special_tokens=False).ids for text in texts
         ]
