@@ -16,14 +16,22 @@ from carveout.sources.scratch import materialize, scratch_folder
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 BYTES_PER_FIELD = 16
+ARROW_BATCH_BYTES = 3 * 1024 * 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, unless it was submitted as an archive anyway."""
+    """Let the executors import this library, unless it was submitted as an archive anyway.
+
+    Rows are also sent to it in small batches from now on, unless the user has chosen their size.
+    Each batch exists several times over, outside the heap, on its way to a worker and back.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, ARROW_BATCH_BYTES)
     package = Path(__file__).parents[1]
     if spark.sparkContext in _supplied or not package.is_dir():
         return
@@ -43,12 +51,12 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     Left alone, Spark keeps those files until the next garbage collection, so the disk would have to
     hold the shuffles of all steps at once.
     """
-    with setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+    with _setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
         return materialize(rows, label)
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a setting a value for the length of a block, unless the user has chosen one."""
     if spark.conf.get(name, None) is not None:
         yield

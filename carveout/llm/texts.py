@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType
 
 from carveout.llm.cluster import ship_library
 
-BLOCK_BYTES = 1024 * 1024
+BLOCK_BYTES = 512 * 1024
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_WHITE_SPACE = bytes(byte not in WHITE_SPACE for byte in range(256))
@@ -85,13 +85,19 @@ class TextBlock:
 
 
 def text_blocks(texts: pa.Array) -> Iterator[tuple[slice, TextBlock]]:
-    """Consecutive rows of about ``BLOCK_BYTES``, with their place. A null counts as empty."""
+    """Consecutive rows of about ``BLOCK_BYTES``, with their place. A null counts as empty.
+
+    A worker outlives its task and shares the executor's memory with the stages that follow. So
+    after the last block, what the allocators have set aside is given back to the system.
+    """
     first = size = 0
     for stop, length in enumerate(pc.binary_length(texts).fill_null(0).to_pylist(), 1):
         size += length
         if size >= BLOCK_BYTES or stop == len(texts):
             yield slice(first, stop), TextBlock([t or b"" for t in texts[first:stop].to_pylist()])
             first, size = stop, 0
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def per_text(

@@ -17,7 +17,7 @@ from carveout.llm.cluster import ship_library
 from carveout.llm.texts import TextBlock, Words, text_blocks
 
 ID_BYTES = 4
-MAX_CACHE_BYTES = 40 * 1024 * 1024
+MAX_CACHE_BYTES = 32 * 1024 * 1024
 CACHE_SLOTS = 1 << 22
 WORDS_PER_CALL = 128
 
