@@ -13,6 +13,16 @@ from carveout.sources.files import FileSystem, WorkFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def scratch_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate results, with its scheme."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise StorageError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        root = f"file://{tempfile.gettempdir()}"
+    return FileSystem(spark, root).qualified(root)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
     folder = _work_folder(spark, label)
@@ -47,13 +57,8 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 
 
 def _work_folder(spark: SparkSession, label: str) -> WorkFolder:
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise StorageError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = f"file://{tempfile.gettempdir()}"
-    files = FileSystem(spark, root)
-    return files.work_folder(files.qualified(root), f"carveout-{label}")
+    root = scratch_root(spark)
+    return FileSystem(spark, root).work_folder(root, f"carveout-{label}")
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
