@@ -1,8 +1,9 @@
 """Turning documents into pieces of token ids that each fit one training sequence."""
 
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import batched
+from itertools import accumulate, batched
 from pathlib import Path
 from struct import pack
 
@@ -78,6 +79,33 @@ def cut_into_pieces(
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+class _Strings:
+    """Byte strings, the first one empty, end to end in a buffer that grows in place."""
+
+    def __init__(self):
+        self._data, self._bounds = bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._bounds) * self._bounds.itemsize
+
+    def extend(self, strings: Sequence[bytes]) -> None:
+        self._bounds.extend(accumulate(map(len, strings), initial=self._bounds.pop()))
+        self._data += b"".join(strings)
+
+    def keep_first(self, count: int) -> None:
+        del self._data[self._bounds[count] :]
+        del self._bounds[count + 1 :]
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        strings = pa.Array.from_buffers(pa.binary(), len(self), buffers)
+        return pc.take(strings, places, memory_pool=_POOL)
+
+
 class Encoder:
     """Gives the packed ids of texts.
 
@@ -90,7 +118,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = self._ids = pa.array([b""], pa.binary())
+        self._words, self._ids = _Strings(), _Strings()
         self._places = np.zeros(CACHE_SLOTS, np.int32)
         whole, *words = self._encode([_PROBE.encode(), *_PROBE.encode().split()])
         self.by_word = whole == b"".join(words)
@@ -103,8 +131,7 @@ class Encoder:
             self._forget_newer_half()
         words = block.words()
         places = self._places_of(block, words)
-        ids = pc.take(self._ids, places, memory_pool=_POOL)
-        per_text = pa.LargeListArray.from_arrays(words.bounds, ids)
+        per_text = pa.LargeListArray.from_arrays(words.bounds, self._ids.take(places))
         return pc.binary_join(per_text, b"", memory_pool=_POOL).to_pylist()
 
     def _places_of(self, block: TextBlock, words: Words) -> np.ndarray:
@@ -116,19 +143,19 @@ class Encoder:
 
         slots = block.hashes(words).view(np.int64) & (CACHE_SLOTS - 1)
         places = self._places[slots]
-        found = pc.take(self._words, places, memory_pool=_POOL)
-        missed = np.flatnonzero(pc.not_equal(found, spelled))
+        missed = np.flatnonzero(pc.not_equal(self._words.take(places), spelled))
         new = pc.dictionary_encode(pc.take(spelled, missed, memory_pool=_POOL), memory_pool=_POOL)
         places[missed] = self._places[slots[missed]] = len(self._words) + new.indices.to_numpy()
-        ids = pa.array(self._encode_together(new.dictionary.to_pylist()), pa.binary())
-        self._words = pa.concat_arrays([self._words, new.dictionary], _POOL)
-        self._ids = pa.concat_arrays([self._ids, ids], _POOL)
+        unknown = new.dictionary.to_pylist()
+        self._ids.extend(list(self._encode_together(unknown)))
+        self._words.extend(unknown)
         return places
 
     def _forget_newer_half(self) -> None:
         """Frequent words turn up early, so the older half is the one to keep."""
         half = len(self._words) // 2
-        self._words, self._ids = self._words[:half], self._ids[:half]
+        self._words.keep_first(half)
+        self._ids.keep_first(half)
         self._places[self._places >= half] = 0
 
     def _encode_together(self, words: list[bytes]) -> Iterator[bytes]:
