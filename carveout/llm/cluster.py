@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carveout.sources.files import FileSystem
-from carveout.sources.scratch import materialize, scratch_folder
+from carveout.sources.scratch import materialize, scratch_folder, scratch_root
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 BYTES_PER_FIELD = 16
@@ -20,6 +20,7 @@ ARROW_BATCH_BYTES = 3 * 1024 * 1024
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -27,11 +28,9 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, unless it was submitted as an archive anyway.
 
-    Rows are also sent to it in small batches from now on, unless the user has chosen their size.
-    Each batch exists several times over, outside the heap, on its way to a worker and back.
+    From now on the session also leaves room for the Python workers that run it.
     """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, ARROW_BATCH_BYTES)
+    _spare_off_heap_memory(spark)
     package = Path(__file__).parents[1]
     if spark.sparkContext in _supplied or not package.is_dir():
         return
@@ -45,6 +44,20 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def _spare_off_heap_memory(spark: SparkSession) -> None:
+    """Bound the JVM's buffers outside the heap, by settings that the user hasn't chosen.
+
+    Each batch of rows exists several times over on its way to a worker and back. And where storage
+    is a mounted folder, every thread of a vectored read keeps a buffer as large as a column chunk.
+    """
+    settings = {_BATCH_BYTES: str(ARROW_BATCH_BYTES)}
+    if scratch_root(spark).startswith("file:"):
+        settings[_VECTORED_READS] = "false"
+    for name, value in settings.items():
+        if all(spark.conf.get(key, None) is None for key in (name, f"spark.hadoop.{name}")):
+            spark.conf.set(name, value)
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write a step's result to shared storage, and free the shuffle files that led to it.
 

@@ -51,6 +51,16 @@ def test_only_a_table_of_measured_small_size_is_broadcast(spark, no_broadcast, m
         assert ("Broadcast" in physical_plan(spark.range(9).join(side, "id"))) is expected
 
 
+def test_buffers_are_bounded_unless_the_user_has_chosen(spark, setting):
+    names = ("spark.sql.execution.arrow.maxBytesPerBatch", "parquet.hadoop.vectored.io.enabled")
+    cluster.ship_library(spark)
+    assert [spark.conf.get(name) for name in names] == [str(cluster.ARROW_BATCH_BYTES), "false"]
+    for name, chosen in zip(names, ("64m", "true")):
+        setting(name, chosen)
+        cluster.ship_library(spark)
+        assert spark.conf.get(name) == chosen
+
+
 def test_a_balanced_sample_is_bounded_and_keeps_rare_classes_whole(spark):
     rows = spark.range(3000).select(
         F.col("id").alias("doc_id"), F.lit("text").alias("text"), (F.col("id") < 40).alias("label")
