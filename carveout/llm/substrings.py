@@ -7,8 +7,8 @@ the cover, at the same offset. Only those anchors are hashed and shuffled: 4 pos
 An anchor that occurs once rules out all windows around it. A shared one is extended left and right
 to the full windows that hold it, and those are matched by a 96-bit hash. Occurrences are never
 compared in pairs, so a passage in a billion documents costs as much per document as one in two.
-Each block of texts settles its own repeats first and sends on one occurrence of each hash, which
-keeps frequent passages from filling one task.
+Each task settles its own repeats before the shuffle and sends on one occurrence of a frequent hash,
+as a partial aggregation would, which keeps frequent passages from filling one task.
 """
 
 import math
@@ -38,6 +38,7 @@ from carveout.llm.texts import (
 
 WINDOW_WORDS = 20
 PERIOD = 13
+REMEMBERED_REPEATS = 1 << 16
 
 # The smallest possible covers, by period: every difference occurs exactly once.
 PERFECT_COVERS = {
@@ -147,6 +148,9 @@ class _Documents:
         starts = np.flatnonzero(allowed)
         return starts[place[starts] + width <= self.words.counts[document[starts]]]
 
+    def ids_at(self, words: np.ndarray) -> np.ndarray:
+        return self.rows["doc_id"].to_numpy()[self.positions[0][words]]
+
     def in_spans(self) -> np.ndarray:
         """Which words lie in their document's ``spans``."""
         spans = self.rows["spans"]
@@ -175,8 +179,7 @@ class _Documents:
     def settled(self, marked: np.ndarray) -> pa.RecordBatch:
         """One row for each run of marked words. Their hashes serve only to spread them."""
         firsts, lasts = self.runs(marked)
-        ids = self.rows["doc_id"].to_numpy()[self.positions[0][firsts]]
-        return self.probes(firsts, ids, settled=lasts - firsts + 1)
+        return self.probes(firsts, self.ids_at(firsts), settled=lasts - firsts + 1)
 
 
 def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[_Documents]:
@@ -195,33 +198,62 @@ def _first_occurrences(hashes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))[codes]
 
 
+class _Repeats:
+    """Finds the repeats within one task: all those in a block, and frequent ones across blocks.
+
+    A hash is noted once a block holds it twice. The table of notes has a fixed size, and a hash
+    that drops out of it is merely shuffled once more.
+    """
+
+    def __init__(self):
+        self._notes = np.zeros(REMEMBERED_REPEATS, [(n, "i8") for n in ("hash", "check", "rank")])
+        self._notes["rank"] = np.iinfo(np.int64).max
+
+    def among(self, hashes: np.ndarray, checks, ranks) -> tuple[np.ndarray, np.ndarray]:
+        """Which of a block's occurrences follow an equal one, and which of the others lead one.
+
+        Within a block they are in order. Across blocks, one follows another of a lower rank.
+        """
+        hashes, checks, ranks = np.broadcast_arrays(hashes, checks, ranks)
+        first, slots = _first_occurrences(hashes), hashes & (REMEMBERED_REPEATS - 1)
+        follows = (first != np.arange(len(first))) & (checks == checks[first])
+        leads = np.zeros(len(first), bool)
+        leads[first[follows]] = True
+        known = np.flatnonzero(self._notes["hash"][slots] == hashes)
+        notes = self._notes[slots[known]]
+        follows[known] |= (notes["check"] == checks[known]) & (notes["rank"] < ranks[known])
+        leads &= ~follows
+        self._notes[slots[leads]] = np.rec.fromarrays([hashes[leads], checks[leads], ranks[leads]])
+        return follows, leads
+
+
 def _anchors(
     window_words: int, period: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Probes for the anchors. The span of one is the starts of the windows that hold it."""
     width, back = window_words - period + 1, period - 1
     on_cover = np.isin(np.arange(period), difference_cover(period))
-    for documents in _in_order(batches):
+    repeats = _Repeats()
+    for number, documents in enumerate(_in_order(batches)):
         _, place = documents.positions
         starts = documents.starts_of(width, on_cover[place % period])
         hashes = window_hashes(documents.block.hashes(documents.words), starts, width)
-        first = _first_occurrences(hashes)
-        new = first == np.arange(len(first))
-        yield documents.probes(starts[new], hashes[new], back=back)
-        shared = starts[np.bincount(first)[first] > 1]
+        follows, leads = repeats.among(hashes, 0, number)
+        yield documents.probes(starts[~follows], hashes[~follows], back=back)
+        shared = starts[follows | leads]
         reach = np.minimum(place[shared], back)
         yield documents.settled(covered(shared - reach, shared + 1, len(place)))
 
 
 def _extensions(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Probes for the windows around shared anchors. The span of one is the window's words."""
+    repeats = _Repeats()
     for documents in _in_order(batch.filter(batch["spans"].is_valid()) for batch in batches):
         starts = documents.starts_of(window_words, documents.in_spans())
         words = documents.block.hashes(documents.words)
         hashes = window_hashes(words, starts, window_words)
         checks = window_hashes(words, starts, window_words, base=MIX_FIRST)
-        first = _first_occurrences(hashes)
-        new = (first == np.arange(len(first))) | (checks != checks[first])
+        new = ~repeats.among(hashes, checks, documents.ids_at(starts))[0]
         yield documents.probes(starts[new], hashes[new], checks[new])
         yield documents.settled(covered(starts[~new], starts[~new] + window_words, len(words)))
 

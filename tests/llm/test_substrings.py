@@ -1,8 +1,11 @@
 import random
 import zlib
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from carveout.llm import substrings
 from carveout.llm.substrings import difference_cover, remove_repeated_passages
 from tests.compare import bag, physical_plan
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, words
@@ -67,6 +70,35 @@ def test_messy_corpus_matches_brute_force(frame, cluttered, no_broadcast, width,
     assert bag(outcome(cut)) == bag(brute_force(rows, width))
 
 
+@pytest.mark.parametrize("order", ["doc_id", "-doc_id", "xxhash64(doc_id)"])
+def test_repeats_across_the_blocks_of_a_task_match_brute_force(frame, setting, order):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    rng = random.Random(4)
+    passages = [" ".join(words(rng, 30)) for _ in range(3)]
+    rows = [
+        (n // 2, " ".join([*words(rng, n % 14), *rng.choices(passages, k=1 + n % 2)]))
+        for n in range(120)
+    ]
+    rows += [(-1, f"{passages[0]} {passages[0]}")] * 12
+    ordered = frame(rows, DOCUMENTS).coalesce(1).sortWithinPartitions(F.expr(order))
+    assert bag(outcome(remove_repeated_passages(ordered))) == bag(brute_force(rows, 20))
+
+
+def test_a_task_sends_a_frequent_passage_on_only_once():
+    text = " ".join(f"word{n}" for n in range(40)).encode()
+    row = {"checksum": 0, "text": text, "spans": [{"start": 0, "stop": 40}]}
+    blocks = [
+        pa.RecordBatch.from_pylist([{"doc_id": first + n, **row} for n in range(2)])
+        for first in range(0, 100, 2)
+    ]
+
+    def sent(probes) -> int:
+        return sum(batch["settled"].to_pylist().count(0) for batch in probes)
+
+    assert sent(substrings._anchors(20, 13, blocks)) == 11
+    assert sent(substrings._extensions(20, blocks)) == 21
+
+
 def test_white_space_and_other_columns_survive(frame):
     rows = [
         (1, " a b c\n\nd ", "x"),
