@@ -149,9 +149,10 @@ class JointDraft:
         schema = rows.drop(TENANT_ID).schema
         self._deal(rows, lambda draft, fill, has_rows: draft.put_report(name, schema, fill))
 
-    def publish(self, **facts: Any) -> None:
+    def publish(self, **facts: Any) -> list[Version]:
         """Publish all drafts. Each database appears on its own."""
-        concurrently(self._root.spark, lambda draft: draft.publish(**facts), self.drafts.values())
+        drafts = self.drafts.values()
+        return concurrently(self._root.spark, lambda draft: draft.publish(**facts), drafts)
 
     def discard(self) -> None:
         """Remove whatever this run started and did not publish."""

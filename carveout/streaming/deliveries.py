@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from carveout.jobs.split import addressed, revise_all
 from carveout.operators.carver import Carver
 from carveout.operators.tenants import Tenant, require_known
+from carveout.session import concurrently
+from carveout.sources.compaction import merge_small_parts
 from carveout.sources.database import Draft
 from carveout.sources.tenant_databases import TenantDatabases
 from carveout.streaming.batches import Batch, feed_database, start_feed
@@ -26,7 +28,9 @@ def feed_tenant(
     def append(draft: Draft, batch: DataFrame) -> None:
         draft.append(table, carver.extract(table, tenant, batch))
 
-    return feed_database(arrivals, carver.ownership, tenant, target, table, append, every)
+    return feed_database(
+        arrivals, carver.ownership, tenant, target, table, append, every, appended=table
+    )
 
 
 def feed_all_tenants(
@@ -53,6 +57,7 @@ def feed_all_tenants(
             return
         with revise_all(databases, pending) as joint:
             joint.write(table, addressed(carver.deal(table, pending, batch.rows)), append=True)
-            joint.publish(**batch.facts)
+            published = joint.publish(**batch.facts)
+        concurrently(carver.spark, lambda version: merge_small_parts(version, table), published)
 
     return start_feed(arrivals, databases.path, table, route, every)

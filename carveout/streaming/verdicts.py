@@ -143,7 +143,9 @@ def hold_for_parents(
         parents.where(hop.where or "true").select(F.struct(*parent_columns).alias("parent")),
     ]
     arrivals = union_all(both, fill=True)
-    return feed_database(arrivals, carver.ownership, tenant, target, WAITING, settle, every)
+    return feed_database(
+        arrivals, carver.ownership, tenant, target, WAITING, settle, every, appended=table
+    )
 
 
 def _record_verdicts(draft: Draft, link: str, judged: DataFrame, children: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carveout import Database, load_tables
 from carveout.errors import PlanError, StorageError
+from carveout.sources import compaction
 from carveout.sources.family import read_family, split_family
 from carveout.sources.merge import accumulate, replace_by_key
 from carveout.sources.scratch import materialize, materialized, scratch_folder
@@ -37,6 +38,21 @@ def test_a_draft_is_invisible_until_it_is_published(spark, database):
     assert second.added("numbers").count() == 40
 
 
+def test_small_parts_are_merged_and_large_ones_left_alone(spark, database, monkeypatch):
+    first = database.open()
+    (large,) = first.stored("numbers").paths
+    monkeypatch.setattr(compaction, "PARTS_PER_MERGE", 3)
+    monkeypatch.setattr(compaction, "SMALL_PART_BYTES", database.files.size(first.locate(large)))
+    for number in (40, 41):
+        with database.revise() as draft:
+            row = spark.range(number, number + 1, numPartitions=1).withColumn("n", F.col("id"))
+            draft.append("numbers", row)
+            compaction.merge_small_parts(draft.publish(), "numbers")
+    merged = database.open()
+    assert merged.stored("numbers").paths == (large, "v000004/numbers")
+    assert (values(merged.table("numbers"), "id"), merged.facts) == ([*range(42)], first.facts)
+
+
 def test_an_abandoned_draft_leaves_no_trace(spark, database):
     before = files_in(database.path)
     with database.revise() as draft:

@@ -11,6 +11,7 @@ from carveout import WAREHOUSE_PLAN, Database, Tenant, extract_tenant, open_sour
 from carveout.jobs.copies import hand_over
 from carveout.queries import feeds
 from carveout.queries.sql import RECORD_COLUMNS, WITH_OWNERS, kept
+from carveout.sources import compaction
 from carveout.sources.database import Draft
 from carveout.streaming.batches import arriving_files
 from carveout.streaming.deliveries import feed_tenant
@@ -79,6 +80,21 @@ def test_a_crash_neither_loses_nor_doubles_rows(
     assert_matches_sql(feed(spark, inbox.path, target=target), messy.sql(statement))
 
 
+@pytest.mark.parametrize("name", ["stream_extract_order_history", "stream_route_records"])
+def test_a_long_feed_merges_its_small_parts(spark, by_hand, tmp_path, target, monkeypatch, name):
+    monkeypatch.setattr(compaction, "PARTS_PER_MERGE", 2)
+    feed, statement = getattr(feeds, name), getattr(feeds, f"{name.upper()}_SQL")
+    feed = feed if name == "stream_route_records" else partial(feed, tenant="Velmora")
+    inbox = Inbox(by_hand, tmp_path / "inbox", ["order_records"])
+    for part in range(PARTS):
+        inbox.add_part(part)
+        fed = feed(spark, inbox.path, target=target)
+    assert_matches_sql(fed, by_hand.sql(statement))
+    versions = [Database(spark, str(own.parent)).open() for own in Path(target).rglob("v000001")]
+    assert {len(version.stored("order_records").paths) for version in versions} == {1}
+    assert max(version.number for version in versions) > PARTS
+
+
 def test_a_feed_that_has_lost_its_progress_is_refused(spark, by_hand, tmp_path, target):
     feeds.stream_extract_order_history(spark, by_hand.path, "Velmora", target)
     copy = hand_over(spark, target, str(tmp_path / "copy")).database
