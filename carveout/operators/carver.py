@@ -10,10 +10,11 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carveout.functions.columns import fails
 from carveout.functions.frames import Tables, union_all
 from carveout.operators.entitlements import deal_by_type, prune_by_type
 from carveout.operators.fanout import TENANT, deal_by_owner, deal_to_all, deliverable
-from carveout.operators.ownership import Ownership, by_route
+from carveout.operators.ownership import Ownership, Steps, by_route, by_scan
 from carveout.operators.prune import delete_where, empty_table, prune
 from carveout.operators.rewrite import reassign_foreign_refs, set_constant
 from carveout.operators.tenants import Tenant
@@ -42,10 +43,17 @@ class Carver:
         rows = self._candidates(table, rows)
         if entitlement := rule.entitlement:
             return prune_by_type(rows, self.tables[entitlement.grants], entitlement, tenant.type)
-        return union_all(
-            prune(part, self.ownership, path, tenant.name, rule.spare)
-            for path, part in self._routed(table, rows)
-        )
+
+        def is_small(path: Path) -> bool:
+            return self.ownership.foreign_key_set(path, tenant.name).is_small
+
+        def pruned(part: DataFrame, steps: Steps) -> DataFrame:
+            for path, applies in steps:
+                spare = rule.spare if applies is None else ~(applies & fails(rule.spare or "false"))
+                part = prune(part, self.ownership, path, tenant.name, spare)
+            return part
+
+        return union_all(pruned(*scan) for scan in by_scan(rows, rule.routes, is_small))
 
     def extract(self, table: str, tenant: Tenant, rows: DataFrame | None = None) -> DataFrame:
         """The table as it stands in the tenant's own database."""
@@ -80,8 +88,8 @@ class Carver:
 
     def claims(self, table: str, rows: DataFrame | None = None) -> DataFrame:
         """Every row with its ``OWNER`` and ``CONTESTED``. Nothing is spared or removed."""
-        routed = self._routed(table, rows)
-        return union_all(self.ownership.claims(part, path) for path, part in routed)
+        rows = self.tables[table] if rows is None else rows
+        return self.ownership.claims_by_route(rows, self.plan.rule(table).routes)
 
     def receivers(self, table: str) -> DataFrame:
         """What ``deal`` starts from in a table without grants: see ``deliverable``."""

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carveout.functions.columns import column, holds, is_integral
-from carveout.functions.frames import Tables, parameter_frame
+from carveout.functions.frames import Tables, parameter_frame, union_all
 from carveout.operators.joins import Sample, fits_broadcast, lookup
 from carveout.operators.packing import KeySet, PackedIndex, in_one_task_if_small
 from carveout.operators.tenants import foreign_tenants
@@ -38,9 +38,13 @@ EVERYONE = "\0everyone"
 MAX_PACKED_OWNERS = 4000
 
 _CODE = "__code"
+_LINK = "__route_link"
 
 Result = TypeVar("Result")
 
+# Paths, each with the condition under which a row takes it; None if all rows do.
+Steps = list[tuple[Path, Column | None]]
+
 
 class OwnerIndex:
     """The owner of each key, ready for lookups: as rows if the keys are few, else packed.
@@ -110,6 +114,11 @@ class Ownership:
             claimed = rows.withColumn(OWNER, F.lit(None).cast("string"))
         return claimed.withColumn(CONTESTED, F.col(OWNER).eqNullSafe(SEVERAL))
 
+    def claims_by_route(self, rows: DataFrame, routes: Sequence[Route]) -> DataFrame:
+        """The ``claims`` of each row along the first route that it meets."""
+        scans = by_scan(rows, routes, lambda path: self._owner_index(path).is_small)
+        return union_all(self._claims_along(part, steps) for part, steps in scans)
+
     def tag(
         self, rows: DataFrame, path: Path, name: str = "owner", sample: Sample = True
     ) -> DataFrame:
@@ -145,6 +154,16 @@ class Ownership:
                 self._results[request] = compute(*arguments)
             return self._results[request]
 
+    def _claims_along(self, rows: DataFrame, steps: Steps) -> DataFrame:
+        if all(applies is None for _, applies in steps):
+            return self.claims(rows, steps[0][0] if steps else ())
+        owners = [f"{OWNER}_{number}" for number in range(len(steps))]
+        for (path, applies), name in zip(steps, owners):
+            linked = rows.withColumn(_LINK, F.when(applies, column(path[0].column)))
+            rows = self._owner_index(path).attach(linked, _LINK, name)
+        claimed = rows.withColumn(OWNER, F.coalesce(*owners)).drop(_LINK, *owners)
+        return claimed.withColumn(CONTESTED, F.col(OWNER).eqNullSafe(SEVERAL))
+
     def _parents(self, hop: Hop, onward: str) -> DataFrame:
         parents = self.tables[hop.table]
         if hop.where:
@@ -204,6 +223,29 @@ def by_route(rows: DataFrame, routes: Sequence[Route]) -> Iterator[tuple[Path, D
     yield (), rows
 
 
+def by_scan(
+    rows: DataFrame, routes: Sequence[Route], is_small: Callable[[Path], bool]
+) -> Iterator[tuple[DataFrame, Steps]]:
+    """Cut rows into as few disjoint slices as possible without shuffling any row needlessly.
+
+    Every slice is a scan of the table. A route whose join takes a shuffle gets one to itself, and
+    all other routes share the last, each with the condition under which a row takes it.
+    """
+    if all(route.when is None for route in routes):
+        yield rows, [(route.path, None) for route in routes[:1] if route.path]
+        return
+    shared, unrouted = [], F.lit(True)
+    for route in routes:
+        when = "true" if route.when is None else route.when
+        applies, unrouted = unrouted & holds(when), unrouted & ~holds(when)
+        if route.path and is_small(route.path):
+            shared.append((route.path, applies))
+        elif route.path:
+            yield rows.where(when).where(applies), [(route.path, None)]
+            rows = rows.where(~applies)
+    yield rows, shared
+
+
 def _one_owner_per_key(pairs: DataFrame) -> DataFrame:
     owner = F.when(F.min(OWNER) == F.max(OWNER), F.min(OWNER)).otherwise(SEVERAL)
     return in_one_task_if_small(pairs).groupBy(KEY).agg(owner.alias(OWNER))
