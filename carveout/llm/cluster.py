@@ -82,12 +82,16 @@ def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 
 def broadcast_if_small(stored: DataFrame, variable_bytes: Column | None = None) -> DataFrame:
-    """Mark a stored table for broadcast if its measured size allows; otherwise it is shuffled.
+    """Mark a stored table for broadcast if it ``is_small``; otherwise it is shuffled."""
+    return F.broadcast(stored) if is_small(stored, variable_bytes) else stored.hint("merge")
+
+
+def is_small(stored: DataFrame, variable_bytes: Column | None = None) -> bool:
+    """Whether a stored table's measured size allows a broadcast.
 
     ``variable_bytes`` is what a row's strings and arrays take beyond its fixed fields.
     """
     row_bytes = F.lit(BYTES_PER_FIELD * len(stored.columns))
     if variable_bytes is not None:
         row_bytes += F.zeroifnull(variable_bytes)
-    total = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-    return F.broadcast(stored) if total <= MAX_BROADCAST_BYTES else stored
+    return stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES

@@ -11,7 +11,7 @@ document's holds it unless all shared hashes rank late, and is sized to make tha
 event. Candidates are then verified on the shingles themselves, so nothing is reported wrongly.
 
 Only built-in functions are used. While the benchmark and the leaks are measured to fit a broadcast,
-no text or signature is shuffled.
+no text or signature is shuffled. Beyond that, only those are that pass a sieve (see ``sieve``).
 """
 
 from collections.abc import Callable
@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carveout.functions.columns import column
-from carveout.llm.cluster import BYTES_PER_FIELD, broadcast_if_small, store
+from carveout.llm.cluster import BYTES_PER_FIELD, store
 from carveout.llm.columns import document_key, free_name
+from carveout.llm.sieve import sparse_join
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -55,15 +56,15 @@ def find_leaks(
     candidates = store(_candidates(texts, items, shingle_words, min_containment), "candidates")
 
     shingles = _shingles(shingle_words, lambda words: F.array_join(words, " "))
-    wanted = items.select("item", "item_id", shingles.alias("all")).select(
+    suspected = items.join(candidates.select(F.explode("items").alias("item")).distinct(), "item")
+    wanted = suspected.select("item", "item_id", shingles.alias("all")).select(
         "item", "item_id", F.size("all").alias("size"), F.explode_outer("all").alias("shingle")
     )
-    wanted = broadcast_if_small(store(wanted, "shingles"), F.octet_length("shingle"))
-    suspects = broadcast_if_small(candidates, BYTES_PER_FIELD * F.size("items"))
+    wanted = store(wanted, "shingles")
+    suspects = sparse_join(texts, candidates, "document_key", BYTES_PER_FIELD * F.size("items"))
+    held = suspects.select("document_key", "doc_id", "items", F.explode(shingles).alias("shingle"))
     return (
-        texts.join(suspects, "document_key")
-        .select("document_key", "doc_id", "items", F.explode(shingles).alias("shingle"))
-        .join(wanted, "shingle")
+        sparse_join(held, wanted, "shingle", F.octet_length("shingle"), spread_by="document_key")
         .where(F.array_contains("items", F.col("item")))
         .groupBy("doc_id", "document_key", "item_id", "item", "size")
         .agg((F.count_distinct("shingle") / F.col("size")).alias("containment"))
@@ -90,17 +91,14 @@ def flag_contaminated(
     )
     leaks = find_leaks(documents, benchmark, shingle_words, min_containment)
     leaks = leaks.groupBy(F.col("document_key").alias(key)).agg(summary.alias(found))
-    leaks = broadcast_if_small(store(leaks, "leaks"), 8 * F.octet_length(F.to_json(found)))
+    leaks, leak_bytes = store(leaks, "leaks"), 8 * F.octet_length(F.to_json(found))
+    keyed = documents.withColumn(key, document_key())
     others = documents.drop("contaminated", "item_ids", "containment").columns
-    return (
-        documents.withColumn(key, document_key())
-        .join(leaks, key, "left")
-        .select(
-            *map(column, others),
-            F.col(found).isNotNull().alias("contaminated"),
-            F.coalesce(F.col(found).item_ids, F.array()).alias("item_ids"),
-            F.coalesce(F.col(found).containment, F.lit(0.0)).alias("containment"),
-        )
+    return sparse_join(keyed, leaks, key, leak_bytes, keep_unmatched=True).select(
+        *map(column, others),
+        F.col(found).isNotNull().alias("contaminated"),
+        F.coalesce(F.col(found).item_ids, F.array()).alias("item_ids"),
+        F.coalesce(F.col(found).containment, F.lit(0.0)).alias("containment"),
     )
 
 
@@ -124,11 +122,13 @@ def _candidates(
 
     most = _size_bounds(size)[1]
     signature = F.slice("hashes", 1, F.ceil(most * widest).cast("int"))
-    return (
+    probes = (
         texts.select("document_key", hashes.alias("hashes"))
         .select("document_key", most.alias("most"), signature.alias("signature"))
         .select("document_key", "most", F.posexplode_outer("signature").alias("rank", "min_hash"))
-        .join(broadcast_if_small(index), "min_hash")
+    )
+    return (
+        sparse_join(probes, index, "min_hash", spread_by="document_key")
         .where(F.col("rank") < F.col("most") * F.col("share"))
         .groupBy("document_key")
         .agg(F.collect_set("item").alias("items"))

@@ -53,7 +53,9 @@ def test_leaks_match_brute_force(frame, planted, monkeypatch, threshold, broadca
     assert any(containment == 0.8 for _, _, containment in expected)
 
 
-def test_every_row_is_flagged_or_left_alone(frame, planted, cluttered):
+@pytest.mark.parametrize("limit", [10**9, 0])
+def test_every_row_is_flagged_or_left_alone(frame, planted, cluttered, monkeypatch, limit):
+    monkeypatch.setattr(cluster, "MAX_BROADCAST_BYTES", limit)
     documents, items = planted
     flagged = flag_contaminated(
         cluttered(frame(documents, DOCUMENTS)), cluttered(frame(items, BENCHMARK))

@@ -44,7 +44,9 @@ def test_numbers_are_gapless_and_ignore_the_partitioning(spark, setting):
     assert bag(number_within(rows.repartition(5), "group", F.col("id"), "number")) == first
 
 
-def test_only_a_table_of_measured_small_size_is_broadcast(spark, no_broadcast, monkeypatch):
+@pytest.mark.parametrize("own_limit", ["-1", "10m"])
+def test_only_a_table_of_measured_small_size_is_broadcast(spark, setting, monkeypatch, own_limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", own_limit)
     monkeypatch.setattr(cluster, "MAX_BROADCAST_BYTES", 2000)
     for extra_bytes, expected in ((0, True), (100, False)):
         side = cluster.broadcast_if_small(spark.range(100), F.lit(extra_bytes))
