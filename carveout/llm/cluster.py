@@ -81,11 +81,6 @@ def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.unset(name)
 
 
-def broadcast_if_small(stored: DataFrame, variable_bytes: Column | None = None) -> DataFrame:
-    """Mark a stored table for broadcast if it ``is_small``; otherwise it is shuffled."""
-    return F.broadcast(stored) if is_small(stored, variable_bytes) else stored.hint("merge")
-
-
 def is_small(stored: DataFrame, variable_bytes: Column | None = None) -> bool:
     """Whether a stored table's measured size allows a broadcast.
 

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from carveout.llm.cluster import broadcast_if_small, store
+from carveout.llm.cluster import is_small, store
 from carveout.llm.markup import BLOCKS_TYPE, Block, split_into_blocks
 from carveout.llm.suffixes import shared_substrings
 from carveout.llm.texts import (
@@ -38,6 +38,7 @@ from carveout.llm.texts import (
     sums_between,
     window_hashes,
 )
+from carveout.operators.joins import lookup
 
 REPEAT_TOKENS = 8
 COVERED_SHARE = 0.7
@@ -80,13 +81,16 @@ def extract_main_text(pages: DataFrame, pages_per_array: int = PAGES_PER_ARRAY)
     sizes = pages.groupBy(host.alias("host")).agg(
         F.count("*").alias("host_pages"), arrays.alias("arrays")
     )
-    divided = broadcast_if_small(store(sizes.where(F.col("arrays") > 1), "hosts"))
+    divided = store(sizes.where(F.col("arrays") > 1), "hosts")
     blocks = per_text(pages.sparkSession, _parse, BLOCKS_TYPE, F.col("html"))
     draw = F.xxhash64("page_id", "url", "html").alias("part")
+    parsed = pages.select("page_id", "url", host.alias("host"), blocks.alias("blocks"), draw)
+    if is_small(divided):
+        sized = parsed.join(F.broadcast(divided), "host", "left")
+    else:
+        sized = lookup(parsed, divided, ["host"])
     parts = (
-        pages.select("page_id", "url", host.alias("host"), blocks.alias("blocks"), draw)
-        .join(divided, "host", "left")
-        .withColumn("arrays", F.coalesce("arrays", F.lit(1)))
+        sized.withColumn("arrays", F.coalesce("arrays", F.lit(1)))
         .withColumn("part", F.pmod("part", "arrays"))
         .repartition("host", "part")
         .groupBy("host", "part")

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from carveout.llm import cluster
 from carveout.llm.extraction import extract_main_text
 from carveout.llm.markup import split_into_blocks
 from carveout.llm.suffixes import shared_substrings, suffix_array
@@ -95,6 +96,15 @@ def test_rotating_adverts_notices_and_comments_go_but_republished_articles_stay(
     extracted(frame, {"a.example": boxed + boxed[:3], "b.example": declared + declared[:3]})
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_large_host_is_salted_if_the_hosts_are_too_many_to_broadcast(frame, monkeypatch):
+    monkeypatch.setattr(cluster, "MAX_BROADCAST_BYTES", 0)
+    hosts = {"large.example": site(FLAT, 240), "small.example": site(FLAT, 12)}
+    extracted(frame, hosts, pages_per_array=100)
+    pages = frame([(n, "https://large.example/", "") for n in range(240)], PAGES)
+    assert "__salt" in physical_plan(extract_main_text(pages, pages_per_array=100))
+
+
 def test_text_repeated_only_across_hosts_or_within_a_page_stays(frame):
     line = sentence(random.Random(1), 20)
     page = (f"<p>{line}</p><div>{line}</div>", f"{line}\n{line}")

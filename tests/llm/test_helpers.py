@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carveout.llm import cluster, texts
 from carveout.llm.columns import number_within
 from carveout.llm.components import connected_components
+from carveout.llm.sieve import sparse_join
 from carveout.llm.texts import TextBlock, text_blocks
 from carveout.llm.training import labelled_sample
 from tests.compare import bag, physical_plan
@@ -49,8 +50,9 @@ def test_only_a_table_of_measured_small_size_is_broadcast(spark, setting, monkey
     setting("spark.sql.autoBroadcastJoinThreshold", own_limit)
     monkeypatch.setattr(cluster, "MAX_BROADCAST_BYTES", 2000)
     for extra_bytes, expected in ((0, True), (100, False)):
-        side = cluster.broadcast_if_small(spark.range(100), F.lit(extra_bytes))
-        assert ("Broadcast" in physical_plan(spark.range(9).join(side, "id"))) is expected
+        joined = sparse_join(spark.range(9), spark.range(100), "id", F.lit(extra_bytes))
+        (join,) = [line for line in physical_plan(joined).splitlines() if "Inner" in line]
+        assert ("Broadcast" in join) is expected
 
 
 def test_buffers_are_bounded_unless_the_user_has_chosen(spark, setting):
