@@ -4,7 +4,7 @@ Every output table is a function of the untouched input alone. So there is no or
 no intermediate state, and tables that refer to each other need no special care.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
@@ -100,16 +100,14 @@ class Carver:
         self, table: str, name: str = "owner", rows: DataFrame | None = None
     ) -> DataFrame:
         """Every row of a table whose rows have one owner at most, with that owner as ``name``."""
-        routed = self._routed(table, rows)
+        rows = self.tables[table] if rows is None else rows
+        routed = by_route(rows, self.plan.rule(table).routes)
         return union_all(self.ownership.tag(part, path, name) for path, part in routed)
 
     def tally(self, table: str, by: Sequence[str] = (), rows: DataFrame | None = None) -> DataFrame:
         """Partial row counts to be summed: ``by``, ``OWNER``, ``CONTESTED`` and ``ROWS``."""
-        routed = self._routed(table, rows)
-        return union_all(self.ownership.tally(part, path, by) for path, part in routed)
-
-    def _routed(self, table: str, rows: DataFrame | None) -> Iterator[tuple[Path, DataFrame]]:
-        return by_route(self.tables[table] if rows is None else rows, self.plan.rule(table).routes)
+        rows = self.tables[table] if rows is None else rows
+        return self.ownership.tally_by_route(rows, self.plan.rule(table).routes, by)
 
     def _candidates(self, table: str, rows: DataFrame | None) -> DataFrame:
         rule = self.plan.rule(table)

@@ -116,8 +116,7 @@ class Ownership:
 
     def claims_by_route(self, rows: DataFrame, routes: Sequence[Route]) -> DataFrame:
         """The ``claims`` of each row along the first route that it meets."""
-        scans = by_scan(rows, routes, lambda path: self._owner_index(path).is_small)
-        return union_all(self._claims_along(part, steps) for part, steps in scans)
+        return union_all(self._claims_along(*scan) for scan in self._scans(rows, routes))
 
     def tag(
         self, rows: DataFrame, path: Path, name: str = "owner", sample: Sample = True
@@ -144,6 +143,22 @@ class Ownership:
         claimed = self.claims(partial, path, sample=False)
         return claimed.select(*map(column, by), OWNER, CONTESTED, ROWS, *map(column, sums))
 
+    def tally_by_route(
+        self, rows: DataFrame, routes: Sequence[Route], by: Sequence[str] = ()
+    ) -> DataFrame:
+        """The ``tally`` of each row along the first route that it meets."""
+
+        def counted(part: DataFrame, steps: Steps) -> DataFrame:
+            if all(applies is None for _, applies in steps):
+                return self.tally(part, steps[0][0] if steps else (), by)
+            one = F.lit(1).cast("bigint").alias(ROWS)
+            return self._claims_along(part, steps).select(*map(column, by), OWNER, CONTESTED, one)
+
+        return union_all(counted(*scan) for scan in self._scans(rows, routes))
+
+    def _scans(self, rows: DataFrame, routes: Sequence[Route]) -> Iterator[tuple[DataFrame, Steps]]:
+        return by_scan(rows, routes, lambda path: self._owner_index(path).is_small)
+
     def _once(self, compute: Callable[..., Result], *arguments: Hashable) -> Result:
         """Only callers of one result wait for each other, so indexes are built side by side."""
         request = (compute.__name__, *arguments)

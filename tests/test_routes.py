@@ -12,7 +12,8 @@ from tests.compare import physical_plan, values
 def test_routes_that_need_no_shuffle_share_one_scan(spark, by_hand, setting, table):
     setting("spark.sql.maxMetadataStringLength", "1000")
     carver = open_source(spark, by_hand.path, WAREHOUSE_PLAN)
-    for rows in (carver.surviving(table, Tenant("Velmora")), carver.claims(table)):
+    surviving = carver.surviving(table, Tenant("Velmora"))
+    for rows in (surviving, carver.claims(table), carver.tally(table, ["kind"])):
         assert physical_plan(rows).count(f"{table}.parquet") == 1
 
 
