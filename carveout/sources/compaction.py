@@ -1,30 +1,41 @@
-"""Keeping a table that grows by many small appends in few files, and its manifest short."""
+"""Keeping tables that grow by many small changes in few files, and their manifest short."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from carveout.sources.database import Version
+from carveout.sources.merge import key_position
 
-PARTS_PER_MERGE = 64
+VERSIONS_PER_MERGE = 64
 SMALL_PART_BYTES = 32 * 1024 * 1024
 MERGED_FILE_BYTES = 128 * 1024 * 1024
 
+# Tables, each with the key by which its files are looked up, or None if it is only appended to.
+Growing = Mapping[str, str | None]
 
-def merge_small_parts(version: Version, table: str) -> None:
-    """Publish a further version with the same rows and facts, whose small parts have become one.
 
-    Call it after each append. It looks at the sizes only at every ``PARTS_PER_MERGE``-th part, and
-    a part that has outgrown ``SMALL_PART_BYTES`` is never written again.
+def merge_small_parts(version: Version, growing: Growing) -> None:
+    """Publish a further version with the same rows and facts, and one part for many small ones.
+
+    Call it after each change. It looks at the sizes only in every ``VERSIONS_PER_MERGE``-th
+    version, and leaves alone a part that has outgrown ``SMALL_PART_BYTES``. The merged files of a
+    keyed table hold disjoint ranges of keys, so that a later change touches few of them.
     """
-    stored = version.manifest.tables.get(table)
-    if stored is None or len(stored.paths) % PARTS_PER_MERGE:
-        return
-    sizes = {path: version.database.files.size(version.locate(path)) for path in stored.paths}
-    small = {path: size for path, size in sizes.items() if size < SMALL_PART_BYTES}
-    if len(small) < 2:
+    if version.number % VERSIONS_PER_MERGE:
         return
-    files = 1 + sum(small.values()) // MERGED_FILE_BYTES
     with version.revise() as draft:
-        large = tuple(path for path in stored.paths if path not in small)
-        draft.manifest.tables[table] = replace(stored, paths=large)
-        draft.append(table, version.read_files(table, small).coalesce(files))
-        draft.publish()
+        for table, key in growing.items():
+            stored = version.stored(table)
+            sizes = {p: version.database.files.size(version.locate(p)) for p in stored.paths}
+            small = {path: size for path, size in sizes.items() if size < SMALL_PART_BYTES}
+            if len(small) < 2:
+                continue
+            rows = version.read_files(table, small)
+            files = 1 + sum(small.values()) // MERGED_FILE_BYTES
+            if key:
+                rows = rows.repartitionByRange(files, key_position(rows, key))
+            large = tuple(path for path in stored.paths if path not in small)
+            draft.manifest.tables[table] = replace(stored, paths=large)
+            draft.append(table, rows.coalesce(files))
+        if draft.manifest.tables != version.manifest.tables:
+            draft.publish()

@@ -27,7 +27,7 @@ def files_holding(draft: Draft, table: str, key: str, keys: DataFrame) -> list[s
     """
     ranges = _key_ranges(draft, table, key)
     cuts = sorted({edge for low, high, _ in ranges.values() for edge in (low, high)} - {None})
-    touched = keys.select(_segment(_position(keys, key), cuts)).distinct()
+    touched = keys.select(_segment(key_position(keys, key), cuts)).distinct()
     segments = {segment for (segment,) in touched.collect()}
     wanted = sorted(segments - {None})
 
@@ -100,10 +100,10 @@ def accumulate(
 def _clustered(rows: DataFrame, key: str) -> DataFrame:
     """Rows in files by key range. Changes mostly concern recent keys, so they touch few files."""
     large = size_bound(rows) > MIN_CLUSTERED_BYTES
-    return rows.repartitionByRange(_position(rows, key)) if large else rows
+    return rows.repartitionByRange(key_position(rows, key)) if large else rows
 
 
-def _position(rows: DataFrame, key: str) -> Column:
+def key_position(rows: DataFrame, key: str) -> Column:
     """The key as a whole number: itself if it is one, else its hash. Null stays null."""
     if is_integral(rows, key):
         return column(key).cast("bigint")
@@ -116,7 +116,7 @@ def _key_ranges(draft: Draft, table: str, key: str) -> dict[str, list]:
     ranges = {file: bounds for file, bounds in draft.facts.get(note, {}).items() if file in files}
     if new := files - ranges.keys():
         rows = _with_files(draft.read_files(table, sorted(new)))
-        position = _position(rows, key)
+        position = key_position(rows, key)
         has_null = F.bool_or(position.isNull())
         measured = rows.groupBy(_FILE).agg(F.min(position), F.max(position), has_null)
         ranges |= dict.fromkeys(new, [None, None, False])

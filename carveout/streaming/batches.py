@@ -13,7 +13,7 @@ from carveout.errors import StorageError
 from carveout.jobs.extract import revise_for
 from carveout.operators.ownership import Ownership
 from carveout.operators.tenants import Tenant, require_known
-from carveout.sources.compaction import merge_small_parts
+from carveout.sources.compaction import Growing, merge_small_parts
 from carveout.sources.database import Database, Draft, Version
 from carveout.sources.files import FileSystem
 
@@ -96,12 +96,12 @@ def feed_database(
     target: str,
     name: str,
     change: Callable[[Draft, DataFrame], None],
+    growing: Growing,
     every: str | None = None,
-    appended: str | None = None,
 ) -> StreamingQuery:
     """Let ``change`` apply each micro-batch to a draft of the tenant's database, and publish it.
 
-    ``appended`` names a table that gains a part with each batch. Its small parts are merged.
+    The ``growing`` tables gain a part with each batch. Their small parts are merged.
     """
     require_known(ownership.tables, ownership.directory, tenant)
     database = Database(arrivals.sparkSession, target)
@@ -110,8 +110,6 @@ def feed_database(
         with revise_for(database, tenant) as draft:
             if not batch.is_in(draft):
                 change(draft, batch.rows)
-                published = draft.publish(**batch.facts)
-                if appended:
-                    merge_small_parts(published, appended)
+                merge_small_parts(draft.publish(**batch.facts), growing)
 
     return start_feed(arrivals, database.path, name, apply, every)

@@ -28,9 +28,8 @@ def feed_tenant(
     def append(draft: Draft, batch: DataFrame) -> None:
         draft.append(table, carver.extract(table, tenant, batch))
 
-    return feed_database(
-        arrivals, carver.ownership, tenant, target, table, append, every, appended=table
-    )
+    growing = {table: None}
+    return feed_database(arrivals, carver.ownership, tenant, target, table, append, growing, every)
 
 
 def feed_all_tenants(
@@ -58,6 +57,6 @@ def feed_all_tenants(
         with revise_all(databases, pending) as joint:
             joint.write(table, addressed(carver.deal(table, pending, batch.rows)), append=True)
             published = joint.publish(**batch.facts)
-        concurrently(carver.spark, lambda version: merge_small_parts(version, table), published)
+        concurrently(carver.spark, lambda each: merge_small_parts(each, {table: None}), published)
 
     return start_feed(arrivals, databases.path, table, route, every)

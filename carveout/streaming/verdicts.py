@@ -60,7 +60,10 @@ def count_by_day(
             draft, DAILY_COUNTS, "day", partial.withColumns(counts), dict.fromkeys(counts, F.sum)
         )
 
-    return feed_database(arrivals, carver.ownership, tenant, target, DAILY_COUNTS, count, every)
+    growing = {DAILY_COUNTS: "day"}
+    return feed_database(
+        arrivals, carver.ownership, tenant, target, DAILY_COUNTS, count, growing, every
+    )
 
 
 def judge_headers(
@@ -94,7 +97,8 @@ def judge_headers(
         .where(column(hop.key).isNotNull())
         .select(column(hop.key), column(line_path[0].column))
     )
-    return feed_database(relevant, ownership, tenant, target, VERDICTS, judge, every)
+    growing = {VERDICTS: hop.key}
+    return feed_database(relevant, ownership, tenant, target, VERDICTS, judge, growing, every)
 
 
 def hold_for_parents(
@@ -143,8 +147,9 @@ def hold_for_parents(
         parents.where(hop.where or "true").select(F.struct(*parent_columns).alias("parent")),
     ]
     arrivals = union_all(both, fill=True)
+    growing = {table: None, VERDICTS: link, WAITING: link}
     return feed_database(
-        arrivals, carver.ownership, tenant, target, WAITING, settle, every, appended=table
+        arrivals, carver.ownership, tenant, target, WAITING, settle, growing, every
     )
 
 

@@ -41,18 +41,33 @@ def test_a_draft_is_invisible_until_it_is_published(spark, database):
 def test_small_parts_are_merged_and_large_ones_left_alone(spark, database, monkeypatch):
     first = database.open()
     (large,) = first.stored("numbers").paths
-    monkeypatch.setattr(compaction, "PARTS_PER_MERGE", 3)
+    monkeypatch.setattr(compaction, "VERSIONS_PER_MERGE", 3)
     monkeypatch.setattr(compaction, "SMALL_PART_BYTES", database.files.size(first.locate(large)))
     for number in (40, 41):
         with database.revise() as draft:
             row = spark.range(number, number + 1, numPartitions=1).withColumn("n", F.col("id"))
             draft.append("numbers", row)
-            compaction.merge_small_parts(draft.publish(), "numbers")
+            compaction.merge_small_parts(draft.publish(), {"numbers": None})
     merged = database.open()
     assert merged.stored("numbers").paths == (large, "v000004/numbers")
     assert (values(merged.table("numbers"), "id"), merged.facts) == ([*range(42)], first.facts)
 
 
+def test_merged_totals_keep_disjoint_keys_and_go_on_accumulating(spark, target, monkeypatch):
+    monkeypatch.setattr(compaction, "VERSIONS_PER_MERGE", 3)
+    monkeypatch.setattr(compaction, "MERGED_FILE_BYTES", 1500)
+    database = Database(spark, target)
+    for keys in [*(spark.range(first, 30, 3) for first in range(3)), spark.range(1)]:
+        with database.revise() as draft:
+            accumulate(draft, "totals", "id", keys.withColumn("n", F.lit(1)), {"n": F.sum})
+            compaction.merge_small_parts(draft.publish(), {"totals": "id"})
+    last = database.open()
+    assert {file.partition("/")[0] for file in last.files("totals")} == {"v000004", "v000005"}
+    rewritten = values(last.added("totals"))
+    assert rewritten == list(range(len(rewritten)))
+    assert bag(last.table("totals")) == bag((key, 1 + (key == 0)) for key in range(30))
+
+
 def test_an_abandoned_draft_leaves_no_trace(spark, database):
     before = files_in(database.path)
     with database.revise() as draft:

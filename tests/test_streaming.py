@@ -80,19 +80,23 @@ def test_a_crash_neither_loses_nor_doubles_rows(
     assert_matches_sql(feed(spark, inbox.path, target=target), messy.sql(statement))
 
 
-@pytest.mark.parametrize("name", ["stream_extract_order_history", "stream_route_records"])
-def test_a_long_feed_merges_its_small_parts(spark, by_hand, tmp_path, target, monkeypatch, name):
-    monkeypatch.setattr(compaction, "PARTS_PER_MERGE", 2)
+@each_feed
+def test_a_long_feed_merges_its_small_parts(
+    spark, by_hand, tmp_path, target, monkeypatch, name, streamed
+):
+    monkeypatch.setattr(compaction, "VERSIONS_PER_MERGE", 2)
     feed, statement = getattr(feeds, name), getattr(feeds, f"{name.upper()}_SQL")
     feed = feed if name == "stream_route_records" else partial(feed, tenant="Velmora")
-    inbox = Inbox(by_hand, tmp_path / "inbox", ["order_records"])
+    inbox = Inbox(by_hand, tmp_path / "inbox", streamed)
     for part in range(PARTS):
         inbox.add_part(part)
         fed = feed(spark, inbox.path, target=target)
     assert_matches_sql(fed, by_hand.sql(statement))
     versions = [Database(spark, str(own.parent)).open() for own in Path(target).rglob("v000001")]
-    assert {len(version.stored("order_records").paths) for version in versions} == {1}
-    assert max(version.number for version in versions) > PARTS
+    assert {len(table.paths) for each in versions for table in each.manifest.tables.values()} == {1}
+    # These records all count for one day, so the daily counts never have a second part to merge.
+    merged = max(version.number for version in versions) > PARTS
+    assert merged is (name != "stream_prune_audit")
 
 
 def test_a_feed_that_has_lost_its_progress_is_refused(spark, by_hand, tmp_path, target):
